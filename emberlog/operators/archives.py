@@ -325,3 +325,41 @@ def directory_rollup(listed: DataFrame) -> DataFrame:
         F.count_if(F.col("is_file")).cast("long").alias("file_count"),
         F.max_by("path", F.struct("is_file", "path")).alias("path"),
     )
+
+
+# ---------------------------------------------------------------- incremental rebuilds
+
+MARKER_SCHEMA = "pack string"
+
+
+def finished_packs(spark, store: str) -> DataFrame:
+    """Packs whose manifest write completed (their marker rows exist)."""
+    import os
+
+    markers = os.path.join(store, "_finished")
+    try:
+        return spark.read.schema(MARKER_SCHEMA).parquet(markers).distinct()
+    except Exception:
+        return spark.createDataFrame([], MARKER_SCHEMA)
+
+
+def incremental_manifest(index: DataFrame, dictionary: DataFrame, store: str) -> DataFrame:
+    """Build manifests only for packs without a finished one, then return old and new rows.
+
+    Unfinished packs are found with a left-anti join against the marker
+    table; their partitions are overwritten dynamically (finished packs are
+    never rewritten), and a marker row per pack is appended after the write.
+    A second run finds nothing to do and returns the same rows.
+    """
+    import os
+
+    spark = index.sparkSession
+    done = finished_packs(spark, store)
+    todo_packs = index.select("pack").distinct().join(done, "pack", "left_anti")
+    todo = index.join(todo_packs, "pack", "left_semi")
+    if not todo_packs.isEmpty():
+        write_manifest(pack_manifest(todo, dictionary), os.path.join(store, "manifest"))
+        todo_packs.write.mode("append").parquet(os.path.join(store, "_finished"))
+    return spark.read.parquet(os.path.join(store, "manifest")).select(
+        "pack", "path", "size", "actual_size", "on_disk_size", "checksum", "path_hash", "offset", "aes_key"
+    )
