@@ -349,10 +349,10 @@ def bundle_documents(data: DataFrame, texts: DataFrame, shards: int = 1) -> Data
         ).alias("m")
     )
     by_lang = by_field.groupBy("shard", "lang").agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "m")))).alias("fields")
+        F.map_from_entries(F.collect_list(F.struct("field", "m"))).alias("fields")
     )
     text_docs = by_lang.groupBy("shard").agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("lang", "fields")))).alias("text")
+        F.map_from_entries(F.collect_list(F.struct("lang", "fields"))).alias("text")
     )
     docs = data_docs.join(text_docs, "shard", "full").select(
         "shard",

@@ -32,7 +32,7 @@ def latest_snapshot_keys(snapshots: DataFrame) -> DataFrame:
     best = loaded.groupBy("save_id").agg(
         F.min_by(
             F.struct("last_modified", "polled_at"),
-            F.struct(-F.col("last_modified"), F.col("polled_at")),
+            F.struct(F.col("last_modified").isNull(), -F.col("last_modified"), F.col("polled_at")),
         ).alias("k")
     )
     return best.select("save_id", "k.last_modified", "k.polled_at")
@@ -44,10 +44,15 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     A left-semi join on the three-column key brings back the winning rows: the
     small key table can be broadcast by adaptive execution, and otherwise the
     hash on all three columns spreads one save's versions over many tasks.
+    A poll with an unknown version wins only when its save has no other.
     """
     keys = latest_snapshot_keys(snapshots)
     loaded = snapshots.filter(F.col("exists") & F.col("profiles").isNotNull())
-    return loaded.join(keys, ["save_id", "last_modified", "polled_at"], "left_semi")
+    winners = loaded.join(keys, [loaded["save_id"].eqNullSafe(keys["save_id"]),
+                                 loaded["last_modified"].eqNullSafe(keys["last_modified"]),
+                                 loaded["polled_at"].eqNullSafe(keys["polled_at"])], "left_semi")
+    # Exact repeats of a winning poll collapse to one row; only winners are shuffled here.
+    return winners.dropDuplicates(["save_id", "last_modified", "polled_at"])
 
 
 def latest_snapshot_summary(latest: DataFrame) -> DataFrame:

@@ -238,9 +238,9 @@ def lookup_text(spark: SparkSession, root: str) -> DataFrame:
 GRID_KEY_SQL = """
 SELECT param, id,
   CASE WHEN area_no IS NULL OR grid_x_no IS NULL OR grid_z_no IS NULL THEN NULL ELSE
-    lpad(area_no::VARCHAR, greatest(2, length(area_no::VARCHAR)), '0') || '_' ||
-    lpad(grid_x_no::VARCHAR, greatest(2, length(grid_x_no::VARCHAR)), '0') || '_' ||
-    lpad(grid_z_no::VARCHAR, greatest(2, length(grid_z_no::VARCHAR)), '0') END AS grid_key
+    lpad(area_no::VARCHAR, CAST(greatest(2, length(area_no::VARCHAR)) AS INTEGER), '0') || '_' ||
+    lpad(grid_x_no::VARCHAR, CAST(greatest(2, length(grid_x_no::VARCHAR)) AS INTEGER), '0') || '_' ||
+    lpad(grid_z_no::VARCHAR, CAST(greatest(2, length(grid_z_no::VARCHAR)) AS INTEGER), '0') END AS grid_key
 FROM place_params WHERE param IN ('SiteParam', 'BossAreaParam', 'PointParam')
 """
 
@@ -285,8 +285,8 @@ q AS (
   FROM p)
 SELECT tag, dlc, id,
   list_sort(list_filter(['engus', 'jpnjp', 'zhocn'],
-    x -> NOT list_contains(list(lang) FILTER (WHERE text IS NOT NULL), x))) AS missing
+    lambda x: NOT list_contains(coalesce(list(lang) FILTER (WHERE text IS NOT NULL), []), x))) AS missing
 FROM q GROUP BY tag, dlc, id
 HAVING len(list_filter(['engus', 'jpnjp', 'zhocn'],
-    x -> NOT list_contains(list(lang) FILTER (WHERE text IS NOT NULL), x))) > 0
+    lambda x: NOT list_contains(coalesce(list(lang) FILTER (WHERE text IS NOT NULL), []), x))) > 0
 """

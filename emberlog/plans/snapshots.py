@@ -106,7 +106,7 @@ LATEST_SNAPSHOTS_SQL = """
 SELECT save_id, last_modified, polled_at, account_id, version,
        CAST(len(profiles) AS INTEGER) AS profiles, CAST(len(slots) AS INTEGER) AS slots
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY save_id ORDER BY last_modified DESC, polled_at ASC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY save_id ORDER BY last_modified DESC NULLS LAST, polled_at ASC) AS rn
   FROM save_snapshots WHERE "exists" AND profiles IS NOT NULL)
 WHERE rn = 1
 """
@@ -114,7 +114,7 @@ WHERE rn = 1
 ZIP_SLOTS_SQL = """
 WITH l AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY save_id ORDER BY last_modified DESC, polled_at ASC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY save_id ORDER BY last_modified DESC NULLS LAST, polled_at ASC) AS rn
     FROM save_snapshots WHERE "exists" AND profiles IS NOT NULL) WHERE rn = 1)
 SELECT save_id, CAST(i AS INTEGER) AS slot,
        coalesce(active_profiles[i + 1], false) AS active,

@@ -1,0 +1,31 @@
+"""Queries against their reference SQL run by DuckDB over the same tables."""
+
+import pytest
+
+from emberlog.plans import archives as arc
+from emberlog.plans import catalogs as cat
+from emberlog.plans import snapshots as snap
+from tests.helpers import assert_same, duck
+
+CASES = [
+    (cat.grid_key, cat.GRID_KEY_SQL),
+    (cat.flag_address, cat.FLAG_ADDRESS_SQL),
+    (cat.unmapped_flags, cat.UNMAPPED_FLAGS_SQL),
+    (cat.decode_enum, cat.DECODE_ENUM_SQL),
+    (cat.missing_translations, cat.MISSING_TRANSLATIONS_SQL),
+    (snap.latest_snapshots, snap.LATEST_SNAPSHOTS_SQL),
+    (snap.zip_slots, snap.ZIP_SLOTS_SQL),
+    (arc.pack_byte_totals, arc.PACK_BYTE_TOTALS_SQL),
+    (arc.resolve_name_hash, arc.RESOLVE_NAME_HASH_SQL),
+    (arc.pack_manifest, arc.PACK_MANIFEST_SQL),
+    (arc.scan_file_tree, arc.SCAN_FILE_TREE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql(spark, data_root, folder, query, sql):
+    import os
+
+    root = os.path.join(data_root, folder)
+    assert_same(query(spark, root), duck(root), sql)
