@@ -35,20 +35,29 @@ class Game:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
-    def _memo(self, key, build):
+    def _memo(self, key, build, keep: bool = False):
+        """Build a frame once per ``Game``; ``keep`` caches it in the executors.
+
+        Only game-content tables are kept (texts, names, catalogs): they grow
+        with the game, not with installs or players, and several outputs of
+        one plan reuse them.
+        """
         if key not in self._cache:
-            self._cache[key] = build()
+            df = build()
+            self._cache[key] = df.persist() if keep else df
         return self._cache[key]
 
     # -- text
     @property
     def messages(self) -> DataFrame:
         """Wide text table with source positions kept."""
-        return self._memo("messages", lambda: txt.message_table(self.table("message_entries"), self.langs, keep_positions=True))
+        return self._memo(
+            "messages", lambda: txt.message_table(self.table("message_entries"), self.langs, keep_positions=True), keep=True
+        )
 
     @property
     def names(self) -> DataFrame:
-        return self._memo("names", lambda: txt.scan_name_list(self.table("name_lines"))[0])
+        return self._memo("names", lambda: txt.scan_name_list(self.table("name_lines"))[0], keep=True)
 
     # -- catalogs
     @property
@@ -57,7 +66,10 @@ class Game:
 
     @property
     def boss_full(self) -> DataFrame:
-        return self._memo("boss_full", lambda: cat.boss_catalog_full(self.table("place_params"), self.names, self.messages, self.langs))
+        return self._memo(
+            "boss_full", lambda: cat.boss_catalog_full(self.table("place_params"), self.names, self.messages, self.langs),
+            keep=True,
+        )
 
     @property
     def icon_ids(self) -> DataFrame:
@@ -113,4 +125,4 @@ class Game:
     def flag_catalog(self) -> DataFrame:
         from emberlog.operators.snapshots import flag_catalog
 
-        return self._memo("flag_catalog", lambda: flag_catalog(self.site_kept, self.boss_kept))
+        return self._memo("flag_catalog", lambda: flag_catalog(self.site_kept, self.boss_kept), keep=True)

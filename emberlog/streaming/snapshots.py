@@ -103,16 +103,14 @@ def progress_batch_writer(report: str, build: Callable[[DataFrame], DataFrame]):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        loaded = loaded_polls(batch)
-        newest = loaded.groupBy("save_id").agg(
-            F.min_by(F.struct("last_modified", "polled_at"), F.struct(-F.col("last_modified"), F.col("polled_at"))).alias("k")
-        ).select("save_id", "k.last_modified", "k.polled_at")
+        from emberlog.operators.snapshots import latest_snapshots
+
+        snaps = latest_snapshots(batch)
         served = served_versions(spark, report, before_batch=batch_id)
         if served is not None:
-            newest = newest.join(served, "save_id", "left").filter(
+            snaps = snaps.join(served, "save_id", "left").filter(
                 F.col("served").isNull() | (F.col("last_modified") > F.col("served"))
             ).drop("served")
-        snaps = loaded.join(newest, ["save_id", "last_modified", "polled_at"], "left_semi")
         rows = build(snaps)
         rows.write.mode("overwrite").parquet(os.path.join(report, f"batch_id={batch_id}"))
 
