@@ -149,27 +149,27 @@ def container_records(blobs: DataFrame) -> DataFrame:
     ``record`` is 'member' or 'error'; unreadable containers yield one error
     record with the message and no members.
     """
-    import pandas as pd
-
+    from emberlog.sources.arrow_rows import arrow_schema, to_batch
     from emberlog.sources.containers import list_zip, zip_payload
 
-    cols = [c.split()[0] for c in LISTING_SCHEMA.split(", ")]
+    schema = arrow_schema(LISTING_SCHEMA)
 
     def decode(batches):
         for batch in batches:
             out = []
-            for path, content in zip(batch["path"], batch["content"]):
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 try:
                     z = zip_payload(content)
                     if z is None:
                         continue
                     for m in list_zip(z):
-                        out.append(dict(record="member", container=path, error=None, **m))
+                        out.append(dict(record="member", container=path, **m))
                 except Exception as e:
                     out.append(dict(record="error", container=path, error=f"{type(e).__name__}: {e}"))
-            yield pd.DataFrame(out, columns=cols)
+            if out:
+                yield to_batch(out, schema)
 
-    return expandable_blobs(blobs).mapInPandas(decode, LISTING_SCHEMA)
+    return expandable_blobs(blobs).mapInArrow(decode, LISTING_SCHEMA)
 
 
 def container_listing(records: DataFrame) -> DataFrame:
@@ -215,24 +215,24 @@ def expansion_records(blobs: DataFrame, max_bytes: int = MAX_EXPANDED_BYTES) ->
     past ``max_bytes``) yields one error record and no edges; other blobs are
     unaffected.
     """
-    import pandas as pd
-
+    from emberlog.sources.arrow_rows import arrow_schema, to_batch
     from emberlog.sources.containers import expand
 
-    cols = [c.split()[0] for c in EDGE_SCHEMA.split(", ")]
+    schema = arrow_schema(EDGE_SCHEMA)
 
     def decode(batches):
         for batch in batches:
             out = []
-            for path, content in zip(batch["path"], batch["content"]):
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 try:
                     edges, _ = expand(path, content, max_bytes)
-                    out.extend(dict(record="edge", error=None, **e) for e in edges)
+                    out.extend(dict(record="edge", **e) for e in edges)
                 except Exception as e:
                     out.append(dict(record="error", src_path=path, error=f"{type(e).__name__}: {e}"))
-            yield pd.DataFrame(out, columns=cols).astype({"size": "Int64"})
+            if out:
+                yield to_batch(out, schema)
 
-    return expandable_blobs(blobs).mapInPandas(decode, EDGE_SCHEMA)
+    return expandable_blobs(blobs).mapInArrow(decode, EDGE_SCHEMA)
 
 
 def lineage_edges(records: DataFrame) -> DataFrame:

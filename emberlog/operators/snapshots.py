@@ -143,7 +143,7 @@ def slot_flag_tests(pairs: DataFrame, catalog: DataFrame, limit: int = MAX_INLIN
     salted_chunks = chunks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(CHUNK_SALT - 1))))
     slices = keys.select(
         "save_id", "slot", "bitmap",
-        F.explode(F.sequence(F.lit(0), F.lit(int(max_chunk)))).cast("long").alias("chunk"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(int(max_chunk)).cast("long"))).alias("chunk"),
     ).select(
         "save_id", "slot", "chunk",
         F.substring(F.col("bitmap"), F.col("chunk").cast("int") * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES)).alias("bitmap"),

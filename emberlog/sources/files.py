@@ -54,14 +54,17 @@ def sink_blobs(blobs: DataFrame, root: str, path_col: str = "path", content_col:
     the root) or 'failed' (with the error). The writing happens when the
     result is evaluated, so evaluate it once (for example by saving it).
     """
-    import pandas as pd
+    from emberlog.sources.arrow_rows import arrow_schema, to_batch
+
+    schema = arrow_schema(WRITE_SCHEMA)
 
     def write(batches):
         for batch in batches:
             out = []
-            for rel, data in zip(batch[path_col], batch[content_col]):
+            for rel, data in zip(batch.column(path_col).to_pylist(), batch.column(content_col).to_pylist()):
                 status, size, error = write_one(root, rel, data)
-                out.append((rel, status, size, error))
-            yield pd.DataFrame(out, columns=["path", "status", "on_disk_size", "error"]).astype({"on_disk_size": "Int64"})
+                out.append(dict(path=rel, status=status, on_disk_size=size, error=error))
+            if out:
+                yield to_batch(out, schema)
 
-    return blobs.select(path_col, content_col).mapInPandas(write, WRITE_SCHEMA)
+    return blobs.select(path_col, content_col).mapInArrow(write, WRITE_SCHEMA)

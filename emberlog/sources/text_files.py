@@ -117,25 +117,37 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     body.mapInPandas(with_header, "line string").write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
+EMPTY_MARK = "\u0000empty\u0000"  # stands for a quoted empty field while parsing
+
+
 def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | str) -> DataFrame:
     """Read CSV files with a header and an explicit schema (no inference) as one table.
 
     Quoted fields may hold commas, doubled quotes and line breaks. An empty
-    unquoted field reads as null and a quoted ``""`` as ''.
+    unquoted field reads as null and a quoted ``""`` as '' (the parser marks
+    quoted empties, and string columns turn the mark back into '').
     """
-    return (
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(paths)
     )
+    out = [
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*out)
 
 
 # ---------------------------------------------------------------- JSON bundles
