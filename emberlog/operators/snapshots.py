@@ -342,9 +342,12 @@ def selected_slot_info(pairs: DataFrame, summary: DataFrame, counts: DataFrame,
 
 
 def snapshot_status(snapshots: DataFrame, keys: DataFrame, as_of: int) -> DataFrame:
-    """Per watched path: its last poll, the file's age, and missing, stale or current."""
+    """Per watched path: its last poll, the file's age, and missing, stale or current.
+
+    Polls of one path at the same instant are ordered by save id (the larger wins).
+    """
     last = snapshots.groupBy("path").agg(
-        F.max_by(F.struct("save_id", "exists", "last_modified", "file_size"), "polled_at").alias("p")
+        F.max_by(F.struct("save_id", "exists", "last_modified", "file_size"), F.struct("polled_at", "save_id")).alias("p")
     ).select("path", "p.*")
     loaded = keys.select("save_id", F.col("last_modified").alias("loaded_version"))
     j = last.join(loaded, "save_id", "left")

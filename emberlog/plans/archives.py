@@ -119,3 +119,11 @@ SELECT install, rel_path,
   CASE WHEN len(seg) >= 2 AND seg[1] IN ('map', 'asset') THEN seg[1] || '/' || seg[2] ELSE seg[1] END AS unit
 FROM s
 """
+
+PAIR_HEADER_DATA_SQL = """
+WITH h AS (SELECT path, string_split(path, '/')[-1] AS name FROM blobs),
+s AS (SELECT path AS header_path, CASE WHEN strpos(name, '.') > 0 THEN string_split(name, '.')[-1] END AS suf FROM h)
+SELECT header_path, b.path AS data_path
+FROM s LEFT JOIN blobs b ON b.path = left(header_path, length(header_path) - length(suf)) || replace(suf, 'bhd', 'bdt')
+WHERE suf LIKE '%bhd%'
+"""

@@ -32,3 +32,14 @@ def asset_data_uri(spark: SparkSession, root: str) -> DataFrame:
     g = Game(spark, root)
     ids = g.published("weapon").select("icon_id").unionByName(g.published("goods").select("icon_id"))
     return ast.asset_data_uri(ids, g.table("blobs"), g.install)
+
+
+# Reference SQL (DuckDB) stating what some of these queries return; tests compare them.
+
+EXTRACT_IMAGE_URL_SQL = """
+SELECT request_id,
+  CASE WHEN strpos(html, '<img alt="' || item_name || '.png"') > 0 THEN
+    regexp_extract_all(split_part(substr(html, strpos(html, '<img alt="' || item_name || '.png"')), '/>', 1),
+                       'https:[^ "]*')[-1] END AS image_url
+FROM fetch_log WHERE html IS NOT NULL
+"""

@@ -290,3 +290,125 @@ FROM q GROUP BY tag, dlc, id
 HAVING len(list_filter(['engus', 'jpnjp', 'zhocn'],
     lambda x: NOT list_contains(coalesce(list(lang) FILTER (WHERE text IS NOT NULL), []), x))) > 0
 """
+
+MESSAGE_TABLE_SQL = """
+WITH e AS (
+  SELECT split_part(path, '/', 2) AS lang, regexp_replace(split_part(path, '/', 3), '\\.json$', '') AS stem,
+         id, text FROM message_entries),
+p AS (SELECT *, CASE WHEN string_split(stem, '_')[-1] LIKE 'dlc%' THEN string_split(stem, '_')[-1] END AS dlc FROM e),
+q AS (SELECT lang, id, text, dlc,
+             CASE WHEN dlc IS NOT NULL AND suffix(stem, '_' || dlc) THEN left(stem, length(stem) - length(dlc) - 1)
+                  ELSE stem END AS tag FROM p),
+k AS (SELECT DISTINCT tag, dlc, id FROM q)
+SELECT k.tag, k.dlc, k.id, z.text AS text_zhocn, j.text AS text_jpnjp, en.text AS text_engus
+FROM k
+LEFT JOIN q z ON z.lang = 'zhocn' AND z.tag = k.tag AND z.dlc IS NOT DISTINCT FROM k.dlc AND z.id = k.id
+LEFT JOIN q j ON j.lang = 'jpnjp' AND j.tag = k.tag AND j.dlc IS NOT DISTINCT FROM k.dlc AND j.id = k.id
+LEFT JOIN q en ON en.lang = 'engus' AND en.tag = k.tag AND en.dlc IS NOT DISTINCT FROM k.dlc AND en.id = k.id
+"""
+
+SCAN_NAME_LIST_SQL = """
+SELECT list_name, line_no, CAST(left(line, strpos(line, ' ') - 1) AS BIGINT) AS id,
+       rtrim(substr(line, strpos(line, ' ') + 1), chr(10)) AS name
+FROM name_lines
+WHERE strpos(line, ' ') > 0 AND regexp_full_match(left(line, strpos(line, ' ') - 1), '-?[0-9]+')
+  AND TRY_CAST(left(line, strpos(line, ' ') - 1) AS BIGINT) IS NOT NULL
+"""
+
+SPLIT_BRACKET_LABEL_SQL = f"""
+WITH n AS ({SCAN_NAME_LIST_SQL})
+SELECT list_name, line_no, id, name AS label,
+       string_split(regexp_replace(name, '^\\[', ''), '] ')[1] AS map_name,
+       string_split(regexp_replace(name, '^\\[', ''), '] ')[2] AS npc_name
+FROM n WHERE list_name = 'BossAreaParam'
+"""
+
+ATTACH_ROW_NAMES_SQL = f"""
+WITH n AS ({SCAN_NAME_LIST_SQL}),
+best AS (SELECT list_name, id, arg_min(name, line_no) AS row_name FROM n GROUP BY list_name, id)
+SELECT p.param, p.id, b.row_name
+FROM place_params p LEFT JOIN best b ON b.list_name = p.param AND b.id = p.id
+WHERE p.param IN ('BossAreaParam', 'SiteParam', 'PointParam')
+"""
+
+LOCALIZE_JOIN_SQL = f"""
+WITH msg AS ({MESSAGE_TABLE_SQL})
+SELECT s.id, s.text_id, m.dlc, m.text_zhocn AS name_zhocn, m.text_jpnjp AS name_jpnjp, m.text_engus AS name_engus
+FROM place_params s LEFT JOIN msg m ON m.tag = 'PlaceName' AND m.id = s.text_id
+WHERE s.param = 'SiteParam'
+"""
+
+SITE_CATALOG_SQL = f"""
+WITH msg AS ({MESSAGE_TABLE_SQL}),
+s AS (SELECT id, sub_category_id AS map_id, eventflag_id, text_id FROM place_params WHERE param = 'SiteParam'),
+c AS (SELECT id AS cid, text_id AS map_text_id FROM place_params WHERE param = 'SiteCategoryParam')
+SELECT s.id, s.map_id, s.eventflag_id, s.text_id, c.map_text_id,
+       n.text_zhocn AS name_zhocn, n.text_jpnjp AS name_jpnjp, n.text_engus AS name_engus,
+       m.text_zhocn AS mapname_zhocn, m.text_jpnjp AS mapname_jpnjp, m.text_engus AS mapname_engus
+FROM s LEFT JOIN c ON c.cid = s.map_id
+LEFT JOIN msg n ON n.tag = 'PlaceName' AND n.id = s.text_id
+LEFT JOIN msg m ON m.tag = 'MenuText' AND m.id = c.map_text_id
+"""
+
+ASSET_MANIFEST_SQL = """
+WITH ids AS (SELECT DISTINCT icon_id, printf('%05d', icon_id) AS n FROM item_params
+             WHERE param IN ('WeaponParam', 'GoodsParam') AND icon_id IS NOT NULL),
+s AS (
+  SELECT icon_id, 'icons/icon_' || n || '.png' AS path,
+    CASE WHEN EXISTS (SELECT 1 FROM blobs b WHERE b.path = 'inst00000/assets/icons/icon_' || n || '.png') THEN 'existing'
+         WHEN EXISTS (SELECT 1 FROM blobs b WHERE b.path = 'inst00000/menu/hi/00_solo/MENU_Knowledge_' || n || '.dds'
+                      AND hex(b.content[1:4]) = '44445320') THEN 'converted' END AS status
+  FROM ids)
+SELECT * FROM s WHERE status IS NOT NULL
+"""
+
+WEAPON_CATALOG_SQL = f"""
+WITH msg AS ({MESSAGE_TABLE_SQL}), man AS ({ASSET_MANIFEST_SQL})
+SELECT w.id, w.icon_id, w.type_code AS type, m.text_zhocn AS name_zhocn, m.text_jpnjp AS name_jpnjp,
+       m.text_engus AS name_engus, a.path
+FROM item_params w LEFT JOIN msg m ON m.tag = 'WeaponName' AND m.id = w.id
+LEFT JOIN man a ON a.icon_id = w.icon_id
+WHERE w.param = 'WeaponParam'
+"""
+
+GOODS_CATALOG_SQL = WEAPON_CATALOG_SQL.replace("'WeaponName'", "'GoodsName'").replace("'WeaponParam'", "'GoodsParam'")
+
+PUBLISH_WEAPON_BUNDLE_SQL = f"""
+SELECT id, icon_id, type, path FROM ({WEAPON_CATALOG_SQL})
+WHERE name_engus IS NOT NULL AND name_engus NOT IN ('DLC dummy', '[ERROR]')
+"""
+
+PUBLISH_GOODS_BUNDLE_SQL = f"""
+SELECT id, icon_id,
+  ['Normal', 'KeyItem', 'Crafting', 'Remembrance', 'None4', 'Sorcery', 'None6', 'Spirit',
+   'NamedSpirit', 'Wondrous', 'Tear', 'Container', 'Info', 'None13', 'Reinforcement',
+   'GreatRune', 'Incantation', 'SorceryBuff', 'IncantationBuff'][type + 1] AS type, path
+FROM ({GOODS_CATALOG_SQL})
+WHERE name_engus IS NOT NULL AND name_engus NOT IN ('DLC dummy', '[ERROR]') AND type BETWEEN 0 AND 18
+"""
+
+PUBLISH_SITE_BUNDLE_SQL = f"""
+WITH c AS ({SITE_CATALOG_SQL}),
+f AS (SELECT *, CAST(floor(eventflag_id / 1000.0) AS BIGINT) AS block FROM c)
+SELECT id, map_id, eventflag_id, block,
+       CAST(to_block * 125 + (eventflag_id - 1000 * block) // 8 AS BIGINT) AS "offset",
+       CAST(1 << (7 - (eventflag_id - 1000 * block) % 8) AS SMALLINT) AS bit_mask
+FROM f JOIN block_map ON block = from_block
+WHERE map_id > 0
+"""
+
+ALIAS_ROWS_SQL = f"""
+WITH n AS ({SCAN_NAME_LIST_SQL}),
+best AS (SELECT list_name, id, arg_min(name, line_no) AS row_name FROM n GROUP BY list_name, id),
+b AS (SELECT p.id, p.eventflag_id, best.row_name FROM place_params p
+      LEFT JOIN best ON best.list_name = 'BossAreaParam' AND best.id = p.id WHERE p.param = 'BossAreaParam')
+SELECT a.id, a.row_name, a.eventflag_id, t.row_name AS row_name_flag
+FROM b a LEFT JOIN b t ON t.id = a.eventflag_id
+WHERE a.id IS NOT NULL AND a.eventflag_id IS NOT NULL AND a.id <> a.eventflag_id
+"""
+
+SEARCH_MESSAGES_SQL = f"""
+SELECT * FROM ({MESSAGE_TABLE_SQL})
+WHERE regexp_matches(text_zhocn, 'Grave|Tunnel') OR regexp_matches(text_jpnjp, 'Grave|Tunnel')
+   OR regexp_matches(text_engus, 'Grave|Tunnel')
+"""

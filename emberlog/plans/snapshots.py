@@ -123,3 +123,61 @@ SELECT save_id, CAST(i AS INTEGER) AS slot,
        CAST(octet_length(slots[i + 1].event_flags) AS INTEGER) AS bitmap_bytes
 FROM l, range(0, least(len(profiles), len(slots))) AS r(i)
 """
+
+SNAPSHOT_SUMMARY_SQL = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY save_id ORDER BY last_modified DESC NULLS LAST, polled_at ASC) AS rn
+    FROM save_snapshots WHERE "exists" AND profiles IS NOT NULL) WHERE rn = 1),
+n AS (SELECT *, greatest(least(len(profiles), len(slots)), 0) AS n FROM l)
+SELECT save_id, account_id, version,
+       [x.character_name FOR x IN list_slice(profiles, 1, n)] AS slot_names,
+       CAST(len(list_filter(list_slice(profiles, 1, n), lambda x: x.level > 0)) AS INTEGER) AS slot_count,
+       CAST(coalesce(list_position(active_profiles, true) - 1, 0) AS INTEGER) AS active_slot
+FROM n
+"""
+
+PROFILE_METRICS_SQL = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY save_id ORDER BY last_modified DESC NULLS LAST, polled_at ASC) AS rn
+    FROM save_snapshots WHERE "exists" AND profiles IS NOT NULL) WHERE rn = 1),
+p AS (SELECT save_id, CAST(i AS INTEGER) AS slot, account_id, profiles[i + 1] AS pr, slots[i + 1] AS sl
+      FROM l, range(0, least(len(profiles), len(slots))) AS r(i))
+SELECT save_id, slot,
+       pr.character_name || '#' || right(CAST(account_id AS VARCHAR), 4) AS handle,
+       CAST((pr.seconds_played + 180) // 360 AS DOUBLE) / 10 AS hours,
+       CASE WHEN sl.max_hp = 0 OR sl.max_hp IS NULL THEN NULL ELSE 100.0 * sl.hp / sl.max_hp END AS hp_pct,
+       CASE WHEN sl.max_fp = 0 OR sl.max_fp IS NULL THEN NULL ELSE 100.0 * sl.fp / sl.max_fp END AS fp_pct,
+       CASE WHEN sl.max_sp = 0 OR sl.max_sp IS NULL THEN NULL ELSE 100.0 * sl.sp / sl.max_sp END AS sp_pct
+FROM p
+"""
+
+RECONCILE_FIELDS_SQL = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY save_id ORDER BY last_modified DESC NULLS LAST, polled_at ASC) AS rn
+    FROM save_snapshots WHERE "exists" AND profiles IS NOT NULL) WHERE rn = 1),
+p AS (SELECT save_id, CAST(i AS INTEGER) AS slot, profiles[i + 1] AS pr, slots[i + 1] AS sl
+      FROM l, range(0, least(len(profiles), len(slots))) AS r(i))
+SELECT save_id, slot, pr.runes_memory AS profile_runes_memory, sl.runes_memory AS slot_runes_memory
+FROM p WHERE pr.runes_memory IS DISTINCT FROM sl.runes_memory
+"""
+
+SNAPSHOT_STATUS_SQL = """
+WITH lastp AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY polled_at DESC, save_id DESC) AS rn FROM save_snapshots)
+  WHERE rn = 1),
+lat AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY save_id ORDER BY last_modified DESC NULLS LAST, polled_at ASC) AS rn
+    FROM save_snapshots WHERE "exists" AND profiles IS NOT NULL) WHERE rn = 1)
+SELECT p.path, p.save_id, p."exists",
+       CASE WHEN NOT p."exists" THEN 0 ELSE p.last_modified END AS last_modified,
+       CASE WHEN NOT p."exists" THEN 0 ELSE p.file_size END AS file_size,
+       CASE WHEN NOT p."exists" THEN NULL ELSE 1787961600 - p.last_modified END AS age_seconds,
+       l.last_modified AS loaded_version,
+       CASE WHEN NOT p."exists" THEN 'missing' WHEN l.last_modified >= p.last_modified THEN 'current'
+            ELSE 'stale' END AS status
+FROM lastp p LEFT JOIN lat l ON l.save_id = p.save_id
+"""
