@@ -21,12 +21,46 @@ EMPTY_WEAPONS = (110000, 4294967200)  # weapon ids of an empty hand
 EMPTY_SPELL = 4294967295  # spell id of an empty spell slot
 
 
+MAX_BROADCAST_SAVES = 5_000_000  # winner keys shipped to every task at most (about 16 bytes each)
+_TIME_SLOTS = 10**17  # order key = version * 10^17 + (10^17 - 1 - poll micros): one decimal, hash-aggregatable
+
+
+def _poll_micros(polled_at: Column) -> Column:
+    epoch = F.lit("1970-01-01 00:00:00").cast(polled_at_type_name(polled_at))
+    return F.timestamp_diff("MICROSECOND", epoch, polled_at)
+
+
+def polled_at_type_name(_: Column) -> str:
+    return "timestamp_ntz"
+
+
+def _order_key(snapshots: DataFrame) -> Column:
+    """One decimal that orders polls by version (greatest first, unknown last), then earliest poll."""
+    ts = F.col("polled_at")
+    if dict(snapshots.dtypes).get("polled_at") == "timestamp":
+        micros = F.unix_micros(ts)
+    else:
+        micros = _poll_micros(ts)
+    late = (F.lit(_TIME_SLOTS - 1) - micros).cast("decimal(38,0)")
+    known = F.col("last_modified").cast("decimal(38,0)") * F.lit(_TIME_SLOTS).cast("decimal(38,0)") + late
+    return F.coalesce(known, late - F.lit(_TIME_SLOTS).cast("decimal(38,0)"))
+
+
+def _with_row_id(snapshots: DataFrame) -> DataFrame | None:
+    """Adds ``__row``, a hash of the physical row (file and row index); None if not a file scan."""
+    try:
+        return snapshots.withColumn("__row", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    except Exception:
+        return None
+
+
 def latest_snapshot_keys(snapshots: DataFrame) -> DataFrame:
     """Per save, the key ``(save_id, last_modified, polled_at)`` of its newest loaded poll.
 
-    Only light columns are read and ``max_by`` aggregates partially before the
+    Only light columns are read and ``min_by`` aggregates partially before the
     shuffle, so a save with a large share of the polls costs one row per task.
-    Ties on ``last_modified`` go to the earliest ``polled_at``.
+    Ties on ``last_modified`` go to the earliest ``polled_at``; a poll with an
+    unknown version wins only when its save has no other.
     """
     loaded = snapshots.filter(F.col("exists") & F.col("profiles").isNotNull())
     best = loaded.groupBy("save_id").agg(
@@ -38,20 +72,35 @@ def latest_snapshot_keys(snapshots: DataFrame) -> DataFrame:
     return best.select("save_id", "k.last_modified", "k.polled_at")
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Full rows of each save's newest loaded snapshot.
+def latest_snapshots(snapshots: DataFrame, max_broadcast: int = MAX_BROADCAST_SAVES) -> DataFrame:
+    """Full rows of each save's newest loaded snapshot, exactly one per save.
 
-    A left-semi join on the three-column key brings back the winning rows: the
-    small key table can be broadcast by adaptive execution, and otherwise the
-    hash on all three columns spreads one save's versions over many tasks.
-    A poll with an unknown version wins only when its save has no other.
+    For a file scan, every poll gets a physical row id; per save a hash
+    aggregate keeps the id of the best poll (``max_by`` under one decimal
+    order key, partially aggregated, so a save holding many polls never
+    gathers in one task). A left-semi join on ``(save_id, row id)`` then
+    brings back exactly the winning rows: with a size-checked broadcast of the
+    keys when they fit, so the snapshot table is read once and never
+    shuffled. Exact repeats of a poll have different row ids, so one wins.
+    Other inputs (streaming batches, built frames) fall back to a semi-join
+    on the three-column key and drop repeats among the winners only.
     """
+    tagged = _with_row_id(snapshots)
+    if tagged is None:
+        return _latest_by_key(snapshots)
+    loaded = tagged.filter(F.col("exists") & F.col("profiles").isNotNull())
+    keys = loaded.groupBy("save_id").agg(F.max_by("__row", _order_key(loaded)).alias("__row"))
+    if keys.count() <= max_broadcast:
+        keys = F.broadcast(keys)
+    return loaded.join(keys, ["save_id", "__row"], "left_semi").drop("__row")
+
+
+def _latest_by_key(snapshots: DataFrame) -> DataFrame:
     keys = latest_snapshot_keys(snapshots)
     loaded = snapshots.filter(F.col("exists") & F.col("profiles").isNotNull())
     winners = loaded.join(keys, [loaded["save_id"].eqNullSafe(keys["save_id"]),
                                  loaded["last_modified"].eqNullSafe(keys["last_modified"]),
                                  loaded["polled_at"].eqNullSafe(keys["polled_at"])], "left_semi")
-    # Exact repeats of a winning poll collapse to one row; only winners are shuffled here.
     return winners.dropDuplicates(["save_id", "last_modified", "polled_at"])
 
 
