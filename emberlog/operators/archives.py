@@ -363,3 +363,53 @@ def incremental_manifest(index: DataFrame, dictionary: DataFrame, store: str) ->
     return spark.read.parquet(os.path.join(store, "manifest")).select(
         "pack", "path", "size", "actual_size", "on_disk_size", "checksum", "path_hash", "offset", "aes_key"
     )
+
+
+# ---------------------------------------------------------------- byte ranges
+
+RANGE_SCHEMA = "pack string, path string, offset bigint, size bigint, content binary, error string"
+
+
+def extract_byte_ranges(manifest: DataFrame, pack_files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Cut each named entry's bytes (offset, padded size) out of its pack data file.
+
+    ``pack_files`` maps each pack to its data file on storage every executor
+    can read (one row per pack, broadcast). Entries are range-partitioned by
+    ``(pack, offset)`` and sorted, so each task reads a few packs front to
+    back with seeks and no task holds a whole pack. Entries without a path are
+    skipped; padding is not trimmed. A range past the end of its file yields
+    an error row instead of failing the job.
+    """
+    from emberlog.sources.arrow_rows import arrow_schema, to_batch
+
+    schema = arrow_schema(RANGE_SCHEMA)
+    n = partitions or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = manifest.filter(F.col("path").isNotNull()).select("pack", "path", "offset", "size")
+    jobs = named.join(F.broadcast(pack_files.select("pack", "data_path")), "pack")
+    ordered = jobs.repartitionByRange(n, "pack", "offset").sortWithinPartitions("pack", "offset")
+
+    def read(batches):
+        handles = {}
+        try:
+            for batch in batches:
+                out = []
+                cols = [batch.column(c).to_pylist() for c in ("pack", "path", "offset", "size", "data_path")]
+                for pack, path, offset, size, data_path in zip(*cols):
+                    try:
+                        f = handles.get(data_path)
+                        if f is None:
+                            f = handles[data_path] = open(data_path[len("file:"):] if data_path.startswith("file:") else data_path, "rb")
+                        f.seek(offset)
+                        data = f.read(size)
+                        if len(data) != size:
+                            raise EOFError(f"range {offset}+{size} past the end of {data_path}")
+                        out.append(dict(pack=pack, path=path, offset=offset, size=size, content=data))
+                    except Exception as e:
+                        out.append(dict(pack=pack, path=path, offset=offset, size=size, error=f"{type(e).__name__}: {e}"))
+                if out:
+                    yield to_batch(out, schema)
+        finally:
+            for f in handles.values():
+                f.close()
+
+    return ordered.mapInArrow(read, RANGE_SCHEMA)
