@@ -211,13 +211,22 @@ def _set_ids(tests: Column, kind: str) -> Column:
     return F.array_distinct(F.transform(hit, lambda t: t["id"]))
 
 
-def flags_set(tests: DataFrame) -> DataFrame:
-    """One row per slot and catalog id with at least one set entry."""
+def flags_set(tests: DataFrame, one_row_per_slot: bool = False) -> DataFrame:
+    """One row per slot and catalog id with at least one set entry.
+
+    With one test row per slot (the inline path) ids are made distinct inside
+    the row and no shuffle is needed; otherwise a distinct merges the slices.
+    """
     hit = F.filter("tests", lambda t: F.coalesce(t["is_set"], F.lit(False)))
     set_ids = F.array_distinct(F.transform(hit, lambda t: F.struct(t["kind"].alias("kind"), t["id"].alias("id"))))
-    return tests.select("save_id", "slot", F.explode(set_ids).alias("f")).select(
-        "save_id", "slot", "f.kind", "f.id"
-    ).distinct()
+    out = tests.select("save_id", "slot", F.explode(set_ids).alias("f")).select("save_id", "slot", "f.kind", "f.id")
+    return out if one_row_per_slot else out.distinct()
+
+
+def slot_flags_set(pairs: DataFrame, catalog: DataFrame, limit: int = MAX_INLINE_ADDRESSES) -> DataFrame:
+    """``flags_set`` for slot pairs, choosing the shuffle-free path when the catalog is inlined."""
+    inline = catalog_fits_inline(catalog, limit)
+    return flags_set(slot_flag_tests(pairs, catalog, limit), one_row_per_slot=inline)
 
 
 def flag_matrix(pairs: DataFrame, catalog: DataFrame, limit: int = MAX_INLINE_ADDRESSES) -> DataFrame:
@@ -393,11 +402,16 @@ def selected_slot_info(pairs: DataFrame, summary: DataFrame, counts: DataFrame,
 def snapshot_status(snapshots: DataFrame, keys: DataFrame, as_of: int) -> DataFrame:
     """Per watched path: its last poll, the file's age, and missing, stale or current.
 
-    Polls of one path at the same instant are ordered by save id (the larger wins).
+    Polls of one path at the same instant are ordered by save id (the larger
+    wins). The last poll is found with ``max_by`` of primitive columns under one
+    decimal order key, a hash aggregate with partial aggregation.
     """
+    ts = F.col("polled_at")
+    micros = F.unix_micros(ts) if dict(snapshots.dtypes).get("polled_at") == "timestamp" else _poll_micros(ts)
+    order = micros.cast("decimal(38,0)") * F.lit(str(10**19)).cast("decimal(38,0)") + F.col("save_id").cast("decimal(38,0)")
     last = snapshots.groupBy("path").agg(
-        F.max_by(F.struct("save_id", "exists", "last_modified", "file_size"), F.struct("polled_at", "save_id")).alias("p")
-    ).select("path", "p.*")
+        *[F.max_by(c, order).alias(c) for c in ("save_id", "exists", "last_modified", "file_size")]
+    )
     loaded = keys.select("save_id", F.col("last_modified").alias("loaded_version"))
     j = last.join(loaded, "save_id", "left")
     missing = ~F.col("exists")
@@ -414,18 +428,21 @@ def snapshot_status(snapshots: DataFrame, keys: DataFrame, as_of: int) -> DataFr
     )
 
 
-def boss_clear_rates(pairs: DataFrame, set_flags: DataFrame, bosses: DataFrame) -> DataFrame:
-    """For each published boss: played slots, how many cleared it, and the share."""
-    played = pairs.filter(F.col("profile.level") > 0).select("save_id", "slot")
-    total = played.select(F.count(F.lit(1))).scalar()
-    cleared = (
-        set_flags.filter(F.col("kind") == "boss")
-        .join(played, ["save_id", "slot"], "left_semi")
-        .groupBy("id").agg(F.count(F.lit(1)).alias("cleared"))
-    )
-    out = bosses.select("id").join(cleared, "id", "left")
+def boss_clear_rates(pairs: DataFrame, catalog: DataFrame, bosses: DataFrame, limit: int = MAX_INLINE_ADDRESSES) -> DataFrame:
+    """For each published boss: played slots (level > 0), how many cleared it, and the share.
+
+    One pass over the slots: each played slot emits its distinct set boss ids
+    plus one null marker, and a single partially aggregated count per id
+    gives both the clears and (under the marker) the number of played slots.
+    """
+    played = pairs.filter(F.col("profile.level") > 0)
+    flags = slot_flags_set(played, catalog.filter(F.col("kind") == "boss"), limit)
+    marks = played.select(F.lit(None).cast("long").alias("id"))
+    counts = flags.select("id").unionByName(marks).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.filter(F.col("id").isNull()).select(F.coalesce(F.max("n"), F.lit(0))).scalar()
+    out = bosses.select("id").join(counts.filter(F.col("id").isNotNull()), "id", "left")
     slots = total.cast("long")
-    c = F.coalesce("cleared", F.lit(0)).cast("long")
+    c = F.coalesce("n", F.lit(0)).cast("long")
     return out.select(
         "id", slots.alias("slots"), c.alias("cleared"),
         F.when(slots > 0, c.cast("double") / slots.cast("double")).alias("share"),

@@ -36,7 +36,8 @@ def zip_slots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flags_set(spark: SparkSession, root: str) -> DataFrame:
-    return snap.flags_set(Saves(Game(spark, root)).tests())
+    s = Saves(Game(spark, root))
+    return snap.slot_flags_set(s.pairs, s.g.flag_catalog)
 
 
 def flag_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +88,7 @@ def snapshot_status(spark: SparkSession, root: str, as_of: int = STATUS_AS_OF) -
 
 def boss_clear_rates(spark: SparkSession, root: str) -> DataFrame:
     s = Saves(Game(spark, root))
-    return snap.boss_clear_rates(s.pairs, snap.flags_set(s.tests()), s.g.published("boss"))
+    return snap.boss_clear_rates(s.pairs, s.g.flag_catalog, s.g.published("boss"))
 
 
 def equipment_report(spark: SparkSession, root: str) -> DataFrame:

@@ -156,3 +156,16 @@ def test_snapshot_status_states(spark):
     got = {r["save_id"]: (r["status"], r["last_modified"], r["age_seconds"], r["loaded_version"])
            for r in snap.snapshot_status(df, keys, 1000).collect()}
     assert got == {1: ("stale", 200, 800, 100), 2: ("missing", 0, None, 50)}
+
+
+def test_boss_clear_rates_against_brute_force(spark):
+    bitmaps = [bytes([0b10100000]), bytes([0b10000000]), b"", bytes([0xFF])]
+    levels = [5, 3, 4, 0]
+    df = saves(spark, [poll(i, 0, 1, [profile("p", lv)], [slot(b)]) for i, (b, lv) in enumerate(zip(bitmaps, levels))])
+    pairs = snap.zip_slots(snap.latest_snapshots(df))
+    cat = _catalog(spark, [("boss", 1, 0, 128), ("boss", 2, 0, 32), ("boss", 3, 0, 1), ("site", 9, 0, 128)])
+    bosses = spark.createDataFrame([(1,), (2,), (3,), (4,)], "id long")
+    got = {r["id"]: (r["slots"], r["cleared"], r["share"]) for r in snap.boss_clear_rates(pairs, cat, bosses).collect()}
+    assert got == {1: (3, 2, 2 / 3), 2: (3, 1, 1 / 3), 3: (3, 0, 0.0), 4: (3, 0, 0.0)}
+    none_played = snap.boss_clear_rates(pairs.filter("slot > 5"), cat, bosses).collect()
+    assert {(r["slots"], r["cleared"], r["share"]) for r in none_played} == {(0, 0, None)}
