@@ -246,11 +246,13 @@ def lineage_integrity(edges: DataFrame) -> DataFrame:
     dsts = edges.select(F.col("dst_hash").alias("src_hash")).distinct()
     nested = edges.filter(F.col("parent_hash").isNotNull())
     orphans = nested.join(dsts, "src_hash", "left_anti")
+    orphan_count = orphans.select(F.count(F.lit(1))).scalar()
     return edges.agg(
         F.count(F.lit(1)).alias("edges"),
         F.count_if(F.col("parent_hash").isNotNull()).cast("long").alias("nested"),
+        orphan_count.alias("orphans"),
         F.count_distinct(F.when(F.col("parent_hash").isNull(), F.col("src_hash"))).alias("top_level_sources"),
-    ).crossJoin(orphans.agg(F.count(F.lit(1)).alias("orphans"))).select("edges", "nested", "orphans", "top_level_sources")
+    )
 
 
 def effective_format(fmt: Column, dst_path: Column) -> Column:

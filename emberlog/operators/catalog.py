@@ -382,14 +382,16 @@ def join_cardinality_check(pairs: Mapping[str, tuple[DataFrame, DataFrame]], str
     With ``strict`` the query fails (``assert_true``) when a count changed;
     otherwise a false ``ok`` is reported.
     """
-    frames = []
+    tagged = None
     for name, (inp, out) in pairs.items():
-        i = inp.agg(F.count(F.lit(1)).alias("input_rows"))
-        o = out.agg(F.count(F.lit(1)).alias("output_rows"))
-        frames.append(i.join(o, how="inner").select(F.lit(name).alias("catalog"), "input_rows", "output_rows"))
-    res = frames[0]
-    for f in frames[1:]:
-        res = res.unionByName(f)
+        part = inp.select(F.lit(name).alias("catalog"), F.lit(True).alias("is_input")).unionByName(
+            out.select(F.lit(name).alias("catalog"), F.lit(False).alias("is_input"))
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    res = tagged.groupBy("catalog").agg(
+        F.count_if(F.col("is_input")).cast("long").alias("input_rows"),
+        F.count_if(~F.col("is_input")).cast("long").alias("output_rows"),
+    )
     ok = F.col("input_rows") == F.col("output_rows")
     res = res.withColumn("ok", ok)
     if strict:
