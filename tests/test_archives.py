@@ -1,6 +1,7 @@
 """Container expansion, member paths, lineage, browsing and parameter decoding."""
 
 import gzip
+import os
 import io
 import struct
 import zipfile
@@ -139,3 +140,19 @@ def test_param_decoding(spark):
     offsets = {r["name"]: r["byte_offset"] for r in prm.schema_at_version(records, defs2).collect()
                if r["table_name"] == "ItemParam"}
     assert offsets == {"a": 0, "b": 2, "f": 6, "raw": 10}
+
+
+def test_write_param_tables_one_table_per_file(spark, tmp_dir):
+    defs = spark.createDataFrame([("Lot", 0, "a", "u8", 1, 0, 0), ("Lot", 1, "b", "s16", 2, 0, 0)],
+                                 "definition string, position int, name string, type string, width int, "
+                                 "first_version long, removed_version long")
+    records = spark.createDataFrame([
+        ("Lot_m1", 5, 1, "", bytes([7, 0xFE, 0xFF])), ("Lot_m1", 5, 1, None, bytes([8, 1, 0])),
+        ("Lot", 5, 2, "two", bytes([9, 2, 0])),
+    ], "table_name string, version long, id long, row_name string, data binary")
+    paths = prm.write_param_tables(records, defs, tmp_dir)
+    tables = {os.path.basename(p): spark.read.parquet(p) for p in paths}
+    assert set(tables) == {"Lot_m1-5", "Lot-5"}
+    assert tables["Lot_m1-5"].columns == ["id", "a", "b"]
+    assert sorted((r["id"], r["a"], r["b"]) for r in tables["Lot_m1-5"].collect()) == [(1, "7", "-2"), (1, "8", "1")]
+    assert [tuple(r) for r in tables["Lot-5"].collect()] == [(2, "two", "9", "2")]
