@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlog.functions import byte_at, le_uint32, split_packed_id
+from emberlog.session import cut_lineage
 
 MAX_INLINE_ADDRESSES = 2_000_000  # catalog entries inlined into every task at most
 CHUNK_BYTES = 4096  # bitmap slice per row when the catalog is too large to inline
@@ -78,7 +79,8 @@ def latest_snapshots(snapshots: DataFrame, max_broadcast: int = MAX_BROADCAST_SA
     For a file scan, every poll gets a physical row id; per save a hash
     aggregate keeps the id of the best poll (``max_by`` under one decimal
     order key, partially aggregated, so a save holding many polls never
-    gathers in one task). A left-semi join on ``(save_id, row id)`` then
+    gathers in one task); the keys are written once to the checkpoint folder,
+    so sizing them and joining them costs one aggregation. A left-semi join on ``(save_id, row id)`` then
     brings back exactly the winning rows: with a size-checked broadcast of the
     keys when they fit, so the snapshot table is read once and never
     shuffled. Exact repeats of a poll have different row ids, so one wins.
@@ -89,7 +91,7 @@ def latest_snapshots(snapshots: DataFrame, max_broadcast: int = MAX_BROADCAST_SA
     if tagged is None:
         return _latest_by_key(snapshots)
     loaded = tagged.filter(F.col("exists") & F.col("profiles").isNotNull())
-    keys = loaded.groupBy("save_id").agg(F.max_by("__row", _order_key(loaded)).alias("__row"))
+    keys = cut_lineage(loaded.groupBy("save_id").agg(F.max_by("__row", _order_key(loaded)).alias("__row")))
     if keys.count() <= max_broadcast:
         keys = F.broadcast(keys)
     return loaded.join(keys, ["save_id", "__row"], "left_semi").drop("__row")

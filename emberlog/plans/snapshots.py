@@ -182,3 +182,41 @@ SELECT p.path, p.save_id, p."exists",
             ELSE 'stale' END AS status
 FROM lastp p LEFT JOIN lat l ON l.save_id = p.save_id
 """
+
+SLOT_PROFILE_SQL = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY save_id ORDER BY last_modified DESC NULLS LAST, polled_at ASC) AS rn
+    FROM save_snapshots WHERE "exists" AND profiles IS NOT NULL) WHERE rn = 1),
+p AS (SELECT save_id, CAST(i AS INTEGER) AS slot, profiles[i + 1] AS pr, slots[i + 1] AS sl
+      FROM l, range(0, least(len(profiles), len(slots))) AS r(i)),
+h AS (SELECT *, hex(pr.map_id) AS mh FROM p)
+SELECT save_id, slot, pr.character_name AS character_name, pr.level AS level, pr.seconds_played AS seconds_played,
+       sl.runes AS runes, pr.runes_memory AS runes_memory, sl.total_deaths_count AS deaths,
+       sl.last_rested_grace AS last_grace,
+       CASE WHEN octet_length(pr.map_id) = 4 THEN
+         ('0x' || substr(mh, 7, 2) || substr(mh, 5, 2) || substr(mh, 3, 2) || substr(mh, 1, 2))::BIGINT END AS map_id,
+       [sl.vigor, sl.mind, sl.endurance, sl.strength, sl.dexterity, sl.intelligence, sl.faith, sl.arcane] AS attrs,
+       [sl.hp, sl.max_hp, sl.base_max_hp] AS hp, [sl.fp, sl.max_fp, sl.base_max_fp] AS fp,
+       [sl.sp, sl.max_sp, sl.base_max_sp] AS sp
+FROM h
+"""
+
+LOADOUT_SQL = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY save_id ORDER BY last_modified DESC NULLS LAST, polled_at ASC) AS rn
+    FROM save_snapshots WHERE "exists" AND profiles IS NOT NULL) WHERE rn = 1),
+p AS (SELECT save_id, CAST(i AS INTEGER) AS slot, slots[i + 1] AS sl
+      FROM l, range(0, least(len(profiles), len(slots))) AS r(i)),
+s AS (
+  SELECT save_id, slot, sl.spell_ids AS spells,
+    [{'id': x - x % 100, 'level': x % 100} FOR x IN [sl.left_hand_armament1, sl.left_hand_armament2, sl.left_hand_armament3]] AS "left",
+    [{'id': x - x % 100, 'level': x % 100} FOR x IN [sl.right_hand_armament1, sl.right_hand_armament2, sl.right_hand_armament3]] AS "right",
+    [{'id': x - x % 100, 'level': x % 100} FOR x IN [sl.arrows1, sl.arrows2]] AS arrows,
+    [{'id': x - x % 100, 'level': x % 100} FOR x IN [sl.bolts1, sl.bolts2]] AS bolts
+  FROM p)
+SELECT save_id, slot, "left", "right", arrows, bolts, spells,
+       list_concat("right", arrows) AS right_row, list_concat("left", bolts) AS left_row
+FROM s
+"""

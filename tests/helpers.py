@@ -26,6 +26,10 @@ def duck(root: str):
 
 
 def _norm(v):
+    from pyspark.sql import Row
+
+    if isinstance(v, Row):
+        return _norm(v.asDict())
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, decimal.Decimal):

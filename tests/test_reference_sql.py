@@ -39,6 +39,8 @@ CASES = [
     (snap.profile_metrics, snap.PROFILE_METRICS_SQL),
     (snap.reconcile_fields, snap.RECONCILE_FIELDS_SQL),
     (snap.snapshot_status, snap.SNAPSHOT_STATUS_SQL),
+    (snap.slot_profile, snap.SLOT_PROFILE_SQL),
+    (snap.loadout, snap.LOADOUT_SQL),
     (ast.extract_image_url, ast.EXTRACT_IMAGE_URL_SQL),
 ]
 
