@@ -81,3 +81,129 @@ def test_fetch_worklist_brute_force(spark, sf001):
     assert {(c, i) for c, i, _ in got} == {(c, i) for c, i, _ in want}
     for c, i, n in got:
         assert n in dict(((cc, ii), names) for cc, ii, names in want)[(c, i)]
+
+
+def _message_rows(root):
+    out = []
+    for r in table(root, "message_entries"):
+        _, lang, fname = r["path"].split("/", 2)
+        stem = fname[:-5] if fname.endswith(".json") else fname
+        last = stem.split("_")[-1]
+        dlc = last if last.startswith("dlc") else None
+        tag = stem[: -len(dlc) - 1] if dlc and stem.endswith("_" + dlc) else stem
+        out.append(dict(lang=lang, tag=tag, dlc=dlc, id=r["id"], text=r["text"]))
+    return out
+
+
+def _walk(n, aliases, seed):
+    """Independent recursive statement of the candidate rules."""
+    out = []
+
+    def walk(x):
+        if not x:
+            return
+        out.append(x)
+        if x in aliases:
+            out.append(aliases[x])
+            return
+        if " - " in x:
+            head, tail = x.split(" - ", 1)
+            if tail != "Lesser Shrine":
+                walk(tail)
+            walk(head)
+        for suf in (" Entrance", " Midway"):
+            if x.endswith(suf):
+                walk(x[: -len(suf)])
+
+    if not seed:
+        walk(n)
+        return out
+    out.append(n)
+    if n in aliases:
+        return out + [aliases[n]]
+    for suf in ("s", " (Solo)", " (Duo)"):
+        if n.endswith(suf):
+            walk(n[: -len(suf)])
+    return out
+
+
+def _norm(s):
+    return s.replace("'s ", "").replace("-", "").replace(",", "").replace(" ", "").lower()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resolve_names_brute_force(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    msgs = _message_rows(root)
+    labels = [r for r in cat.split_bracket_label(spark, root).collect()]
+    want = {}
+    for kind, tag, col, aliases in (
+        ("place", "PlaceName", "map_name", {"Lornreach Far North": "Lornreach North",
+                                            "Saltmere - Meeting Hall": "Temple of Saltmere"}),
+        ("entity", "NpcName", "npc_name", {"Ironhound Pack": "Ironhound Alpha"}),
+    ):
+        dictionary = sorted(
+            {(m["dlc"] is not None, m["dlc"] or "", m["id"], m["text"]) for m in msgs
+             if m["tag"] == tag and m["lang"] == "engus" and m["text"] is not None})
+        for name in {r[col] for r in labels if r[col]}:
+            found = None
+            for cand in _walk(name, aliases, kind == "entity"):
+                exact = [d for d in dictionary if d[3] == cand]
+                loose = [d for d in dictionary if _norm(d[3]) == _norm(cand)]
+                if exact or loose:
+                    found = (exact or loose)[0][2]
+                    break
+            want[(kind, name)] = found
+    got = {(r["kind"], r["name"]): r["text_id"] for r in cat.resolve_names(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_param_tables_brute_force(spark, data_root, folder):
+    import struct
+
+    from emberlog.plans import params as prm
+
+    root = f"{data_root}/{folder}"
+    defs = {}
+    for d in table(root, "param_defs"):
+        defs.setdefault(d["definition"], {})[d["position"]] = d
+    resolved = {r["table_name"]: r["definition"] for r in prm.resolve_schema_name(spark, root).collect()}
+    records = table(root, "param_records")
+    named = defaultdict(bool)
+    for r in records:
+        named[(r["table_name"], r["version"])] |= bool(r["row_name"])
+    fmt = {"s8": "<b", "u8": "<B", "s16": "<h", "u16": "<H", "s32": "<i", "u32": "<I", "f32": "<f"}
+    want = []
+    for r in records:
+        d = resolved.get(r["table_name"])
+        if d is None:
+            continue
+        fields = sorted(defs[d].values(), key=lambda f: f["position"])
+        v = r["version"] or max(max(f["first_version"], f["removed_version"]) for f in fields)
+        valid = [f for f in fields if f["first_version"] <= v and (f["removed_version"] == 0 or v < f["removed_version"])]
+        if len(r["data"]) < sum(f["width"] for f in valid):
+            continue
+        off = 0
+        for f in valid:
+            raw = r["data"][off: off + f["width"]]
+            off += f["width"]
+            iv = fv = hv = None
+            if f["type"] == "f32":
+                fv = struct.unpack("<f", raw)[0]
+            elif f["type"] in fmt:
+                iv = struct.unpack(fmt[f["type"]], raw)[0]
+            else:
+                hv = raw.hex().upper()
+            rn = r["row_name"] if named[(r["table_name"], r["version"])] else None
+            want.append((r["table_name"], r["version"], r["id"], rn, f["name"], iv,
+                         None if fv is None else round(fv, 6), hv))
+    got = [(r["table_name"], r["version"], r["id"], r["row_name"], r["field"], r["int_value"],
+            None if r["float_value"] is None else round(r["float_value"], 6), r["hex_value"])
+           for r in prm.decode_param_tables(spark, root).collect()]
+    from collections import Counter
+
+    def canon(rows):
+        return Counter(tuple("nan" if isinstance(x, float) and x != x else x for x in row) for row in rows)
+
+    assert canon(got) == canon(want)
