@@ -90,7 +90,7 @@ def directory_rollup(spark: SparkSession, root: str, install: str = PUBLISHED_IN
     return arc.directory_rollup(listed)
 
 
-# Reference SQL (DuckDB) stating what some of these queries return; tests compare them.
+# DuckDB statements of what some of these queries return; the tests compare each query with its statement.
 
 PACK_BYTE_TOTALS_SQL = """
 SELECT pack, count(*) AS entries,

@@ -34,7 +34,7 @@ def asset_data_uri(spark: SparkSession, root: str) -> DataFrame:
     return ast.asset_data_uri(ids, g.table("blobs"), g.install)
 
 
-# Reference SQL (DuckDB) stating what some of these queries return; tests compare them.
+# DuckDB statements of what some of these queries return; the tests compare each query with its statement.
 
 EXTRACT_IMAGE_URL_SQL = """
 SELECT request_id,

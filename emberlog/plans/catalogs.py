@@ -233,7 +233,7 @@ def lookup_text(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what some of these queries return; tests compare them.
+# DuckDB statements of what some of these queries return; the tests compare each query with its statement.
 
 GRID_KEY_SQL = """
 SELECT param, id,

@@ -101,7 +101,7 @@ def equipment_report(spark: SparkSession, root: str) -> DataFrame:
     return snap.equipment_report(snap.loadout(s.pairs), g.published("weapon"), g.published("goods"), display)
 
 
-# Reference SQL (DuckDB) stating what some of these queries return; tests compare them.
+# DuckDB statements of what some of these queries return; the tests compare each query with its statement.
 
 LATEST_SNAPSHOTS_SQL = """
 SELECT save_id, last_modified, polled_at, account_id, version,

@@ -1,4 +1,4 @@
-"""Queries against their reference SQL run by DuckDB over the same tables."""
+"""Queries against DuckDB statements of their expected rows, over the same tables."""
 
 import pytest
 
@@ -47,7 +47,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_expected_sql(spark, data_root, folder, query, sql):
     import os
 
     root = os.path.join(data_root, folder)
