@@ -23,6 +23,13 @@ def message_table(spark: SparkSession, root: str) -> DataFrame:
     return txt.message_table(Game(spark, root).table("message_entries"))
 
 
+def message_table_from_json(spark: SparkSession, files_root: str) -> DataFrame:
+    """The wide text table built from message JSON files under ``files_root/msg/<lang>/``."""
+    from emberlog.sources.text_files import scan_message_json
+
+    return txt.message_table(scan_message_json(spark, files_root))
+
+
 def missing_translations(spark: SparkSession, root: str) -> DataFrame:
     return txt.missing_translations(Game(spark, root).table("message_entries"))
 
