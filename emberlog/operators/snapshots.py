@@ -50,6 +50,8 @@ def _order_key(snapshots: DataFrame) -> Column:
 def _with_row_id(snapshots: DataFrame) -> DataFrame | None:
     """Adds ``__row``, a hash of the physical row (file and row index); None if not a file scan."""
     try:
+        if not snapshots.inputFiles():
+            return None
         return snapshots.withColumn("__row", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     except Exception:
         return None
