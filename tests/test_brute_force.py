@@ -207,3 +207,103 @@ def test_decode_param_tables_brute_force(spark, data_root, folder):
         return Counter(tuple("nan" if isinstance(x, float) and x != x else x for x in row) for row in rows)
 
     assert canon(got) == canon(want)
+
+
+def _catalog_entries(spark, root):
+    sites = [("site", r["id"], r["offset"], r["bit_mask"]) for r in cat.publish_site_bundle(spark, root).collect()]
+    bosses = [("boss", r["id"], r["offset"], r["bit_mask"]) for r in cat.publish_boss_bundle(spark, root).collect()]
+    return sites + bosses
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flags_set_and_matrix_brute_force(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    entries = _catalog_entries(spark, root)
+    by_id = defaultdict(set)
+    for k, i, off, mask in entries:
+        by_id[(k, i)].add((off, mask))
+    want_set, want_matrix = set(), {}
+    for save_id, r in latest(root).items():
+        for s in range(min(len(r["profiles"]), len(r["slots"]))):
+            bitmap = r["slots"][s]["event_flags"] or b""
+            for (k, i), addrs in by_id.items():
+                tests = [None if off >= len(bitmap) else bool(bitmap[off] & mask) for off, mask in addrs]
+                if any(tests):
+                    want_set.add((save_id, s, k, i))
+                if len(addrs) == 1:
+                    want_matrix[(save_id, s, k, i)] = tests[0]
+    got_set = {tuple(r) for r in snap.flags_set(spark, root).collect()}
+    assert got_set == want_set
+    got_matrix = {(r["save_id"], r["slot"], r["kind"], r["id"]): r["is_set"] for r in snap.flag_matrix(spark, root).collect()}
+    assert {k for k in got_matrix} >= set(want_matrix)
+    assert {k: got_matrix[k] for k in want_matrix} == want_matrix
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_selected_slot_info_brute_force(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    counts = {(r["save_id"], r["slot"]): (r["bosses"], r["sites"]) for r in snap.progress_counts(spark, root).collect()}
+    want = {}
+    for save_id, r in latest(root).items():
+        n = min(len(r["profiles"]), len(r["slots"]))
+        active = r["active_profiles"] or []
+        sel = active.index(True) if True in active else 0
+        if sel >= n:
+            continue
+        p, s = r["profiles"][sel], r["slots"][sel]
+        want[save_id] = (sel, p["character_name"], p["seconds_played"], None if r["account_id"] is None else str(r["account_id"]), p["level"], s["runes"],
+                         counts[(save_id, sel)][0], counts[(save_id, sel)][1], s["total_deaths_count"])
+    got = {r["save_id"]: (r["slot"], r["role_name"], r["duration"], r["account_id"], r["level"], r["rune"], r["boss"],
+                          r["grace"], r["death"]) for r in snap.selected_slot_info(spark, root).collect()}
+    assert got == want
+
+
+def test_lookup_text_and_equipment_brute_force(spark, sf001):
+    texts = defaultdict(dict)
+    for r in cat.text_maps(spark, sf001).collect():
+        if r["field"] == "name" and r["catalog"] in ("weapon", "goods"):
+            texts[(r["catalog"], r["key"])][r["lang"]] = r["text"]
+    data = {"weapon": cat.publish_weapon_bundle(spark, sf001).collect(),
+            "goods": cat.publish_goods_bundle(spark, sf001).collect()}
+    want = {}
+    for c, rows in data.items():
+        for ident in {r["id"] for r in rows}:
+            for lang in ("zhocn", "jpnjp", "engus"):
+                t = texts[(c, ident)]
+                text = t.get(lang) or t.get("engus") or str(ident)
+                if c == "weapon" and ident in (110000, 4294967200):
+                    text = ""
+                want[(c, ident, lang)] = text
+    got = {(r["catalog"], r["id"], r["lang"]): r["text"] for r in cat.lookup_text(spark, sf001).collect()}
+    assert got == want
+
+    cats = {c: {r["id"]: r for r in rows} for c, rows in data.items()}
+    expected = {}
+    for save_id, r in latest(sf001).items():
+        for s in range(min(len(r["profiles"]), len(r["slots"]))):
+            sl = r["slots"][s]
+
+            def split(v):
+                return None if v is None else (v - v % 100, v % 100)
+
+            rows = {"right": [sl[f"right_hand_armament{i}"] for i in (1, 2, 3)] + [sl["arrows1"], sl["arrows2"]],
+                    "left": [sl[f"left_hand_armament{i}"] for i in (1, 2, 3)] + [sl["bolts1"], sl["bolts2"]]}
+            for row, raws in rows.items():
+                for pos, raw in enumerate(raws):
+                    ident, level = split(raw)
+                    if ident in (110000, 4294967200):
+                        expected[(save_id, s, row, pos)] = (ident, level, 0, None, "")
+                    else:
+                        c = cats["weapon"].get(ident)
+                        expected[(save_id, s, row, pos)] = (
+                            ident, level, c["icon_id"] if c else 0, str(c["type"]) if c else None,
+                            want.get(("weapon", ident, "engus"), str(ident)))
+            kept = [x for x in (sl["spell_ids"] or []) if x != 4294967295]
+            for pos, ident in enumerate(kept):
+                c = cats["goods"].get(ident)
+                expected[(save_id, s, "spells", pos)] = (
+                    ident, None, c["icon_id"] if c else 0, c["type"] if c else None,
+                    want.get(("goods", ident, "engus"), str(ident)))
+    got_eq = {(r["save_id"], r["slot"], r["row"], r["position"]): (r["id"], r["level"], r["icon_id"], r["type"], r["name"])
+              for r in snap.equipment_report(spark, sf001).collect()}
+    assert got_eq == expected
