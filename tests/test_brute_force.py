@@ -307,3 +307,65 @@ def test_lookup_text_and_equipment_brute_force(spark, sf001):
     got_eq = {(r["save_id"], r["slot"], r["row"], r["position"]): (r["id"], r["level"], r["icon_id"], r["type"], r["name"])
               for r in snap.equipment_report(spark, sf001).collect()}
     assert got_eq == expected
+
+
+def _entries_by_key(root):
+    """(tag, dlc, id) -> lang -> [(position, text)] from the raw message entries."""
+    out = defaultdict(lambda: defaultdict(list))
+    for r in table(root, "message_entries"):
+        _, lang, fname = r["path"].split("/", 2)
+        stem = fname[:-5]
+        last = stem.split("_")[-1]
+        dlc = last if last.startswith("dlc") else None
+        tag = stem[: -len(dlc) - 1] if dlc and stem.endswith("_" + dlc) else stem
+        out[(tag, dlc, r["id"])][lang].append((r["position"], r["text"]))
+    return out
+
+
+def _combos(entries, tag, ident):
+    """Message-table rows for one id of a tag: per part, the cross product of each language's entries."""
+    import itertools
+
+    langs = ("zhocn", "jpnjp", "engus")
+    rows = []
+    for (t, dlc, i), by_lang in entries.items():
+        if t != tag or i != ident:
+            continue
+        lists = [by_lang.get(lang) or [(None, None)] for lang in langs]
+        for combo in itertools.product(*lists):
+            rows.append((dlc, dict(zip(langs, combo))))
+    return rows or [(None, {lang: (None, None) for lang in langs})]
+
+
+def _last_text(rows):
+    """rows: (id, dlc, position, text); the text of the greatest (id, part, position)."""
+    def key(r):
+        ident, dlc, pos, _ = r
+        return (ident, dlc is not None, dlc or "", -1 if pos is None else pos)
+
+    return max(rows, key=key)[3]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_text_maps_items_brute_force(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    entries = _entries_by_key(root)
+    want = {}
+    for catalog, param, tag in (("weapon", "WeaponParam", "WeaponName"), ("goods", "GoodsParam", "GoodsName")):
+        per_key = defaultdict(list)
+        for it in table(root, "item_params"):
+            if it["param"] != param:
+                continue
+            if catalog == "goods" and not (0 <= it["type_code"] <= 18):
+                continue
+            for dlc, texts in _combos(entries, tag, it["id"]):
+                en = texts["engus"][1]
+                if en is None or en in ("DLC dummy", "[ERROR]"):
+                    continue
+                for lang, (pos, text) in texts.items():
+                    per_key[(lang, it["id"])].append((it["id"], dlc, pos, text))
+        for (lang, ident), rows in per_key.items():
+            want[(catalog, lang, "name", ident)] = _last_text(rows)
+    got = {(r["catalog"], r["lang"], r["field"], r["key"]): r["text"] for r in cat.text_maps(spark, root).collect()
+           if r["catalog"] in ("weapon", "goods")}
+    assert got == want
