@@ -138,3 +138,41 @@ def asset_data_uri(icon_ids: DataFrame, blobs: DataFrame, install: str) -> DataF
     j = staged.join(files, "__target", "left")
     payload = F.coalesce(F.regexp_replace(F.base64("content"), r"[\r\n]", ""), F.lit(""))
     return j.select("icon_id", F.concat(F.lit(PNG_DATA_PREFIX), payload).alias("uri"))
+
+
+CONVERT_SCHEMA = "icon_id bigint, path string, status string, error string"
+
+
+def convert_icons(manifest: DataFrame, blobs: DataFrame, install: str, out_root: str) -> DataFrame:
+    """Convert the manifest's 'converted' icons from their textures and write them under ``out_root``.
+
+    Each source texture is decoded and encoded as PNG in an Arrow-batched
+    task, then written through a temporary name and a rename (existing
+    files are kept). Returns one row per icon: status 'written', 'skipped'
+    or 'failed' with the error, which is the conversion log.
+    """
+    from emberlog.sources.arrow_rows import arrow_schema, to_batch
+
+    n = icon_number(F.col("icon_id"))
+    todo = manifest.filter(F.col("status") == "converted").withColumn("__source", _templated(ICON_SOURCE, n, install + "/"))
+    sources = blobs.select(F.col("path").alias("__source"), "content")
+    work = todo.join(sources, "__source").select("icon_id", "path", "content")
+    schema = arrow_schema(CONVERT_SCHEMA)
+
+    def convert(batches):
+        from emberlog.sources.files import write_one
+        from emberlog.sources.images import dds_to_png
+
+        for batch in batches:
+            out = []
+            cols = [batch.column(c).to_pylist() for c in ("icon_id", "path", "content")]
+            for icon_id, path, content in zip(*cols):
+                try:
+                    status, _, error = write_one(out_root, path, dds_to_png(content))
+                except Exception as e:
+                    status, error = "failed", f"{type(e).__name__}: {e}"
+                out.append(dict(icon_id=icon_id, path=path, status=status, error=error))
+            if out:
+                yield to_batch(out, schema)
+
+    return work.mapInArrow(convert, CONVERT_SCHEMA)

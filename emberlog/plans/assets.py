@@ -43,3 +43,9 @@ SELECT request_id,
                        'https:[^ "]*')[-1] END AS image_url
 FROM fetch_log WHERE html IS NOT NULL
 """
+
+
+def convert_icons(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Convert the published install's convertible icons into ``out_root``; returns the conversion log."""
+    g = Game(spark, root)
+    return ast.convert_icons(g.manifest, g.table("blobs"), g.install, out_root)

@@ -54,3 +54,41 @@ def test_csv_quoting_and_typed_round_trip(spark, tmp_dir):
     tf.write_csv(df, tmp_dir, files=2)
     back = tf.scan_csv_typed(spark, tmp_dir, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def _dds(width, height, pixels, fourcc=None):
+    """A small uncompressed texture built for the test (BGRA byte order, alpha present)."""
+    import struct
+
+    header = struct.pack("<4I", 124, 0x100F, height, width) + struct.pack("<3I", width * 4, 0, 1) + b"\x00" * 44
+    if fourcc:
+        pf = struct.pack("<2I4s5I", 32, 0x4, fourcc, 0, 0, 0, 0, 0)
+    else:
+        pf = struct.pack("<2I4s5I", 32, 0x41, b"\x00" * 4, 32, 0x00FF0000, 0x0000FF00, 0x000000FF, 0xFF000000)
+    caps = struct.pack("<5I", 0x1000, 0, 0, 0, 0)
+    return b"DDS " + header + pf + caps + pixels
+
+
+def test_convert_icons_writes_pngs_and_logs_failures(spark, tmp_dir):
+
+    import zlib
+
+    from emberlog.operators.assets import convert_icons
+
+    good = _dds(2, 1, bytes([10, 20, 30, 255, 1, 2, 3, 4]))
+    blobs = spark.createDataFrame([
+        ("i/menu/hi/00_solo/MENU_Knowledge_00001.dds", good),
+        ("i/menu/hi/00_solo/MENU_Knowledge_00002.dds", _dds(4, 4, b"\x00" * 16, fourcc=b"DXT1")),
+        ("i/menu/hi/00_solo/MENU_Knowledge_00003.dds", b"DDS " + b"\x00" * 60),
+    ], "path string, content binary")
+    manifest = spark.createDataFrame([(1, "icons/icon_00001.png", "converted"), (2, "icons/icon_00002.png", "converted"),
+                                      (3, "icons/icon_00003.png", "converted"), (4, "icons/icon_00004.png", "existing")],
+                                     "icon_id long, path string, status string")
+    got = {r["icon_id"]: (r["status"], r["error"]) for r in convert_icons(manifest, blobs, "i", tmp_dir).collect()}
+    assert got[1] == ("written", None)
+    assert got[2][0] == "failed" and "block-compressed" in got[2][1]
+    assert got[3][0] == "failed" and 4 not in got
+    png = open(os.path.join(tmp_dir, "icons", "icon_00001.png"), "rb").read()
+    assert png[:8] == b"\x89PNG\r\n\x1a\n"
+    idat = png[png.index(b"IDAT") + 4: png.index(b"IEND") - 8]
+    assert zlib.decompress(idat) == bytes([0, 30, 20, 10, 255, 3, 2, 1, 4])
