@@ -74,10 +74,6 @@ def pack_byte_totals(index: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def install_of(pack: Column) -> Column:
-    return F.substring_index(pack, "/", 1)
-
-
 # ---------------------------------------------------------------- files
 
 

@@ -44,9 +44,6 @@ def _text_cols(prefix: str, langs: Sequence[str]) -> list[str]:
     return [f"{prefix}_{lang}" for lang in langs]
 
 
-def _source_cols(prefix: str, langs: Sequence[str]) -> list[str]:
-    return [f"{prefix}_dlc"] + [f"{prefix}_pos_{lang}" for lang in langs]
-
 
 def _localize(rows: DataFrame, table: DataFrame, tag: str, key: str, prefix: str, langs: Sequence[str]) -> DataFrame:
     """Left-join texts and keep the source part and file position of each text."""

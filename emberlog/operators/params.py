@@ -123,7 +123,7 @@ def decode_params(records: DataFrame, defs: DataFrame, carry: tuple[str, ...] =
     signed_types = [k for k, (_, s) in INT_TYPES.items() if s]
     int_value = F.when(is_int, F.when(F.col("type").isin(*signed_types), _signed(u, F.col("width"))).otherwise(u))
     float_value = F.when(F.col("type") == FLOAT_TYPE, _f32(u))
-    hex_value = F.when(~is_int & (F.col("type") != FLOAT_TYPE), F.hex(raw))
+    hex_value = F.when(~is_int & (F.col("type") != FLOAT_TYPE), F.hex(raw))  # RAW_TYPE and unknown types
     return cells.select(
         *carry, "table_name", "version", "id", "row_name", F.col("name").alias("field"),
         int_value.alias("int_value"), float_value.alias("float_value"), hex_value.alias("hex_value"),

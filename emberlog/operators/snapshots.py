@@ -27,14 +27,11 @@ _TIME_SLOTS = 10**17  # order key = version * 10^17 + (10^17 - 1 - poll micros):
 
 
 def _poll_micros(polled_at: Column) -> Column:
-    epoch = F.lit("1970-01-01 00:00:00").cast(polled_at_type_name(polled_at))
+    """Microseconds since the epoch of a wall-clock (``timestamp_ntz``) poll time."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, polled_at)
 
 
-def polled_at_type_name(_: Column) -> str:
-    return "timestamp_ntz"
-
-
 def _order_key(snapshots: DataFrame) -> Column:
     """One decimal that orders polls by version (greatest first, unknown last), then earliest poll."""
     ts = F.col("polled_at")
@@ -259,15 +256,6 @@ def progress_counts(pairs: DataFrame, tests: DataFrame) -> DataFrame:
     )
 
 
-def progress_counts_inline(pairs: DataFrame, tests: DataFrame) -> DataFrame:
-    """Like ``progress_counts`` when ``tests`` has exactly one row per slot (inline catalog): no shuffle."""
-    return tests.select(
-        "save_id", "slot",
-        F.size(_set_ids(F.col("tests"), "boss")).cast("long").alias("bosses"),
-        F.size(_set_ids(F.col("tests"), "site")).cast("long").alias("sites"),
-    )
-
-
 def slot_progress(pairs: DataFrame, catalog: DataFrame, limit: int = MAX_INLINE_ADDRESSES) -> DataFrame:
     """Per-slot ``(save_id, slot, bosses, sites)``, choosing the shuffle-free path when it can."""
     if catalog_fits_inline(catalog, limit):

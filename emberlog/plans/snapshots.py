@@ -23,9 +23,6 @@ class Saves:
     def counts(self) -> DataFrame:
         return snap.slot_progress(self.pairs, self.g.flag_catalog)
 
-    def tests(self) -> DataFrame:
-        return snap.slot_flag_tests(self.pairs, self.g.flag_catalog)
-
 
 def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return snap.latest_snapshot_summary(Saves(Game(spark, root)).latest)

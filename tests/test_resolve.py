@@ -1,6 +1,5 @@
 """Label splitting, candidate walks and name resolution."""
 
-from pyspark.sql import functions as F
 
 from emberlog.operators import resolve as res
 

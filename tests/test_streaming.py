@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from emberlog.streaming import requests as req
 from emberlog.streaming import snapshots as stream
