@@ -411,3 +411,52 @@ def extract_byte_ranges(manifest: DataFrame, pack_files: DataFrame, partitions:
                 f.close()
 
     return ordered.mapInArrow(read, RANGE_SCHEMA)
+
+
+LEAF_SCHEMA = "path string, hash string, content binary"
+
+
+def expanded_leaves(blobs: DataFrame, max_bytes: int = MAX_EXPANDED_BYTES) -> DataFrame:
+    """Payloads of the leaves of every container (path, hash, bytes), for staging to a folder.
+
+    Blobs that fail to expand give no leaves here; their errors are in
+    :func:`expansion_records`. Write the result with the blob sink.
+    """
+    from emberlog.sources.arrow_rows import arrow_schema, to_batch
+    from emberlog.sources.containers import expand
+
+    schema = arrow_schema(LEAF_SCHEMA)
+
+    def decode(batches):
+        for batch in batches:
+            out = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                try:
+                    _, leaves = expand(path, content, max_bytes)
+                except Exception:
+                    continue
+                out.extend(leaves)
+            if out:
+                yield to_batch(out, schema)
+
+    return expandable_blobs(blobs).mapInArrow(decode, LEAF_SCHEMA)
+
+
+def list_folder(spark, folder: str, grouped_folders: Sequence[str] = ("map", "asset")) -> DataFrame:
+    """Files under ``folder/<install>/...`` as ``(install, rel_path, unit, size)``, contents not read.
+
+    Uses the binary-file source with recursive lookup and selects only the
+    path and length, so no file body is loaded. Like that source, it skips
+    empty files and names starting with '_' or '.'.
+    """
+    import os
+
+    base = os.path.abspath(folder).rstrip("/") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    local = F.regexp_replace(F.col("path"), "^file:", "")
+    rel_all = F.substring(local, F.lit(len(base) + 1), F.lit(1 << 30))
+    install = F.substring_index(rel_all, "/", 1)
+    rel = F.substring(rel_all, F.length(install) + F.lit(2), F.lit(1 << 30))
+    return files.select(install.alias("install"), rel.alias("rel_path"), F.col("length").alias("size")).withColumn(
+        "unit", _unit(F.col("rel_path"), grouped_folders)
+    ).select("install", "rel_path", "unit", "size")

@@ -232,14 +232,44 @@ def alias_rows(place_params: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def decode_enum(rows: DataFrame, code_col: str, labels: Sequence[str] = GOODS_TYPE_LABELS, out_col: str = "type") -> DataFrame:
-    """Replace a code by the label at that position; codes without a label drop out."""
+def decode_enum(
+    rows: DataFrame, code_col: str, labels: Sequence[str] = GOODS_TYPE_LABELS, out_col: str = "type",
+    keep_unknown: bool = False,
+) -> DataFrame:
+    """Replace a code by the label at that position.
+
+    Codes without a label drop out, or with ``keep_unknown`` keep their code
+    as text.
+    """
     code = F.col(code_col)
     in_range = code.isNotNull() & (code >= 0) & (code < len(labels))
     label = F.when(in_range, F.get(F.array(*[F.lit(x) for x in labels]), code.cast("int")))
+    if keep_unknown:
+        return rows.withColumn(out_col, F.coalesce(label, code.cast("string")))
     return rows.withColumn(out_col, label).filter(F.col(out_col).isNotNull())
 
 
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row per key in an explicit order (ties broken by the remaining columns).
+
+    ``min_by`` over a struct of the row aggregates partially before the
+    shuffle, so a key holding many rows never gathers in one task.
+    """
+    rest = [c for c in rows.columns if c not in keys]
+    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest if c not in order])
+    picked = rows.groupBy(*keys).agg(F.min_by(F.struct(*rest), ordering).alias("__r"))
+    return picked.select(*keys, "__r.*").select(*rows.columns)
+
+
+def pack_language_struct(rows: DataFrame, prefixes: Sequence[str], langs: Sequence[str] = LANGS) -> DataFrame:
+    """Gather ``<prefix>_<lang>`` columns into one struct column per prefix, keyed by language."""
+    out = rows
+    for prefix in prefixes:
+        cols = [f"{prefix}_{lang}" for lang in langs]
+        out = out.withColumn(prefix, F.struct(*[F.col(c).alias(lang) for c, lang in zip(cols, langs)])).drop(*cols)
+    return out
+
+
 def drop_item_placeholders(rows: DataFrame, placeholders: Sequence[str] = ITEM_PLACEHOLDERS) -> DataFrame:
     """Keep items with an English name that is not a placeholder (exact comparison)."""
     return rows.filter(F.col("name_engus").isNotNull() & ~F.col("name_engus").isin(*placeholders))

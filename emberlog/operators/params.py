@@ -23,20 +23,25 @@ def definitions(defs: DataFrame) -> DataFrame:
     return defs.dropDuplicates(["definition", "position"])
 
 
-def resolve_schema_name(records: DataFrame, defs: DataFrame) -> DataFrame:
+def resolve_schema_name(records: DataFrame, defs: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """Definition of each table name: itself, minus 'Param', plus 'Param', minus its last '_' part.
 
-    The first rule naming an existing definition wins; no match gives null
-    (the table is skipped by decoding).
+    The first rule naming an existing definition wins; an optional override
+    table (table name to definition) is tried after the rules; no match gives
+    null (the table is skipped by decoding).
     """
     names = records.select("table_name").distinct()
     t = F.col("table_name")
-    cands = F.array(
+    rules = [
         t,
         F.when(t.endswith("Param"), F.regexp_replace(t, "Param$", "")),
         F.concat(t, F.lit("Param")),
         F.when(t.contains("_"), F.regexp_replace(t, "_[^_]*$", "")),
-    )
+    ]
+    if overrides:
+        lookup = F.create_map(*[x for k, v in overrides.items() for x in (F.lit(k), F.lit(v))])
+        rules.append(F.try_element_at(lookup, t))
+    cands = F.array(*rules)
     known = defs.select(F.col("definition").alias("cand")).distinct()
     tried = names.select("table_name", F.posexplode(cands).alias("pos", "cand")).filter(F.col("cand").isNotNull())
     hits = tried.join(known, "cand").groupBy("table_name").agg(F.min_by("cand", "pos").alias("definition"))

@@ -156,3 +156,27 @@ def test_write_param_tables_one_table_per_file(spark, tmp_dir):
     assert tables["Lot_m1-5"].columns == ["id", "a", "b"]
     assert sorted((r["id"], r["a"], r["b"]) for r in tables["Lot_m1-5"].collect()) == [(1, "7", "-2"), (1, "8", "1")]
     assert [tuple(r) for r in tables["Lot-5"].collect()] == [(2, "two", "9", "2")]
+
+
+def test_expanded_leaves_and_folder_listing(spark, tmp_dir):
+    from emberlog.sources.files import sink_blobs
+
+    leaves = arc.expanded_leaves(nested_blobs(spark))
+    paths = sorted(r["path"] for r in leaves.collect())
+    assert paths == ["inst00000/chr/c1/model.flver", "inst00000/chr/c1/plain.lua", "inst00000/chr/c1/sub/x.txt",
+                     "inst00000/chr/c1/tex.dds"]
+    sink_blobs(leaves.select("path", "content"), tmp_dir).collect()
+    listed = sorted(tuple(r) for r in arc.list_folder(spark, tmp_dir).collect())
+    assert listed[0] == ("inst00000", "chr/c1/model.flver", "chr", 10)
+    assert len(listed) == 4
+    table = blobs(spark, [(p, b"x") for p in paths])
+    assert sorted((r["install"], r["rel_path"], r["unit"]) for r in arc.scan_file_tree(table).collect()) == [
+        t[:3] for t in listed]
+
+
+def test_resolve_schema_name_override_comes_last(spark):
+    defs = spark.createDataFrame([("Alpha", 0), ("Beta", 0)], "definition string, position int")
+    records = spark.createDataFrame([("Alpha",), ("Gamma",), ("Beta_x",)], "table_name string")
+    got = {r["table_name"]: r["definition"] for r in
+           prm.resolve_schema_name(records, defs, overrides={"Gamma": "Alpha", "Beta_x": "Alpha"}).collect()}
+    assert got == {"Alpha": "Alpha", "Gamma": "Alpha", "Beta_x": "Beta"}

@@ -117,3 +117,15 @@ def test_groups_per_key_counts_null_as_a_value(spark):
                                ("site", "a", 3)], "source string, map_efid string, area_sub_id long")
     got = {r["map_efid"]: r["groups"] for r in cat.groups_per_key(h).collect()}
     assert got == {"a": 2, None: 1}
+
+
+def test_decode_enum_keep_unknown_and_keep_first_and_language_structs(spark):
+    rows = spark.createDataFrame([(1, 0), (2, 19)], "id long, type_code long")
+    got = {r["id"]: r["type"] for r in cat.decode_enum(rows, "type_code", keep_unknown=True).collect()}
+    assert got == {1: "Normal", 2: "19"}
+    items = spark.createDataFrame([(7, 3, "c"), (7, 1, "a"), (7, 1, "b"), (8, 5, None)], "icon long, id long, name string")
+    first = {r["icon"]: (r["id"], r["name"]) for r in cat.keep_first(items, ["icon"], ["id"]).collect()}
+    assert first == {7: (1, "a"), 8: (5, None)}
+    wide = spark.createDataFrame([(1, "甲", "ア", "A")], "id long, name_zhocn string, name_jpnjp string, name_engus string")
+    packed = cat.pack_language_struct(wide, ["name"]).collect()[0]
+    assert packed["name"].asDict() == {"zhocn": "甲", "jpnjp": "ア", "engus": "A"}
