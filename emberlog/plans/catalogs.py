@@ -419,3 +419,35 @@ SELECT * FROM ({MESSAGE_TABLE_SQL})
 WHERE regexp_matches(text_zhocn, 'Grave|Tunnel') OR regexp_matches(text_jpnjp, 'Grave|Tunnel')
    OR regexp_matches(text_engus, 'Grave|Tunnel')
 """
+
+AREA_HIERARCHY_SQL = f"""
+WITH msg AS ({MESSAGE_TABLE_SQL}), r AS ({ATTACH_ROW_NAMES_SQL}),
+n AS ({SCAN_NAME_LIST_SQL}),
+best AS (SELECT list_name, id, arg_min(name, line_no) AS row_name FROM n GROUP BY list_name, id),
+base AS (
+  SELECT CASE WHEN p.param = 'SiteParam' THEN 'site' ELSE 'point' END AS source, p.id, b.row_name,
+         CASE WHEN p.param = 'PointParam' THEN p.match_area_id END AS area_id, p.sub_category_id AS area_sub_id,
+         CASE WHEN p.area_no IS NULL OR p.grid_x_no IS NULL OR p.grid_z_no IS NULL THEN NULL ELSE
+           lpad(p.area_no::VARCHAR, CAST(greatest(2, length(p.area_no::VARCHAR)) AS INTEGER), '0') || '_' ||
+           lpad(p.grid_x_no::VARCHAR, CAST(greatest(2, length(p.grid_x_no::VARCHAR)) AS INTEGER), '0') || '_' ||
+           lpad(p.grid_z_no::VARCHAR, CAST(greatest(2, length(p.grid_z_no::VARCHAR)) AS INTEGER), '0') END AS map_efid,
+         p.text_id
+  FROM place_params p LEFT JOIN best b ON b.list_name = p.param AND b.id = p.id
+  WHERE p.param IN ('SiteParam', 'PointParam')),
+c AS (SELECT id AS cid, text_id AS area_sub_text_id, tab_id AS area_tab_id FROM place_params WHERE param = 'PointCategoryParam'),
+t AS (SELECT id AS tid, is_dlc_tab AS dlc, text_id AS area_tab_text_id FROM place_params WHERE param = 'PointTabParam')
+SELECT base.source, base.id, base.row_name, base.area_id, base.area_sub_id, base.map_efid, base.text_id,
+       pn.text_zhocn AS name_zhocn, c.area_sub_text_id, c.area_tab_id, an.text_zhocn AS area_name_zhocn,
+       t.dlc, t.area_tab_text_id, tn.text_zhocn AS tab_name_zhocn
+FROM base
+LEFT JOIN msg pn ON pn.tag = 'PlaceName' AND pn.id = base.text_id
+LEFT JOIN c ON c.cid = base.area_sub_id
+LEFT JOIN msg an ON an.tag = 'MenuText' AND an.id = c.area_sub_text_id
+LEFT JOIN t ON t.tid = c.area_tab_id
+LEFT JOIN msg tn ON tn.tag = 'MenuText' AND tn.id = t.area_tab_text_id
+"""
+
+GROUPS_PER_KEY_SQL = f"""
+SELECT map_efid, CAST(count(DISTINCT area_sub_id) + max(CASE WHEN area_sub_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS groups
+FROM ({AREA_HIERARCHY_SQL}) WHERE source = 'point' GROUP BY map_efid
+"""

@@ -35,6 +35,8 @@ CASES = [
     (cat.publish_site_bundle, cat.PUBLISH_SITE_BUNDLE_SQL),
     (cat.alias_rows, cat.ALIAS_ROWS_SQL),
     (cat.search_messages, cat.SEARCH_MESSAGES_SQL),
+    (cat.area_hierarchy, cat.AREA_HIERARCHY_SQL),
+    (cat.groups_per_key, cat.GROUPS_PER_KEY_SQL),
     (snap.snapshot_summary, snap.SNAPSHOT_SUMMARY_SQL),
     (snap.profile_metrics, snap.PROFILE_METRICS_SQL),
     (snap.reconcile_fields, snap.RECONCILE_FIELDS_SQL),
