@@ -369,3 +369,103 @@ def test_text_maps_items_brute_force(spark, data_root, folder):
     got = {(r["catalog"], r["lang"], r["field"], r["key"]): r["text"] for r in cat.text_maps(spark, root).collect()
            if r["catalog"] in ("weapon", "goods")}
     assert got == want
+
+
+def _resolved(root, msgs, names):
+    """(kind, name) -> text id by the independent walk and first-match rule."""
+    out = {}
+    for kind, tag, aliases in (
+        ("place", "PlaceName", {"Lornreach Far North": "Lornreach North", "Saltmere - Meeting Hall": "Temple of Saltmere"}),
+        ("entity", "NpcName", {"Ironhound Pack": "Ironhound Alpha"}),
+    ):
+        dictionary = sorted({(m["dlc"] is not None, m["dlc"] or "", m["id"], m["text"]) for m in msgs
+                             if m["tag"] == tag and m["lang"] == "engus" and m["text"] is not None})
+        for name in names[kind]:
+            for cand in _walk(name, aliases, kind == "entity"):
+                hits = [d for d in dictionary if d[3] == cand] or [d for d in dictionary if _norm(d[3]) == _norm(cand)]
+                if hits:
+                    out[(kind, name)] = hits[0][2]
+                    break
+    return out
+
+
+def _texts(msgs, tag, ident):
+    """Message-table rows (text per language) of one id of a tag, all parts, cross product per part."""
+    import itertools
+
+    if ident is None:
+        return [{"zhocn": None, "jpnjp": None, "engus": None}]
+    parts = defaultdict(lambda: defaultdict(list))
+    for m in msgs:
+        if m["tag"] == tag and m["id"] == ident:
+            parts[m["dlc"]][m["lang"]].append(m["text"])
+    rows = []
+    for by_lang in parts.values():
+        langs = ("zhocn", "jpnjp", "engus")
+        for combo in itertools.product(*[by_lang.get(lang) or [None] for lang in langs]):
+            rows.append(dict(zip(langs, combo)))
+    return rows or [{"zhocn": None, "jpnjp": None, "engus": None}]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_boss_catalog_and_bundle_brute_force(spark, data_root, folder):
+    from collections import Counter
+
+    root = f"{data_root}/{folder}"
+    msgs = _message_rows(root)
+    best = {}
+    for r in cat.scan_name_list(spark, root).collect():
+        if r["list_name"] == "BossAreaParam":
+            if r["id"] not in best or r["line_no"] < best[r["id"]][0]:
+                best[r["id"]] = (r["line_no"], r["name"])
+    bosses = [p for p in table(root, "place_params") if p["param"] == "BossAreaParam"]
+    labels = []
+    for b in bosses:
+        label = best.get(b["id"], (None, None))[1]
+        if label is None:
+            labels.append((None, None))
+            continue
+        pieces = (label[1:] if label.startswith("[") else label).split("] ")
+        labels.append((pieces[0], pieces[1] if len(pieces) > 1 else None))
+    names = {"place": {m for m, _ in labels if m}, "entity": {n for _, n in labels if n}}
+    ids = _resolved(root, msgs, names)
+    want = Counter()
+    for b, (m, n) in zip(bosses, labels):
+        map_tid, npc_tid = ids.get(("place", m)), ids.get(("entity", n))
+        grid = None
+        if None not in (b["area_no"], b["grid_x_no"], b["grid_z_no"]):
+            grid = "_".join(str(v).rjust(2, "0") for v in (b["area_no"], b["grid_x_no"], b["grid_z_no"]))
+        for nt in _texts(msgs, "NpcName", npc_tid):
+            for mt in _texts(msgs, "PlaceName", map_tid):
+                want[(b["id"], b["eventflag_id"], grid, b["pos_x"], b["pos_y"], b["pos_z"], map_tid, npc_tid,
+                      nt["zhocn"], nt["jpnjp"], nt["engus"] if nt["engus"] is not None else n,
+                      mt["zhocn"], mt["jpnjp"], mt["engus"])] += 1
+    got = Counter(tuple(r) for r in cat.boss_catalog(spark, root).collect())
+    assert got == want
+
+    blocks = {r["from_block"]: r["to_block"] for r in table(root, "block_map")}
+    per_flag = {}
+    for row in want:
+        ident, flag, name_en, map_tid = row[0], row[1], row[10], row[6]
+        if flag is None or name_en is None or flag // 1000 not in blocks:
+            continue
+        idx = flag - 1000 * (flag // 1000)
+        data = (ident, map_tid, flag, flag // 1000, blocks[flag // 1000] * 125 + idx // 8, 1 << (7 - idx % 8))
+        if flag not in per_flag or ident < per_flag[flag][0]:
+            per_flag[flag] = data
+    got_bundle = {r["eventflag_id"]: tuple(r) for r in cat.publish_boss_bundle(spark, root).collect()}
+    assert got_bundle == per_flag
+
+
+def test_progress_report_brute_force(spark, sf001):
+    counts = {(r["save_id"], r["slot"]): (r["bosses"], r["sites"]) for r in snap.progress_counts(spark, sf001).collect()}
+    want = {}
+    for save_id, r in latest(sf001).items():
+        active = r["active_profiles"] or []
+        for i in range(min(len(r["profiles"]), len(r["slots"]))):
+            p, s = r["profiles"][i], r["slots"][i]
+            want[(save_id, i)] = (r["last_modified"], p["character_name"], p["level"], p["seconds_played"],
+                                  s["total_deaths_count"], active[i] if i < len(active) and active[i] is not None else False,
+                                  *counts[(save_id, i)])
+    got = {(r["save_id"], r["slot"]): tuple(r)[2:] for r in snap.progress_report(spark, sf001).collect()}
+    assert got == want
