@@ -56,3 +56,31 @@ def test_dedup_requests_matches_batch_rule(spark, tmp_dir):
     assert got == [1, 3, 4, 5, 6, 7]
     twin = sorted(r["request_id"] for r in req.dedup_requests_batch(spark.createDataFrame(rows, REQ_SCHEMA)).collect())
     assert twin == got
+
+
+PROGRESS_SCHEMA = ("save_id long, polled_at timestamp_ntz, exists boolean, last_modified long, "
+                   "profiles array<string>, slots array<string>")
+
+
+def test_progress_stream_serves_newest_and_survives_restart(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    def build(snaps):
+        return snaps.select("save_id", "last_modified", F.size("slots").alias("slots"))
+
+    def p(save, minute, lm, slots, ok=True):
+        return (save, dt.datetime(2026, 1, 1) + dt.timedelta(minutes=minute), True, lm, ["p"] if ok else None, slots)
+
+    source, report, ckpt = (os.path.join(tmp_dir, x) for x in ("source", "report", "ckpt"))
+    land(spark, source, [p(1, 0, 10, ["a"]), p(2, 0, 5, ["a", "b"])], PROGRESS_SCHEMA)
+    land(spark, source, [p(1, 1, 12, ["a", "b", "c"]), p(1, 2, 11, ["x"])], PROGRESS_SCHEMA)
+
+    def run():
+        live = stream.read_poll_stream(spark, source, PROGRESS_SCHEMA, files_per_trigger=1)
+        stream.run_progress_stream(live, report, ckpt, build)
+        return sorted(tuple(r) for r in stream.current_report(spark, report).collect())
+
+    assert run() == [(1, 12, 3), (2, 5, 2)]
+    land(spark, source, [p(2, 3, 4, ["old"]), p(2, 4, 6, [], ok=False), p(2, 5, 7, ["n", "e", "w", "!"])], PROGRESS_SCHEMA)
+    assert run() == [(1, 12, 3), (2, 7, 4)]
+    assert run() == [(1, 12, 3), (2, 7, 4)]
