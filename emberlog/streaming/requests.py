@@ -59,25 +59,3 @@ def dedup_requests(requests: DataFrame, window_seconds: int = PENDING_SECONDS) -
         _accept_requests(window_seconds), REQUEST_SCHEMA, PENDING_STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-
-
-def dedup_requests_batch(requests: DataFrame, window_seconds: int = PENDING_SECONDS) -> DataFrame:
-    """Batch twin over a complete request table: the same rule applied per URL in time order."""
-    import pandas as pd
-
-    window = pd.Timedelta(seconds=window_seconds)
-
-    def per_url(pdf):
-        pdf = pdf.sort_values(["requested_at", "request_id"])
-        keep, last = [], None
-        for at in pdf["requested_at"]:
-            ok = last is None or not (at - window < last <= at)
-            keep.append(ok)
-            if ok:
-                last = at
-        return pdf[keep]
-
-    light = requests.select(
-        "request_id", F.col("requested_at").cast("timestamp").alias("requested_at"), "path", "url"
-    )
-    return light.groupBy("url").applyInPandas(per_url, REQUEST_SCHEMA)

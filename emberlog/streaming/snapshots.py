@@ -62,22 +62,6 @@ def accepted_versions(polls: DataFrame) -> DataFrame:
     )
 
 
-def accepted_versions_batch(polls: DataFrame) -> DataFrame:
-    """Batch twin of :func:`accepted_versions` over a complete poll table.
-
-    A poll is accepted when its version beats every earlier loaded poll of
-    the save (a running maximum in poll order), which is exactly the rule.
-    """
-    from pyspark.sql.window import Window
-
-    light = loaded_polls(polls).select("save_id", "last_modified", "polled_at")
-    w = Window.partitionBy("save_id").orderBy("polled_at", "last_modified").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.max("last_modified").over(w)
-    return light.withColumn("__prev", prev).filter(
-        F.col("__prev").isNull() | (F.col("last_modified") > F.col("__prev"))
-    ).drop("__prev")
-
-
 def run_to_table(stream: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
     """Run a stream over everything available now into a Parquet table, then stop."""
     q = (

@@ -33,9 +33,13 @@ def test_versions_10_12_11_12_emit_10_and_first_12_across_restarts(spark, tmp_di
     land(spark, source, [poll(1, 3, 12), poll(2, 3, 4, exists=False), poll(2, 4, 6)], POLL_SCHEMA)
     assert run_accept(spark, source, tmp_dir) == [(1, 10), (1, 12), (2, 6)]
     assert run_accept(spark, source, tmp_dir) == [(1, 10), (1, 12), (2, 6)]
-    batch = spark.read.parquet(source)
-    twin = sorted((r["save_id"], r["last_modified"]) for r in stream.accepted_versions_batch(batch).collect())
-    assert twin == [(1, 10), (1, 12), (2, 6)]
+    polls = sorted((tuple(r) for r in spark.read.parquet(source).collect()), key=lambda r: (r[1], r[3] or 0))
+    last, accepted = {}, []
+    for save, _at, exists, lm, profiles in polls:
+        if exists and profiles is not None and (save not in last or lm > last[save]):
+            last[save] = lm
+            accepted.append((save, lm))
+    assert sorted(accepted) == [(1, 10), (1, 12), (2, 6)]
 
 
 REQ_SCHEMA = "request_id long, requested_at timestamp_ntz, path string, url string"
@@ -54,8 +58,19 @@ def test_dedup_requests_matches_batch_rule(spark, tmp_dir):
     stream.run_to_table(req.dedup_requests(live), sink, os.path.join(tmp_dir, "ckpt"))
     got = sorted(r["request_id"] for r in spark.read.parquet(sink).collect())
     assert got == [1, 3, 4, 5, 6, 7]
-    twin = sorted(r["request_id"] for r in req.dedup_requests_batch(spark.createDataFrame(rows, REQ_SCHEMA)).collect())
-    assert twin == got
+    assert brute_force_dedup(rows) == got
+
+
+def brute_force_dedup(rows, window_seconds=600):
+    """The acceptance rule applied directly, in time order per URL (the test's own statement)."""
+    window = dt.timedelta(seconds=window_seconds)
+    last, accepted = {}, []
+    for rid, at, _path, url in sorted(rows, key=lambda r: (r[1], r[0])):
+        prev = last.get(url)
+        if prev is None or not (at - window < prev <= at):
+            last[url] = at
+            accepted.append(rid)
+    return sorted(accepted)
 
 
 PROGRESS_SCHEMA = ("save_id long, polled_at timestamp_ntz, exists boolean, last_modified long, "
