@@ -218,7 +218,7 @@ def text_maps(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def publish_bundles(spark: SparkSession, root: str, out_dir: str, shards: int = 1) -> dict[str, str]:
+def publish_bundles(spark: SparkSession, root: str, out_dir: str, shards: int | None = None) -> dict[str, str]:
     """Write the four catalogs as JSON bundles under ``out_dir``; returns their folders."""
     import os
 
