@@ -469,3 +469,23 @@ def test_progress_report_brute_force(spark, sf001):
                                   *counts[(save_id, i)])
     got = {(r["save_id"], r["slot"]): tuple(r)[2:] for r in snap.progress_report(spark, sf001).collect()}
     assert got == want
+
+
+def test_progress_details_brute_force(spark, sf001):
+    matrix = {(r["save_id"], r["slot"], r["kind"], r["id"]): r["is_set"] for r in snap.flag_matrix(spark, sf001).collect()}
+    texts = {(r["catalog"], r["field"], r["key"]): r["text"] for r in cat.text_maps(spark, sf001).collect()
+             if r["lang"] == "engus"}
+    map_key = {}
+    for r in cat.publish_site_bundle(spark, sf001).collect():
+        map_key[("site", r["id"])] = min(map_key.get(("site", r["id"]), r["map_id"]), r["map_id"])
+    for r in cat.publish_boss_bundle(spark, sf001).collect():
+        if r["map_text_id"] is not None:
+            map_key[("boss", r["id"])] = min(map_key.get(("boss", r["id"]), r["map_text_id"]), r["map_text_id"])
+    want = {}
+    for (save, slot, kind, ident), state in matrix.items():
+        name = texts.get((kind, "name", ident)) or str(ident)
+        mk = map_key.get((kind, ident))
+        want[(save, slot, kind, ident)] = (state, name, texts.get((kind, "map_name", mk)) if mk is not None else None)
+    got = {(r["save_id"], r["slot"], r["kind"], r["id"]): (r["is_set"], r["name"], r["map_name"])
+           for r in snap.progress_details(spark, sf001).collect()}
+    assert got == want
