@@ -126,7 +126,7 @@ def pair_header_data(blobs: DataFrame) -> DataFrame:
 
 EDGE_SCHEMA = (
     "record string, parent_hash string, src_path string, src_hash string, dst_path string, dst_hash string, "
-    "original_path string, size bigint, method string, fmt string, error string"
+    "original_path string, size bigint, method string, fmt string, error string, top_path string"
 )
 LISTING_SCHEMA = (
     "record string, container string, id bigint, name string, size bigint, compression string, flag string, "
@@ -222,9 +222,9 @@ def expansion_records(blobs: DataFrame, max_bytes: int = MAX_EXPANDED_BYTES) ->
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 try:
                     edges, _ = expand(path, content, max_bytes)
-                    out.extend(dict(record="edge", **e) for e in edges)
+                    out.extend(dict(record="edge", top_path=path, **e) for e in edges)
                 except Exception as e:
-                    out.append(dict(record="error", src_path=path, error=f"{type(e).__name__}: {e}"))
+                    out.append(dict(record="error", src_path=path, top_path=path, error=f"{type(e).__name__}: {e}"))
             if out:
                 yield to_batch(out, schema)
 
@@ -460,3 +460,49 @@ def list_folder(spark, folder: str, grouped_folders: Sequence[str] = ("map", "as
     return files.select(install.alias("install"), rel.alias("rel_path"), F.col("length").alias("size")).withColumn(
         "unit", _unit(F.col("rel_path"), grouped_folders)
     ).select("install", "rel_path", "unit", "size")
+
+
+EDGE_COLUMNS = ["parent_hash", "src_path", "src_hash", "dst_path", "dst_hash", "original_path", "size", "method", "fmt"]
+
+
+def incremental_expansion(blobs: DataFrame, store: str) -> DataFrame:
+    """Expand only the work units without finished lineage, then return all edges.
+
+    Units come from the file tree (install and unit, as :func:`scan_file_tree`
+    defines them). Unfinished units are found with a left-anti join against
+    the marker table; their edges are written as Parquet partitioned by install
+    and unit with dynamic overwrite (finished units are never rewritten),
+    errors go to a quarantine table, and each unit is marked finished after
+    its write. A rerun with no new units processes nothing and returns the
+    same edges.
+    """
+    import os
+
+    spark = blobs.sparkSession
+
+    def with_unit(df: DataFrame, path_col: str) -> DataFrame:
+        install = F.substring_index(F.col(path_col), "/", 1)
+        rel = F.substring(F.col(path_col), F.length(install) + F.lit(2), F.lit(1 << 30))
+        return df.withColumn("install", install).withColumn("unit", _unit(rel, ("map", "asset")))
+
+    keyed = with_unit(blobs, "path")
+    markers = os.path.join(store, "_finished")
+    try:
+        done = spark.read.schema("install string, unit string").parquet(markers)
+    except Exception:
+        done = spark.createDataFrame([], "install string, unit string")
+    todo_units = keyed.select("install", "unit").distinct().join(done, ["install", "unit"], "left_anti")
+    if not todo_units.isEmpty():
+        todo = keyed.join(todo_units, ["install", "unit"], "left_semi").select("path", "content")
+        records = with_unit(expansion_records(todo), "top_path")
+        (
+            records.filter(F.col("record") == "edge").select(*EDGE_COLUMNS, "install", "unit")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("install", "unit").parquet(os.path.join(store, "edges"))
+        )
+        quarantine(records, "src_path").write.mode("append").parquet(os.path.join(store, "errors"))
+        todo_units.write.mode("append").parquet(markers)
+    try:
+        return spark.read.parquet(os.path.join(store, "edges")).select(*EDGE_COLUMNS)
+    except Exception:
+        return spark.createDataFrame([], EDGE_SCHEMA).select(*EDGE_COLUMNS)

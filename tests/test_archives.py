@@ -180,3 +180,16 @@ def test_resolve_schema_name_override_comes_last(spark):
     got = {r["table_name"]: r["definition"] for r in
            prm.resolve_schema_name(records, defs, overrides={"Gamma": "Alpha", "Beta_x": "Alpha"}).collect()}
     assert got == {"Alpha": "Alpha", "Gamma": "Alpha", "Beta_x": "Beta"}
+
+
+def test_incremental_expansion_skips_finished_units(spark, tmp_dir):
+    df = nested_blobs(spark)
+    first_half = df.filter(F.col("path").startswith("inst00000/chr/"))
+    full = sorted(map(tuple, arc.lineage_edges(arc.expansion_records(df)).collect()), key=str)
+    part = arc.incremental_expansion(first_half, tmp_dir).collect()
+    assert len(part) == 6
+    again = sorted(map(tuple, arc.incremental_expansion(df, tmp_dir).collect()), key=str)
+    assert again == full
+    assert sorted(map(tuple, arc.incremental_expansion(df, tmp_dir).collect()), key=str) == full
+    errors = spark.read.parquet(os.path.join(tmp_dir, "errors")).collect()
+    assert sorted(r["path"] for r in errors) == ["inst00000/map/m1/broken.bnd", "inst00000/map/m1/broken.gz"]
