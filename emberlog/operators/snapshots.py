@@ -475,3 +475,13 @@ def equipment_report(loadouts: DataFrame, weapons: DataFrame, goods: DataFrame,
         )
 
     return enrich(arms, w_cat, w_names, EMPTY_WEAPONS).unionByName(enrich(spells, g_cat, g_names, ()))
+
+
+def write_report(report: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write a per-slot report as Parquet clustered by save and sorted by ``(save_id, slot)``.
+
+    Hash-partitioning on ``save_id`` keeps each save's rows in one file, so a
+    reader looking up saves touches few files.
+    """
+    n = partitions or int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    report.repartition(n, "save_id").sortWithinPartitions("save_id", "slot").write.mode("overwrite").parquet(path)

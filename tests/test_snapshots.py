@@ -1,6 +1,7 @@
 """Snapshot analytics on small built saves, including uneven arrays and short bitmaps."""
 
 import datetime as dt
+
 import decimal
 
 
@@ -168,3 +169,10 @@ def test_boss_clear_rates_against_brute_force(spark):
     assert got == {1: (3, 2, 2 / 3), 2: (3, 1, 1 / 3), 3: (3, 0, 0.0), 4: (3, 0, 0.0)}
     none_played = snap.boss_clear_rates(pairs.filter("slot > 5"), cat, bosses).collect()
     assert {(r["slots"], r["cleared"], r["share"]) for r in none_played} == {(0, 0, None)}
+
+
+def test_write_report_round_trip(spark, tmp_dir):
+    report = spark.createDataFrame([(2, 1, 5), (1, 0, 3), (2, 0, 4)], "save_id long, slot int, bosses long")
+    snap.write_report(report, tmp_dir, partitions=2)
+    back = spark.read.parquet(tmp_dir)
+    assert sorted(map(tuple, back.collect())) == [(1, 0, 3), (2, 0, 4), (2, 1, 5)]
