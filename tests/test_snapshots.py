@@ -1,10 +1,8 @@
 """Snapshot analytics on small built saves, including uneven arrays and short bitmaps."""
 
 import datetime as dt
-
 import decimal
 
-
 from emberlog.operators import snapshots as snap
 
 SLOT_FIELDS = [
