@@ -169,6 +169,7 @@ def container_records(blobs: DataFrame) -> DataFrame:
 
 
 def container_listing(records: DataFrame) -> DataFrame:
+    """Member rows of the container records (errors excluded)."""
     return records.filter(F.col("record") == "member").select(
         "container", "id", "name", "size", "compression", "flag", "path"
     )
@@ -232,6 +233,7 @@ def expansion_records(blobs: DataFrame, max_bytes: int = MAX_EXPANDED_BYTES) ->
 
 
 def lineage_edges(records: DataFrame) -> DataFrame:
+    """Edge rows of the expansion records (errors excluded)."""
     return records.filter(F.col("record") == "edge").select(
         "parent_hash", "src_path", "src_hash", "dst_path", "dst_hash", "original_path", "size", "method", "fmt"
     )
@@ -257,6 +259,7 @@ def effective_format(fmt: Column, dst_path: Column) -> Column:
 
 
 def format_histogram(edges: DataFrame) -> DataFrame:
+    """Edges counted by effective format."""
     return edges.groupBy(effective_format(F.col("fmt"), F.col("dst_path")).alias("fmt")).agg(
         F.count(F.lit(1)).alias("edges")
     )

@@ -37,6 +37,7 @@ ITEM_PLACEHOLDERS = ("DLC dummy", "[ERROR]")  # English names of unused item row
 
 
 def params_of(place_params: DataFrame, param: str) -> DataFrame:
+    """Rows of one parameter table."""
     return place_params.filter(F.col("param") == param)
 
 
@@ -119,6 +120,7 @@ def site_catalog_full(place_params: DataFrame, table: DataFrame, langs: Sequence
 
 
 def site_catalog(place_params: DataFrame, table: DataFrame, langs: Sequence[str] = LANGS) -> DataFrame:
+    """The site catalog's published columns (see :func:`site_catalog_full`)."""
     full = site_catalog_full(place_params, table, langs)
     return full.select(
         "id", "map_id", "eventflag_id", "text_id", "map_text_id",
@@ -143,6 +145,9 @@ def boss_labels(place_params: DataFrame, names: DataFrame, table: DataFrame, **r
 
 
 def boss_catalog_full(place_params: DataFrame, names: DataFrame, table: DataFrame, langs: Sequence[str] = LANGS) -> DataFrame:
+    """Boss rows with resolved ids, grid key, texts in every language and their sources; English name
+    falls back to the entity label.
+    """
     rows = boss_labels(place_params, names, table).withColumn(
         "map_efid", grid_key(F.col("area_no"), F.col("grid_x_no"), F.col("grid_z_no"))
     )
@@ -157,6 +162,7 @@ BOSS_COLUMNS = ["id", "eventflag_id", "map_efid", "pos_x", "pos_y", "pos_z", "ma
 
 
 def boss_catalog(place_params: DataFrame, names: DataFrame, table: DataFrame, langs: Sequence[str] = LANGS) -> DataFrame:
+    """The boss catalog's published columns (see :func:`boss_catalog_full`)."""
     full = boss_catalog_full(place_params, names, table, langs)
     return full.select(*BOSS_COLUMNS, *_text_cols("name", langs), *_text_cols("mapname", langs))
 
@@ -176,6 +182,7 @@ def item_catalog_full(
 def item_catalog(
     item_params: DataFrame, table: DataFrame, manifest: DataFrame, param: str, tag: str, langs: Sequence[str] = LANGS
 ) -> DataFrame:
+    """The item catalog's published columns (see :func:`item_catalog_full`)."""
     full = item_catalog_full(item_params, table, manifest, param, tag, langs)
     return full.select("id", "icon_id", "type", *_text_cols("name", langs), "path")
 
@@ -314,10 +321,12 @@ def publish_boss(boss_full: DataFrame, block_map: DataFrame, langs: Sequence[str
 
 
 def publish_items(item_full: DataFrame) -> DataFrame:
+    """Item rows kept for publishing (placeholders dropped), texts still attached."""
     return drop_item_placeholders(item_full)
 
 
 def publish_goods(goods_full: DataFrame, labels: Sequence[str] = GOODS_TYPE_LABELS) -> DataFrame:
+    """Goods rows kept for publishing: placeholders dropped, type codes replaced by labels."""
     rows = drop_item_placeholders(goods_full).withColumnRenamed("type", "type_code")
     return decode_enum(rows, "type_code", labels, "type").drop("type_code")
 

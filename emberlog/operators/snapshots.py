@@ -106,6 +106,7 @@ def _latest_by_key(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_snapshot_summary(latest: DataFrame) -> DataFrame:
+    """Summary columns of the newest snapshots (array sizes instead of arrays)."""
     return latest.select(
         "save_id", "last_modified", "polled_at", "account_id", "version",
         F.size("profiles").cast("int").alias("profiles"), F.size("slots").cast("int").alias("slots"),
@@ -134,6 +135,7 @@ def zip_slots(latest: DataFrame) -> DataFrame:
 
 
 def zip_slots_view(pairs: DataFrame) -> DataFrame:
+    """Slot pairs as flat columns: active flag, name, level and bitmap length."""
     return pairs.select(
         "save_id", "slot", "active",
         F.col("profile.character_name").alias("character_name"),
@@ -276,6 +278,7 @@ def slot_progress(pairs: DataFrame, catalog: DataFrame, limit: int = MAX_INLINE_
 
 
 def slot_profile(pairs: DataFrame) -> DataFrame:
+    """Per slot profile and detail fields; the map id is read little-endian from four bytes."""
     p, d = F.col("profile"), F.col("data")
     return pairs.select(
         "save_id", "slot",
@@ -318,6 +321,7 @@ def reconcile_fields(pairs: DataFrame) -> DataFrame:
 
 
 def loadout(pairs: DataFrame) -> DataFrame:
+    """Equipment split into (id, level) arrays per hand, arrows and bolts, plus the display rows."""
     d = F.col("data")
 
     def arr(*names):
@@ -334,6 +338,7 @@ def loadout(pairs: DataFrame) -> DataFrame:
 
 
 def profile_metrics(pairs: DataFrame) -> DataFrame:
+    """Handle, half-up hours and gauge percentages (null when the maximum is 0 or unknown)."""
     p, d = F.col("profile"), F.col("data")
 
     def pct(cur: str, mx: str) -> Column:
@@ -352,6 +357,7 @@ def profile_metrics(pairs: DataFrame) -> DataFrame:
 
 
 def progress_report(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Slot pairs with character fields and progress counts (0 when nothing is set)."""
     base = pairs.select(
         "save_id", "slot", "last_modified",
         F.col("profile.character_name").alias("character_name"),

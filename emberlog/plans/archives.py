@@ -19,6 +19,9 @@ def pack_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_name_hash(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive index entry with its path from the hash dictionary (null for unknown hashes); row
+    count equals the index.
+    """
     g = Game(spark, root)
     return arc.resolve_name_hash(g.table("pack_index"), g.table("path_hashes")).select(
         "pack", "name_hash", "file_offset", "padded_size", "path"
@@ -26,23 +29,38 @@ def resolve_name_hash(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_byte_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per pack: index entries, entries with an unknown hash, and padded bytes, the size of the
+    extraction work.
+    """
     g = Game(spark, root)
     return arc.pack_byte_totals(g.table("pack_index"), g.table("path_hashes"))
 
 
 def scan_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every extracted file as (install, relative path, work unit); units are leading folders, two
+    levels deep under map and asset.
+    """
     return arc.scan_file_tree(Game(spark, root).table("blobs"))
 
 
 def sniff_format(spark: SparkSession, root: str) -> DataFrame:
+    """Each extracted file's format from its first matching byte signature, its extension label, and
+    the effective format.
+    """
     return arc.sniff_format(Game(spark, root).table("blobs"))
 
 
 def pair_header_data(spark: SparkSession, root: str) -> DataFrame:
+    """Each split-binder header with its data file ('bhd' to 'bdt' in the last suffix), null when the
+    data half is missing.
+    """
     return arc.pair_header_data(Game(spark, root).table("blobs"))
 
 
 def container_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Members of every zip binder, plain or inside one gzip wrapper: index, name, size, compression,
+    flag bits and stored path.
+    """
     return arc.container_listing(arc.container_records(Game(spark, root).table("blobs")))
 
 
@@ -52,26 +70,36 @@ def container_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_path(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised output path of every binder member (known root stripped, else beside its container;
+    forward slashes, lower case).
+    """
     return arc.member_path(container_listing(spark, root))
 
 
 def expand_containers(spark: SparkSession, root: str) -> DataFrame:
+    """Lineage edges of every container expanded to its leaves, with chained SHA-256 path hashes."""
     return arc.lineage_edges(arc.expansion_records(Game(spark, root).table("blobs")))
 
 
 def expansion_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Blobs whose expansion failed, with the error (the quarantine of the expansion job)."""
     return arc.quarantine(arc.expansion_records(Game(spark, root).table("blobs")), "src_path")
 
 
 def lineage_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """One row checking that the lineage forest links up: edges, nested edges, orphans and top-level
+    sources.
+    """
     return arc.lineage_integrity(expand_containers(spark, root))
 
 
 def format_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Lineage members counted by effective format (case kept)."""
     return arc.format_histogram(expand_containers(spark, root))
 
 
 def format_by_folder(spark: SparkSession, root: str, fmt: str = BROWSE_FORMAT) -> DataFrame:
+    """For one format (case-insensitive), lineage members counted by the top folder of their source."""
     return arc.format_by_folder(expand_containers(spark, root), fmt)
 
 
@@ -81,11 +109,15 @@ def _install_manifest(spark: SparkSession, root: str, install: str) -> DataFrame
 
 def list_prefix(spark: SparkSession, root: str, install: str = PUBLISHED_INSTALL,
                 prefix: tuple = BROWSE_PREFIX) -> DataFrame:
+    """One directory of an install's manifest as the browser shows it: files below the prefix,
+    remaining segments and a rank.
+    """
     segments, text = prefix
     return arc.list_prefix(_install_manifest(spark, root, install), segments, text)
 
 
 def directory_rollup(spark: SparkSession, root: str, install: str = PUBLISHED_INSTALL) -> DataFrame:
+    """Per child of an install's root directory: rows below it, direct files and the last path."""
     listed = arc.list_under_prefix(_install_manifest(spark, root, install), [], "/")
     return arc.directory_rollup(listed)
 

@@ -14,20 +14,26 @@ def asset_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conversion_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Icons of the published install that can be neither reused nor converted, with the reason."""
     g = Game(spark, root)
     return ast.conversion_failures(g.icon_ids, g.table("blobs"), g.install)
 
 
 def fetch_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Icons still to fetch from the item wiki, one per catalog and icon, with the page URL."""
     g = Game(spark, root)
     return ast.fetch_worklist(g.weapon_full, g.goods_full, g.table("blobs"), g.install)
 
 
 def extract_image_url(spark: SparkSession, root: str) -> DataFrame:
+    """The icon image URL found in each stored item page (null when the tag or an https URL is missing)."""
     return ast.extract_image_url(Game(spark, root).table("fetch_log"))
 
 
 def asset_data_uri(spark: SparkSession, root: str) -> DataFrame:
+    """A base64 PNG data URI for every icon of the published weapons and goods, empty when the file is
+    missing.
+    """
     g = Game(spark, root)
     ids = g.published("weapon").select("icon_id").unionByName(g.published("goods").select("icon_id"))
     return ast.asset_data_uri(ids, g.table("blobs"), g.install)

@@ -31,28 +31,38 @@ def message_table_from_json(spark: SparkSession, files_root: str) -> DataFrame:
 
 
 def missing_translations(spark: SparkSession, root: str) -> DataFrame:
+    """Message ids that lack non-null text in some of the three languages, per table and part."""
     return txt.missing_translations(Game(spark, root).table("message_entries"))
 
 
 def search_messages(spark: SparkSession, root: str, pattern: str = SEARCH_PATTERN) -> DataFrame:
+    """Rows of the wide text table whose text in any language matches a regular expression."""
     return txt.search_messages(message_table(spark, root), pattern)
 
 
 def scan_name_list(spark: SparkSession, root: str) -> DataFrame:
+    """Row-name list lines parsed into (list, line number, id, name); bad lines are left to the rejects
+    output.
+    """
     return txt.scan_name_list(Game(spark, root).table("name_lines"))[0]
 
 
 def name_list_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Row-name list lines that do not parse (no space or a bad id)."""
     return txt.scan_name_list(Game(spark, root).table("name_lines"))[1]
 
 
 def attach_row_names(spark: SparkSession, root: str) -> DataFrame:
+    """Site, boss and marker rows with their row name from the matching name list, never multiplying rows."""
     g = Game(spark, root)
     rows = g.table("place_params").filter(F.col("param").isin("BossAreaParam", "SiteParam", "PointParam"))
     return txt.attach_row_names(rows, g.names).select("param", "id", "row_name")
 
 
 def localize_join(spark: SparkSession, root: str) -> DataFrame:
+    """Site rows with their place names in every language and text part (repeats multiply, as the texts
+    dictate).
+    """
     g = Game(spark, root)
     sites = g.table("place_params").filter(F.col("param") == "SiteParam").select("id", "text_id")
     out = txt.localize_join(sites, txt.message_table(g.table("message_entries")), "PlaceName", "text_id", "name", extra=["dlc"])
@@ -60,6 +70,7 @@ def localize_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_cells(spark: SparkSession, root: str, value: str = SEARCH_VALUE) -> DataFrame:
+    """Every cell of the parameter tables whose text equals a value, one hit per matching cell."""
     g = Game(spark, root)
     return txt.search_cells({"place_params": g.table("place_params"), "item_params": g.table("item_params")}, value)
 
@@ -70,21 +81,25 @@ def _boss_labels(g: Game) -> DataFrame:
 
 
 def split_bracket_label(spark: SparkSession, root: str) -> DataFrame:
+    """Boss row labels '[place] entity' split into a place part and an entity part."""
     g = Game(spark, root)
     return _boss_labels(g).select("list_name", "line_no", "id", "label", "map_name", "npc_name")
 
 
 def place_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered rewrites of each place name tried when resolving it to a text id."""
     g = Game(spark, root)
     return res.place_candidates(_boss_labels(g).select(F.col("map_name").alias("name"))).select("name", "position", "candidate")
 
 
 def entity_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered rewrites of each entity name tried when resolving it to a text id."""
     g = Game(spark, root)
     return res.entity_candidates(_boss_labels(g).select(F.col("npc_name").alias("name"))).select("name", "position", "candidate")
 
 
 def resolve_names(spark: SparkSession, root: str) -> DataFrame:
+    """Text id of each place and entity name: the first candidate found exactly, else after normalisation."""
     g = Game(spark, root)
     labels = _boss_labels(g)
     places = res.resolve_names(
@@ -97,11 +112,13 @@ def resolve_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unresolved_names(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct non-empty boss labels whose place or entity found no text id."""
     g = Game(spark, root)
     return res.unresolved_names(cat.boss_labels(g.table("place_params"), g.names, g.messages))
 
 
 def grid_key(spark: SparkSession, root: str) -> DataFrame:
+    """Map grid key (three numbers padded to two digits, joined by '_') of each site, boss and marker row."""
     from emberlog.functions import grid_key as gk
 
     g = Game(spark, root)
@@ -110,40 +127,54 @@ def grid_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Checkpoint-site catalog: sites with category, site name and area name in three languages."""
     g = Game(spark, root)
     return cat.site_catalog(g.table("place_params"), g.messages, g.langs)
 
 
 def boss_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Boss catalog: resolved place and entity texts in three languages, English name falling back to
+    the label.
+    """
     g = Game(spark, root)
     return cat.boss_catalog(g.table("place_params"), g.names, g.messages, g.langs)
 
 
 def weapon_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Weapon catalog: id, icon, type, names in three languages and the converted icon's relative path."""
     g = Game(spark, root)
     return g.weapon_full.select("id", "icon_id", "type", *[f"name_{lang}" for lang in g.langs], "path")
 
 
 def goods_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Goods catalog: id, icon, raw type code, names in three languages and the icon's relative path."""
     g = Game(spark, root)
     return g.goods_full.select("id", "icon_id", "type", *[f"name_{lang}" for lang in g.langs], "path")
 
 
 def area_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Sites and map markers with their sub-area and tab, each named in Chinese, plus the tab's add-on
+    flag.
+    """
     g = Game(spark, root)
     return cat.area_hierarchy(g.table("place_params"), g.names, txt.message_table(g.table("message_entries")))
 
 
 def groups_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct sub-areas (null counted as a value) each map grid key spans among markers."""
     return cat.groups_per_key(area_hierarchy(spark, root))
 
 
 def alias_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Boss rows whose defeat flag differs from their id, with the name of the row the flag points to."""
     g = Game(spark, root)
     return cat.alias_rows(g.table("place_params"), g.names)
 
 
 def join_cardinality_check(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Per catalog, whether the enrichment joins changed its row count (reported, or raised in strict
+    mode).
+    """
     g = Game(spark, root)
     pp, items = g.table("place_params"), g.table("item_params")
     return cat.join_cardinality_check(
@@ -167,20 +198,24 @@ def _keyed_catalogs(g: Game) -> dict:
 
 
 def key_uniqueness_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per published catalog, data rows against distinct key values."""
     return cat.key_uniqueness_audit(_keyed_catalogs(Game(spark, root)))
 
 
 def key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Published catalog rows whose key value occurs more than once."""
     return cat.key_collisions(_keyed_catalogs(Game(spark, root)))
 
 
 def flag_address(spark: SparkSession, root: str) -> DataFrame:
+    """Byte offset and bit mask of every site and boss flag in a save's bitmap, through the block map."""
     g = Game(spark, root)
     out = cat.flag_address(cat.flag_rows(g.table("place_params")), g.table("block_map"))
     return out.select("kind", "id", "eventflag_id", "block", "offset", "bit_mask")
 
 
 def unmapped_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Site and boss flags whose block has no physical mapping (they drop out of flag_address)."""
     g = Game(spark, root)
     return cat.unmapped_flags(cat.flag_rows(g.table("place_params")), g.table("block_map")).select(
         "kind", "id", "eventflag_id", "block"
@@ -188,28 +223,36 @@ def unmapped_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_enum(spark: SparkSession, root: str) -> DataFrame:
+    """Goods type codes replaced by their labels; codes without a label drop out."""
     g = Game(spark, root)
     goods = g.table("item_params").filter(F.col("param") == "GoodsParam").select("id", "type_code")
     return cat.decode_enum(goods, "type_code")
 
 
 def publish_site_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Published site rows with flag addresses (sites without an area dropped)."""
     return Game(spark, root).published("site")
 
 
 def publish_boss_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Published boss rows with flag addresses: named bosses, one row per defeat flag (smallest id)."""
     return Game(spark, root).published("boss")
 
 
 def publish_weapon_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Published weapon rows (placeholder names dropped)."""
     return Game(spark, root).published("weapon")
 
 
 def publish_goods_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Published goods rows (placeholders dropped, type codes replaced by labels)."""
     return Game(spark, root).published("goods")
 
 
 def text_maps(spark: SparkSession, root: str) -> DataFrame:
+    """Per published catalog, language and text field, the id-to-text map; the last row wins, null text
+    is kept.
+    """
     g = Game(spark, root)
     out = None
     for c in ("site", "boss", "weapon", "goods"):
@@ -232,6 +275,9 @@ def publish_bundles(spark: SparkSession, root: str, out_dir: str, shards: int |
 
 
 def lookup_text(spark: SparkSession, root: str) -> DataFrame:
+    """Display text of every published weapon and goods id per language, falling back to English, then
+    the id.
+    """
     g = Game(spark, root)
     from emberlog.operators.catalog import lookup_text as lt
 

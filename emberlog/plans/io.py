@@ -53,5 +53,8 @@ def sink_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_catalog_csv(spark: SparkSession, root: str, out_dir: str, files: int | None = None) -> None:
+    """Write the boss catalog as CSV files with non-numeric quoting under ``out_dir`` (``files=1`` for
+    one file).
+    """
     g = Game(spark, root)
     tf.write_csv(cat.boss_catalog(g.table("place_params"), g.names, g.messages, g.langs), out_dir, files)

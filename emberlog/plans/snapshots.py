@@ -25,19 +25,23 @@ class Saves:
 
 
 def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Newest successfully loaded snapshot of each save (version, poll time, account, array sizes)."""
     return snap.latest_snapshot_summary(Saves(Game(spark, root)).latest)
 
 
 def zip_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Each save's newest snapshot paired slot by slot: active flag, name, level and bitmap length."""
     return snap.zip_slots_view(Saves(Game(spark, root)).pairs)
 
 
 def flags_set(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot, the boss and site ids whose progress bit is set."""
     s = Saves(Game(spark, root))
     return snap.slot_flags_set(s.pairs, s.g.flag_catalog)
 
 
 def flag_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot, every catalog id with its bit state: true, false, or null past the bitmap's end."""
     s = Saves(Game(spark, root))
     return snap.flag_matrix(s.pairs, s.g.flag_catalog)
 
@@ -78,47 +82,57 @@ def progress_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slot_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot: name, level, play time, currency, deaths, last site, map id, attributes and gauges."""
     return snap.slot_profile(Saves(Game(spark, root)).pairs)
 
 
 def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per save: slot names in order, used slots and the first active slot."""
     return snap.snapshot_summary(Saves(Game(spark, root)).latest)
 
 
 def selected_slot_info(spark: SparkSession, root: str) -> DataFrame:
+    """Headline record of each save's selected (first active) slot, with progress counts."""
     s = Saves(Game(spark, root))
     return snap.selected_slot_info(s.pairs, snap.snapshot_summary(s.latest), s.counts())
 
 
 def reconcile_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Slots whose profile summary and slot detail disagree on total currency."""
     return snap.reconcile_fields(Saves(Game(spark, root)).pairs)
 
 
 def loadout(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot, equipment as (id, upgrade level) arrays, spells and the two display rows."""
     return snap.loadout(Saves(Game(spark, root)).pairs)
 
 
 def profile_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot: default player handle, hours played to one decimal and gauge percentages."""
     return snap.profile_metrics(Saves(Game(spark, root)).pairs)
 
 
 def progress_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot of each save's newest snapshot: character, level, play time, deaths, bosses and sites done."""
     s = Saves(Game(spark, root))
     return snap.progress_report(s.pairs, s.counts())
 
 
 def snapshot_status(spark: SparkSession, root: str, as_of: int = STATUS_AS_OF) -> DataFrame:
+    """Per watched save file: last poll, modification second and size, age, and missing, stale or current."""
     g = Game(spark, root)
     snaps = g.table("save_snapshots")
     return snap.snapshot_status(snaps, snap.latest_snapshot_keys(snaps), as_of)
 
 
 def boss_clear_rates(spark: SparkSession, root: str) -> DataFrame:
+    """For each published boss, how many played slots have defeated it, and the share."""
     s = Saves(Game(spark, root))
     return snap.boss_clear_rates(s.pairs, s.g.flag_catalog, s.g.published("boss"))
 
 
 def equipment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per slot, each displayed weapon and spell with icon, type and display name."""
     from emberlog.operators.catalog import lookup_text
 
     s = Saves(Game(spark, root))

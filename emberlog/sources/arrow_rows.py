@@ -21,6 +21,7 @@ def arrow_schema(ddl: str):
 
 
 def to_batch(rows: list[dict], schema):
+    """One Arrow record batch from row dictionaries."""
     import pyarrow as pa
 
     return pa.RecordBatch.from_pylist(rows, schema=schema)

@@ -78,10 +78,12 @@ def member_path(container: str, name: str) -> str:
 
 
 def sha(text: str) -> str:
+    """Lower-case hex SHA-256 of UTF-8 text."""
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 
 def strip_last_suffix(path: str) -> str:
+    """The path without the last '.suffix' of its file name."""
     head, tail = posixpath.split(path)
     if "." in tail:
         tail = tail.rsplit(".", 1)[0]

@@ -73,5 +73,6 @@ def png_bytes(width: int, height: int, rgba) -> bytes:
 
 
 def dds_to_png(data: bytes) -> bytes:
+    """PNG bytes of an uncompressed 32-bit texture (raises on other textures)."""
     width, height, rgba = dds_to_rgba(data)
     return png_bytes(width, height, rgba)

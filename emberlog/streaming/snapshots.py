@@ -122,6 +122,7 @@ def current_report(spark: SparkSession, report: str) -> DataFrame:
 
 
 def run_progress_stream(polls: DataFrame, report: str, checkpoint: str, build: Callable[[DataFrame], DataFrame]) -> None:
+    """Run the versioned progress report over everything available now, then stop."""
     q = (
         polls.writeStream.foreachBatch(progress_batch_writer(report, build))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
