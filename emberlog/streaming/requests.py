@@ -9,19 +9,17 @@ requested within one window.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 PENDING_SECONDS = 600  # how long a requested URL stays pending
-REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, path string, url string"
-PENDING_STATE_SCHEMA = "last_accepted timestamp"
+REQUEST_SCHEMA = "request_id bigint, requested_at timestamp_ntz, path string, url string"
+PENDING_STATE_SCHEMA = "last_accepted_micros bigint"
 
 
 def _accept_requests(window_seconds: int):
-    window = dt.timedelta(seconds=window_seconds)
+    window = window_seconds * 1_000_000
 
     def fn(key, pdfs, state):
         import pandas as pd
@@ -29,17 +27,18 @@ def _accept_requests(window_seconds: int):
         if state.hasTimedOut:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
+        last = int(state.get[0]) if state.exists else None
         out = []
         for pdf in pdfs:
-            for rid, at, path, url in pdf.sort_values(["requested_at", "request_id"]).itertuples(index=False):
-                at_py = pd.Timestamp(at).to_pydatetime()
-                if last is None or not (at_py - window < last <= at_py):
-                    last = at_py
-                    out.append((rid, at, path, url))
+            rows = pdf.sort_values(["event_micros", "request_id"])
+            for rid, wall, path, url, at in rows[["request_id", "requested_at", "path", "url", "event_micros"]].itertuples(index=False):
+                at = int(at)
+                if last is None or not (at - window < last <= at):
+                    last = at
+                    out.append((rid, wall, path, url))
         if last is not None:
             state.update((last,))
-            state.setTimeoutTimestamp(int((last + window).replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
+            state.setTimeoutTimestamp((last + window) // 1000)
         if out:
             yield pd.DataFrame(out, columns=["request_id", "requested_at", "path", "url"])
 
@@ -49,12 +48,18 @@ def _accept_requests(window_seconds: int):
 def dedup_requests(requests: DataFrame, window_seconds: int = PENDING_SECONDS) -> DataFrame:
     """Streaming accepted requests ``(request_id, requested_at, path, url)``.
 
-    ``requested_at`` is used as event time with a watermark of the window;
-    state per URL times out when the watermark passes its pending window.
+    ``requested_at`` is a wall-clock time read as UTC: its microseconds since
+    the epoch (independent of the session's time zone) are the event time,
+    with a watermark of the window. Per URL the state is the last accepted
+    request's time; it times out when the watermark passes its pending window.
+    The original ``requested_at`` is returned.
     """
+    wall = F.col("requested_at").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall)
     events = requests.select(
-        "request_id", F.col("requested_at").cast("timestamp").alias("requested_at"), "path", "url"
-    ).withWatermark("requested_at", f"{window_seconds} seconds")
+        "request_id", wall.alias("requested_at"), "path", "url",
+        micros.alias("event_micros"), F.timestamp_micros(micros).alias("event_time"),
+    ).withWatermark("event_time", f"{window_seconds} seconds")
     return events.groupBy("url").applyInPandasWithState(
         _accept_requests(window_seconds), REQUEST_SCHEMA, PENDING_STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
