@@ -371,11 +371,18 @@ def incremental_manifest(index: DataFrame, dictionary: DataFrame, store: str) ->
 RANGE_SCHEMA = "pack string, path string, offset bigint, size bigint, content binary, error string"
 
 
-def extract_byte_ranges(manifest: DataFrame, pack_files: DataFrame, partitions: int | None = None) -> DataFrame:
+MAX_BROADCAST_PACKS = 1_000_000  # pack-to-file rows shipped to every task at most
+
+
+def extract_byte_ranges(
+    manifest: DataFrame, pack_files: DataFrame, partitions: int | None = None,
+    max_broadcast_packs: int = MAX_BROADCAST_PACKS,
+) -> DataFrame:
     """Cut each named entry's bytes (offset, padded size) out of its pack data file.
 
     ``pack_files`` maps each pack to its data file on storage every executor
-    can read (one row per pack, broadcast). Entries are range-partitioned by
+    can read (one row per pack, broadcast after a size check, else joined by
+    a shuffle). Entries are range-partitioned by
     ``(pack, offset)`` and sorted, so each task reads a few packs front to
     back with seeks and no task holds a whole pack. Entries without a path are
     skipped; padding is not trimmed. A range past the end of its file yields
@@ -386,7 +393,10 @@ def extract_byte_ranges(manifest: DataFrame, pack_files: DataFrame, partitions:
     schema = arrow_schema(RANGE_SCHEMA)
     n = partitions or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = manifest.filter(F.col("path").isNotNull()).select("pack", "path", "offset", "size")
-    jobs = named.join(F.broadcast(pack_files.select("pack", "data_path")), "pack")
+    files = pack_files.select("pack", "data_path")
+    if files.count() <= max_broadcast_packs:
+        files = F.broadcast(files)
+    jobs = named.join(files, "pack")
     ordered = jobs.repartitionByRange(n, "pack", "offset").sortWithinPartitions("pack", "offset")
 
     def read(batches):
