@@ -399,26 +399,33 @@ def extract_byte_ranges(
     jobs = named.join(files, "pack")
     ordered = jobs.repartitionByRange(n, "pack", "offset").sortWithinPartitions("pack", "offset")
 
+    from emberlog.sources.arrow_rows import BatchWriter
+
     def read(batches):
         handles = {}
+        out = BatchWriter(schema)
         try:
             for batch in batches:
-                out = []
                 cols = [batch.column(c).to_pylist() for c in ("pack", "path", "offset", "size", "data_path")]
                 for pack, path, offset, size, data_path in zip(*cols):
                     try:
                         f = handles.get(data_path)
                         if f is None:
-                            f = handles[data_path] = open(data_path[len("file:"):] if data_path.startswith("file:") else data_path, "rb")
+                            local = data_path[len("file:"):] if data_path.startswith("file:") else data_path
+                            f = handles[data_path] = open(local, "rb")
                         f.seek(offset)
                         data = f.read(size)
                         if len(data) != size:
                             raise EOFError(f"range {offset}+{size} past the end of {data_path}")
-                        out.append(dict(pack=pack, path=path, offset=offset, size=size, content=data))
+                        full = out.add(dict(pack=pack, path=path, offset=offset, size=size, content=data), len(data))
                     except Exception as e:
-                        out.append(dict(pack=pack, path=path, offset=offset, size=size, error=f"{type(e).__name__}: {e}"))
-                if out:
-                    yield to_batch(out, schema)
+                        full = out.add(dict(pack=pack, path=path, offset=offset, size=size,
+                                            error=f"{type(e).__name__}: {e}"))
+                    if full is not None:
+                        yield full
+            last = out.flush()
+            if last is not None:
+                yield last
         finally:
             for f in handles.values():
                 f.close()
@@ -440,17 +447,23 @@ def expanded_leaves(blobs: DataFrame, max_bytes: int = MAX_EXPANDED_BYTES) -> Da
 
     schema = arrow_schema(LEAF_SCHEMA)
 
+    from emberlog.sources.arrow_rows import BatchWriter
+
     def decode(batches):
+        out = BatchWriter(schema)
         for batch in batches:
-            out = []
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 try:
                     _, leaves = expand(path, content, max_bytes)
                 except Exception:
                     continue
-                out.extend(leaves)
-            if out:
-                yield to_batch(out, schema)
+                for leaf in leaves:
+                    full = out.add(leaf, len(leaf["content"]))
+                    if full is not None:
+                        yield full
+        last = out.flush()
+        if last is not None:
+            yield last
 
     return expandable_blobs(blobs).mapInArrow(decode, LEAF_SCHEMA)
 

@@ -25,3 +25,36 @@ def to_batch(rows: list[dict], schema):
     import pyarrow as pa
 
     return pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+MAX_OUTPUT_BATCH_BYTES = 32 << 20  # payload bytes per output batch of a decoding task
+
+
+class BatchWriter:
+    """Collects rows and hands out Arrow batches of at most about ``max_bytes`` of payload.
+
+    Decoders that emit large payloads (extracted files, leaves) flush through
+    this so an output batch never holds a whole input batch's bytes.
+    """
+
+    def __init__(self, schema, max_bytes: int = MAX_OUTPUT_BATCH_BYTES):
+        self.schema = schema
+        self.max_bytes = max_bytes
+        self.rows: list[dict] = []
+        self.size = 0
+
+    def add(self, row: dict, nbytes: int = 0):
+        """Add a row; returns a full batch to yield, or None."""
+        self.rows.append(row)
+        self.size += nbytes
+        if self.size >= self.max_bytes:
+            return self.flush()
+        return None
+
+    def flush(self):
+        """The pending rows as one batch (None when there are none)."""
+        if not self.rows:
+            return None
+        batch = to_batch(self.rows, self.schema)
+        self.rows, self.size = [], 0
+        return batch
