@@ -489,3 +489,33 @@ def test_progress_details_brute_force(spark, sf001):
     got = {(r["save_id"], r["slot"], r["kind"], r["id"]): (r["is_set"], r["name"], r["map_name"])
            for r in snap.progress_details(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_text_maps_sites_brute_force(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    entries = _entries_by_key(root)
+    params = table(root, "place_params")
+    blocks = {r["from_block"] for r in table(root, "block_map")}
+    cats = [p for p in params if p["param"] == "SiteCategoryParam"]
+    per_key = defaultdict(list)
+    for s in (p for p in params if p["param"] == "SiteParam"):
+        flag = s["eventflag_id"]
+        if flag is None or flag // 1000 not in blocks or s["sub_category_id"] is None or s["sub_category_id"] <= 0:
+            continue
+        map_text_ids = [c["text_id"] for c in cats if c["id"] == s["sub_category_id"]] or [None]
+        for mt in map_text_ids:
+            empty = [(None, {x: (None, None) for x in ("zhocn", "jpnjp", "engus")})]
+            names = _combos(entries, "PlaceName", s["text_id"]) if s["text_id"] is not None else empty
+            areas = _combos(entries, "MenuText", mt) if mt is not None else empty
+            for ndlc, ntexts in names:
+                for adlc, atexts in areas:
+                    for lang in ("zhocn", "jpnjp", "engus"):
+                        pos, text = ntexts[lang]
+                        per_key[("name", lang, s["id"])].append((s["id"], ndlc, pos, text))
+                        pos, text = atexts[lang]
+                        per_key[("map_name", lang, s["sub_category_id"])].append((s["id"], adlc, pos, text))
+    want = {("site", lang, field, key): _last_text(rows) for (field, lang, key), rows in per_key.items()}
+    got = {(r["catalog"], r["lang"], r["field"], r["key"]): r["text"] for r in cat.text_maps(spark, root).collect()
+           if r["catalog"] == "site"}
+    assert got == want
