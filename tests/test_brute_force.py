@@ -519,3 +519,69 @@ def test_text_maps_sites_brute_force(spark, data_root, folder):
     got = {(r["catalog"], r["lang"], r["field"], r["key"]): r["text"] for r in cat.text_maps(spark, root).collect()
            if r["catalog"] == "site"}
     assert got == want
+
+
+def test_key_audits_brute_force(spark, sf001):
+    rows = {"site": (cat.publish_site_bundle(spark, sf001).collect(), "eventflag_id"),
+            "boss": (cat.publish_boss_bundle(spark, sf001).collect(), "eventflag_id"),
+            "weapon": (cat.publish_weapon_bundle(spark, sf001).collect(), "id"),
+            "goods": (cat.publish_goods_bundle(spark, sf001).collect(), "id")}
+    from collections import Counter
+
+    want_audit, want_coll = {}, Counter()
+    for name, (data, key) in rows.items():
+        counts = Counter(r[key] for r in data)
+        want_audit[name] = (len(data), len(counts), len(data) == len(counts))
+        for r in data:
+            if counts[r[key]] > 1:
+                want_coll[(name, r[key], counts[r[key]], r["id"])] += 1
+    got_audit = {r["catalog"]: (r["rows"], r["distinct_keys"], r["ok"]) for r in cat.key_uniqueness_audit(spark, sf001).collect()}
+    assert got_audit == want_audit
+    assert Counter(tuple(r) for r in cat.key_collisions(spark, sf001).collect()) == want_coll
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unresolved_names_brute_force(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    msgs = _message_rows(root)
+    best = {}
+    for r in cat.scan_name_list(spark, root).collect():
+        if r["list_name"] == "BossAreaParam" and (r["id"] not in best or r["line_no"] < best[r["id"]][0]):
+            best[r["id"]] = (r["line_no"], r["name"])
+    labels = []
+    for b in (p for p in table(root, "place_params") if p["param"] == "BossAreaParam"):
+        label = best.get(b["id"], (None, None))[1]
+        if label is not None:
+            pieces = (label[1:] if label.startswith("[") else label).split("] ")
+            labels.append((pieces[0], pieces[1] if len(pieces) > 1 else None))
+    ids = _resolved(root, msgs, {"place": {m for m, _ in labels if m}, "entity": {n for _, n in labels if n}})
+    want = {("place", m, n) for m, n in labels if m and ("place", m) not in ids}
+    want |= {("entity", None, n) for _, n in labels if n and ("entity", n) not in ids}
+    got = {tuple(r) for r in cat.unresolved_names(spark, root).collect()}
+    assert got == want
+
+
+def test_container_listing_brute_force(spark, sf001):
+    import gzip
+    import io
+    import zipfile
+
+    want = set()
+    for b in table(sf001, "blobs"):
+        data = b["content"]
+        try:
+            if data[:2] == b"\x1f\x8b":
+                data = gzip.decompress(data)
+            if data[:4] != b"PK\x03\x04":
+                continue
+            with zipfile.ZipFile(io.BytesIO(data)) as zf:
+                infos = zf.infolist()
+                for i, info in enumerate(infos):
+                    want.add((b["path"], i, info.filename.split("\\")[-1], info.file_size,
+                              {0: "stored", 8: "deflated"}[info.compress_type], str(info.flag_bits), info.filename))
+        except Exception:
+            continue
+    from emberlog.plans import archives as arc
+
+    got = {tuple(r) for r in arc.container_listing(spark, sf001).collect()}
+    assert got == want
