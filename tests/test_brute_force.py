@@ -585,3 +585,41 @@ def test_container_listing_brute_force(spark, sf001):
 
     got = {tuple(r) for r in arc.container_listing(spark, sf001).collect()}
     assert got == want
+
+
+def _sniff(data):
+    """Signature rules restated for the test, in order."""
+    if not data:
+        return None
+    if data[:2] == b"\x1f\x8b":
+        return "GZ"
+    if data[:4] == b"PK\x03\x04":
+        return "ZIP"
+    head = "".join(chr(b) for b in data[:4] if b < 128)
+    tags = ["AISD", "BDF3", "BDF4", "BHF3", "BHF4", "BND3", "BND4", "DDS ", "DLSE", "\x00BRD", "DRB\x00", "EDF\x00",
+            "ELD\x00", "ENFL", "FSSL", "EVD\x00", "DFPN", "TAE ", "TPF\x00", "#BOM"]
+    if head in tags:
+        return {"\x00BRD": "DRB", "#BOM": "TXT"}.get(head, head.replace(" ", "").replace("\x00", ""))
+    if head[:3] in ("FEV", "FSB", "GFX"):
+        return head[:3]
+    for off, magic, label in ((0, b"FLVER\x00", "FLVER"), (1, b"Lua", "LUA"), (12, b"ITLIMITER_INFO", "ITL"),
+                              (44, b"MTD ", "MTD"), (1, b"PNG", "PNG"), (40, b"SIB ", "SIB"), (0, b"<?xml", "XML")):
+        if data[off:off + len(magic)] == magic:
+            return label
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sniff_format_brute_force(spark, data_root, folder):
+    from emberlog.plans import archives as arc
+
+    root = f"{data_root}/{folder}"
+    want = {}
+    for b in table(root, "blobs"):
+        name = b["path"].rsplit("/", 1)[-1]
+        ext = name.rsplit(".", 1)[-1].upper() if "." in name else ""
+        ext = "ENFL" if ext == "ENTRYFILELIST" else ext
+        data_fmt = _sniff(b["content"])
+        want[b["path"]] = (data_fmt, ext, data_fmt or ext)
+    got = {r["path"]: (r["fmt_data"], r["fmt_path"], r["fmt"]) for r in arc.sniff_format(spark, root).collect()}
+    assert got == want
