@@ -623,3 +623,82 @@ def test_sniff_format_brute_force(spark, data_root, folder):
         want[b["path"]] = (data_fmt, ext, data_fmt or ext)
     got = {r["path"]: (r["fmt_data"], r["fmt_path"], r["fmt"]) for r in arc.sniff_format(spark, root).collect()}
     assert got == want
+
+
+def _expand_all(root):
+    """Lineage edges restated recursively for the test."""
+    import gzip
+    import hashlib
+    import io
+    import re as _re
+    import zipfile
+
+    def h(t):
+        return hashlib.sha256(t.encode()).hexdigest()
+
+    def dst_of(container, name):
+        folder = container.rsplit("/", 1)[0]
+        if name.startswith("N:\\PRJ\\game\\root\\"):
+            d = container.split("/", 1)[0] + "/" + name[len("N:\\PRJ\\game\\root\\"):]
+        elif name.startswith("N:"):
+            d = folder + "/" + name.split("\\")[-1]
+        else:
+            d = folder + "/" + name
+        d = _re.sub("/+", "/", d.replace("\\", "/"))
+        return "/".join(x for x in d.split("/") if x != ".").lower()
+
+    edges = []
+
+    def visit(path, hsh, parent, data, out):
+        kind = _sniff(data)
+        if kind == "GZ":
+            inner = gzip.decompress(data)
+            if _sniff(inner) in ("GZ", "ZIP"):
+                return visit(path, hsh, parent, inner, out)
+            name = path.rsplit("/", 1)
+            stem = name[-1].rsplit(".", 1)[0] if "." in name[-1] else name[-1]
+            dst = (name[0] + "/" + stem) if len(name) == 2 else stem
+            out.append((parent, path, hsh, dst, h(hsh + "::" + dst), None, None, "GZ", _sniff(inner)))
+        elif kind == "ZIP":
+            with zipfile.ZipFile(io.BytesIO(data)) as zf:
+                members = [(i.filename, zf.read(i)) for i in zf.infolist()]
+            for name, body in members:
+                dst = dst_of(path, name)
+                dh = h(hsh + "::" + dst)
+                out.append((parent, path, hsh, dst, dh, name, len(body), "ZIP", _sniff(body)))
+                if _sniff(body) in ("GZ", "ZIP"):
+                    visit(dst, dh, hsh, body, out)
+
+    for b in table(root, "blobs"):
+        if _sniff(b["content"]) not in ("GZ", "ZIP"):
+            continue
+        out = []
+        try:
+            visit(b["path"].lower(), h(b["path"].lower()), None, b["content"], out)
+        except Exception:
+            continue
+        edges.extend(out)
+    return edges
+
+
+def test_expansion_and_format_counts_brute_force(spark, sf001):
+    from collections import Counter
+
+    from emberlog.plans import archives as arc
+
+    want = _expand_all(sf001)
+    got = [tuple(r) for r in arc.expand_containers(spark, sf001).collect()]
+    assert Counter(got) == Counter(want)
+
+    def eff(fmt, dst):
+        return fmt if fmt else dst.rsplit(".", 1)[-1]
+
+    hist = Counter(eff(e[8], e[3]) for e in want)
+    assert {r["fmt"]: r["edges"] for r in arc.format_histogram(spark, sf001).collect()} == dict(hist)
+    folders = Counter(e[1].split("/")[1] for e in want if eff(e[8], e[3]).lower() == "flver")
+    assert {r["src_folder"]: r["edges"] for r in arc.format_by_folder(spark, sf001).collect()} == dict(folders)
+    dsts = {e[4] for e in want}
+    nested = [e for e in want if e[0] is not None]
+    check = arc.lineage_integrity(spark, sf001).collect()[0]
+    assert tuple(check) == (len(want), len(nested), sum(1 for e in nested if e[2] not in dsts),
+                            len({e[2] for e in want if e[0] is None}))
