@@ -702,3 +702,30 @@ def test_expansion_and_format_counts_brute_force(spark, sf001):
     check = arc.lineage_integrity(spark, sf001).collect()[0]
     assert tuple(check) == (len(want), len(nested), sum(1 for e in nested if e[2] not in dsts),
                             len({e[2] for e in want if e[0] is None}))
+
+
+def test_list_prefix_and_rollup_brute_force(spark, sf001):
+    from collections import Counter
+
+    from emberlog.plans import archives as arc
+
+    manifest = [r for r in arc.pack_manifest(spark, sf001).collect()
+                if r["pack"].startswith("inst00000/") and r["path"] is not None and r["on_disk_size"] is not None]
+    listed = []
+    for r in manifest:
+        if r["path"].startswith("/map/"):
+            rest = r["path"][1:].split("/")[1:]
+            listed.append((r["path"], tuple(rest), rest[0] if rest else None, len(rest) == 1))
+    got = arc.list_prefix(spark, sf001).collect()
+    assert Counter((r["path"], tuple(r["remain_segments"]), r["next_segment"], r["is_file"]) for r in got) == Counter(listed)
+    ordered = sorted(got, key=lambda r: r["rank"])
+    assert [r["rank"] for r in ordered] == list(range(1, len(got) + 1))
+    assert [(r["is_file"], r["path"]) for r in ordered] == sorted((r["is_file"], r["path"]) for r in got)
+
+    groups = defaultdict(list)
+    for r in manifest:
+        rest = r["path"][1:].split("/")
+        groups[rest[0]].append((len(rest) == 1, r["path"]))
+    want = {k: (len(v), sum(1 for f, _ in v if f), max(v)[1]) for k, v in groups.items()}
+    roll = {r["next_segment"]: (r["count"], r["file_count"], r["path"]) for r in arc.directory_rollup(spark, sf001).collect()}
+    assert roll == want
