@@ -14,6 +14,41 @@ from emberlog.operators import text as txt
 from emberlog.session import read_table
 
 PUBLISHED_INSTALL = "inst00000"  # the install whose icons the catalogs publish
+MAX_SHARED_FOLDERS = 4  # data folders whose game-content tables stay cached per session
+
+# Cached game-content frames shared by all plans of a session: {(session, folder): {name: frame}}.
+# Oldest folders are released first; tables under a folder are treated as unchanged while cached.
+_SHARED: dict[tuple[str, str], dict[str, DataFrame]] = {}
+
+
+def _session_key(spark: SparkSession, root: str) -> tuple[str, str]:
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:
+        app = str(id(spark))
+    return app, root
+
+
+def release(spark: SparkSession, root: str | None = None) -> None:
+    """Drop the cached game-content tables of one data folder (or all) for this session.
+
+    Call it after the tables under a folder change; plans cache texts, names
+    and catalogs per session and folder so that successive reports share them.
+    """
+    app = _session_key(spark, "")[0]
+    for key in [k for k in _SHARED if k[0] == app and (root is None or k[1] == root)]:
+        for df in _SHARED.pop(key).values():
+            df.unpersist()
+
+
+def _shared(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    key = _session_key(spark, root)
+    if key not in _SHARED:
+        mine = [k for k in _SHARED if k[0] == key[0]]
+        while len(mine) >= MAX_SHARED_FOLDERS:
+            release(spark, mine.pop(0)[1])
+        _SHARED[key] = {}
+    return _SHARED[key]
 
 
 @dataclass
@@ -39,12 +74,19 @@ class Game:
         """Build a frame once per ``Game``; ``keep`` caches it in the executors.
 
         Only game-content tables are kept (texts, names, catalogs): they grow
-        with the game, not with installs or players, and several outputs of
-        one plan reuse them.
+        with the game, not with installs or players. Kept frames are shared by
+        all plans of the session over the same folder (see :func:`release`), so
+        successive reports reuse one cached copy instead of adding more.
         """
         if key not in self._cache:
-            df = build()
-            self._cache[key] = df.persist() if keep else df
+            if keep:
+                shared = _shared(self.spark, self.root)
+                name = f"{key}:{','.join(self.langs)}:{self.install}"
+                if name not in shared:
+                    shared[name] = build().persist()
+                self._cache[key] = shared[name]
+            else:
+                self._cache[key] = build()
         return self._cache[key]
 
     # -- text

@@ -23,3 +23,14 @@ def test_no_exchange_carries_bitmaps(spark, sf001, query):
         assert "slots" not in block and "event_flags" not in block and "bitmap" not in block, block[:400]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_game_content_is_shared_per_folder_and_released(spark, sf001):
+    from emberlog.plans.common import Game, release
+
+    first = Game(spark, sf001).messages
+    assert Game(spark, sf001).messages is first
+    assert first.storageLevel.useMemory or first.storageLevel.useDisk
+    release(spark, sf001)
+    assert not (first.storageLevel.useMemory or first.storageLevel.useDisk)
+    assert Game(spark, sf001).messages is not first
