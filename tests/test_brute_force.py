@@ -729,3 +729,21 @@ def test_list_prefix_and_rollup_brute_force(spark, sf001):
     want = {k: (len(v), sum(1 for f, _ in v if f), max(v)[1]) for k, v in groups.items()}
     roll = {r["next_segment"]: (r["count"], r["file_count"], r["path"]) for r in arc.directory_rollup(spark, sf001).collect()}
     assert roll == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_search_cells_brute_force(spark, data_root, folder):
+    from collections import Counter
+
+    root = f"{data_root}/{folder}"
+    want = Counter()
+    for name in ("place_params", "item_params"):
+        for r in table(root, name):
+            for col, v in r.items():
+                if col == "param" or v is None:
+                    continue
+                text = repr(float(v)) if isinstance(v, float) else str(v)
+                if text == "1000":
+                    want[(name, r["param"], r["id"], col)] += 1
+    got = Counter(tuple(r) for r in cat.search_cells(spark, root).collect())
+    assert got == want
