@@ -26,6 +26,7 @@ def blobs(spark, rows):
 
 
 def nested_blobs(spark):
+    # Containers made up for the test, including deliberately truncated zip and gzip payloads.
     inner = make_zip([("N:\\PRJ\\game\\root\\chr\\c1\\tex.dds", b"DDS \x00\x00"), ("plain.lua", b"\x1bLua")])
     outer = make_zip([
         ("N:\\other\\deep\\inner.bnd", inner),
@@ -80,6 +81,7 @@ def test_member_path_spark_equals_python(spark):
 
 
 def test_container_listing_and_errors(spark):
+    # Made-up binder plus a deliberately broken one (a zip signature with nothing after it).
     z = make_zip([("A\\b.txt", b"1234"), ("c.bin", b"")], compress=zipfile.ZIP_STORED)
     recs = arc.container_records(blobs(spark, [("i/x.bnd", z), ("i/y.bnd.gz", gzip.compress(z)), ("i/bad", b"PK\x03\x04")]))
     listing = sorted(tuple(r) for r in arc.container_listing(recs).collect())

@@ -75,6 +75,7 @@ def test_convert_icons_writes_pngs_and_logs_failures(spark, tmp_dir):
 
     from emberlog.operators.assets import convert_icons
 
+    # Textures made up for the test: one valid, one block-compressed, one deliberately truncated.
     good = _dds(2, 1, bytes([10, 20, 30, 255, 1, 2, 3, 4]))
     blobs = spark.createDataFrame([
         ("i/menu/hi/00_solo/MENU_Knowledge_00001.dds", good),
