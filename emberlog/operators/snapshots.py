@@ -430,20 +430,26 @@ def boss_clear_rates(pairs: DataFrame, catalog: DataFrame, bosses: DataFrame, li
     """For each published boss: played slots (level > 0), how many cleared it, and the share.
 
     One pass over the slots: each played slot emits its distinct set boss ids
-    plus one null marker, and a single partially aggregated count per id
-    gives both the clears and (under the marker) the number of played slots.
+    plus one null marker, the published ids join in with a zero, and a single
+    partially aggregated sum per id gives the clears (and, under the marker,
+    the number of played slots). The total is spread with a window over that
+    small result, which has one row per boss plus one.
     """
+    from pyspark.sql.window import Window
+
     played = pairs.filter(F.col("profile.level") > 0)
     flags = slot_flags_set(played, catalog.filter(F.col("kind") == "boss"), limit)
-    marks = played.select(F.lit(None).cast("long").alias("id"))
-    counts = flags.select("id").unionByName(marks).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.filter(F.col("id").isNull()).select(F.coalesce(F.max("n"), F.lit(0))).scalar()
-    out = bosses.select("id").join(counts.filter(F.col("id").isNotNull()), "id", "left")
-    slots = total.cast("long")
-    c = F.coalesce("n", F.lit(0)).cast("long")
+    rows = (
+        bosses.select(F.col("id").cast("long").alias("id"), F.lit(0).alias("n"), F.lit(True).alias("published"))
+        .unionByName(flags.select("id", F.lit(1).alias("n"), F.lit(False).alias("published")))
+        .unionByName(played.select(F.lit(None).cast("long").alias("id"), F.lit(1).alias("n"), F.lit(False).alias("published")))
+    )
+    counts = rows.groupBy("id").agg(F.sum("n").cast("long").alias("n"), F.max("published").alias("published"))
+    total = F.coalesce(F.max(F.when(F.col("id").isNull(), F.col("n"))).over(Window.partitionBy()), F.lit(0)).cast("long")
+    out = counts.withColumn("slots", total).filter(F.col("published"))
     return out.select(
-        "id", slots.alias("slots"), c.alias("cleared"),
-        F.when(slots > 0, c.cast("double") / slots.cast("double")).alias("share"),
+        "id", "slots", F.col("n").alias("cleared"),
+        F.when(F.col("slots") > 0, F.col("n").cast("double") / F.col("slots").cast("double")).alias("share"),
     )
 
 

@@ -747,3 +747,21 @@ def test_search_cells_brute_force(spark, data_root, folder):
                     want[(name, r["param"], r["id"], col)] += 1
     got = Counter(tuple(r) for r in cat.search_cells(spark, root).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_boss_clear_rates_brute_force(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    bosses = [(r["id"], r["offset"], r["bit_mask"]) for r in cat.publish_boss_bundle(spark, root).collect()]
+    slots = []
+    for r in latest(root).values():
+        for i in range(min(len(r["profiles"]), len(r["slots"]))):
+            if (r["profiles"][i]["level"] or 0) > 0:
+                slots.append(r["slots"][i]["event_flags"] or b"")
+    want = {}
+    for ident in {b[0] for b in bosses}:
+        addrs = [(o, m) for i, o, m in bosses if i == ident]
+        cleared = sum(1 for bm in slots if any(o < len(bm) and bm[o] & m for o, m in addrs))
+        want[ident] = (len(slots), cleared, cleared / len(slots) if slots else None)
+    got = {r["id"]: (r["slots"], r["cleared"], r["share"]) for r in snap.boss_clear_rates(spark, root).collect()}
+    assert got == want
