@@ -64,8 +64,9 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     the text. Null texts have no words. Items without words match nothing, and items with a null id mark words
     but aren't listed. Rows that share an id are each judged on their own text. A column named ``into`` is replaced.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != into]).alias("row"),
-                       F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != into]
+    key, body, words, hits = (f"{into}__{part}" for part in ("id", "text", "words", "hits"))
+    rows = docs.select(*columns, F.col(id_col).alias(key), F.col(text_col).cast("string").alias(body))
     bench = _benchmark(items, item_col, item_text_col, window)
     placed = docs.select(F.col(id_col).alias("id"), F.posexplode(_split(F.col(text_col))).alias("pos", "w"))
     placed = placed.select("id", "pos", F.lower("w").alias("word"))
@@ -77,27 +78,26 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     def starts(case: Column) -> Column:
         """Starts in the document of the item's windows that occur at this alignment."""
         first = F.greatest(F.lit(0), -case["shift"])
-        last = F.least(F.size(case["words"]), F.size("words") - case["shift"]) - case["span"]
+        last = F.least(F.size(case["words"]), F.size(words) - case["shift"]) - case["span"]
         places = F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
         return F.transform(
-            F.filter(places, lambda k: F.slice("words", case["shift"] + k + 1, case["span"])
+            F.filter(places, lambda k: F.slice(words, case["shift"] + k + 1, case["span"])
                      == F.slice(case["words"], k + 1, case["span"])),
             lambda k: k + case["shift"])
 
-    joined = rows.join(found, rows["id"].eqNullSafe(found["id"]), "left").select(
-        "row", "cases", _split(F.when(F.col("cases").isNull(), F.col("text")).otherwise(
-            _ascii_lower(F.col("text").cast("string")))).alias("words"))
-    checked = joined.select("row", "words", F.filter(F.transform("cases", lambda c: F.struct(
+    # Only texts with a candidate are compared, so only they need lower-casing.
+    comparable = F.when(F.col("cases").isNull(), F.col(body)).otherwise(_ascii_lower(F.col(body)))
+    joined = rows.join(found, rows[key].eqNullSafe(found["id"]), "left").select(*columns, "cases", _split(comparable).alias(words))
+    checked = joined.select(*columns, words, F.filter(F.transform("cases", lambda c: F.struct(
         starts(c).alias("starts"), c["span"].alias("span"), c["items"].alias("items"))),
-        lambda c: F.size(c["starts"]) > 0).alias("hits"))
-    places = F.array_distinct(F.flatten(F.transform("hits", lambda c: F.flatten(F.transform(
+        lambda c: F.size(c["starts"]) > 0).alias(hits))
+    places = F.array_distinct(F.flatten(F.transform(hits, lambda c: F.flatten(F.transform(
         c["starts"], lambda s: F.sequence(s, s + c["span"] - 1))))))
-    n_words = (F.size("words") - (F.element_at("words", 1) == "").cast("int")
-               - ((F.size("words") > 1) & (F.element_at("words", -1) == "")).cast("int"))
-    gap = (F.element_at("words", 1) == "").cast("int")  # the empty string before a leading gap isn't a word
+    before = (F.element_at(words, 1) == "").cast("int")  # a text that starts with a gap has an empty string first
+    after = ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")
     result = F.struct(
-        n_words.cast("long").alias("n_words"),
-        F.coalesce(F.array_sort(F.transform(places, lambda p: p - gap)), F.array().cast("array<int>")).alias("hits"),
-        F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda c: c["items"])))),
+        (F.size(words) - before - after).cast("long").alias("n_words"),
+        F.coalesce(F.array_sort(F.transform(places, lambda p: p - before)), F.array().cast("array<int>")).alias("hits"),
+        F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda c: c["items"])))),
                    F.array().cast("array<string>")).alias("items"))
-    return checked.select("row.*", result.alias(into))
+    return checked.select(*columns, result.alias(into))

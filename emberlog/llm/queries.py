@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlog.llm.chat import canonical_turns, format_turns, read_spans, read_turns
 from emberlog.llm.decontamination import mark_contamination
+from emberlog.llm.licenses import scan_licenses
 from emberlog.llm.mixing import mix
+from emberlog.llm.ngrams import score_texts
+from emberlog.llm.outliers import judge_texts
+from emberlog.llm.passages import cut_repeats
 from emberlog.llm.pseudonyms import pseudonymise
 from emberlog.llm.quality import grade_texts, train_grader
 from emberlog.llm.simhash import near_duplicate_groups
@@ -75,3 +80,53 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mixed = mix(read_table(spark, root, "documents"))
     return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """License statements of every document: where the plain phrases stand, and the labels of all rules."""
+    docs = read_table(spark, root, "documents")
+    counted = docs.select("doc_id", "text", F.coalesce(F.regexp_count(
+        F.lower("text"), F.lit("[^\\x00-/:-`{-\\x7F]+")), F.lit(0)).cast("long").alias("n_words"))
+    found = F.col("licenses")
+    plain = F.filter(found, lambda d: d["phrase"].isNotNull())
+    kept = F.filter(found, lambda d: d["kept"])
+    names = lambda a: F.array_join(F.array_sort(F.array_distinct(F.transform(a, lambda d: d["label"]))), ",")
+    return scan_licenses(counted).select(
+        "doc_id", "n_words", F.size(plain).cast("long").alias("n_base"),
+        F.array_min(plain["start"]).cast("long").alias("first_word"), F.array_max(plain["start"]).cast("long").alias("last_word"),
+        names(plain).alias("base_labels"), names(F.concat(plain, kept)).alias("labels"),
+        F.coalesce(F.array_max(kept["confidence"]), F.lit(0.0)).alias("score"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format every conversation for training and digest what can be read back: all turns, and the texts to learn from."""
+    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
+    records = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("rows")).select(
+        "conv_id", F.transform("rows", lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content"))).alias("messages"))
+    done = format_turns(canonical_turns(records)).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), F.array_join(
+        read_spans(F.col("formatted"), F.col("loss_spans")), "").alias("learned"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return done.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), _sha256(F.col("learned")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document, whether the base rules failed it, and whether it is kept."""
+    judged = judge_texts(read_table(spark, root, "documents"))
+    return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "distance")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    cut = cut_repeats(read_table(spark, root, "documents"), size=200)
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under a bigram model that learns from nine tenths of them, chosen by their ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_texts(read_table(spark, root, "documents"), held_out).withColumnRenamed("id", "doc_id")
