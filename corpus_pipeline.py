@@ -12,7 +12,7 @@ from emberlog.llm.decontamination import mark_contamination
 from emberlog.llm.mixing import mix
 from emberlog.llm.pseudonyms import pseudonymise
 from emberlog.llm.queries import graded_documents, pseudonym_key
-from emberlog.llm.simhash import near_duplicate_groups
+from emberlog.llm.simhash import one_per_group
 from emberlog.llm.storage import stored
 from emberlog.session import read_table
 
@@ -24,9 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle=3, radius=2)
-    first = groups.where(F.col("id").eqNullSafe(F.col("component"))).select("id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["id"]), "left_semi").dropDuplicates(["doc_id"])
+    return one_per_group(docs, shingle=3, radius=2)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

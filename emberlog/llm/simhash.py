@@ -41,16 +41,17 @@ def text_fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """``id`` and ``fingerprint`` (a signed long) of each row."""
+    """``id``, ``version`` (a hash of the text) and ``fingerprint`` (a signed long) of each row."""
 
     def run(batches):
         for batch in batches:
-            prints = np.array([text_fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+            prints = np.array([text_fingerprint(t.as_py(), shingle) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints.view(np.int64))], ["id", "version", "fingerprint"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, f"id {kind}, fingerprint long")
+    text = F.col(text_col).cast("string")
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text")).mapInArrow(
+        run, f"id {kind}, version long, fingerprint long")
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:
@@ -141,7 +142,8 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                           radius: int = 2) -> DataFrame:
-    """One row per row of ``docs``: ``id``, ``fingerprint`` and ``component``, the smallest id reachable.
+    """One row per row of ``docs``: ``id``, ``version`` (a hash of its text), ``fingerprint``, ``root`` (the fingerprint that
+    names its group) and ``component``, the smallest id reachable.
 
     Two texts are linked when their fingerprints differ in at most ``radius`` bits, and groups follow links
     to the end. Equal fingerprints are merged before the search, so copies cost one row each. Null and blank
@@ -154,5 +156,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint"))
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component"))
-    named = grouped.join(smallest, "root").select("fingerprint", "component")
-    return rows.join(named, "fingerprint").select("id", "fingerprint", "component")
+    named = grouped.join(smallest, "root").select("fingerprint", "root", "component")
+    return rows.join(named, "fingerprint").select("id", "version", "fingerprint", "root", "component")
+
+
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: the one with the smallest id of each group stays.
+
+    Null ids come last. Of rows equal in id and text one stays.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle, radius)
+    rows = groups.groupBy("root", "id", "version").agg(F.count("*").alias("n"))
+    first = stored(rows.groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("last"), "id", "version", "n")).alias("r"))
+                   .select("r.id", "r.version", "r.n"), "group-firsts")
+    same = docs[id_col].eqNullSafe(first["id"]) & (F.xxhash64(docs[text_col].cast("string")) == first["version"])
+    kept = docs.join(first, same, "left_semi")
+    return kept.dropDuplicates([id_col, text_col]) if first.where("n > 1").limit(1).count() else kept
