@@ -85,9 +85,11 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                      == F.slice(case["words"], k + 1, case["span"])),
             lambda k: k + case["shift"])
 
-    # Only texts with a candidate are compared, so only they need lower-casing.
+    # Only texts with a candidate are compared, so only they need lower-casing. Going through explode() keeps later filters
+    # on the result from splitting the text again for every position.
     comparable = F.when(F.col("cases").isNull(), F.col(body)).otherwise(_ascii_lower(F.col(body)))
-    joined = rows.join(found, rows[key].eqNullSafe(found["id"]), "left").select(*columns, "cases", _split(comparable).alias(words))
+    joined = rows.join(found, rows[key].eqNullSafe(found["id"]), "left").select(
+        *columns, "cases", F.explode(F.array(_split(comparable))).alias(words))
     checked = joined.select(*columns, words, F.filter(F.transform("cases", lambda c: F.struct(
         starts(c).alias("starts"), c["span"].alias("span"), c["items"].alias("items"))),
         lambda c: F.size(c["starts"]) > 0).alias(hits))

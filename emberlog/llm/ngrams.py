@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from emberlog.llm.storage import stored
 from emberlog.llm.words import hash_words, split_words, text_slices
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 """Text whose n-grams are counted together before they are sent to be added up."""
 
+BLOCKS_PER_BUCKET = 4
+"""Blocks for each bucket that adds up counts; a bucket gets about as many n-grams as these blocks have."""
+
 TURING = 5
 """Counts up to this one are discounted by Good and Turing's estimate."""
 
@@ -161,7 +164,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     known words and one unknown word. ``base_score`` is that of single words with ``smoothing`` added to each count.
     """
     blocks = _blocks(docs, id_col, text_col, held_out)
-    counts = _count(blocks, order, max(1, blocks.count()))
+    counts = _count(blocks, order, 1 + blocks.count() // BLOCKS_PER_BUCKET)
     # Small sums over the model's table: how many n-grams have which count.
     times = counts.where("block is null").select("n", F.explode("counts").alias("c")).groupBy(
         "n", F.least("c", F.lit(TURING + 2)).alias("r")).agg(F.count("*").alias("k"), F.sum("c").alias("c")).collect()

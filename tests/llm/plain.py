@@ -146,3 +146,36 @@ def digests(turns):
         learned = "".join(t for *_, role, t in found if role == "assistant")
         out[conv] = (len(found), sha("".join(f"{r}\n{t}\n" for *_, r, t in found)), len(learned), sha(learned))
     return out
+
+
+def katz(texts, order):
+    """Probability of a word after a context by the recursive definition, the known words, and all contexts seen."""
+    counts = [Counter() for _ in range(order + 1)]
+    for text in texts:
+        tokens = ["<s>"] * (order - 1) + text.split() + ["</s>"]
+        for i in range(order - 1, len(tokens)):
+            for n in range(1, order + 1):
+                counts[n][tuple(tokens[i - n + 1:i + 1])] += 1
+
+    def share(n, gram):
+        c, times = counts[n][gram], Counter(counts[n].values())
+        total = sum(k for g, k in counts[n].items() if g[:-1] == gram[:-1])
+        if c > 5:
+            return (c - 0.05) / total
+        rest = 6 * times[6] / times[1] if times[1] else 1
+        factor = ((c + 1) * times[c + 1] / (c * times[c]) - rest) / (1 - rest) if rest < 1 else 0
+        return c * (factor if 0 < factor < 1 else 1 - 0.5 / c) / total
+
+    def chance(context, word):
+        n = len(context) + 1
+        if counts[n][(*context, word)]:
+            return share(n, (*context, word))
+        if n == 1:
+            return 1 - sum(share(1, g) for g in counts[1])
+        after = [g for g in counts[n] if g[:-1] == context]
+        if not after:
+            return chance(context[1:], word)
+        left = 1 - sum(share(n, g) for g in after)
+        return left / (1 - sum(chance(context[1:], g[-1]) for g in after)) * chance(context[1:], word)
+
+    return chance, [g[0] for g in counts[1]], {g[:-1] for g in counts[order]}
