@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from emberlog.functions.formats import EXPANDABLE, extension_label, sniff_column
-
-MAX_EXPANDED_BYTES = 1 << 34  # a blob that inflates past this is quarantined, not expanded
-
+from emberlog.session import cut_lineage
 
 # ---------------------------------------------------------------- index and manifest
 
@@ -85,7 +83,7 @@ def scan_file_tree(blobs: DataFrame, grouped_folders: Sequence[str] = ("map", "a
     directly in a grouped folder) is its own unit.
     """
     install = F.substring_index("path", "/", 1)
-    rel = F.substring(F.col("path"), F.length(install) + F.lit(2), F.lit(1 << 30))
+    rel = F.substr(F.col("path"), F.length(install) + F.lit(2))
     return blobs.select(install.alias("install"), rel.alias("rel_path")).withColumn(
         "unit", _unit(F.col("rel_path"), grouped_folders)
     )
@@ -193,7 +191,7 @@ def member_path(listing: DataFrame, known_root: str = "N:\\PRJ\\game\\root\\", d
     install = F.substring_index(container, "/", 1)
     folder = F.when(container.contains("/"), F.regexp_replace(container, "/[^/]*$", "")).otherwise(F.lit(""))
     base = F.substring_index(name, "\\", -1)
-    rest = F.substring(name, len(known_root) + 1, 1 << 30)
+    rest = F.substr(name, F.lit(len(known_root) + 1))
     dst = (
         F.when(name.startswith(known_root), F.concat(install, F.lit("/"), rest))
         .when(name.startswith(drive), F.concat(folder, F.lit("/"), base))
@@ -205,12 +203,12 @@ def member_path(listing: DataFrame, known_root: str = "N:\\PRJ\\game\\root\\", d
     return listing.select("container", "id", F.lower(F.array_join(segs, "/")).alias("dst_path"))
 
 
-def expansion_records(blobs: DataFrame, max_bytes: int = MAX_EXPANDED_BYTES) -> DataFrame:
+def expansion_records(blobs: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Lineage edges of every container blob, expanded to the leaves, plus error records.
 
-    ``record`` is 'edge' or 'error'. A blob that fails to decode (or inflates
-    past ``max_bytes``) yields one error record and no edges; other blobs are
-    unaffected.
+    ``record`` is 'edge' or 'error'. A container that fails to decode yields an
+    error record with its path; the edges of everything around it stay. With
+    ``max_bytes``, a blob that inflates past it yields only an error record.
     """
     from emberlog.sources.arrow_rows import arrow_schema, to_batch
     from emberlog.sources.containers import expand
@@ -222,8 +220,9 @@ def expansion_records(blobs: DataFrame, max_bytes: int = MAX_EXPANDED_BYTES) ->
             out = []
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 try:
-                    edges, _ = expand(path, content, max_bytes)
+                    edges, _, errors = expand(path, content, max_bytes)
                     out.extend(dict(record="edge", top_path=path, **e) for e in edges)
+                    out.extend(dict(record="error", top_path=path, **e) for e in errors)
                 except Exception as e:
                     out.append(dict(record="error", src_path=path, top_path=path, error=f"{type(e).__name__}: {e}"))
             if out:
@@ -283,7 +282,7 @@ def list_under_prefix(manifest: DataFrame, prefix_segments: Sequence[str], prefi
     )
     segs = F.split(F.regexp_replace("path", "^/", ""), "/")
     return rows.select(
-        "path", F.slice(segs, len(prefix_segments) + 1, 1 << 30).alias("remain_segments")
+        "path", F.slice(segs, len(prefix_segments) + 1, F.size(segs)).alias("remain_segments")
     ).select(
         "path", "remain_segments",
         F.get("remain_segments", 0).alias("next_segment"),
@@ -294,12 +293,13 @@ def list_under_prefix(manifest: DataFrame, prefix_segments: Sequence[str], prefi
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """1-based position of each row in ``order`` over the whole frame, without one big task.
 
-    Rows are range-partitioned and sorted; each partition's row count gives
-    its starting offset (a table of one row per partition), and rows are
-    numbered within their own partition. Ties may take either rank.
+    Rows are range-partitioned and kept as a checkpoint, so that counts and
+    rows come from the same partitions; each partition's row count gives its
+    starting offset (a table of one row per partition), and rows are numbered
+    within their own partition. Ties may take either rank.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id()))
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__offset")
@@ -436,7 +436,7 @@ def extract_byte_ranges(
 LEAF_SCHEMA = "path string, hash string, content binary"
 
 
-def expanded_leaves(blobs: DataFrame, max_bytes: int = MAX_EXPANDED_BYTES) -> DataFrame:
+def expanded_leaves(blobs: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Payloads of the leaves of every container (path, hash, bytes), for staging to a folder.
 
     Blobs that fail to expand give no leaves here; their errors are in
@@ -454,7 +454,7 @@ def expanded_leaves(blobs: DataFrame, max_bytes: int = MAX_EXPANDED_BYTES) -> Da
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 try:
-                    _, leaves = expand(path, content, max_bytes)
+                    _, leaves, _ = expand(path, content, max_bytes)
                 except Exception:
                     continue
                 for leaf in leaves:
@@ -480,9 +480,9 @@ def list_folder(spark, folder: str, grouped_folders: Sequence[str] = ("map", "as
     base = os.path.abspath(folder).rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     local = F.regexp_replace(F.col("path"), "^file:", "")
-    rel_all = F.substring(local, F.lit(len(base) + 1), F.lit(1 << 30))
+    rel_all = F.substr(local, F.lit(len(base) + 1))
     install = F.substring_index(rel_all, "/", 1)
-    rel = F.substring(rel_all, F.length(install) + F.lit(2), F.lit(1 << 30))
+    rel = F.substr(rel_all, F.length(install) + F.lit(2))
     return files.select(install.alias("install"), rel.alias("rel_path"), F.col("length").alias("size")).withColumn(
         "unit", _unit(F.col("rel_path"), grouped_folders)
     ).select("install", "rel_path", "unit", "size")
@@ -508,7 +508,7 @@ def incremental_expansion(blobs: DataFrame, store: str) -> DataFrame:
 
     def with_unit(df: DataFrame, path_col: str) -> DataFrame:
         install = F.substring_index(F.col(path_col), "/", 1)
-        rel = F.substring(F.col(path_col), F.length(install) + F.lit(2), F.lit(1 << 30))
+        rel = F.substr(F.col(path_col), F.length(install) + F.lit(2))
         return df.withColumn("install", install).withColumn("unit", _unit(rel, ("map", "asset")))
 
     keyed = with_unit(blobs, "path")

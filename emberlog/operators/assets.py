@@ -121,7 +121,7 @@ def extract_image_url(pages: DataFrame) -> DataFrame:
     stored = pages.filter(F.col("html").isNotNull())
     needle = F.concat(F.lit('<img alt="'), F.col("item_name"), F.lit('.png"'))
     pos = F.call_function("instr", F.col("html"), needle)
-    rest = F.substring(F.col("html"), pos, F.lit(1 << 30))
+    rest = F.substr(F.col("html"), pos)
     tag = F.substring_index(rest, "/>", 1)
     urls = F.regexp_extract_all(tag, F.lit('https:[^ "]*'), 0)
     url = F.when(pos > 0, F.try_element_at(urls, F.lit(-1)))

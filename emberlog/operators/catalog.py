@@ -365,21 +365,15 @@ def text_maps(
     )
 
 
-ROWS_PER_BUNDLE_SHARD = 100_000  # data rows per bundle document when the shard count is chosen automatically
-
-
-def bundle_documents(data: DataFrame, texts: DataFrame, shards: int | None = None) -> DataFrame:
+def bundle_documents(data: DataFrame, texts: DataFrame, shards: int = 1) -> DataFrame:
     """Compact JSON bundle documents ``{count, data, text}``, one per shard.
 
     ``text`` is ``{lang: {field: {key: text}}}`` with string keys; null texts
     stay null and non-ASCII text is written as is. Rows and text entries are
     spread over ``shards`` documents by hashing their id or key, so no document
-    has to hold a whole large catalog; a reader unions the shards. Without
-    ``shards``, one document per ``ROWS_PER_BUNDLE_SHARD`` data rows (a
-    catalog of the usual size is a single document).
+    has to hold a whole large catalog; a reader unions the shards. By default
+    a catalog is a single document.
     """
-    if shards is None:
-        shards = max(1, -(-data.count() // ROWS_PER_BUNDLE_SHARD))
     data_sh = data.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     data_docs = data_sh.groupBy("shard").agg(
         F.count(F.lit(1)).alias("count"),
@@ -436,10 +430,9 @@ def join_cardinality_check(pairs: Mapping[str, tuple[DataFrame, DataFrame]], str
         F.count_if(~F.col("is_input")).cast("long").alias("output_rows"),
     )
     ok = F.col("input_rows") == F.col("output_rows")
-    res = res.withColumn("ok", ok)
     if strict:
-        res = res.withColumn("__check", F.assert_true(F.col("ok"), "a join changed a catalog's row count")).drop("__check")
-    return res
+        ok = F.assert_true(ok, "a join changed a catalog's row count").isNull()
+    return res.withColumn("ok", ok)
 
 
 def key_uniqueness_audit(catalogs: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:

@@ -167,7 +167,7 @@ def candidate_walk_levels(
         has_sep = cur.contains(separator)
         sep_pos = F.instr(cur, separator)
         head = F.substring(cur, F.lit(1), sep_pos - F.lit(1))
-        tail = F.substring(cur, sep_pos + F.lit(len(separator)), F.lit(1 << 30))
+        tail = F.substr(cur, sep_pos + F.lit(len(separator)))
         walk_children = [
             F.struct(F.lit("1").alias("code"), tail.alias("child"),
                      (has_sep & ~tail.isin(*generic_tails) if generic_tails else has_sep).alias("ok"),

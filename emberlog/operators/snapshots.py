@@ -109,18 +109,27 @@ def latest_snapshot_summary(latest: DataFrame) -> DataFrame:
     """Summary columns of the newest snapshots (array sizes instead of arrays)."""
     return latest.select(
         "save_id", "last_modified", "polled_at", "account_id", "version",
-        F.size("profiles").cast("int").alias("profiles"), F.size("slots").cast("int").alias("slots"),
+        F.size("profiles").cast("int").alias("profiles"), F.size("slots.hp").cast("int").alias("slots"),
     )
 
 
-def zip_slots(latest: DataFrame) -> DataFrame:
+def _slot_count(latest: DataFrame) -> Column:
+    """Slots in both arrays; none when either is null. Reads one field of the slots, not their bitmaps."""
+    size = lambda name: F.greatest(F.coalesce(F.size(name), F.lit(0)), F.lit(0))
+    return F.least(size("profiles"), size("slots.hp"))
+
+
+def zip_slots(latest: DataFrame, bitmaps: bool = True) -> DataFrame:
     """One row per save and slot index below both array sizes.
 
     Carries ``active`` (false when the flag is missing), the ``profile`` struct
-    and the ``data`` struct of the slot. Narrow: no shuffle.
+    and the ``data`` struct of the slot. Narrow: no shuffle. Without
+    ``bitmaps``, ``data`` has no ``event_flags`` and they aren't read.
     """
-    n = F.greatest(F.least(F.size("profiles"), F.size("slots")), F.lit(0))
-    pairs = F.slice(F.arrays_zip(F.col("profiles").alias("profile"), F.col("slots").alias("data")), 1, n)
+    n = _slot_count(latest)
+    fields = [f for f in latest.schema["slots"].dataType.elementType.names if bitmaps or f != "event_flags"]
+    data = [F.col("slots").alias("data")] if bitmaps else [F.col(f"slots.{f}").alias(f) for f in fields]
+    pairs = F.slice(F.arrays_zip(F.col("profiles").alias("profile"), *data), 1, n)
     return latest.select(
         "save_id", "last_modified", "account_id", "version", "active_profiles",
         F.posexplode(pairs).alias("slot", "p"),
@@ -130,7 +139,7 @@ def zip_slots(latest: DataFrame) -> DataFrame:
         F.coalesce(F.get(F.col("active_profiles"), F.col("slot")), F.lit(False)).alias("active"),
         "last_modified", "account_id", "version",
         F.col("p.profile").alias("profile"),
-        F.col("p.data").alias("data"),
+        (F.col("p.data") if bitmaps else F.struct(*[F.col(f"p.{f}").alias(f) for f in fields])).alias("data"),
     )
 
 
@@ -300,7 +309,7 @@ def slot_profile(pairs: DataFrame) -> DataFrame:
 
 def snapshot_summary(latest: DataFrame) -> DataFrame:
     """Per save: slot names in order, slots with level > 0, first active slot (else 0)."""
-    n = F.greatest(F.least(F.size("profiles"), F.size("slots")), F.lit(0))
+    n = _slot_count(latest)
     names_ = F.transform(F.slice("profiles", 1, F.greatest(n, F.lit(0))), lambda p: p["character_name"])
     levels = F.transform(F.slice("profiles", 1, F.greatest(n, F.lit(0))), lambda p: p["level"])
     first_active = F.array_position(F.coalesce(F.col("active_profiles"), F.array().cast("array<boolean>")), True)

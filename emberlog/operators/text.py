@@ -112,7 +112,7 @@ def scan_name_list(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     pos = F.instr("line", " ")
     head = F.when(pos > 0, F.substring("line", F.lit(1), pos - F.lit(1)))
     parsed_id = F.when(head.rlike(r"^-?[0-9]+$"), head.try_cast("bigint"))
-    name = F.regexp_replace(F.substring("line", pos + F.lit(1), F.lit(1 << 30)), r"\n+$", "")
+    name = F.regexp_replace(F.substr("line", pos + F.lit(1)), r"\n+$", "")
     staged = lines.select("list_name", "line_no", "line", parsed_id.alias("id"), name.alias("name"))
     parsed = staged.filter(F.col("id").isNotNull()).select("list_name", "line_no", "id", "name")
     rejects = staged.filter(F.col("id").isNull()).select("list_name", "line_no", "line")

@@ -17,8 +17,9 @@ PUBLISHED_INSTALL = "inst00000"  # the install whose icons the catalogs publish
 MAX_SHARED_FOLDERS = 4  # data folders whose game-content tables stay cached per session
 
 # Cached game-content frames shared by all plans of a session: {(session, folder): {name: frame}}.
-# Oldest folders are released first; tables under a folder are treated as unchanged while cached.
+# Oldest folders are released first, and a folder whose tables have changed is released before its next use.
 _SHARED: dict[tuple[str, str], dict[str, DataFrame]] = {}
+_FILES: dict[tuple[str, str], list[tuple]] = {}
 
 
 def _session_key(spark: SparkSession, root: str) -> tuple[str, str]:
@@ -29,11 +30,20 @@ def _session_key(spark: SparkSession, root: str) -> tuple[str, str]:
     return app, root
 
 
+def _listing(spark: SparkSession, root: str) -> list[tuple]:
+    """Name, size and time of every table under ``root``, read through Spark's file systems."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(folder):
+        return []
+    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in files.listStatus(folder))
+
+
 def release(spark: SparkSession, root: str | None = None) -> None:
     """Drop the cached game-content tables of one data folder (or all) for this session.
 
-    Call it after the tables under a folder change; plans cache texts, names
-    and catalogs per session and folder so that successive reports share them.
+    Plans cache texts, names and catalogs per session and folder so that
+    successive reports share them; changed tables are noticed and read again.
     """
     app = _session_key(spark, "")[0]
     for key in [k for k in _SHARED if k[0] == app and (root is None or k[1] == root)]:
@@ -42,8 +52,11 @@ def release(spark: SparkSession, root: str | None = None) -> None:
 
 
 def _shared(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    key = _session_key(spark, root)
+    key, files = _session_key(spark, root), _listing(spark, root)
+    if key in _SHARED and _FILES.get(key) != files:
+        release(spark, root)
     if key not in _SHARED:
+        _FILES[key] = files
         mine = [k for k in _SHARED if k[0] == key[0]]
         while len(mine) >= MAX_SHARED_FOLDERS:
             release(spark, mine.pop(0)[1])

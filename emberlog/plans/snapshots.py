@@ -19,6 +19,7 @@ class Saves:
         self.keys = snap.latest_snapshot_keys(g.table("save_snapshots"))
         self.latest = snap.latest_snapshots(g.table("save_snapshots"))
         self.pairs = snap.zip_slots(self.latest)
+        self.details = snap.zip_slots(self.latest, bitmaps=False)
 
     def counts(self) -> DataFrame:
         return snap.slot_progress(self.pairs, self.g.flag_catalog)
@@ -83,7 +84,7 @@ def progress_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def slot_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per slot: name, level, play time, currency, deaths, last site, map id, attributes and gauges."""
-    return snap.slot_profile(Saves(Game(spark, root)).pairs)
+    return snap.slot_profile(Saves(Game(spark, root)).details)
 
 
 def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -94,28 +95,28 @@ def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
 def selected_slot_info(spark: SparkSession, root: str) -> DataFrame:
     """Headline record of each save's selected (first active) slot, with progress counts."""
     s = Saves(Game(spark, root))
-    return snap.selected_slot_info(s.pairs, snap.snapshot_summary(s.latest), s.counts())
+    return snap.selected_slot_info(s.details, snap.snapshot_summary(s.latest), s.counts())
 
 
 def reconcile_fields(spark: SparkSession, root: str) -> DataFrame:
     """Slots whose profile summary and slot detail disagree on total currency."""
-    return snap.reconcile_fields(Saves(Game(spark, root)).pairs)
+    return snap.reconcile_fields(Saves(Game(spark, root)).details)
 
 
 def loadout(spark: SparkSession, root: str) -> DataFrame:
     """Per slot, equipment as (id, upgrade level) arrays, spells and the two display rows."""
-    return snap.loadout(Saves(Game(spark, root)).pairs)
+    return snap.loadout(Saves(Game(spark, root)).details)
 
 
 def profile_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per slot: default player handle, hours played to one decimal and gauge percentages."""
-    return snap.profile_metrics(Saves(Game(spark, root)).pairs)
+    return snap.profile_metrics(Saves(Game(spark, root)).details)
 
 
 def progress_report(spark: SparkSession, root: str) -> DataFrame:
     """Per slot of each save's newest snapshot: character, level, play time, deaths, bosses and sites done."""
     s = Saves(Game(spark, root))
-    return snap.progress_report(s.pairs, s.counts())
+    return snap.progress_report(s.details, s.counts())
 
 
 def snapshot_status(spark: SparkSession, root: str, as_of: int = STATUS_AS_OF) -> DataFrame:
@@ -139,7 +140,7 @@ def equipment_report(spark: SparkSession, root: str) -> DataFrame:
     g = s.g
     names = lookup_text({c: (g.published(c), g.texts(c)) for c in ("weapon", "goods")}, g.langs)
     display = names.filter(F.col("lang") == "engus").select("catalog", "id", "text")
-    return snap.equipment_report(snap.loadout(s.pairs), g.published("weapon"), g.published("goods"), display)
+    return snap.equipment_report(snap.loadout(s.details), g.published("weapon"), g.published("goods"), display)
 
 
 # DuckDB statements of what some of these queries return; the tests compare each query with its statement.

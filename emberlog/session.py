@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -25,8 +26,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or the one
-    already set on the context). Only when neither is set, as in local tests,
-    a fresh local folder is created and registered.
+    already set on the context). When neither is set, a local session gets a
+    fresh local folder; on a cluster this is an error, since executors
+    wouldn't share it.
     """
     sc = _spark_context(spark)
     current = None
@@ -39,6 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc is None or not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="emberlog-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if sc is not None:

@@ -90,51 +90,59 @@ def strip_last_suffix(path: str) -> str:
     return posixpath.join(head, tail) if head else tail
 
 
-def expand(path: str, data: bytes, max_bytes: int) -> tuple[list[dict], list[dict]]:
+def expand(path: str, data: bytes, max_bytes: int | None = None) -> tuple[list[dict], list[dict], list[dict]]:
     """Lineage edges of one top-level blob, recursing through GZ and ZIP payloads.
 
-    Returns ``(edges, leaves)``; ``leaves`` are ``(path, hash, bytes)`` of the
-    non-expandable destinations, for callers that stage leaf payloads.
+    Returns ``(edges, leaves, errors)``; ``leaves`` are ``(path, hash, bytes)`` of the
+    non-expandable destinations, for callers that stage leaf payloads. ``errors`` names each container that couldn't
+    be read, whose readable members and surroundings are still returned. Past ``max_bytes`` it raises.
     """
     edges: list[dict] = []
     leaves: list[dict] = []
-    budget = [max_bytes]
+    errors: list[dict] = []
+    spent = 0
 
     def spend(n: int) -> None:
-        budget[0] -= n
-        if budget[0] < 0:
+        nonlocal spent
+        spent += n
+        if max_bytes is not None and spent > max_bytes:
             raise ExpansionLimit(f"expanded size exceeds {max_bytes} bytes")
 
     top = path.lower()
     stack = [(top, sha(top), None, data)]
     while stack:
         src, src_hash, parent, payload = stack.pop()
-        fmt = sniff_bytes(payload)
-        if fmt == "GZ":
-            inner = gzip.decompress(payload)
-            spend(len(inner))
-            inner_fmt = sniff_bytes(inner)
-            if inner_fmt in EXPANDABLE:
-                stack.append((src, src_hash, parent, inner))
-                continue
-            dst = strip_last_suffix(src)
-            dst_hash = sha(src_hash + "::" + dst)
-            edges.append(dict(parent_hash=parent, src_path=src, src_hash=src_hash, dst_path=dst, dst_hash=dst_hash,
-                              original_path=None, size=None, method="GZ", fmt=inner_fmt))
-            leaves.append(dict(path=dst, hash=dst_hash, content=inner))
-        elif fmt == "ZIP":
-            children = []
-            for name, member in read_zip(payload):
-                spend(len(member))
-                dst = member_path(src, name)
+        try:
+            fmt = sniff_bytes(payload)
+            if fmt == "GZ":
+                inner = gzip.decompress(payload)
+                spend(len(inner))
+                inner_fmt = sniff_bytes(inner)
+                if inner_fmt in EXPANDABLE:
+                    stack.append((src, src_hash, parent, inner))
+                    continue
+                dst = strip_last_suffix(src)
                 dst_hash = sha(src_hash + "::" + dst)
-                member_fmt = sniff_bytes(member)
-                edges.append(dict(parent_hash=parent, src_path=src, src_hash=src_hash, dst_path=dst,
-                                  dst_hash=dst_hash, original_path=name, size=len(member), method="ZIP",
-                                  fmt=member_fmt))
-                if member_fmt in EXPANDABLE:
-                    children.append((dst, dst_hash, src_hash, member))
-                else:
-                    leaves.append(dict(path=dst, hash=dst_hash, content=member))
-            stack.extend(reversed(children))
-    return edges, leaves
+                edges.append(dict(parent_hash=parent, src_path=src, src_hash=src_hash, dst_path=dst, dst_hash=dst_hash,
+                                  original_path=None, size=None, method="GZ", fmt=inner_fmt))
+                leaves.append(dict(path=dst, hash=dst_hash, content=inner))
+            elif fmt == "ZIP":
+                children = []
+                for name, member in read_zip(payload):
+                    spend(len(member))
+                    dst = member_path(src, name)
+                    dst_hash = sha(src_hash + "::" + dst)
+                    member_fmt = sniff_bytes(member)
+                    edges.append(dict(parent_hash=parent, src_path=src, src_hash=src_hash, dst_path=dst,
+                                      dst_hash=dst_hash, original_path=name, size=len(member), method="ZIP",
+                                      fmt=member_fmt))
+                    if member_fmt in EXPANDABLE:
+                        children.append((dst, dst_hash, src_hash, member))
+                    else:
+                        leaves.append(dict(path=dst, hash=dst_hash, content=member))
+                stack.extend(reversed(children))
+        except ExpansionLimit:
+            raise
+        except Exception as e:
+            errors.append(dict(src_path=src if parent else path, error=f"{type(e).__name__}: {e}"))
+    return edges, leaves, errors

@@ -29,13 +29,12 @@ def _accept_requests(window_seconds: int):
             return
         last = int(state.get[0]) if state.exists else None
         out = []
-        for pdf in pdfs:
-            rows = pdf.sort_values(["event_micros", "request_id"])
-            for rid, wall, path, url, at in rows[["request_id", "requested_at", "path", "url", "event_micros"]].itertuples(index=False):
-                at = int(at)
-                if last is None or not (at - window < last <= at):
-                    last = at
-                    out.append((rid, wall, path, url))
+        rows = pd.concat(list(pdfs)).sort_values(["event_micros", "request_id"])  # over all Arrow batches of the URL
+        for rid, wall, path, url, at in rows[["request_id", "requested_at", "path", "url", "event_micros"]].itertuples(index=False):
+            at = int(at)
+            if last is None or not (at - window < last <= at):
+                last = at if last is None else max(last, at)
+                out.append((rid, wall, path, url))
         if last is not None:
             state.update((last,))
             state.setTimeoutTimestamp((last + window) // 1000)

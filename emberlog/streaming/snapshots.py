@@ -37,11 +37,11 @@ def _accept_newer(key, pdfs, state):
 
     last = state.get[0] if state.exists else None
     out = []
-    for pdf in pdfs:
-        for lm, at in pdf.sort_values(["polled_at", "last_modified"])[["last_modified", "polled_at"]].itertuples(index=False):
-            if last is None or lm > last:
-                last = int(lm)
-                out.append((key[0], last, at))
+    polls = pd.concat(list(pdfs))  # a save's polls can span Arrow batches, and order holds over all of them
+    for lm, at in polls.sort_values(["polled_at", "last_modified"])[["last_modified", "polled_at"]].itertuples(index=False):
+        if last is None or lm > last:
+            last = int(lm)
+            out.append((key[0], last, at))
     if last is not None:
         state.update((last,))
     if out:
