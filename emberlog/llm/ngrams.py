@@ -116,7 +116,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _count(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
     """Corpus-wide counts of all n-grams, and the same counts for the n-grams of each block.
 
-    A block sends each of its distinct n-grams once, so frequent ones don't burden the bucket that adds them up.
+    A block sends each of its distinct n-grams once, so frequent ones don't burden the bucket that adds them up. What it sends
+    and gets back is twice the count, plus one if held-out texts have the n-gram.
     Rows without a block hold a bucket's n-grams ``keys`` and training ``counts``: these are the model's table.
     """
     def ask(batches):
@@ -125,7 +126,8 @@ def _count(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
             known = ~held[text]
             for n, keys in enumerate(ngram_keys(tokens, first, order), 1):
                 unique, place = np.unique(keys, return_inverse=True)
-                counts = np.bincount(place[known], minlength=len(unique)).astype(np.int32)
+                counts = 2 * np.bincount(place[known], minlength=len(unique)).astype(np.int32)
+                counts[place[~known]] |= 1
                 bucket = ((unique >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
                 cuts = np.searchsorted(bucket, np.arange(buckets + 1))
                 rows = [(row["block"], n, b, int(z - a), pack(np.diff(unique[a:z], prepend=np.uint64(0))), pack(counts[a:z]))
@@ -137,9 +139,11 @@ def _count(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
         keys = [np.cumsum(unpack(r["keys"], r["size"], np.uint64), dtype=np.uint64) for r in asked]
         counts = np.concatenate([unpack(r["counts"], r["size"], np.int32) for r in asked])
         unique, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(place, counts, len(unique)).astype(np.int64)
+        totals = np.bincount(place, counts >> 1, len(unique)).astype(np.int64)
+        answers = 2 * totals
+        answers[place[counts & 1 == 1]] |= 1
         n, bucket = asked[0]["n"], asked[0]["bucket"]
-        parts = np.split(totals[place], np.cumsum([r["size"] for r in asked])[:-1])
+        parts = np.split(answers[place], np.cumsum([r["size"] for r in asked])[:-1])
         out = [{"n": n, "bucket": bucket, "block": r["block"], "size": r["size"], "answer": pack(part)} for r, part in zip(asked, parts)]
         seen = totals > 0
         out.append({"n": n, "bucket": bucket, "keys": unique[seen].view(np.int64), "counts": totals[seen]})
@@ -179,11 +183,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def score(batches):
         for row in _rows(batches):
             tokens, text, first, held = _read_block(row)
-            keys, seen = ngram_keys(tokens, first, order), []
+            keys, seen, asked = ngram_keys(tokens, first, order), [], []
             for n, k in enumerate(keys, 1):
                 _, place = np.unique(k, return_inverse=True)
                 parts = sorted((a for a in row["answers"] if a["n"] == n), key=lambda a: a["bucket"])
-                seen.append(np.concatenate([unpack(a["answer"], a["size"], np.int64) for a in parts])[place])
+                answer = np.concatenate([unpack(a["answer"], a["size"], np.int64) for a in parts])[place]
+                seen.append(answer >> 1)
+                asked.append(answer & 1 == 1)
             # How often each n-gram's context was seen before any word.
             contexts = [np.full(len(tokens), total)]
             for counts in seen[:-1]:
@@ -205,14 +211,17 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             place = row["block"] << 24 | np.arange(n_texts)
             yield record("text", n_texts, id=row["ids"], place=place, held=held, n=sums(None), known=sums(seen[0] > 0),
                          x=sums(base), y=sums(np.log10(chance)))
-            learned = ~held[text]
             for n in range(1, order):
                 before = np.concatenate([[START], keys[n - 1][:-1]])
                 before[first] = START + np.uint64(n)
                 missing = open_[n - 1]
                 both, times_open = np.unique(np.stack([text[missing].astype(np.uint64), before[missing]]), axis=1, return_counts=True)
                 yield record("open", both.shape[1], place=place[both[0].astype(np.int64)], order=n, context=both[1], n=times_open)
-                # Every occurrence adds its part of the n-gram's share, so the sums count each distinct n-gram once.
+                # Only contexts in held-out texts can need a weight. Every occurrence adds its part of the n-gram's share, so
+                # the sums count each distinct n-gram once.
+                needed = np.concatenate([[True], asked[n - 1][:-1]])
+                needed[first] = True
+                learned = ~held[text] & needed
                 context, where = np.unique(before[learned], return_inverse=True)
                 c, h = seen[n][learned], contexts[n][learned]
                 yield record("context", len(context), order=n, context=context,
