@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -388,7 +389,8 @@ def extract_byte_ranges(
     skipped; padding is not trimmed. A range past the end of its file yields
     an error row instead of failing the job.
     """
-    from emberlog.sources.arrow_rows import arrow_schema, to_batch
+    from emberlog.sources.arrow_rows import arrow_schema
+    from emberlog.sources.files import open_store
 
     schema = arrow_schema(RANGE_SCHEMA)
     n = partitions or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -411,8 +413,8 @@ def extract_byte_ranges(
                     try:
                         f = handles.get(data_path)
                         if f is None:
-                            local = data_path[len("file:"):] if data_path.startswith("file:") else data_path
-                            f = handles[data_path] = open(local, "rb")
+                            store, place = open_store(data_path)
+                            f = handles[data_path] = store.open_input_file(place)
                         f.seek(offset)
                         data = f.read(size)
                         if len(data) != size:
@@ -500,7 +502,7 @@ def incremental_expansion(blobs: DataFrame, store: str) -> DataFrame:
     and unit with dynamic overwrite (finished units are never rewritten),
     errors go to a quarantine table, and each unit is marked finished after
     its write. A rerun with no new units processes nothing and returns the
-    same edges.
+    same edges. ``rebuilt`` marks the edges of units expanded in this run.
     """
     import os
 
@@ -517,7 +519,7 @@ def incremental_expansion(blobs: DataFrame, store: str) -> DataFrame:
         done = spark.read.schema("install string, unit string").parquet(markers)
     except Exception:
         done = spark.createDataFrame([], "install string, unit string")
-    todo_units = keyed.select("install", "unit").distinct().join(done, ["install", "unit"], "left_anti")
+    todo_units = cut_lineage(keyed.select("install", "unit").distinct().join(done, ["install", "unit"], "left_anti"))
     if not todo_units.isEmpty():
         todo = keyed.join(todo_units, ["install", "unit"], "left_semi").select("path", "content")
         records = with_unit(expansion_records(todo), "top_path")
@@ -529,6 +531,9 @@ def incremental_expansion(blobs: DataFrame, store: str) -> DataFrame:
         quarantine(records, "src_path").write.mode("append").parquet(os.path.join(store, "errors"))
         todo_units.write.mode("append").parquet(markers)
     try:
-        return spark.read.parquet(os.path.join(store, "edges")).select(*EDGE_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], EDGE_SCHEMA).select(*EDGE_COLUMNS)
+        edges = spark.read.schema(f"{EDGE_SCHEMA}, install string, unit string").parquet(os.path.join(store, "edges"))
+    except AnalysisException:  # no unit has edges yet
+        return spark.createDataFrame([], EDGE_SCHEMA).select(*EDGE_COLUMNS, F.lit(False).alias("rebuilt"))
+    fresh = todo_units.withColumn("fresh", F.lit(True))
+    same = edges["install"].eqNullSafe(fresh["install"]) & edges["unit"].eqNullSafe(fresh["unit"])
+    return edges.join(fresh, same, "left").select(*EDGE_COLUMNS, F.coalesce("fresh", F.lit(False)).alias("rebuilt"))

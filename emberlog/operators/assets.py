@@ -111,6 +111,15 @@ def fetch_worklist(
     return todo.select("catalog", "icon_id", "name", F.concat(F.lit(base_url), F.col("name")).alias("url"))
 
 
+def _image_url() -> Column:
+    needle = F.concat(F.lit('<img alt="'), F.col("item_name"), F.lit('.png"'))
+    pos = F.call_function("instr", F.col("html"), needle)
+    rest = F.substr(F.col("html"), pos)
+    tag = F.substring_index(rest, "/>", 1)
+    urls = F.regexp_extract_all(tag, F.lit('https:[^ "]*'), 0)
+    return F.when(pos > 0, F.try_element_at(urls, F.lit(-1)))
+
+
 def extract_image_url(pages: DataFrame) -> DataFrame:
     """Image URL of the item's icon tag in each stored page.
 
@@ -118,14 +127,23 @@ def extract_image_url(pages: DataFrame) -> DataFrame:
     last run starting with ``https:`` of characters other than space and
     double quote; null if there is none.
     """
-    stored = pages.filter(F.col("html").isNotNull())
-    needle = F.concat(F.lit('<img alt="'), F.col("item_name"), F.lit('.png"'))
-    pos = F.call_function("instr", F.col("html"), needle)
-    rest = F.substr(F.col("html"), pos)
-    tag = F.substring_index(rest, "/>", 1)
-    urls = F.regexp_extract_all(tag, F.lit('https:[^ "]*'), 0)
-    url = F.when(pos > 0, F.try_element_at(urls, F.lit(-1)))
-    return stored.select("request_id", url.alias("image_url"))
+    return pages.filter(F.col("html").isNotNull()).select("request_id", _image_url().alias("image_url"))
+
+
+def icon_download_list(requests: DataFrame, blobs: DataFrame, install: str) -> DataFrame:
+    """Per requested icon that the install doesn't hold: its requests, the newest status and the image URL to download.
+
+    The URL is that of the newest page that has one, so a later failed request doesn't remove it. ``outcome`` is 'ready',
+    'no_image' (the newest page has none) or 'failed'. All are found in one partially aggregated pass.
+    """
+    time = F.struct("requested_at", "request_id")
+    found = requests.select("path", "status", "requested_at", "request_id", F.when(F.col("status") == 200, _image_url()).alias("url"))
+    newest = found.groupBy("path").agg(
+        F.count("*").alias("requests"), F.max_by("status", time).alias("last_status"),
+        F.max_by("url", F.when(F.col("url").isNotNull(), time)).alias("image_url"))
+    outcome = F.when(F.col("image_url").isNotNull(), "ready").when(F.col("last_status") == 200, "no_image").otherwise("failed")
+    return newest.join(blobs.select(F.col("path").alias("held")), F.concat(F.lit(install + "/"), F.col("path")) == F.col("held"),
+                       "left_anti").withColumn("outcome", outcome)
 
 
 def asset_data_uri(icon_ids: DataFrame, blobs: DataFrame, install: str) -> DataFrame:
@@ -159,16 +177,18 @@ def convert_icons(manifest: DataFrame, blobs: DataFrame, install: str, out_root:
     work = todo.join(sources, "__source").select("icon_id", "path", "content")
     schema = arrow_schema(CONVERT_SCHEMA)
 
-    from emberlog.sources.files import write_one
+    from emberlog.sources.files import FileSink
     from emberlog.sources.images import dds_to_png
 
+    sink = FileSink(out_root)
+
     def convert(batches):
         for batch in batches:
             out = []
             cols = [batch.column(c).to_pylist() for c in ("icon_id", "path", "content")]
             for icon_id, path, content in zip(*cols):
                 try:
-                    status, _, error = write_one(out_root, path, dds_to_png(content))
+                    status, _, error = sink.write(path, dds_to_png(content))
                 except Exception as e:
                     status, error = "failed", f"{type(e).__name__}: {e}"
                 out.append(dict(icon_id=icon_id, path=path, status=status, error=error))

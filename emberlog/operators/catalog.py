@@ -372,7 +372,8 @@ def bundle_documents(data: DataFrame, texts: DataFrame, shards: int = 1) -> Data
     stay null and non-ASCII text is written as is. Rows and text entries are
     spread over ``shards`` documents by hashing their id or key, so no document
     has to hold a whole large catalog; a reader unions the shards. By default
-    a catalog is a single document.
+    a catalog is a single document. A text row with a null key gives an empty
+    field where there are no other rows.
     """
     data_sh = data.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     data_docs = data_sh.groupBy("shard").agg(
@@ -382,7 +383,7 @@ def bundle_documents(data: DataFrame, texts: DataFrame, shards: int = 1) -> Data
     t = texts.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
     by_field = t.groupBy("shard", "lang", "field").agg(
         F.map_from_entries(
-            F.sort_array(F.collect_list(F.struct(F.col("key").cast("string"), F.col("text"))))
+            F.sort_array(F.collect_list(F.when(F.col("key").isNotNull(), F.struct(F.col("key").cast("string"), F.col("text")))))
         ).alias("m")
     )
     by_lang = by_field.groupBy("shard", "lang").agg(

@@ -149,34 +149,60 @@ def skipped_tables(records: DataFrame, defs: DataFrame) -> DataFrame:
     return resolve_schema_name(records, defs).filter(F.col("definition").isNull()).select("table_name")
 
 
-def write_param_tables(records: DataFrame, defs: DataFrame, out_dir: str) -> list[str]:
-    """Publish one Parquet table per parameter file: id, row_name and one column per field.
+def decoded_records(records: DataFrame, defs: DataFrame) -> DataFrame:
+    """One row per record with its ``fields`` in position order: name, integer, float and hex value, two of them null.
 
-    The list of files and their field names is small metadata read on the
-    driver; each table is pivoted and written by its own Spark job. A
-    ``row_name`` that is blank throughout is dropped.
+    Each file's layout is attached to its records, which are decoded in place. Records of tables without a definition
+    and records shorter than their layout are left out. ``row_name`` is null where it is blank throughout the file.
     """
-    import os
-
-    schema = schema_at_version(records, defs)
-    layouts = (
-        schema.groupBy("table_name", "version")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "name", "type"))).alias("fields"))
-        .collect()
-    )
-    numbered = records.withColumn("__record", F.monotonically_increasing_id())
-    written = []
-    for layout in layouts:
-        t, v = layout["table_name"], layout["version"]
-        part = numbered.filter((F.col("table_name") == t) & (F.col("version") == v))
-        decoded = decode_params(part, defs, carry=("__record",))
-        value = F.coalesce(F.col("int_value").cast("string"), F.col("float_value").cast("string"), F.col("hex_value"))
-        wide = decoded.groupBy("__record", "id", "row_name").pivot("field", [f["name"] for f in layout["fields"]]).agg(
-            F.first(value)
-        )
-        if decoded.filter(F.col("row_name").isNotNull()).isEmpty():
-            wide = wide.drop("row_name")
-        path = os.path.join(out_dir, f"{t}-{v}")
-        wide.drop("__record").write.mode("overwrite").parquet(path)
-        written.append(path)
-    return written
+    files = records.groupBy("table_name", "version").agg(F.max(F.coalesce("row_name", F.lit("")) != "").alias("named"))
+    known = files.join(resolve_schema_name(records, defs).where("definition is not null").select("table_name"), "table_name")
+    layout = schema_at_version(records, defs).groupBy("table_name", "version").agg(
+        F.sort_array(F.collect_list(F.struct("position", "name", "type", "width", "byte_offset"))).alias("layout"),
+        F.sum("width").alias("size"))
+    rows = records.join(known.join(layout, ["table_name", "version"], "left"), ["table_name", "version"])
+    rows = rows.where(F.octet_length("data") >= F.coalesce("size", F.lit(0)))
+    signed = [name for name, (_, is_signed) in INT_TYPES.items() if is_signed]
+
+    def value(f: Column) -> Column:
+        raw = F.substring(F.col("data"), f["byte_offset"].cast("int") + 1, f["width"])
+        number, is_int, is_float = _le_unsigned(raw, f["width"]), f["type"].isin(*INT_TYPES), f["type"] == FLOAT_TYPE
+        return F.struct(
+            f["name"].alias("name"),
+            F.when(is_int, F.when(f["type"].isin(*signed), _signed(number, f["width"])).otherwise(number)).alias("int_value"),
+            F.when(is_float, _f32(number)).alias("float_value"), F.when(~is_int & ~is_float, F.hex(raw)).alias("hex_value"))
+
+    fields = F.transform(F.coalesce("layout", F.array().cast(layout.schema["layout"].dataType)), value)
+    return rows.select("table_name", "version", "id", F.when(F.col("named"), F.col("row_name")).alias("row_name"), fields.alias("fields"))
+
+
+def write_param_tables(records: DataFrame, defs: DataFrame, out_dir: str) -> DataFrame:
+    """Publish one table per parameter file, with id, row_name and a typed column per field; returns all records.
+
+    All records are decoded once into ``<out_dir>/records``, partitioned by file. Each file's table is then made from its own
+    partition, as Parquet in ``<table>-<version>`` and as CSV, quoted only where needed, in ``<table>-<version>.csv``.
+    ``row_name`` is dropped where it is blank throughout. A field whose name is taken, case aside, gets its position added.
+    """
+    spark = records.sparkSession
+    path = f"{out_dir}/records"
+    decoded = decoded_records(records, defs)
+    columns = decoded.columns
+    decoded.select("*", F.col("table_name").alias("file"), F.col("version").alias("file_version")).write.mode("overwrite").partitionBy(
+        "file", "file_version").parquet(path)
+    stored = spark.read.schema(decoded.schema.add("file", "string").add("file_version", "long")).parquet(path)
+    shape = lambda f: F.struct(f["name"].alias("name"), F.when(f["int_value"].isNotNull(), "int_value").when(
+        f["hex_value"].isNotNull(), "hex_value").otherwise("float_value").alias("kind"))
+    # One row per parameter file.
+    files = stored.groupBy("file", "file_version").agg(F.first(F.transform("fields", shape)).alias("fields"),
+                                                       F.max(F.col("row_name").isNotNull()).alias("named")).collect()
+    for file in files:
+        values, taken = [F.col("id")] + [F.col("row_name")] * file["named"], {"id", "row_name"}
+        for i, field in enumerate(file["fields"]):
+            name = field["name"] if field["name"].lower() not in taken else f"{field['name']}_{i}"
+            taken.add(name.lower())
+            values.append(F.col("fields")[i][field["kind"]].alias(name))
+        table = stored.where((F.col("file") == file["file"]) & (F.col("file_version") == file["file_version"])).select(*values)
+        target = f"{out_dir}/{file['file']}-{file['file_version']}"
+        table.write.mode("overwrite").parquet(target)
+        table.write.mode("overwrite").option("header", True).option("escape", '"').csv(target + ".csv")
+    return stored.select(*columns)

@@ -9,7 +9,7 @@ array of catalog addresses; bitmaps are never exploded, joined or shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlog.functions import byte_at, le_uint32, split_packed_id
@@ -283,6 +283,46 @@ def slot_progress(pairs: DataFrame, catalog: DataFrame, limit: int = MAX_INLINE_
     return progress_counts(pairs, slot_flag_tests(pairs, catalog, limit))
 
 
+def enrich_flag_ids(flags: DataFrame, published: DataFrame, areas: DataFrame) -> DataFrame:
+    """Set bosses and sites of each slot in id order, with their flag, map id and area text.
+
+    ``published`` has ``kind``, ``id``, ``flag_id`` and ``map_id``; of rows that share an id one is taken. ``areas`` has
+    ``kind``, ``map_id`` and ``area``.
+    """
+    one = published.groupBy("kind", "id").agg(F.min(F.struct("flag_id", "map_id")).alias("p")).select("kind", "id", "p.*")
+    position = F.row_number().over(Window.partitionBy("save_id", "slot", "kind").orderBy("id")) - 1
+    return flags.withColumn("position", position).join(one, ["kind", "id"]).join(areas, ["kind", "map_id"], "left").select(
+        "save_id", "slot", "kind", "id", "position", "flag_id", "map_id", "area")
+
+
+def boss_first_defeats(snapshots: DataFrame, catalog: DataFrame, limit: int = MAX_INLINE_ADDRESSES) -> DataFrame:
+    """Per slot and boss, the first save version in which it is defeated, the version before, and the level and play time then.
+
+    Each version counts once, by its earliest poll. Bits are tested where the polls are read, and only the ids found go
+    on, so neither repeated polls nor a save with very many of them move bitmaps.
+    """
+    tagged = _with_row_id(snapshots)
+    if tagged is None:
+        tagged = snapshots.withColumn("__row", F.xxhash64("polled_at"))
+    loaded = tagged.filter(F.col("exists") & F.col("profiles").isNotNull() & F.col("last_modified").isNotNull())
+    light = loaded.select("save_id", "last_modified", "polled_at", "__row", _slot_count(loaded).alias("n"))
+    versions = cut_lineage(light.groupBy("save_id", "last_modified").agg(F.min(F.struct("polled_at", "__row", "n")).alias("v")).select(
+        "save_id", "last_modified", "v.__row", "v.n"))
+
+    pairs = zip_slots(loaded.withColumn("save_id", F.struct("save_id", "last_modified", "__row")))
+    key = F.struct("save_id.*", F.col("profile.level").alias("level"), F.col("profile.seconds_played").alias("seconds_played"))
+    tests = slot_flag_tests(pairs.select(key.alias("save_id"), "slot", "data"), catalog.filter(F.col("kind") == "boss"), limit)
+    done = tests.select("save_id.*", "slot", _set_ids(F.col("tests"), "boss").alias("ids")).filter(F.size("ids") > 0)
+    first = done.join(versions.select("save_id", "last_modified", "__row"), ["save_id", "last_modified", "__row"], "left_semi").select(
+        "save_id", "slot", F.explode("ids").alias("id"), F.struct("last_modified", "level", "seconds_played").alias("v")).groupBy(
+        "save_id", "slot", "id").agg(F.min("v").alias("v"))
+    before = versions.filter("n > 0").select("save_id", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("slot"), "last_modified")
+    before = before.withColumn("last_before", F.lag("last_modified").over(Window.partitionBy("save_id", "slot").orderBy("last_modified")))
+    return first.select("save_id", "slot", "id", F.col("v.last_modified").alias("last_modified"), "v.level", "v.seconds_played").join(
+        before, ["save_id", "slot", "last_modified"]).select(
+        "save_id", "slot", "id", F.col("last_modified").alias("first_seen"), "last_before", "level", "seconds_played")
+
+
 # ---------------------------------------------------------------- profiles
 
 
@@ -444,8 +484,6 @@ def boss_clear_rates(pairs: DataFrame, catalog: DataFrame, bosses: DataFrame, li
     the number of played slots). The total is spread with a window over that
     small result, which has one row per boss plus one.
     """
-    from pyspark.sql.window import Window
-
     played = pairs.filter(F.col("profile.level") > 0)
     flags = slot_flags_set(played, catalog.filter(F.col("kind") == "boss"), limit)
     rows = (

@@ -97,9 +97,9 @@ def search_messages(table: DataFrame, pattern: str, langs: Sequence[str] = LANGS
     return table.filter(cond)
 
 
-def lookup_message_id(table: DataFrame, message_id: int) -> DataFrame:
-    """Rows of the wide text table with the given id (the integer form of a search)."""
-    return table.filter(F.col("id") == F.lit(message_id))
+def lookup_message_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of the wide text table whose id is among ``ids`` (the integer form of a search), each once."""
+    return table.join(ids.select("id"), "id", "left_semi").select(*table.columns)
 
 
 def scan_name_list(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -30,6 +30,12 @@ def extract_image_url(spark: SparkSession, root: str) -> DataFrame:
     return ast.extract_image_url(Game(spark, root).table("fetch_log"))
 
 
+def icon_download_list(spark: SparkSession, root: str) -> DataFrame:
+    """For each requested icon not yet stored, the image URL to download, or why there is none."""
+    g = Game(spark, root)
+    return ast.icon_download_list(g.table("fetch_log"), g.table("blobs"), g.install)
+
+
 def asset_data_uri(spark: SparkSession, root: str) -> DataFrame:
     """A base64 PNG data URI for every icon of the published weapons and goods, empty when the file is
     missing.
@@ -48,9 +54,3 @@ SELECT request_id,
                        'https:[^ "]*')[-1] END AS image_url
 FROM fetch_log WHERE html IS NOT NULL
 """
-
-
-def convert_icons(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Convert the published install's convertible icons into ``out_root``; returns the conversion log."""
-    g = Game(spark, root)
-    return ast.convert_icons(g.manifest, g.table("blobs"), g.install, out_root)

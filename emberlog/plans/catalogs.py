@@ -6,6 +6,8 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from emberlog.operators import catalog as cat
 from emberlog.operators import resolve as res
 from emberlog.operators import text as txt
 from emberlog.plans.common import Game
+from emberlog.session import work_dir
 
 SEARCH_PATTERN = "Grave|Tunnel"  # default regular expression of the message search
 SEARCH_VALUE = "1000"  # default cell text of the parameter search
@@ -261,19 +264,40 @@ def text_maps(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def publish_bundles(spark: SparkSession, root: str, out_dir: str, shards: int | None = None) -> dict[str, str]:
-    """Write the four catalogs as JSON bundles under ``out_dir``; returns their folders."""
+def publish_bundles(spark: SparkSession, root: str, out_dir: str, shards: int = 1) -> dict[str, str]:
+    """Write the four catalogs as JSON bundles under ``out_dir``; returns their folders.
+
+    Every language has all of its catalog's text fields, empty ones included.
+    """
     import os
 
     g = Game(spark, root)
     paths = {}
     for c in ("site", "boss", "weapon", "goods"):
         path = os.path.join(out_dir, c)
-        cat.write_bundle(cat.bundle_documents(g.published(c), g.texts(c), shards), path)
+        fields = ["name", "map_name"] if c in ("site", "boss") else ["name"]
+        texts = g.texts(c)
+        frame = spark.createDataFrame([(c, lang, field, None, None) for lang in g.langs for field in fields], texts.schema)
+        cat.write_bundle(cat.bundle_documents(g.published(c), texts.unionByName(frame), shards), path)
         paths[c] = path
     return paths
 
 
+def published_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """The four catalogs' JSON documents, written to a new work folder and read back, with their row counts."""
+    paths = publish_bundles(spark, root, work_dir(spark, "bundles"))
+    docs = [spark.read.text(path).select(F.lit(c).alias("catalog"), F.get_json_object("value", "$.count").cast("long").alias("count"),
+                                         F.col("value").alias("document")) for c, path in paths.items()]
+    return reduce(DataFrame.unionByName, docs)
+
+
+def lookup_message_ids(spark: SparkSession, root: str) -> DataFrame:
+    """All texts, of any message table, behind the text ids that place rows use."""
+    g = Game(spark, root)
+    ids = g.table("place_params").select(F.col("text_id").alias("id")).dropna().distinct()
+    return txt.lookup_message_ids(txt.message_table(g.table("message_entries")), ids)
+
+
 def lookup_text(spark: SparkSession, root: str) -> DataFrame:
     """Display text of every published weapon and goods id per language, falling back to English, then
     the id.

@@ -1,19 +1,24 @@
 """End-to-end plans that write files: blobs, message files, catalog CSV and bundles.
 
 Writes happen eagerly inside the plan and their statuses are saved as a table
-in the shared work folder, so the returned DataFrame is stable however often
-it is evaluated (a second evaluation must not see its own files as existing).
+in the shared work folder, so nothing is written again when the returned
+DataFrame is evaluated. Where no output folder is given, a new work folder is used.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberlog.operators import catalog as cat
+from emberlog.operators import params as prm
+from emberlog.operators import unpack
+from emberlog.plans.catalogs import boss_catalog, goods_catalog, site_catalog, weapon_catalog
 from emberlog.plans.common import Game
-from emberlog.session import work_dir
+from emberlog.session import cut_lineage, work_dir
 from emberlog.sources import files as fs
 from emberlog.sources import text_files as tf
 
@@ -32,7 +37,6 @@ def write_blobs(spark: SparkSession, blobs: DataFrame, out_root: str) -> DataFra
 def sink_blobs(spark: SparkSession, root: str) -> DataFrame:
     """Write every extracted file under a new folder; report written sizes (or rejections)."""
     out_root = work_dir(spark, "blobs")
-    os.makedirs(out_root, exist_ok=True)
     return write_blobs(spark, Game(spark, root).table("blobs"), out_root)
 
 
@@ -52,9 +56,36 @@ def sink_csv(spark: SparkSession, root: str) -> DataFrame:
     return tf.csv_records(cat.boss_catalog(g.table("place_params"), g.names, g.messages, g.langs))
 
 
-def write_catalog_csv(spark: SparkSession, root: str, out_dir: str, files: int | None = None) -> None:
-    """Write the boss catalog as CSV files with non-numeric quoting under ``out_dir`` (``files=1`` for
-    one file).
-    """
+def export_catalogs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the site, boss, weapon and goods catalogs as one CSV file each; returns their records."""
+    out_dir = out_dir or work_dir(spark, "catalogs")
+    records = []
+    for name, job in (("site", site_catalog), ("boss", boss_catalog), ("weapon", weapon_catalog), ("goods", goods_catalog)):
+        catalog = cut_lineage(job(spark, root))
+        tf.write_csv(catalog, os.path.join(out_dir, name), files=1)
+        records.append(tf.csv_records(catalog).select(F.lit(name).alias("catalog"), "is_header", "line"))
+    return reduce(DataFrame.unionByName, records)
+
+
+def unpack_archives(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Cut every named archive entry out of its pack's data, write it to its path, and report all entries."""
+    g = Game(spark, root)
+    return unpack.unpack_archives(g.table("archive_entries"), g.table("archive_data"), g.table("path_hashes"),
+                                  out_root or work_dir(spark, "unpacked"))
+
+
+def unpack_files(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write every plain file inside the extracted containers to its path."""
+    return unpack.unpack_files(Game(spark, root).table("blobs"), out_root or work_dir(spark, "files"))
+
+
+def convert_icons(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Convert the icon textures of all installs to PNG files and log each icon."""
+    g = Game(spark, root)
+    return unpack.convert_all_icons(g.icon_ids, g.table("blobs"), g.table("icon_textures"), out_root or work_dir(spark, "icons"))
+
+
+def write_param_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each binary parameter file as a typed table and as CSV; returns all records with their fields."""
     g = Game(spark, root)
-    tf.write_csv(cat.boss_catalog(g.table("place_params"), g.names, g.messages, g.langs), out_dir, files)
+    return prm.write_param_tables(g.table("param_records"), g.table("param_defs"), out_dir or work_dir(spark, "param-tables"))

@@ -41,6 +41,24 @@ def flags_set(spark: SparkSession, root: str) -> DataFrame:
     return snap.slot_flags_set(s.pairs, s.g.flag_catalog)
 
 
+def enrich_flag_ids(spark: SparkSession, root: str, lang: str = "engus") -> DataFrame:
+    """Per slot, the bosses and sites done, in id order, with their flag, map id and area text."""
+    s = Saves(Game(spark, root))
+    published, areas = [], []
+    for kind, map_id in (("boss", "map_text_id"), ("site", "map_id")):
+        published.append(s.g.published(kind).select(F.lit(kind).alias("kind"), "id", F.col("eventflag_id").alias("flag_id"), F.col(map_id).alias("map_id")))
+        areas.append(s.g.texts(kind).where((F.col("lang") == lang) & (F.col("field") == "map_name")).select(
+            F.lit(kind).alias("kind"), F.col("key").alias("map_id"), F.col("text").alias("area")))
+    return snap.enrich_flag_ids(snap.slot_flags_set(s.pairs, s.g.flag_catalog), published[0].unionByName(published[1]),
+                                areas[0].unionByName(areas[1]))
+
+
+def boss_first_defeats(spark: SparkSession, root: str) -> DataFrame:
+    """For each slot and boss, when it was first seen defeated over all save versions, at what level and play time."""
+    g = Game(spark, root)
+    return snap.boss_first_defeats(g.table("save_snapshots"), g.flag_catalog)
+
+
 def flag_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Per slot, every catalog id with its bit state: true, false, or null past the bitmap's end."""
     s = Saves(Game(spark, root))

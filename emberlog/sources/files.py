@@ -1,69 +1,115 @@
 """Writing payloads to files from Spark tasks, safely under retries.
 
-Each task writes its rows to ``<root>/<path>`` through a temporary name in the
-same folder and an atomic rename, so a reader never sees a partial file and
-a retried task can only replace a file with identical bytes. Existing files
-are skipped, which makes a rerun write nothing new.
+Files go to any file system that pyarrow has a driver for (mounted disks,
+HDFS, S3 and others), named by a path or URI. Each is written under a temporary
+name in its folder and then renamed, so a reader never sees a partial file.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame
 
 WRITE_SCHEMA = "path string, status string, on_disk_size bigint, error string"
+LONGEST_NAME = 200  # bytes of a file name; common file systems allow 255, and the temporary name adds to it
 
 
-def _safe_target(root: str, rel: str) -> str | None:
-    """Target under ``root`` or None when ``rel`` is absolute or has a '..' segment."""
+def open_store(location: str):
+    """The pyarrow file system of a path or URI, and the path in it. Fails if there is no driver for its scheme."""
+    import pyarrow as pa
+    from pyarrow import fs
+
+    if not re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", location) or location.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.abspath("/" + location[5:].lstrip("/") if location.startswith("file:") else location)
+    try:
+        return fs.FileSystem.from_uri(location)
+    except (pa.ArrowException, OSError) as e:
+        raise ValueError(f"no file system for {location}: {e}") from e
+
+
+def _disk_name(name: str) -> str:
+    """A file name short enough for the disk: long ones keep their start and ending around a hash."""
+    if len(name.encode()) <= LONGEST_NAME:
+        return name
+    stem, ending = os.path.splitext(name)
+    return f"{stem[:40]}~{hashlib.sha256(name.encode()).hexdigest()[:32]}{ending[:10]}"
+
+
+def _relative_target(rel: str | None) -> str | None:
+    """Path below the root, or None when ``rel`` is absolute or has a '..' segment."""
     if rel is None or rel.startswith("/") or rel.startswith("\\") or (len(rel) > 1 and rel[1] == ":"):
         return None
     parts = rel.replace("\\", "/").split("/")
     if any(p == ".." for p in parts):
         return None
-    return os.path.join(root, *[p for p in parts if p not in ("", ".")])
+    return "/".join(_disk_name(p) for p in parts if p not in ("", "."))
 
 
-def write_one(root: str, rel: str, data: bytes | None) -> tuple[str, int | None, str | None]:
-    """Write one payload; returns ``(status, size on disk, error)``."""
-    target = _safe_target(root, rel)
-    if target is None:
-        return "rejected", None, "path leaves the root"
-    if os.path.exists(target):
-        return "skipped", os.path.getsize(target), None
-    tmp = f"{target}.{uuid.uuid4().hex}.partial"
-    try:
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with open(tmp, "wb") as f:
-            f.write(data or b"")
-        os.replace(tmp, target)
-        return "written", os.path.getsize(target), None
-    except Exception as e:
-        if os.path.exists(tmp):
-            os.remove(tmp)
-        return "failed", None, f"{type(e).__name__}: {e}"
+class FileSink:
+    """A folder that one run writes files to.
+
+    Files older than the run are kept and reported as 'skipped'. Younger ones were written by an earlier attempt of
+    the same task, so they count as 'written' again, and statuses stay the same however often a task runs. The start
+    of the run is taken from the folder's own clock.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+        store, base = open_store(root)
+        store.create_dir(base, recursive=True)
+        marker = f"{base}/.{uuid.uuid4().hex}.start"
+        with store.open_output_stream(marker) as f:
+            f.write(b"start")
+        self.started = store.get_file_info(marker).mtime_ns
+        store.delete_file(marker)
+
+    def write(self, rel: str | None, data: bytes | None) -> tuple[str, int | None, str | None]:
+        """Write one payload; returns ``(status, size on disk, error)``."""
+        from pyarrow import fs
+
+        below = _relative_target(rel)
+        if below is None:
+            return "rejected", None, "path leaves the root"
+        store, base = open_store(self.root)
+        target = f"{base}/{below}"
+        partial = f"{target}.{uuid.uuid4().hex}.partial"
+        try:
+            found = store.get_file_info(target)
+            if found.type == fs.FileType.File:
+                return "skipped" if found.mtime_ns < self.started else "written", found.size, None
+            store.create_dir(target.rpartition("/")[0], recursive=True)
+            with store.open_output_stream(partial) as f:
+                f.write(data or b"")
+            store.move(partial, target)
+            return "written", len(data or b""), None
+        except Exception as e:
+            if store.get_file_info(partial).type == fs.FileType.File:
+                store.delete_file(partial)
+            return "failed", None, f"{type(e).__name__}: {e}"
 
 
 def sink_blobs(blobs: DataFrame, root: str, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """Write every payload under ``root`` (a folder every executor can reach).
 
     Returns one row per input path with status 'written', 'skipped' (the file
-    already existed; its size is reported), 'rejected' (the path would leave
-    the root) or 'failed' (with the error). The writing happens when the
-    result is evaluated, so evaluate it once (for example by saving it).
+    existed before this call; its size is reported), 'rejected' (the path would leave
+    the root) or 'failed' (with the error). Of rows that share a path, any one is
+    written. The writing happens when the result is evaluated.
     """
     from emberlog.sources.arrow_rows import arrow_schema, to_batch
 
-    schema = arrow_schema(WRITE_SCHEMA)
+    schema, sink = arrow_schema(WRITE_SCHEMA), FileSink(root)
 
     def write(batches):
         for batch in batches:
             out = []
-            for rel, data in zip(batch.column(path_col).to_pylist(), batch.column(content_col).to_pylist()):
-                status, size, error = write_one(root, rel, data)
-                out.append(dict(path=rel, status=status, on_disk_size=size, error=error))
+            for rel, data in zip(batch.column(path_col), batch.column(content_col)):
+                status, size, error = sink.write(rel.as_py(), data.as_py())
+                out.append(dict(path=rel.as_py(), status=status, on_disk_size=size, error=error))
             if out:
                 yield to_batch(out, schema)
 

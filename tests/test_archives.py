@@ -152,12 +152,12 @@ def test_write_param_tables_one_table_per_file(spark, tmp_dir):
         ("Lot_m1", 5, 1, "", bytes([7, 0xFE, 0xFF])), ("Lot_m1", 5, 1, None, bytes([8, 1, 0])),
         ("Lot", 5, 2, "two", bytes([9, 2, 0])),
     ], "table_name string, version long, id long, row_name string, data binary")
-    paths = prm.write_param_tables(records, defs, tmp_dir)
-    tables = {os.path.basename(p): spark.read.parquet(p) for p in paths}
-    assert set(tables) == {"Lot_m1-5", "Lot-5"}
+    assert prm.write_param_tables(records, defs, tmp_dir).count() == 3
+    tables = {name: spark.read.parquet(os.path.join(tmp_dir, name)) for name in ("Lot_m1-5", "Lot-5")}
     assert tables["Lot_m1-5"].columns == ["id", "a", "b"]
-    assert sorted((r["id"], r["a"], r["b"]) for r in tables["Lot_m1-5"].collect()) == [(1, "7", "-2"), (1, "8", "1")]
-    assert [tuple(r) for r in tables["Lot-5"].collect()] == [(2, "two", "9", "2")]
+    assert sorted((r["id"], r["a"], r["b"]) for r in tables["Lot_m1-5"].collect()) == [(1, 7, -2), (1, 8, 1)]
+    assert [tuple(r) for r in tables["Lot-5"].collect()] == [(2, "two", 9, 2)]
+    assert spark.read.csv(os.path.join(tmp_dir, "Lot-5.csv"), header=True).collect() == [("2", "two", "9", "2")]
 
 
 def test_expanded_leaves_and_folder_listing(spark, tmp_dir):
@@ -189,9 +189,10 @@ def test_incremental_expansion_skips_finished_units(spark, tmp_dir):
     first_half = df.filter(F.col("path").startswith("inst00000/chr/"))
     full = sorted(map(tuple, arc.lineage_edges(arc.expansion_records(df)).collect()), key=str)
     part = arc.incremental_expansion(first_half, tmp_dir).collect()
-    assert len(part) == 6
-    again = sorted(map(tuple, arc.incremental_expansion(df, tmp_dir).collect()), key=str)
-    assert again == full
-    assert sorted(map(tuple, arc.incremental_expansion(df, tmp_dir).collect()), key=str) == full
+    assert len(part) == 6 and all(r["rebuilt"] for r in part)
+    for rebuilt in (len(full) - 6, 0):
+        again = arc.incremental_expansion(df, tmp_dir).collect()
+        assert sorted((tuple(r)[:-1] for r in again), key=str) == full
+        assert sum(r["rebuilt"] for r in again) == rebuilt
     errors = spark.read.parquet(os.path.join(tmp_dir, "errors")).collect()
     assert sorted(r["path"] for r in errors) == ["inst00000/map/m1/broken.bnd", "inst00000/map/m1/broken.gz"]
