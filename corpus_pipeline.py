@@ -40,8 +40,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents once per copy that the mix takes, with the number of the copy."""
-    copies = mix(docs).where("copies > 0").select("id", "copies").dropDuplicates(["id"])
+    """Documents once per copy that the mix takes, with the number of the copy. Rows that share an id are taken alike."""
+    copies = mix(docs).groupBy("id").agg(F.max("copies").alias("copies")).where("copies > 0")
     taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
     return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
 
