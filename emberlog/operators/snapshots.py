@@ -84,11 +84,11 @@ def latest_snapshots(snapshots: DataFrame, max_broadcast: int = MAX_BROADCAST_SA
     keys when they fit, so the snapshot table is read once and never
     shuffled. Exact repeats of a poll have different row ids, so one wins.
     Other inputs (streaming batches, built frames) fall back to a semi-join
-    on the three-column key and drop repeats among the winners only.
+    on the three-column key and drop repeats among the winners, if there are any.
     """
     tagged = _with_row_id(snapshots)
     if tagged is None:
-        return _latest_by_key(snapshots)
+        return _latest_by_key(snapshots, max_broadcast)
     loaded = tagged.filter(F.col("exists") & F.col("profiles").isNotNull())
     keys = cut_lineage(loaded.groupBy("save_id").agg(F.max_by("__row", _order_key(loaded)).alias("__row")))
     if keys.count() <= max_broadcast:
@@ -96,13 +96,19 @@ def latest_snapshots(snapshots: DataFrame, max_broadcast: int = MAX_BROADCAST_SA
     return loaded.join(keys, ["save_id", "__row"], "left_semi").drop("__row")
 
 
-def _latest_by_key(snapshots: DataFrame) -> DataFrame:
-    keys = latest_snapshot_keys(snapshots)
+def _latest_by_key(snapshots: DataFrame, max_broadcast: int) -> DataFrame:
+    keys = cut_lineage(latest_snapshot_keys(snapshots))
+    if keys.count() <= max_broadcast:
+        keys = F.broadcast(keys)
+    columns = ["save_id", "last_modified", "polled_at"]
     loaded = snapshots.filter(F.col("exists") & F.col("profiles").isNotNull())
-    winners = loaded.join(keys, [loaded["save_id"].eqNullSafe(keys["save_id"]),
-                                 loaded["last_modified"].eqNullSafe(keys["last_modified"]),
-                                 loaded["polled_at"].eqNullSafe(keys["polled_at"])], "left_semi")
-    return winners.dropDuplicates(["save_id", "last_modified", "polled_at"])
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return rows.join(keys, [rows[c].eqNullSafe(keys[c]) for c in columns], "left_semi")
+
+    # Only repeated polls need whole rows to be shuffled, and light columns tell whether there are any.
+    repeated = not winners(loaded.select(*columns)).groupBy(*columns).count().where("count > 1").isEmpty()
+    return winners(loaded).dropDuplicates(columns) if repeated else winners(loaded)
 
 
 def latest_snapshot_summary(latest: DataFrame) -> DataFrame:
