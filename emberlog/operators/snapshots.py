@@ -97,18 +97,15 @@ def latest_snapshots(snapshots: DataFrame, max_broadcast: int = MAX_BROADCAST_SA
 
 
 def _latest_by_key(snapshots: DataFrame, max_broadcast: int) -> DataFrame:
-    keys = cut_lineage(latest_snapshot_keys(snapshots))
-    if keys.count() <= max_broadcast:
-        keys = F.broadcast(keys)
     columns = ["save_id", "last_modified", "polled_at"]
     loaded = snapshots.filter(F.col("exists") & F.col("profiles").isNotNull())
-
-    def winners(rows: DataFrame) -> DataFrame:
-        return rows.join(keys, [rows[c].eqNullSafe(keys[c]) for c in columns], "left_semi")
-
-    # Only repeated polls need whole rows to be shuffled, and light columns tell whether there are any.
-    repeated = not winners(loaded.select(*columns)).groupBy(*columns).count().where("count > 1").isEmpty()
-    return winners(loaded).dropDuplicates(columns) if repeated else winners(loaded)
+    newest = F.struct(F.col("last_modified").isNull(), -F.col("last_modified"), F.col("polled_at"))
+    keys = cut_lineage(loaded.groupBy(*columns).agg(F.count("*").alias("n")).groupBy("save_id").agg(
+        F.min_by(F.struct("last_modified", "polled_at", "n"), newest).alias("k")).select("save_id", "k.*"))
+    small = F.broadcast(keys) if keys.count() <= max_broadcast else keys
+    winners = loaded.join(small, [loaded[c].eqNullSafe(small[c]) for c in columns], "left_semi")
+    # Whole rows are shuffled only if a newest poll is repeated.
+    return winners if keys.where("n > 1").isEmpty() else winners.dropDuplicates(columns)
 
 
 def latest_snapshot_summary(latest: DataFrame) -> DataFrame:
