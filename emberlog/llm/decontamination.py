@@ -65,15 +65,15 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     but aren't listed. Rows that share an id are each judged on their own text. A column named ``into`` is replaced.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c != into]
-    key, body, words, hits = (f"{into}__{part}" for part in ("id", "text", "words", "hits"))
+    key, body, words, hits, other, cases = (f"{into}__{part}" for part in ("id", "text", "words", "hits", "other", "cases"))
     rows = docs.select(*columns, F.col(id_col).alias(key), F.col(text_col).cast("string").alias(body))
     bench = _benchmark(items, item_col, item_text_col, window)
     placed = docs.select(F.col(id_col).alias("id"), F.posexplode(_split(F.col(text_col))).alias("pos", "w"))
     placed = placed.select("id", "pos", F.lower("w").alias("word"))
     anchors = stored(_anchors(placed.select("word"), bench), "benchmark-anchors")
     shifts = placed.join(_small(anchors), "word").select("id", "entry", (F.col("pos") - F.col("at")).alias("shift")).distinct()
-    found = (shifts.join(_small(bench), "entry").groupBy("id")
-             .agg(F.collect_list(F.struct("shift", "words", "span", "items")).alias("cases")))
+    found = (shifts.join(_small(bench), "entry").groupBy(F.col("id").alias(other))
+             .agg(F.collect_list(F.struct("shift", "words", "span", "items")).alias(cases)))
 
     def starts(case: Column) -> Column:
         """Starts in the document of the item's windows that occur at this alignment."""
@@ -87,10 +87,10 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
 
     # Only texts with a candidate are compared, so only they need lower-casing. Going through explode() keeps later filters
     # on the result from splitting the text again for every position.
-    comparable = F.when(F.col("cases").isNull(), F.col(body)).otherwise(_ascii_lower(F.col(body)))
-    joined = rows.join(found, rows[key].eqNullSafe(found["id"]), "left").select(
-        *columns, "cases", F.explode(F.array(_split(comparable))).alias(words))
-    checked = joined.select(*columns, words, F.filter(F.transform("cases", lambda c: F.struct(
+    comparable = F.when(F.col(cases).isNull(), F.col(body)).otherwise(_ascii_lower(F.col(body)))
+    joined = rows.join(found, rows[key].eqNullSafe(found[other]), "left").select(
+        *columns, cases, F.explode(F.array(_split(comparable))).alias(words))
+    checked = joined.select(*columns, words, F.filter(F.transform(cases, lambda c: F.struct(
         starts(c).alias("starts"), c["span"].alias("span"), c["items"].alias("items"))),
         lambda c: F.size(c["starts"]) > 0).alias(hits))
     places = F.array_distinct(F.flatten(F.transform(hits, lambda c: F.flatten(F.transform(

@@ -156,8 +156,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     grouped = single.withColumn("kept", reached < stop).groupBy("id", "version").agg(F.array_sort(F.collect_list(detection)).alias("found"))
 
     columns = [F.col(f"`{c}`") for c in docs.columns if c != into]
-    key, version = f"{into}__id", f"{into}__version"
+    key, version, other, found = (f"{into}__{part}" for part in ("id", "version", "other", "found"))
+    grouped = grouped.select(F.col("id").alias(other), F.col("version").alias(f"{other}_version"), F.col("found").alias(found))
     rows = docs.select(*columns, F.col(id_col).alias(key), F.xxhash64(F.col(text_col)).alias(version))
-    same = rows[key].eqNullSafe(grouped["id"]) & (rows[version] == grouped["version"])
-    none = F.array().cast(grouped.schema["found"].dataType)
-    return rows.join(grouped, same, "left").select(*columns, F.coalesce("found", none).alias(into))
+    same = rows[key].eqNullSafe(grouped[other]) & (rows[version] == grouped[f"{other}_version"])
+    none = F.array().cast(grouped.schema[found].dataType)
+    return rows.join(grouped, same, "left").select(*columns, F.coalesce(found, none).alias(into))

@@ -19,6 +19,9 @@ COMMON_BITS = 20
 SAMPLE_DOCS = 1000
 WINDOWS_AT_ONCE = 4_000_000
 
+CONTEXTS_AT_ONCE = 10_000
+"""Different runs with the same leading bytes that are sorted in one place. More are compared by hashes of their windows."""
+
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
@@ -101,17 +104,21 @@ def _runs(texts: pa.Array, size: int, common: np.ndarray) -> dict[str, np.ndarra
     return {k: np.concatenate(v) if v else np.empty(0, np.int64) for k, v in found.items()}
 
 
+def _windows(contexts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each context starts when they are laid end to end, and the context and place of all their windows."""
+    lengths = np.array([len(c) for c in contexts], np.int64)
+    starts, counts = np.cumsum(lengths) - lengths, lengths - size + 1
+    owner = np.repeat(np.arange(len(contexts)), counts)
+    return starts, owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[owner]
+
+
 def repeated_windows(contexts: list[bytes], size: int) -> list[np.ndarray]:
     """For each context, the starts of its windows of ``size`` bytes that also occur elsewhere in ``contexts``.
 
     Multikey quicksort over all windows at once: they are sorted by eight bytes at a time, and only windows that
     still share all bytes so far with another go on to the next eight.
     """
-    lengths = np.array([len(c) for c in contexts])
-    starts = np.cumsum(lengths) - lengths
-    counts = lengths - size + 1
-    owner = np.repeat(np.arange(len(contexts)), counts)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[owner]
+    starts, owner, place = _windows(contexts, size)
     joined = b"".join(contexts)
     words = np.frombuffer(joined + bytes(16 - len(joined) % 8), ">u8").astype(np.uint64)
     group = np.zeros(len(place), np.int64)
@@ -150,7 +157,32 @@ def _common_grams(texts: DataFrame, size: int) -> np.ndarray:
     return marks
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 200) -> DataFrame:
+def _spans_by_hash(pieces: DataFrame, size: int) -> DataFrame:
+    """Repeated spans of runs whose leading bytes stand in very many different runs.
+
+    Every window is counted by its hash, so the work spreads over all tasks however frequent the leading bytes are. The
+    windows of a run overlap, so the repeated ones make one span.
+    """
+    def run(batches):
+        for batch in text_slices(batches, "bytes", 1 << 17):
+            contexts = batch.column("bytes").to_pylist()
+            starts, owner, place = _windows(contexts, size)
+            hashes = Suffixes(np.frombuffer(b"".join(contexts), np.uint8)).hashes(place, place + size, place)
+            begin = place - starts[owner] + batch.column("first").to_numpy()[owner]
+            rows = batch.select(["id", "version", "first", "n"]).take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(begin), pa.array(hashes.view(np.int64))],
+                                             [*rows.schema.names, "start", "window"])
+
+    kind = pieces.schema["id"].dataType.simpleString()
+    windows = stored(pieces.select("id", "version", "first", "n", "bytes").mapInArrow(
+        run, f"id {kind}, version long, first long, n long, start long, window long"), "suffix-windows")
+    twice = windows.groupBy("window").agg(F.count("*").alias("times")).where("times > 1")
+    return windows.where("n = 1").join(twice, "window", "left_semi").groupBy("id", "version", "first").agg(
+        F.min("start").alias("start"), (F.max("start") + size).alias("stop")).drop("first")
+
+
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 200,
+                contexts_at_once: int = CONTEXTS_AT_ONCE) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``n_bytes``, ``spans`` (start and stop in bytes, merged) and ``kept``, the text's
     bytes without the spans.
 
@@ -160,7 +192,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Every window of ``size`` bytes is filed under one suffix inside it, chosen by content. Neighbouring windows with the same
     choice form a run. A run whose bytes occur twice is repeated as a whole. Of the others, those that share their
     suffix's leading bytes with another run are dealt to range partitions by these bytes, with splitters that Spark samples,
-    and sorted there. Runs with equal leading bytes meet in one partition, so nothing is missed at its boundaries.
+    and sorted there. Runs with equal leading bytes meet in one partition, so nothing is missed at its boundaries. Where more
+    than ``contexts_at_once`` different runs have the same leading bytes, their windows are counted by hash instead.
     """
     # Decoding the text in Python must not change its bytes, so the hashes are taken from the column as it is.
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -187,8 +220,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # One run stands for all with the same bytes.
     single = found.where("kinds > 1").groupBy("gram", "context").agg(
-        F.min(F.struct("id", "version", "first", "last", "at")).alias("r"), F.first("n").alias("n"))
-    wanted = single.select("r.id", "r.version", F.struct("r.first", "r.last", "r.at", "n").alias("run")).groupBy(
+        F.min(F.struct("id", "version", "first", "last", "at")).alias("r"), F.first("n").alias("n"),
+        (F.first("kinds") > contexts_at_once).alias("frequent"))
+    wanted = single.select("r.id", "r.version", F.struct("r.first", "r.last", "r.at", "n", "frequent").alias("run")).groupBy(
         "id", "version").agg(F.collect_list("run").alias("runs"))
 
     def cut(batches):
@@ -196,27 +230,25 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             rows = []
             for i, version, text, found in zip(*[c.to_pylist() for c in batch.columns]):
                 data = text.encode()
-                rows += [(i, version, r["first"], r["n"], data[r["at"]:r["at"] + GRAM], data[r["first"]:r["last"] + size]) for r in found]
-            columns = list(zip(*rows)) or [[]] * 6
-            kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+                rows += [(i, version, r["first"], r["n"], r["frequent"], data[r["at"]:r["at"] + GRAM], data[r["first"]:r["last"] + size]) for r in found]
+            columns = list(zip(*rows)) or [[]] * 7
+            kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["id", "version", "first", "n", "lead", "bytes"])
+                                             ["id", "version", "first", "n", "frequent", "lead", "bytes"])
 
     def same(other: DataFrame):
         return texts["id"].eqNullSafe(other["id"]) & (texts["version"] == other["version"])
 
     pieces = texts.join(wanted, same(wanted)).select(texts["id"], texts["version"], "text", "runs").mapInArrow(
-        cut, f"id {kind}, version long, first long, n long, lead binary, bytes binary")
-    buckets = stored(pieces, "suffix-contexts")
-    buckets = buckets.repartitionByRange("lead").sortWithinPartitions("lead")
+        cut, f"id {kind}, version long, first long, n long, frequent boolean, lead binary, bytes binary")
+    pieces = stored(pieces, "suffix-contexts")
+    buckets = pieces.where("not frequent").repartitionByRange("lead").sortWithinPartitions("lead")
 
     def compare(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
         out = []
         for row, starts in zip(rows, repeated_windows([r["bytes"] for r in rows], size)):
             if row["n"] == 1 and len(starts):
-                gaps = np.flatnonzero(np.diff(starts) > size)
-                for a, b in zip([0, *(gaps + 1)], [*gaps, len(starts) - 1]):
-                    out.append((row["id"], row["version"], row["first"] + int(starts[a]), row["first"] + int(starts[b]) + size))
+                out.append((row["id"], row["version"], row["first"] + int(starts[0]), row["first"] + int(starts[-1]) + size))
         columns = list(zip(*out)) or [[]] * 4
         kinds = [schema.field("id").type, pa.int64(), pa.int64(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "version", "start", "stop"])
@@ -235,6 +267,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             yield compare(waiting, schema)
 
     partial = buckets.mapInArrow(sort, f"id {kind}, version long, start long, stop long")
+    if not pieces.where("frequent").isEmpty():
+        partial = partial.unionByName(_spans_by_hash(pieces.where("frequent"), size))
     spans = whole.unionByName(partial).groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def remove(batches):

@@ -27,11 +27,14 @@ def text_grades(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
-def graded_documents(docs: DataFrame, labels: DataFrame, training: DataFrame | None = None) -> DataFrame:
-    """``docs`` with ``grading`` and ``kept``: false where a grade below good is the more likely one."""
-    model = train_grader(docs if training is None else training, text_grades(labels))
-    good = F.coalesce(F.col("grading.tails")[GOOD - 1] >= 0.5, F.lit(True))
-    return grade_texts(docs, model).withColumn("kept", good)
+def graded_documents(docs: DataFrame, labels: DataFrame, into: str = "grading") -> DataFrame:
+    """``docs`` with their grading in a struct ``into``."""
+    return grade_texts(docs, train_grader(docs, text_grades(labels)), into=into)
+
+
+def is_good(grading: Column) -> Column:
+    """False where a grade below good is the more likely one."""
+    return F.coalesce(grading["tails"][GOOD - 1] >= 0.5, F.lit(True))
 
 
 def quality_grades(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +42,7 @@ def quality_grades(spark: SparkSession, root: str) -> DataFrame:
     graded = graded_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     tails = F.col("grading.tails")
     return graded.select("doc_id", F.col("grading.expected").alias("expected_grade"), tails[0].alias("p_clean"),
-                         tails[1].alias("p_good"), "kept")
+                         tails[1].alias("p_good"), is_good(F.col("grading")).alias("kept"))
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlog.llm import queries
+from emberlog.llm.licenses import scan_licenses
+from emberlog.llm.passages import cut_repeats
 
 
 def result(df, *columns):
@@ -68,6 +70,13 @@ def test_repeated_passages(spark, corpus):
     assert result(queries.repeated_passages(spark, root), "*") == plain.repeated_bytes(texts(rows))
 
 
+def test_frequent_leading_bytes_are_compared_by_hash(spark, corpus):
+    root, rows, _ = corpus
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    cut = lambda **more: {r["id"]: (r["spans"], r["kept"]) for r in cut_repeats(docs, **more).collect()}
+    assert cut(contexts_at_once=0) == cut()
+
+
 def test_language_model_scores(spark, corpus):
     root, rows, _ = corpus
     found = result(queries.language_model_scores(spark, root), "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
@@ -109,3 +118,20 @@ def test_pipeline(spark, corpus):
     assert 20 < mixed.select("doc_id").distinct().count() < len(rows)
     assert mixed.groupBy("doc_id").agg(F.max("copy").alias("c")).where("c > 2").count() == 0
     assert corpus_pipeline.run(spark, root + "/empty").count() == 0
+
+
+def test_extra_columns_pass_every_stage(spark, corpus):
+    import corpus_pipeline
+
+    root, *_ = corpus
+    names = ["id", "copies", "copy", "kept", "grading", "contamination", "pseudonyms", "cases", "found", "words", "items", "version",
+             "n", "size", "entry", "root", "hits", "label"]
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names])
+    for name, stage in corpus_pipeline.STAGES:
+        done = stage(spark, docs, root)
+        assert done.columns[:len(docs.columns)] == docs.columns, name
+        wrong = [F.col(f"`{c}`") != F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in names]
+        assert done.where(F.greatest(*wrong)).count() == 0 < done.count(), name
+    scanned = scan_licenses(docs)
+    assert scanned.columns == [*docs.columns, "licenses"] and scanned.count() == docs.count()
