@@ -5,21 +5,35 @@ Run with ``run(spark, folder)``, where the folder holds the tables ``documents``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlog.llm.decontamination import mark_contamination
 from emberlog.llm.mixing import mix
 from emberlog.llm.pseudonyms import pseudonymise
-from emberlog.llm.queries import graded_documents, pseudonym_key
+from emberlog.llm.queries import graded_documents, is_good, pseudonym_key
 from emberlog.llm.simhash import one_per_group
 from emberlog.llm.storage import stored
 from emberlog.session import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` by name."""
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose most likely grade is good."""
-    return graded_documents(docs, read_table(spark, sf_dir, "labels")).where("kept").select(*docs.columns)
+    grading = unused(docs, "grading")
+    graded = graded_documents(docs, read_table(spark, sf_dir, "labels"), grading)
+    return graded.where(is_good(F.col(grading))).select(*columns(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,21 +43,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    marked = mark_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return marked.where(F.size("contamination.hits") == 0).select(*docs.columns)
+    found = unused(docs, "contamination")
+    marked = mark_contamination(docs, read_table(spark, sf_dir, "benchmark"), into=found)
+    return marked.where(F.size(F.col(found)["hits"]) == 0).select(*columns(docs))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    done = pseudonymise(docs, pseudonym_key(spark))
-    return done.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    done = pseudonymise(docs, pseudonym_key(spark), into=unused(docs, "pseudonyms"))
+    return done.withColumn("n_chars", F.length("text").cast("long")).select(*columns(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents once per copy that the mix takes, with the number of the copy. Rows that share an id are taken alike."""
-    copies = mix(docs).groupBy("id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    key, times = unused(docs, "mixed_id"), unused(docs, "mixed_copies")
+    copies = mix(docs).groupBy(F.col("id").alias(key)).agg(F.max("copies").alias(times)).where(F.col(times) > 0)
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies[key]))
+    return taken.select(*columns(docs), F.explode(F.sequence(F.lit(1), F.col(times))).alias(unused(docs, "copy")))
 
 
 STAGES = [
