@@ -17,7 +17,8 @@ GRAM = 32
 BASE = 0x9E3779B97F4A7C15
 COMMON_BITS = 20
 SAMPLE_DOCS = 1000
-WINDOWS_AT_ONCE = 4_000_000
+WINDOWS_AT_ONCE = 100_000
+"""Windows sorted at once, unless more have the same leading bytes. Few fit the processor's cache, which sorts them faster."""
 
 CONTEXTS_AT_ONCE = 10_000
 """Different runs with the same leading bytes that are sorted in one place. More are compared by hashes of their windows."""
@@ -126,11 +127,13 @@ def repeated_windows(contexts: list[bytes], size: int) -> list[np.ndarray]:
         at = place + depth
         shift = (at % 8 * 8).astype(np.uint64)
         key = words[at // 8] << shift | words[at // 8 + 1] >> np.uint64(1) >> (np.uint64(63) - shift)
+        if len(place) != 1 and (key[1:] == key[:-1])[group[1:] == group[:-1]].all():
+            continue  # the windows of every group agree on these bytes
         order = np.lexsort((key, group))
         key, ordered = key[order], group[order]
-        new = np.concatenate([[True], (key[1:] != key[:-1]) | (ordered[1:] != ordered[:-1])]) if len(key) else np.empty(0, bool)
-        group = np.cumsum(new)
-        shared = np.bincount(group)[group] > 1 if len(group) else new
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (ordered[1:] != ordered[:-1]), [True]])
+        group = np.cumsum(new[:-1])
+        shared = ~(new[:-1] & new[1:])
         place, owner, group = place[order][shared], owner[order][shared], group[shared]
     order = np.lexsort((place, owner))
     place, owner = place[order] - starts[owner[order]], owner[order]

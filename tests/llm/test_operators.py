@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emberlog.llm.chat import canonical_turns
 from emberlog.llm.ngrams import score_texts
+from emberlog.llm.passages import repeated_windows
 from emberlog.llm.pseudonyms import replace_values
 from emberlog.llm.quality import grade_texts, train_grader
 from emberlog.llm.simhash import one_per_group
@@ -85,3 +86,10 @@ def test_repeated_rows_and_null_ids_keep_one(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (1, "other text here now"), (None, "only this one of all"), (2, "a b c d"), (None, None)]
     kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
     assert Counter(map(tuple, kept.collect())) == Counter({rows[0]: 1, rows[2]: 1, rows[3]: 1, rows[5]: 1})
+
+
+def test_windows_repeat_only_with_a_partner():
+    text = np.random.default_rng(1).bytes(300)
+    found = [[list(part) for part in repeated_windows(c, 200)] for c in (
+        [text], [text[:200]], [text, text[50:260]], [b"x" * 200], [b"x" * 201], [text[:200], text[:200]], [text[:200], text[1:201]])]
+    assert found == [[[]], [[]], [list(range(50, 61)), list(range(11))], [[]], [[0, 1]], [[0], [0]], [[], []]]
