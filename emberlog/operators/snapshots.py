@@ -9,6 +9,8 @@ array of catalog addresses; bitmaps are never exploded, joined or shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,11 +124,17 @@ def _slot_count(latest: DataFrame) -> Column:
     return F.least(size("profiles"), size("slots.hp"))
 
 
+def _active_slot(latest: DataFrame) -> Column:
+    """The first active slot of a snapshot, else 0."""
+    flags = F.coalesce(F.col("active_profiles"), F.array().cast("array<boolean>"))
+    return F.greatest(F.array_position(flags, True) - 1, F.lit(0)).cast("int")
+
+
 def zip_slots(latest: DataFrame, bitmaps: bool = True) -> DataFrame:
     """One row per save and slot index below both array sizes.
 
-    Carries ``active`` (false when the flag is missing), the ``profile`` struct
-    and the ``data`` struct of the slot. Narrow: no shuffle. Without
+    Carries ``active`` (false when the flag is missing), the save's ``active_slot``,
+    the ``profile`` struct and the ``data`` struct of the slot. Narrow: no shuffle. Without
     ``bitmaps``, ``data`` has no ``event_flags`` and they aren't read.
     """
     n = _slot_count(latest)
@@ -134,13 +142,13 @@ def zip_slots(latest: DataFrame, bitmaps: bool = True) -> DataFrame:
     data = [F.col("slots").alias("data")] if bitmaps else [F.col(f"slots.{f}").alias(f) for f in fields]
     pairs = F.slice(F.arrays_zip(F.col("profiles").alias("profile"), *data), 1, n)
     return latest.select(
-        "save_id", "last_modified", "account_id", "version", "active_profiles",
+        "save_id", "last_modified", "account_id", "version", "active_profiles", _active_slot(latest).alias("active_slot"),
         F.posexplode(pairs).alias("slot", "p"),
     ).select(
         "save_id",
         F.col("slot").cast("int").alias("slot"),
         F.coalesce(F.get(F.col("active_profiles"), F.col("slot")), F.lit(False)).alias("active"),
-        "last_modified", "account_id", "version",
+        "active_slot", "last_modified", "account_id", "version",
         F.col("p.profile").alias("profile"),
         (F.col("p.data") if bitmaps else F.struct(*[F.col(f"p.{f}").alias(f) for f in fields])).alias("data"),
     )
@@ -270,20 +278,26 @@ def progress_counts(pairs: DataFrame, tests: DataFrame) -> DataFrame:
     )
 
 
-def slot_progress(pairs: DataFrame, catalog: DataFrame, limit: int = MAX_INLINE_ADDRESSES) -> DataFrame:
-    """Per-slot ``(save_id, slot, bosses, sites)``, choosing the shuffle-free path when it can."""
-    if catalog_fits_inline(catalog, limit):
-        keys = pairs.select(
-            "save_id", "slot", F.col("data.event_flags").alias("bitmap"), _inline_addresses(catalog).alias("addrs")
-        )
-        addrs = F.col("addrs")
+def with_progress(pairs: DataFrame, catalog: DataFrame, limit: int = MAX_INLINE_ADDRESSES) -> DataFrame:
+    """``pairs`` with the numbers of distinct ``bosses`` and ``sites`` done.
 
-        def count(kind: str) -> Column:
-            hit = F.filter(addrs, lambda a: (a["kind"] == kind) & F.coalesce(_test(F.col("bitmap"), a), F.lit(False)))
-            return F.size(F.array_distinct(F.transform(hit, lambda a: a["id"]))).cast("long")
+    Bits of an inlined catalog are counted in the slot's own row, so the snapshots are read once and nothing is shuffled.
+    """
+    if not catalog_fits_inline(catalog, limit):
+        return pairs.join(progress_counts(pairs, slot_flag_tests(pairs, catalog, limit)), ["save_id", "slot"])
+    addrs = F.col("__addrs")
+
+    def count(kind: str) -> Column:
+        hit = F.filter(addrs, lambda a: (a["kind"] == kind) & F.coalesce(_test(F.col("data.event_flags"), a), F.lit(False)))
+        return F.size(F.array_distinct(F.transform(hit, lambda a: a["id"]))).cast("long")
+
+    return pairs.withColumn("__addrs", _inline_addresses(catalog)).select(
+        *pairs.columns, count("boss").alias("bosses"), count("site").alias("sites"))
 
-        return keys.select("save_id", "slot", count("boss").alias("bosses"), count("site").alias("sites"))
-    return progress_counts(pairs, slot_flag_tests(pairs, catalog, limit))
+
+def slot_progress(pairs: DataFrame, catalog: DataFrame, limit: int = MAX_INLINE_ADDRESSES) -> DataFrame:
+    """Per-slot ``(save_id, slot, bosses, sites)``, choosing the shuffle-free path when it can."""
+    return with_progress(pairs, catalog, limit).select("save_id", "slot", "bosses", "sites")
 
 
 def enrich_flag_ids(flags: DataFrame, published: DataFrame, areas: DataFrame) -> DataFrame:
@@ -329,8 +343,8 @@ def boss_first_defeats(snapshots: DataFrame, catalog: DataFrame, limit: int = MA
 # ---------------------------------------------------------------- profiles
 
 
-def slot_profile(pairs: DataFrame) -> DataFrame:
-    """Per slot profile and detail fields; the map id is read little-endian from four bytes."""
+def slot_profile(pairs: DataFrame, *more: str) -> DataFrame:
+    """Per slot profile and detail fields, and the columns ``more``; the map id is read little-endian from four bytes."""
     p, d = F.col("profile"), F.col("data")
     return pairs.select(
         "save_id", "slot",
@@ -347,6 +361,7 @@ def slot_profile(pairs: DataFrame) -> DataFrame:
         F.array(d["hp"], d["max_hp"], d["base_max_hp"]).alias("hp"),
         F.array(d["fp"], d["max_fp"], d["base_max_fp"]).alias("fp"),
         F.array(d["sp"], d["max_sp"], d["base_max_sp"]).alias("sp"),
+        *more,
     )
 
 
@@ -355,12 +370,11 @@ def snapshot_summary(latest: DataFrame) -> DataFrame:
     n = _slot_count(latest)
     names_ = F.transform(F.slice("profiles", 1, F.greatest(n, F.lit(0))), lambda p: p["character_name"])
     levels = F.transform(F.slice("profiles", 1, F.greatest(n, F.lit(0))), lambda p: p["level"])
-    first_active = F.array_position(F.coalesce(F.col("active_profiles"), F.array().cast("array<boolean>")), True)
     return latest.select(
         "save_id", "account_id", "version",
         F.when(n > 0, names_).otherwise(F.array().cast("array<string>")).alias("slot_names"),
         F.when(n > 0, F.size(F.filter(levels, lambda lv: lv > 0))).otherwise(0).cast("int").alias("slot_count"),
-        F.greatest(first_active - 1, F.lit(0)).cast("int").alias("active_slot"),
+        _active_slot(latest).alias("active_slot"),
     )
 
 
@@ -408,42 +422,38 @@ def profile_metrics(pairs: DataFrame) -> DataFrame:
     )
 
 
-def progress_report(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Slot pairs with character fields and progress counts (0 when nothing is set)."""
-    base = pairs.select(
+def progress_report(progress: DataFrame) -> DataFrame:
+    """Character fields and progress of each slot, from the result of ``with_progress``."""
+    return progress.select(
         "save_id", "slot", "last_modified",
         F.col("profile.character_name").alias("character_name"),
         F.col("profile.level").alias("level"),
         F.col("profile.seconds_played").alias("seconds_played"),
         F.col("data.total_deaths_count").alias("deaths"),
-        "active",
-    )
-    return base.join(counts, ["save_id", "slot"], "left").select(
-        "save_id", "slot", "last_modified", "character_name", "level", "seconds_played", "deaths", "active",
-        F.coalesce("bosses", F.lit(0)).cast("long").alias("bosses"),
-        F.coalesce("sites", F.lit(0)).cast("long").alias("sites"),
+        "active", "bosses", "sites",
     )
 
 
-def selected_slot_info(pairs: DataFrame, summary: DataFrame, counts: DataFrame, requested: DataFrame | None = None) -> DataFrame:
-    """Headline record of each save's selected slot (a requested slot, else the first active one)."""
-    sel = summary.select("save_id", F.col("active_slot").alias("selected"))
+def selected_slots(pairs: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+    """The pair of each save's selected slot: the one ``requested`` (``save_id``, ``slot``), else the first active one."""
+    selected = F.col("active_slot")
     if requested is not None:
-        sel = sel.join(requested.select("save_id", F.col("slot").alias("__req")), "save_id", "left").select(
-            "save_id", F.coalesce("__req", "selected").alias("selected")
-        )
-    chosen = pairs.join(sel, "save_id").filter(F.col("slot") == F.col("selected"))
-    prof = slot_profile(chosen).join(chosen.select("save_id", "slot", "account_id"), ["save_id", "slot"])
-    out = prof.join(counts, ["save_id", "slot"], "left")
-    return out.select(
+        pairs = pairs.join(requested.select("save_id", F.col("slot").alias("__requested")), "save_id", "left")
+        selected = F.coalesce("__requested", selected)
+    return pairs.filter(F.col("slot") == selected).drop("__requested")
+
+
+def selected_slot_info(progress: DataFrame) -> DataFrame:
+    """Headline record of each selected slot, from the result of ``with_progress``."""
+    return slot_profile(progress, "account_id", "bosses", "sites").select(
         "save_id", "slot",
         F.col("character_name").alias("role_name"),
         F.col("seconds_played").alias("duration"),
         F.col("account_id").cast("string").alias("account_id"),
         "level",
         F.col("runes").alias("rune"),
-        F.coalesce("bosses", F.lit(0)).cast("long").alias("boss"),
-        F.coalesce("sites", F.lit(0)).cast("long").alias("grace"),
+        F.col("bosses").alias("boss"),
+        F.col("sites").alias("grace"),
         F.col("deaths").alias("death"),
         "attrs", "hp", "fp", "sp",
     )
@@ -481,18 +491,22 @@ def snapshot_status(snapshots: DataFrame, keys: DataFrame, as_of: int) -> DataFr
 def boss_clear_rates(pairs: DataFrame, catalog: DataFrame, bosses: DataFrame, limit: int = MAX_INLINE_ADDRESSES) -> DataFrame:
     """For each published boss: played slots (level > 0), how many cleared it, and the share.
 
-    One pass over the slots: each played slot emits its distinct set boss ids
-    plus one null marker, the published ids join in with a zero, and a single
+    One pass over the slots (two if the catalog is too large to inline): each played slot emits its
+    distinct set boss ids plus one null marker, the published ids join in with a zero, and a single
     partially aggregated sum per id gives the clears (and, under the marker,
     the number of played slots). The total is spread with a window over that
     small result, which has one row per boss plus one.
     """
     played = pairs.filter(F.col("profile.level") > 0)
-    flags = slot_flags_set(played, catalog.filter(F.col("kind") == "boss"), limit)
+    wanted, marker = catalog.filter(F.col("kind") == "boss"), F.lit(None).cast("long")
+    tests = slot_flag_tests(played, wanted, limit)
+    if catalog_fits_inline(wanted, limit):
+        seen = tests.select(F.explode(F.concat(F.array(marker), _set_ids(F.col("tests"), "boss"))).alias("id"))
+    else:
+        seen = flags_set(tests).select("id").unionByName(played.select(marker.alias("id")))
     rows = (
         bosses.select(F.col("id").cast("long").alias("id"), F.lit(0).alias("n"), F.lit(True).alias("published"))
-        .unionByName(flags.select("id", F.lit(1).alias("n"), F.lit(False).alias("published")))
-        .unionByName(played.select(F.lit(None).cast("long").alias("id"), F.lit(1).alias("n"), F.lit(False).alias("published")))
+        .unionByName(seen.select("id", F.lit(1).alias("n"), F.lit(False).alias("published")))
     )
     counts = rows.groupBy("id").agg(F.sum("n").cast("long").alias("n"), F.max("published").alias("published"))
     total = F.coalesce(F.max(F.when(F.col("id").isNull(), F.col("n"))).over(Window.partitionBy()), F.lit(0)).cast("long")
@@ -510,33 +524,32 @@ def equipment_report(loadouts: DataFrame, weapons: DataFrame, goods: DataFrame,
     is ``(catalog, id, text)`` in the display language. Empty weapon slots keep
     their place with icon 0, no type and an empty name; empty spells go.
     """
-    right = loadouts.select("save_id", "slot", F.lit("right").alias("row"), F.posexplode("right_row").alias("position", "w"))
-    left = loadouts.select("save_id", "slot", F.lit("left").alias("row"), F.posexplode("left_row").alias("position", "w"))
-    arms = right.unionByName(left).select(
-        "save_id", "slot", "row", F.col("position").cast("int").alias("position"),
-        F.col("w.id").alias("id"), F.col("w.level").alias("level"),
-    )
     kept = F.filter("spells", lambda s: s.isNull() | (s != F.lit(EMPTY_SPELL)))
-    spells = loadouts.select("save_id", "slot", F.lit("spells").alias("row"), F.posexplode(kept).alias("position", "id")).select(
-        "save_id", "slot", "row", F.col("position").cast("int").alias("position"), "id",
-        F.lit(None).cast("long").alias("level"),
-    )
-    w_cat = weapons.groupBy("id").agg(F.any_value("icon_id").alias("icon_id"), F.any_value(F.col("type").cast("string")).alias("type"))
-    g_cat = goods.groupBy("id").agg(F.any_value("icon_id").alias("icon_id"), F.any_value(F.col("type").cast("string")).alias("type"))
-    w_names = names.filter(F.col("catalog") == "weapon").select("id", F.col("text").alias("name"))
-    g_names = names.filter(F.col("catalog") == "goods").select("id", F.col("text").alias("name"))
-
-    def enrich(rows: DataFrame, cat: DataFrame, nm: DataFrame, empty: tuple[int, ...]) -> DataFrame:
-        j = rows.join(cat, "id", "left").join(nm, "id", "left")
-        is_empty = F.col("id").isin(*empty) if empty else F.lit(False)
-        return j.select(
-            "save_id", "slot", "row", "position", "id", "level",
-            F.when(is_empty, F.lit(0)).otherwise(F.coalesce("icon_id", F.lit(0))).cast("long").alias("icon_id"),
-            F.when(is_empty, F.lit(None)).otherwise(F.col("type")).cast("string").alias("type"),
-            F.when(is_empty, F.lit("")).otherwise(F.coalesce(F.col("name"), F.col("id").cast("string"))).alias("name"),
-        )
 
-    return enrich(arms, w_cat, w_names, EMPTY_WEAPONS).unionByName(enrich(spells, g_cat, g_names, ()))
+    def shown(row: str, catalog: str, items: Column, id_: Callable[[Column], Column], level: Callable[[Column], Column]) -> Column:
+        entries = F.transform(items, lambda x, i: F.struct(
+            F.lit(row).alias("row"), F.lit(catalog).alias("catalog"), i.cast("int").alias("position"),
+            id_(x).cast("long").alias("id"), level(x).cast("long").alias("level")))
+        return F.coalesce(entries, F.array().cast("array<struct<row: string, catalog: string, position: int, id: bigint, level: bigint>>"))
+
+    arms = [shown(row, "weapon", F.col(f"{row}_row"), lambda w: w["id"], lambda w: w["level"]) for row in ("right", "left")]
+    spells = shown("spells", "goods", kept, lambda s: s, lambda s: F.lit(None))
+    rows = loadouts.select("save_id", "slot", F.inline(F.concat(*arms, spells)))
+
+    details = None
+    for catalog, table in (("weapon", weapons), ("goods", goods)):
+        one = table.groupBy("id").agg(F.any_value("icon_id").alias("icon_id"), F.any_value(F.col("type").cast("string")).alias("type"))
+        one = one.select(F.lit(catalog).alias("catalog"), "id", "icon_id", "type")
+        details = one if details is None else details.unionByName(one)
+    joined = rows.join(details, ["catalog", "id"], "left").join(
+        names.select("catalog", "id", F.col("text").alias("name")), ["catalog", "id"], "left")
+    is_empty = (F.col("catalog") == "weapon") & F.col("id").isin(*EMPTY_WEAPONS)
+    return joined.select(
+        "save_id", "slot", "row", "position", "id", "level",
+        F.when(is_empty, F.lit(0)).otherwise(F.coalesce("icon_id", F.lit(0))).cast("long").alias("icon_id"),
+        F.when(is_empty, F.lit(None)).otherwise(F.col("type")).cast("string").alias("type"),
+        F.when(is_empty, F.lit("")).otherwise(F.coalesce(F.col("name"), F.col("id").cast("string"))).alias("name"),
+    )
 
 
 def write_report(report: DataFrame, path: str, partitions: int | None = None) -> None:

@@ -113,7 +113,7 @@ def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
 def selected_slot_info(spark: SparkSession, root: str) -> DataFrame:
     """Headline record of each save's selected (first active) slot, with progress counts."""
     s = Saves(Game(spark, root))
-    return snap.selected_slot_info(s.details, snap.snapshot_summary(s.latest), s.counts())
+    return snap.selected_slot_info(snap.with_progress(snap.selected_slots(s.pairs), s.g.flag_catalog))
 
 
 def reconcile_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +134,7 @@ def profile_metrics(spark: SparkSession, root: str) -> DataFrame:
 def progress_report(spark: SparkSession, root: str) -> DataFrame:
     """Per slot of each save's newest snapshot: character, level, play time, deaths, bosses and sites done."""
     s = Saves(Game(spark, root))
-    return snap.progress_report(s.details, s.counts())
+    return snap.progress_report(snap.with_progress(s.pairs, s.g.flag_catalog))
 
 
 def snapshot_status(spark: SparkSession, root: str, as_of: int = STATUS_AS_OF) -> DataFrame:

@@ -25,6 +25,13 @@ def test_no_exchange_carries_bitmaps(spark, sf001, query):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize("query", [snap.progress_report, snap.selected_slot_info, snap.equipment_report, snap.boss_clear_rates])
+def test_snapshot_contents_are_read_once(spark, sf001, query):
+    text = spark._jvm.PythonSQLUtils.explainString(query(spark, sf001)._jdf.queryExecution(), "formatted")
+    scans = [b for b in re.split(r"\n\(\d+\) ", text) if b.startswith("Scan parquet") and "slots:array" in b]
+    assert len(scans) == 1
+
+
 def test_game_content_is_shared_per_folder_and_released(spark, sf001):
     from emberlog.plans.common import Game, release
 
