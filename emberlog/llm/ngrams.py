@@ -168,7 +168,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     known words and one unknown word. ``base_score`` is that of single words with ``smoothing`` added to each count.
     """
     blocks = _blocks(docs, id_col, text_col, held_out)
-    counts = _count(blocks, order, 1 + blocks.count() // BLOCKS_PER_BUCKET)
+    buckets = 1 + blocks.count() // BLOCKS_PER_BUCKET
+    counts = _count(blocks, order, buckets)
     # Small sums over the model's table: how many n-grams have which count.
     times = counts.where("block is null").select("n", F.explode("counts").alias("c")).groupBy(
         "n", F.least("c", F.lit(TURING + 2)).alias("r")).agg(F.count("*").alias("k"), F.sum("c").alias("c")).collect()
@@ -245,8 +246,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             columns.append(pa.nulls(size, arrow) if value is None else pa.array(value, arrow))
         return pa.RecordBatch.from_arrays(columns, ["part", *fields])
 
-    answers = counts.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("n", "bucket", "size", "answer")).alias("answers"))
-    parts = stored(blocks.join(answers, "block").mapInArrow(score, schema), "text-scores", partition_by=["part"])
+    # A fixed number of partitions keeps Spark from merging them, so a task holds only a few blocks with their answers.
+    answers = counts.where("block is not null").repartition(buckets, "block").groupBy("block").agg(
+        F.collect_list(F.struct("n", "bucket", "size", "answer")).alias("answers"))
+    parts = stored(blocks.repartition(buckets, "block").join(answers, "block").mapInArrow(score, schema), "text-scores", partition_by=["part"])
 
     wanted = parts.where("part = 'open'").select("place", "order", "context", "n")
     weights = parts.where("part = 'context'").groupBy("order", "context").agg(F.sum("x").alias("x"), F.sum("y").alias("y"))
