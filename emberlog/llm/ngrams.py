@@ -209,15 +209,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             n_texts = len(held)
             sums = lambda values: np.bincount(text, values, n_texts)
             base = np.log10((seen[0] + smoothing) / (total + smoothing * (vocabulary + 1)))
-            place = row["block"] << 24 | np.arange(n_texts)
-            yield record("text", n_texts, id=row["ids"], place=place, held=held, n=sums(None), known=sums(seen[0] > 0),
+            yield record("text", n_texts, id=row["ids"], block=row["block"], text=np.arange(n_texts), held=held, n=sums(None), known=sums(seen[0] > 0),
                          x=sums(base), y=sums(np.log10(chance)))
             for n in range(1, order):
                 before = np.concatenate([[START], keys[n - 1][:-1]])
                 before[first] = START + np.uint64(n)
                 missing = open_[n - 1]
                 both, times_open = np.unique(np.stack([text[missing].astype(np.uint64), before[missing]]), axis=1, return_counts=True)
-                yield record("open", both.shape[1], place=place[both[0].astype(np.int64)], order=n, context=both[1], n=times_open)
+                yield record("open", both.shape[1], block=row["block"], text=both[0], order=n, context=both[1], n=times_open)
                 # Only contexts in held-out texts can need a weight. Every occurrence adds its part of the n-gram's share, so
                 # the sums count each distinct n-gram once.
                 needed = np.concatenate([[True], asked[n - 1][:-1]])
@@ -229,7 +228,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                              x=np.bincount(where, discounted(c, factors[n]) / c / h, len(context)),
                              y=np.bincount(where, shares[n - 1][learned] / c, len(context)))
 
-    fields = {"id": kind, "place": "long", "held": "boolean", "n": "long", "known": "long", "order": "int", "context": "long",
+    fields = {"id": kind, "block": "long", "text": "long", "held": "boolean", "n": "long", "known": "long", "order": "int", "context": "long",
               "x": "double", "y": "double"}
     schema = ", ".join(["part string", *[f"{k} {v}" for k, v in fields.items()]])
     kinds = docs.select(F.col(id_col).alias("id")).limit(0).toArrow().schema.field("id").type
@@ -251,11 +250,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         F.collect_list(F.struct("n", "bucket", "size", "answer")).alias("answers"))
     parts = stored(blocks.repartition(buckets, "block").join(answers, "block").mapInArrow(score, schema), "text-scores", partition_by=["part"])
 
-    wanted = parts.where("part = 'open'").select("place", "order", "context", "n")
+    wanted = parts.where("part = 'open'").select("block", "text", "order", "context", "n")
     weights = parts.where("part = 'context'").groupBy("order", "context").agg(F.sum("x").alias("x"), F.sum("y").alias("y"))
     weights = weights.select("order", "context", F.log10((1 - F.col("x")) / (1 - F.col("y"))).alias("weight"))
-    more = wanted.join(weights, ["order", "context"]).groupBy("place").agg(F.sum(F.col("n") * F.col("weight")).alias("more"))
-    scored = parts.where("part = 'text'").select("id", "place", "held", "n", "known", "x", "y").join(more, "place", "left")
+    more = wanted.join(weights, ["order", "context"]).groupBy("block", "text").agg(F.sum(F.col("n") * F.col("weight")).alias("more"))
+    scored = parts.where("part = 'text'").select("id", "block", "text", "held", "n", "known", "x", "y").join(
+        more, ["block", "text"], "left")
     return scored.select("id", F.col("held").alias("held_out"), F.col("n").alias("n_tokens"), F.col("known").alias("n_known"),
                          F.lit(total).cast("long").alias("train_tokens"), F.col("x").alias("base_score"),
                          (F.col("y") + F.coalesce("more", F.lit(0.0))).alias("score"))

@@ -66,6 +66,13 @@ def test_scores_match_a_plain_model_that_adds_up_to_one(spark):
             assert abs(r["score"] - wanted) < 1e-6
 
 
+def test_scores_do_not_depend_on_the_number_of_partitions(spark):
+    docs = spark.range(280).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a b"), F.col("id") % 7, F.lit("a")).alias("text"))
+    one, many = ({r["id"]: r["score"] for r in score_texts(docs.repartition(n), F.col("doc_id") % 5 == 0).collect()} for n in (1, 70))
+    assert one.keys() == many.keys() == set(range(280))
+    assert all(abs(one[k] - many[k]) < 1e-9 for k in one)
+
+
 def test_grader_learns_the_order_of_grades(spark):
     rng = np.random.default_rng(3)
     words = [f"w{i}" for i in range(50)]
