@@ -14,12 +14,19 @@ REPEAT_WORDS = 5
 PRIOR_WORDS = 100
 """Rates are taken as if each text had so many typical words more, so that short texts vary no more than long ones."""
 
-LEAST_SPREAD = 0.1
-"""The least standard deviation of a statistic within a group; many groups have no symbols or repeats at all."""
+LEAST_SPREAD = (0.05, 0.027, 0.027, 0.08)
+"""The least standard deviations of word length, symbols, repeated lines and repeated words within a group.
+
+Most texts have none of the last three, so their spread among typical texts is often zero. One symbol
+or one repeated line of usual length is no outlier yet, many are.
+"""
 
 MEDIAN_SQUARE = 3.357
 """Median of the chi-squared distribution with four degrees of freedom, one for each statistic."""
 
+CUTOFF = 18.47
+"""The same distribution's 99.9 % quantile."""
+
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines`` and
@@ -76,7 +83,7 @@ def _factor(moments: DataFrame, n: int) -> DataFrame:
             rest = F.col(f"p{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")
             for k in range(j):
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-            floor = LEAST_SPREAD**2
+            floor = LEAST_SPREAD[i]**2
             moments = moments.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floor) if i == j else rest / F.col(f"l{j}{j}"))
     return moments
 
@@ -97,7 +104,7 @@ def robust_distances(rows: DataFrame, keys: list[str], n: int, share: float = 0.
     middle = rows.groupBy(*keys).agg(*[F.percentile_approx(f"x{i}", 0.5).cast("double").alias(f"m{i}") for i in range(n)])
     spread = attach(middle).groupBy(*keys).agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in range(n)],
-        *[F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5), F.lit(LEAST_SPREAD)).alias(f"l{i}{i}")
+        *[F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5), F.lit(LEAST_SPREAD[i])).alias(f"l{i}{i}")
           for i in range(n)])
     fit = stored(spread.select("*", *[F.lit(0.0).alias(f"l{i}{j}") for i in range(n) for j in range(i)]), "outlier-start")
     for _ in range(steps):
@@ -116,7 +123,7 @@ def robust_distances(rows: DataFrame, keys: list[str], n: int, share: float = 0.
 
 
 def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                source_col: str = "source", cutoff: float = 33.4, least_docs: int = 200) -> DataFrame:
+                source_col: str = "source", cutoff: float = CUTOFF, least_docs: int = 200) -> DataFrame:
     """One row per row of ``docs``: ``id``, the counts of ``text_statistics``, ``base_failed``, ``distance`` and ``kept``.
 
     Texts with fewer than 10 words, or with over a fifth of their words repeated, fail the base rules. Others are

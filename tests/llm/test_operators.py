@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emberlog.llm.chat import canonical_turns
 from emberlog.llm.ngrams import score_texts
+from emberlog.llm.outliers import judge_texts
 from emberlog.llm.passages import repeated_windows
 from emberlog.llm.pseudonyms import replace_values
 from emberlog.llm.quality import grade_texts, train_grader
@@ -100,3 +101,22 @@ def test_windows_repeat_only_with_a_partner():
     found = [[list(part) for part in repeated_windows(c, 200)] for c in (
         [text], [text[:200]], [text, text[50:260]], [b"x" * 200], [b"x" * 201], [text[:200], text[:200]], [text[:200], text[1:201]])]
     assert found == [[[]], [[]], [list(range(50, 61)), list(range(11))], [[]], [[0, 1]], [[0], [0]], [[], []]]
+
+
+def made_up_texts(n, seed, letters=5):
+    """Texts of 250 different words in ten lines, made up for these tests."""
+    rng = np.random.default_rng(seed)
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnop"), rng.integers(letters - 2, letters + 3)))
+    return ["\n".join(" ".join(word() for _ in range(25)) for _ in range(10)) for _ in range(n)]
+
+
+def test_outliers_in_each_statistic_are_rejected(spark):
+    clean = made_up_texts(300, 1)
+    passage = " ".join(clean[0].split()[:28])
+    odd = [made_up_texts(1, 2, 8)[0], clean[1].replace(" ", " # ", 60), clean[2] + "\nab cd" * 4 + "\nef" * 12, f"{clean[3]} {passage} x {passage}"]
+    fine = [clean[4] + " #", clean[5] + "\nab cd\nab cd", clean[6] + " " + " ".join(clean[6].split()[:6])]
+    rows = [(i, t, "en", "a") for i, t in enumerate(clean + fine + odd)]
+    judged = {r["id"]: r for r in judge_texts(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()}
+    assert not any(judged[i]["base_failed"] for i in judged)
+    assert [judged[i]["kept"] for i in range(300, 307)] == [True] * 3 + [False] * 4
+    assert sum(judged[i]["kept"] for i in range(300)) >= 297
