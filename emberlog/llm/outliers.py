@@ -21,6 +21,9 @@ Most texts have none of the last three, so their spread among typical texts is o
 or one repeated line of usual length is no outlier yet, many are.
 """
 
+PRIOR_TEXTS = 20
+"""A group's covariance is taken as if so many texts more had the usual one of its language, and a language's likewise."""
+
 MEDIAN_SQUARE = 3.357
 """Median of the chi-squared distribution with four degrees of freedom, one for each statistic."""
 
@@ -76,16 +79,34 @@ def _distance(rows: DataFrame, n: int) -> Column:
     return sum((s * s for s in steps[1:]), steps[0] * steps[0])
 
 
-def _factor(moments: DataFrame, n: int) -> DataFrame:
-    """Cholesky factor of each group's covariance matrix, from the means m_i and mean products p_ij."""
+def _covariances(moments: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Covariances c_ij of each group, from its ``size``, means m_i and mean products p_ij.
+
+    They are drawn towards those within all groups that share the first key, and these towards those within all groups. The
+    fewer rows a group has, the more it is drawn. Means stay the group's own.
+    """
+    pairs = [f"{i}{j}" for i in range(n) for j in range(i + 1)]
+    own = moments.select(*keys, *[f"m{i}" for i in range(n)], (F.col("size") - 1).alias("free"), *[
+        (F.col("size") * (F.col(f"p{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}"))).alias(f"s{i}{j}") for i in range(n) for j in range(i + 1)])
+    sums = [F.sum(c).alias(c) for c in ["free", *[f"s{p}" for p in pairs]]]
+    total = own.agg(*sums).first()
+    drawn = lambda p, usual: (F.col(f"s{p}") + PRIOR_TEXTS * usual) / (F.col("free") + PRIOR_TEXTS)
+    wider = own.groupBy(F.col(keys[0]).alias("wider")).agg(*sums).select(
+        "wider", *[drawn(p, F.lit((total[f"s{p}"] or 0.0) / max(total["free"] or 0, 1))).alias(f"w{p}") for p in pairs])
+    return own.join(wider, F.col(keys[0]).eqNullSafe(F.col("wider"))).select(
+        *keys, *[f"m{i}" for i in range(n)], *[drawn(p, F.col(f"w{p}")).alias(f"c{p}") for p in pairs])
+
+
+def _factor(covariances: DataFrame, n: int) -> DataFrame:
+    """Cholesky factor l_ij of each group's covariance matrix c_ij."""
     for i in range(n):
         for j in range(i + 1):
-            rest = F.col(f"p{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")
+            rest = F.col(f"c{i}{j}")
             for k in range(j):
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             floor = LEAST_SPREAD[i]**2
-            moments = moments.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floor) if i == j else rest / F.col(f"l{j}{j}"))
-    return moments
+            covariances = covariances.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floor) if i == j else rest / F.col(f"l{j}{j}"))
+    return covariances.drop(*[f"c{i}{j}" for i in range(n) for j in range(i + 1)])
 
 
 def robust_distances(rows: DataFrame, keys: list[str], n: int, share: float = 0.75, steps: int = 4) -> DataFrame:
@@ -93,7 +114,7 @@ def robust_distances(rows: DataFrame, keys: list[str], n: int, share: float = 0.
 
     Mean and covariance are those of the ``share`` of rows for which the covariance has the smallest determinant. The
     search starts at the medians and repeats concentration steps: estimate from the nearest rows, then measure all
-    rows again. Distances are scaled so that their median is that of normal data. Only sums and quantiles per group are
+    rows again. Small groups borrow part of their covariance from groups with the same first key. Distances are scaled so that their median is that of normal data. Only sums and quantiles per group are
     shuffled.
     """
     same = lambda a, b: [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys]
@@ -112,36 +133,32 @@ def robust_distances(rows: DataFrame, keys: list[str], n: int, share: float = 0.
         limit = measured.groupBy(*keys).agg(F.percentile_approx("distance", share).alias("limit"))
         near = measured.alias("r").join(limit.alias("s"), same("r", "s")).where("distance <= limit").select("r.*")
         moments = near.groupBy(*keys).agg(
+            F.count("*").alias("size"),
             *[F.avg(f"x{i}").alias(f"m{i}") for i in range(n)],
             *[F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i in range(n) for j in range(i + 1)])
-        fit = stored(_factor(moments, n).drop(*[f"p{i}{j}" for i in range(n) for j in range(i + 1)]), "outlier-fit")
+        fit = stored(_factor(_covariances(stored(moments, "outlier-moments"), keys, n), n), "outlier-fit")
     measured = attach(fit).withColumn("distance", _distance(rows, n))
     scale = measured.groupBy(*keys).agg(F.percentile_approx("distance", 0.5).alias("median"))
-    scaled = F.col("distance") * F.least(F.lit(1.0), MEDIAN_SQUARE / F.col("median"))
+    scaled = F.col("distance") * MEDIAN_SQUARE / F.greatest(F.lit(MEDIAN_SQUARE), F.col("median"))
     return measured.alias("r").join(scale.alias("s"), same("r", "s")).select(
         *[F.col(f"r.{c}") for c in rows.columns], scaled.alias("distance"))
 
 
 def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                source_col: str = "source", cutoff: float = CUTOFF, least_docs: int = 200) -> DataFrame:
+                source_col: str = "source", cutoff: float = CUTOFF) -> DataFrame:
     """One row per row of ``docs``: ``id``, the counts of ``text_statistics``, ``base_failed``, ``distance`` and ``kept``.
 
     Texts with fewer than 10 words, or with over a fifth of their words repeated, fail the base rules. Others are
     kept unless their word length, symbols, repeated lines and repeated words together lie further than ``cutoff`` from
     the bulk of the texts of their language and source. Texts that fail aren't used for the estimate. Languages and
-    sources may be null. Groups with fewer than ``least_docs`` texts are judged together.
+    sources may be null. The fewer texts a source has in a language, the more the usual spread within that language counts.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"),
                         F.col(text_col).alias("text"))
     counted = text_statistics(named).withColumn("base_failed", (F.col("n_words") < 10)
                                                 | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     counted = stored(counted.select("*", *_statistics()), "text-statistics")
-    sizes = counted.where("not base_failed").groupBy("lang", "source").agg((F.count("*") >= least_docs).alias("own"))
-    rows = counted.where("not base_failed").alias("r").join(
-        sizes.alias("s"), F.col("r.lang").eqNullSafe(F.col("s.lang")) & F.col("r.source").eqNullSafe(F.col("s.source")))
-    group = F.when(F.col("own"), F.struct(F.col("r.lang"), F.col("r.source")))
-    rows = rows.select("r.*", F.to_json(group).alias("group"))
-    judged = robust_distances(rows, ["group"], 4).withColumn("kept", F.col("distance") <= cutoff)
+    judged = robust_distances(counted.where("not base_failed"), ["lang", "source"], 4).withColumn("kept", F.col("distance") <= cutoff)
     failed = counted.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     columns = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept"]
     return judged.select(*columns).unionByName(failed.select(*columns))

@@ -120,3 +120,12 @@ def test_outliers_in_each_statistic_are_rejected(spark):
     assert not any(judged[i]["base_failed"] for i in judged)
     assert [judged[i]["kept"] for i in range(300, 307)] == [True] * 3 + [False] * 4
     assert sum(judged[i]["kept"] for i in range(300)) >= 297
+
+
+def test_small_groups_are_measured_by_themselves(spark):
+    groups = {("en", "a"): made_up_texts(150, 3), ("en", "b"): made_up_texts(30, 4), ("fi", "a"): made_up_texts(12, 5, 9), (None, None): made_up_texts(1, 6, 12)}
+    rows = [(lang, source, t) for (lang, source), found in groups.items() for t in found] + [("fi", "a", made_up_texts(1, 7)[0])]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, lang string, source string, text string")
+    kept = {r["id"]: r["kept"] for r in judge_texts(docs).collect()}
+    assert all(kept[i] for i in range(180, 193)) and not kept[193]
+    assert sum(kept[i] for i in range(180)) >= 177
