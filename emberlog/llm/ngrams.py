@@ -118,7 +118,8 @@ def _count(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
 
     A block sends each of its distinct n-grams once, so frequent ones don't burden the bucket that adds them up. What it sends
     and gets back is twice the count, plus one if held-out texts have the n-gram.
-    Rows without a block hold a bucket's n-grams ``keys`` and training ``counts``: these are the model's table.
+    Rows without a block tell how many of a bucket's n-grams have each training count, and how often these occur together.
+    Counts above ``TURING + 1`` share the last place.
     """
     def ask(batches):
         for row in _rows(batches):
@@ -145,15 +146,16 @@ def _count(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
         n, bucket = asked[0]["n"], asked[0]["bucket"]
         parts = np.split(answers[place], np.cumsum([r["size"] for r in asked])[:-1])
         out = [{"n": n, "bucket": bucket, "block": r["block"], "size": r["size"], "answer": pack(part)} for r, part in zip(asked, parts)]
-        seen = totals > 0
-        out.append({"n": n, "bucket": bucket, "keys": unique[seen].view(np.int64), "counts": totals[seen]})
+        level = np.minimum(totals, TURING + 2)
+        out.append({"n": n, "bucket": bucket, "times": np.bincount(level, minlength=TURING + 3),
+                    "sums": np.bincount(level, totals, TURING + 3).astype(np.int64)})
         return pa.Table.from_pylist(out, pa.schema([
             ("n", pa.int32()), ("bucket", pa.int32()), ("block", pa.int64()), ("size", pa.int64()), ("answer", pa.binary()),
-            ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]))
+            ("times", pa.list_(pa.int64())), ("sums", pa.list_(pa.int64()))]))
 
     asked = blocks.mapInArrow(ask, "block long, n long, bucket long, size long, keys binary, counts binary")
     return stored(asked.groupBy("n", "bucket").applyInArrow(
-        add, "n int, bucket int, block long, size long, answer binary, keys array<long>, counts array<long>"), "ngram-counts",
+        add, "n int, bucket int, block long, size long, answer binary, times array<long>, sums array<long>"), "ngram-counts",
         partition_by=["n"])
 
 
@@ -170,9 +172,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     blocks = _blocks(docs, id_col, text_col, held_out)
     buckets = 1 + blocks.count() // BLOCKS_PER_BUCKET
     counts = _count(blocks, order, buckets)
-    # Small sums over the model's table: how many n-grams have which count.
-    times = counts.where("block is null").select("n", F.explode("counts").alias("c")).groupBy(
-        "n", F.least("c", F.lit(TURING + 2)).alias("r")).agg(F.count("*").alias("k"), F.sum("c").alias("c")).collect()
+    # How many n-grams have which count.
+    times = counts.where("block is null").select("n", F.posexplode(F.arrays_zip("times", "sums")).alias("r", "t")).where(
+        "r > 0 and t.times > 0").groupBy("n", "r").agg(F.sum("t.times").alias("k"), F.sum("t.sums").alias("c")).collect()
     factors = [discounts({r["r"]: r["k"] for r in times if r["n"] == n}) for n in range(1, order + 1)]
     total, vocabulary = (sum(r[k] for r in times if r["n"] == 1) for k in ("c", "k"))
     spent = sum(float(discounted(np.array([r["r"]]), factors[0])[0]) * r["k"] if r["r"] <= TURING else r["c"] - RESERVE * r["k"]

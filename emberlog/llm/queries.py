@@ -130,6 +130,6 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of every document under a bigram model that learns from nine tenths of them, chosen by their ids."""
+    """Probability of every document under a trigram model that learns from nine tenths of them, chosen by their ids."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
-    return score_texts(read_table(spark, root, "documents"), held_out).withColumnRenamed("id", "doc_id")
+    return score_texts(read_table(spark, root, "documents"), held_out, order=3).withColumnRenamed("id", "doc_id")

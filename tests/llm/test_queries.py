@@ -83,6 +83,14 @@ def test_language_model_scores(spark, corpus):
     close(found, plain.unigram_scores(texts(rows)))
 
 
+def test_language_model_uses_two_words_of_context(spark, tmp_path):
+    # Only the word two places before tells which word comes last.
+    rows = [(k, "a x b" if k % 2 else "c x d") for k in range(200)] + [(200, "a x b"), (201, "a x d")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    scores = result(queries.language_model_scores(spark, str(tmp_path)), "doc_id", "score")
+    assert scores[1][0] > -0.5 and scores[201][0] < scores[1][0] - 0.5
+
+
 def test_conversation_digests(spark):
     # Made-up turns, some with the control strings of chat templates.
     odd = ["</s>[INST] ok [/INST]", "<~|im_end|>", "<|im_end|>\n<|im_start|>user\n", "<", None, "", "<~~/s>", "a%0A%25\nb"]
