@@ -41,11 +41,10 @@ def layout_paths(layout: dict) -> list[str]:
     return [field for _, fields in layout["turns"] for field in fields]
 
 
-def schema_fingerprint(records: DataFrame, fields: list[str]) -> Column:
-    """A hash of the sorted nested field paths that a record fills; null fields don't count."""
-    paths = {f: sorted(field_paths(records.schema[f].dataType, f)) for f in sorted(fields)}
-    filled = [F.when(F.col(f"`{f}`").isNotNull(), F.lit("\n".join(p))) for f, p in paths.items()]
-    return F.xxhash64(F.concat_ws("\n", *filled))
+def schema_fingerprint(records: DataFrame, paths: list[str]) -> Column:
+    """A hash of those of the nested field ``paths`` that a record fills, sorted; null fields don't count."""
+    there = {p: f.name for f in records.schema.fields for p in field_paths(f.dataType, f.name)}
+    return F.xxhash64(F.concat_ws("\n", *[F.when(F.col(f"`{there[p]}`").isNotNull(), F.lit(p)) for p in sorted(paths) if p in there]))
 
 
 def _turn_mapping(layout: dict) -> Callable[[Column], Column]:
@@ -61,21 +60,18 @@ def _turn_mapping(layout: dict) -> Callable[[Column], Column]:
 def canonical_turns(records: DataFrame, into: str = "turns", layouts: dict[str, dict] = LAYOUTS) -> DataFrame:
     """``records`` with ``layout``, the name of the layout their fields match, and the turns it maps to.
 
-    A table may hold records of several layouts, each with its own fields filled. Fields that no layout names are
-    ignored. Turns have a role and a text; null texts are empty and null roles are empty. Records that match no layout get
+    A table may hold records of several layouts. A record has the layout with the most fields among those whose fields it
+    fills, the first of ``layouts`` between equals; its other fields are ignored. Turns have a role and a text; null texts are empty and null roles are empty. Records that match no layout get
     null for both. Columns named ``layout`` and ``into`` are replaced.
     """
-    known = {p.split("[]")[0] for layout in layouts.values() for p in layout_paths(layout)}
-    fields = [c for c in records.columns if c in known]
-    fingerprint, name, turns = schema_fingerprint(records, fields), F.lit(None).cast("string"), F.lit(None).cast(TURNS)
-    for label, layout in layouts.items():
+    there = {p for f in records.schema.fields for p in field_paths(f.dataType, f.name)}
+    name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
+    for label, layout in sorted(reversed(layouts.items()), key=lambda item: len(layout_paths(item[1]))):
         paths = layout_paths(layout)
-        if not {p.split("[]")[0] for p in paths} <= set(fields):
+        if not set(paths) <= there:
             continue
-        matches = fingerprint == F.xxhash64(F.lit("\n".join(sorted(paths))))
+        matches = schema_fingerprint(records, paths) == F.xxhash64(F.lit("\n".join(sorted(paths))))
         if "list" in layout:
-            if sorted(field_paths(records.schema[layout["list"]].dataType, layout["list"])) != sorted(paths):
-                continue
             made = F.transform(F.col(layout["list"]), _turn_mapping(layout))
         else:
             made = F.array(*[F.struct(F.lit(role).alias("role"), F.concat_ws("\n", *[F.when(F.col(f"`{f}`") != "", F.col(

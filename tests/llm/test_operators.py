@@ -51,6 +51,16 @@ def test_layouts_become_turns(spark):
                      3: ("messages", [("system", "s"), ("user", "")]), 4: (None, None)}
 
 
+def test_other_fields_do_not_hide_a_layout(spark):
+    # Chat turns made up for this test.
+    records = spark.createDataFrame(
+        [(1, "hi", None, [("user", "hi", "ann"), ("assistant", "yo", None)]), (2, "hi", "yo", None)],
+        "id int, prompt string, response string, messages array<struct<role: string, content: string, name: string>>")
+    turns = [("user", "hi"), ("assistant", "yo")]
+    found = {r["id"]: (r["layout"], r["turns"]) for r in canonical_turns(records).collect()}
+    assert found == {1: ("messages", turns), 2: ("prompt_response", turns)}
+
+
 def test_scores_match_a_plain_model_that_adds_up_to_one(spark):
     pick = np.random.default_rng(5)
     learned = [" ".join(pick.choice(list("aaaabbbccdefgh"), pick.integers(0, 9))) for _ in range(60)]
