@@ -90,6 +90,23 @@ proprietary  | reserved | all rights reserved
 """
 """Licenses by label, keyword and name, matched against lower-case words joined by single spaces."""
 
+WORDINGS = """
+mit          | granted | permission is hereby granted free of charge to any person obtaining a copy of this software
+mit          | substantial | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+bsl-1.0      | granted | permission is hereby granted free of charge to any person or organization obtaining a copy of the software
+ofl-1.1      | granted | permission is hereby granted free of charge to any person obtaining a copy of the font software
+isc          | granted | permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted provided
+0bsd         | granted | permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)
+postgresql   | granted | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+bsd          | redistribution | redistribution and use in source and binary forms
+bsd-3-clause | endorse | neither the name of( [^ ]+){1,15} may be used to endorse or promote products
+bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display
+zlib         | misrepresented | the origin of this software must not be misrepresented
+apache-2.0   | compliance | you may not use this file except in compliance with the license
+unlicense    | unencumbered | this is free and unencumbered software
+"""
+"""Characteristic sentences of license texts, which often stand without the license's name."""
+
 FORMS = [
     (3, 1.0, "spdx license identifier {}"),
     (2, 0.9, "(licensed|released|distributed|published|available|provided|covered) (under|by|according to) (the )?(terms of )?(the )?{}"),
@@ -106,6 +123,7 @@ def signature_rules() -> list[tuple[int, str, str, str, int, float]]:
     names = [[part.strip() for part in line.split("|", 2)] for line in NAMES.strip().splitlines()]
     rules += [(None, label, keyword, form.format(f"({name})"), priority, confidence)
               for priority, confidence, form in FORMS for label, keyword, name in names]
+    rules += [(None, *[part.strip() for part in line.split("|", 2)], 2, 0.9) for line in WORDINGS.strip().splitlines()]
     return [(i, *rule) for i, rule in enumerate(rules)]
 
 

@@ -9,6 +9,7 @@ import plain
 from pyspark.sql import functions as F
 
 from emberlog.llm.chat import canonical_turns
+from emberlog.llm.licenses import scan_licenses
 from emberlog.llm.ngrams import score_texts
 from emberlog.llm.outliers import judge_texts
 from emberlog.llm.passages import repeated_windows
@@ -139,3 +140,15 @@ def test_small_groups_are_measured_by_themselves(spark):
     kept = {r["id"]: r["kept"] for r in judge_texts(docs).collect()}
     assert all(kept[i] for i in range(180, 193)) and not kept[193]
     assert sum(kept[i] for i in range(180)) >= 177
+
+
+def test_license_texts_are_known_without_their_title(spark):
+    grant = "// Permission to use, copy, modify, and/or distribute this software for any\n// purpose with or without fee is hereby granted"
+    texts = {"mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated files",
+             "isc": grant + ", provided that the above", "0bsd": grant + ".",
+             "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted",
+             "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",
+             "zlib": "1. The origin of this software must not be misrepresented;", "none": "Permission was granted. Redistribution is planned."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = {r["doc_id"]: {d["label"] for d in r["licenses"] if d["kept"]} for r in scan_licenses(docs).collect()}
+    assert found == {k: {k} - {"none"} for k in texts}
