@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from emberlog.llm.chat import canonical_turns, format_turns, read_spans, read_turns
 from emberlog.llm.decontamination import mark_contamination
+from emberlog.llm.languages import tag_languages, train_tagger
 from emberlog.llm.licenses import scan_licenses
 from emberlog.llm.mixing import mix
+from emberlog.llm.negatives import hard_negatives
 from emberlog.llm.ngrams import score_texts
 from emberlog.llm.outliers import judge_texts
 from emberlog.llm.passages import cut_repeats
+from emberlog.llm.prefixes import conversation_paths, ending_digests, prefix_tree
 from emberlog.llm.pseudonyms import pseudonymise
 from emberlog.llm.quality import grade_texts, train_grader
 from emberlog.llm.simhash import near_duplicate_groups
@@ -133,3 +136,24 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability of every document under a trigram model that learns from nine tenths of them, chosen by their ids."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return score_texts(read_table(spark, root, "documents"), held_out, order=3).withColumnRenamed("id", "doc_id")
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, predicted from its text alone by a model that learns from four fifths of them, chosen by their ids."""
+    docs = read_table(spark, root, "documents")
+    held_out = lambda doc_id: F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    tagged = tag_languages(docs, train_tagger(docs, ~held_out(F.col("doc_id"))))
+    return tagged.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), F.col("language").alias("lang_pred"), "score",
+                         F.size("runs").alias("n_runs"))
+
+
+def prefix_digests(conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations (``conv_id``, ``turns``) have, with a digest of the ids of those that end there."""
+    paths = conversation_paths(conversations)
+    nodes, digests = prefix_tree(paths), ending_digests(paths)
+    return nodes.join(digests, "ends", "left").drop("ends").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth row by id."""
+    return hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
