@@ -233,8 +233,8 @@ def best_in_windows(index: Index, queries: DataFrame, k: int, same_label: bool,
     fields = ["q_ids", "q_labels", "q_vectors", "query", "place", "low", "high"]
     visits = queries.select("id", "label", "vector", "leaf", "windows").mapInArrow(visit, "leaf long, " + ", ".join(f"{f} binary" for f in fields))
     # A leaf's blocks are numbered apart from their vectors, so that each block is a key of its own and no leaf burdens one task.
-    # Compressed on disk they look small, but they are too large to be sent to every executor.
-    pairs = visits.join(index.blocks.select("leaf", "block"), "leaf").drop("leaf").hint("merge").join(index.blocks.drop("leaf"), "block").drop("block")
+    # Compressed, queries and blocks look small, but they are too large to be sent to every executor.
+    pairs = visits.hint("merge").join(index.blocks.select("leaf", "block"), "leaf").drop("leaf").hint("merge").join(index.blocks.drop("leaf"), "block").drop("block")
     found = pairs.mapInArrow(match, "id long, window long, found long, score long")
     rank = F.row_number().over(Window.partitionBy("id", "window").orderBy(F.desc("score"), "found"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
