@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -113,8 +114,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def _count(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
-    """Corpus-wide counts of all n-grams, and the same counts for the n-grams of each block.
+def _count(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
+    """Corpus-wide counts of all n-grams of ``n`` words, and the same counts for the n-grams of each block.
 
     A block sends each of its distinct n-grams once, so frequent ones don't burden the bucket that adds them up. What it sends
     and gets back is twice the count, plus one if held-out texts have the n-gram.
@@ -125,15 +126,14 @@ def _count(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
         for row in _rows(batches):
             tokens, text, first, held = _read_block(row)
             known = ~held[text]
-            for n, keys in enumerate(ngram_keys(tokens, first, order), 1):
-                unique, place = np.unique(keys, return_inverse=True)
-                counts = 2 * np.bincount(place[known], minlength=len(unique)).astype(np.int32)
-                counts[place[~known]] |= 1
-                bucket = ((unique >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-                cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-                rows = [(row["block"], n, b, int(z - a), pack(np.diff(unique[a:z], prepend=np.uint64(0))), pack(counts[a:z]))
-                        for b, (a, z) in enumerate(zip(cuts, cuts[1:])) if z > a]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["block", "n", "bucket", "size", "keys", "counts"])
+            unique, place = np.unique(ngram_keys(tokens, first, n)[-1], return_inverse=True)
+            counts = 2 * np.bincount(place[known], minlength=len(unique)).astype(np.int32)
+            counts[place[~known]] |= 1
+            bucket = ((unique >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+            rows = [(row["block"], b, int(z - a), pack(np.diff(unique[a:z], prepend=np.uint64(0))), pack(counts[a:z]))
+                    for b, (a, z) in enumerate(zip(cuts, cuts[1:])) if z > a]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["block", "bucket", "size", "keys", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         asked = table.to_pylist()
@@ -143,20 +143,19 @@ def _count(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
         totals = np.bincount(place, counts >> 1, len(unique)).astype(np.int64)
         answers = 2 * totals
         answers[place[counts & 1 == 1]] |= 1
-        n, bucket = asked[0]["n"], asked[0]["bucket"]
+        bucket = asked[0]["bucket"]
         parts = np.split(answers[place], np.cumsum([r["size"] for r in asked])[:-1])
-        out = [{"n": n, "bucket": bucket, "block": r["block"], "size": r["size"], "answer": pack(part)} for r, part in zip(asked, parts)]
+        out = [{"bucket": bucket, "block": r["block"], "size": r["size"], "answer": pack(part)} for r, part in zip(asked, parts)]
         level = np.minimum(totals, TURING + 2)
-        out.append({"n": n, "bucket": bucket, "times": np.bincount(level, minlength=TURING + 3),
+        out.append({"bucket": bucket, "times": np.bincount(level, minlength=TURING + 3),
                     "sums": np.bincount(level, totals, TURING + 3).astype(np.int64)})
         return pa.Table.from_pylist(out, pa.schema([
-            ("n", pa.int32()), ("bucket", pa.int32()), ("block", pa.int64()), ("size", pa.int64()), ("answer", pa.binary()),
+            ("bucket", pa.int32()), ("block", pa.int64()), ("size", pa.int64()), ("answer", pa.binary()),
             ("times", pa.list_(pa.int64())), ("sums", pa.list_(pa.int64()))]))
 
-    asked = blocks.mapInArrow(ask, "block long, n long, bucket long, size long, keys binary, counts binary")
-    return stored(asked.groupBy("n", "bucket").applyInArrow(
-        add, "n int, bucket int, block long, size long, answer binary, times array<long>, sums array<long>"), "ngram-counts",
-        partition_by=["n"])
+    asked = blocks.mapInArrow(ask, "block long, bucket long, size long, keys binary, counts binary")
+    return stored(asked.groupBy("bucket").applyInArrow(
+        add, "bucket int, block long, size long, answer binary, times array<long>, sums array<long>"), "ngram-counts").withColumn("order", F.lit(n))
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2,
@@ -171,9 +170,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     blocks = _blocks(docs, id_col, text_col, held_out)
     buckets = 1 + blocks.count() // BLOCKS_PER_BUCKET
-    counts = _count(blocks, order, buckets)
+    # One order after the other, so that only the n-grams of one are on their way at a time.
+    counts = [_count(blocks, n, buckets) for n in range(1, order + 1)]
+    counts = reduce(DataFrame.unionByName, counts)
     # How many n-grams have which count.
-    times = counts.where("block is null").select("n", F.posexplode(F.arrays_zip("times", "sums")).alias("r", "t")).where(
+    times = counts.where("block is null").select(F.col("order").alias("n"), F.posexplode(F.arrays_zip("times", "sums")).alias("r", "t")).where(
         "r > 0 and t.times > 0").groupBy("n", "r").agg(F.sum("t.times").alias("k"), F.sum("t.sums").alias("c")).collect()
     factors = [discounts({r["r"]: r["k"] for r in times if r["n"] == n}) for n in range(1, order + 1)]
     total, vocabulary = (sum(r[k] for r in times if r["n"] == 1) for k in ("c", "k"))
@@ -183,14 +184,25 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     starts = blocks.agg(F.sum("learned")).first()[0] or 0
     kind = docs.schema[id_col].dataType.simpleString()
 
+    def answered(batches):
+        """Each block with its answers by order. Only one block is held at a time."""
+        row, answers = None, None
+        for r in _rows(batches):
+            if r["words"] is not None:
+                if row:
+                    yield row, answers
+                row, answers = r, [[] for _ in range(order)]
+            else:
+                answers[r["order"] - 1].append(unpack(r["answer"], r["size"], np.int64))
+        if row:
+            yield row, answers
+
     def score(batches):
-        for row in _rows(batches):
+        for row, answers in answered(batches):
             tokens, text, first, held = _read_block(row)
             keys, seen, asked = ngram_keys(tokens, first, order), [], []
-            for n, k in enumerate(keys, 1):
-                _, place = np.unique(k, return_inverse=True)
-                parts = sorted((a for a in row["answers"] if a["n"] == n), key=lambda a: a["bucket"])
-                answer = np.concatenate([unpack(a["answer"], a["size"], np.int64) for a in parts])[place]
+            for k, parts in zip(keys, answers):
+                answer = np.concatenate(parts)[np.unique(k, return_inverse=True)[1]]
                 seen.append(answer >> 1)
                 asked.append(answer & 1 == 1)
             # How often each n-gram's context was seen before any word.
@@ -247,10 +259,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             columns.append(pa.nulls(size, arrow) if value is None else pa.array(value, arrow))
         return pa.RecordBatch.from_arrays(columns, ["part", *fields])
 
-    # A fixed number of partitions keeps Spark from merging them, so a task holds only a few blocks with their answers.
-    answers = counts.where("block is not null").repartition(buckets, "block").groupBy("block").agg(
-        F.collect_list(F.struct("n", "bucket", "size", "answer")).alias("answers"))
-    parts = stored(blocks.repartition(buckets, "block").join(answers, "block").mapInArrow(score, schema), "text-scores", partition_by=["part"])
+    # A block comes first, then its answers in the order of its n-grams. A fixed number of partitions keeps Spark from merging them.
+    answers = counts.where("block is not null").select("block", "order", "bucket", "size", "answer")
+    rows = blocks.withColumn("order", F.lit(0)).unionByName(answers, allowMissingColumns=True)
+    parts = stored(rows.repartition(buckets, "block").sortWithinPartitions("block", "order", "bucket").mapInArrow(score, schema),
+                   "text-scores", partition_by=["part"])
 
     wanted = parts.where("part = 'open'").select("block", "text", "order", "context", "n")
     weights = parts.where("part = 'context'").groupBy("order", "context").agg(F.sum("x").alias("x"), F.sum("y").alias("y"))
