@@ -25,6 +25,9 @@ TURING = 5
 RESERVE = 0.05
 """Occurrences taken from every larger count, so that each context leaves some probability to unseen words."""
 
+SHARE = 1 << 42
+"""Shares of probability are stored as whole numbers of this fraction, which take fewer bytes."""
+
 END, START = np.uint64(0xE7D5A1B90C3F2468), np.uint64(0x51A2B3C4D5E6F708)
 
 
@@ -56,6 +59,12 @@ def ngram_keys(words: np.ndarray, first: np.ndarray, order: int) -> list[np.ndar
     return keys
 
 
+def added_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, and the sums of their values."""
+    unique, place = np.unique(keys, return_inverse=True)
+    return unique, *(np.bincount(place, v, len(unique)) for v in values)
+
+
 def discounts(times: dict[int, int]) -> np.ndarray:
     """What is left of each count up to ``TURING``, from how many n-grams have which count.
 
@@ -198,6 +207,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             yield row, answers
 
     def score(batches):
+        sums_of = [[] for _ in range(order)]
         for row, answers in answered(batches):
             tokens, text, first, held = _read_block(row)
             keys, seen, asked = ngram_keys(tokens, first, order), [], []
@@ -231,19 +241,20 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 missing = open_[n - 1]
                 both, times_open = np.unique(np.stack([text[missing].astype(np.uint64), before[missing]]), axis=1, return_counts=True)
                 yield record("open", both.shape[1], block=row["block"], text=both[0], order=n, context=both[1], n=times_open)
-                # Only contexts in held-out texts can need a weight. Every occurrence adds its part of the n-gram's share, so
-                # the sums count each distinct n-gram once.
+                # Only contexts in held-out texts can need a weight. Every occurrence adds its part of what discounting took from
+                # the n-gram and of its last word's share without the context, so the sums count each distinct n-gram once.
                 needed = np.concatenate([[True], asked[n - 1][:-1]])
                 needed[first] = True
                 learned = ~held[text] & needed
-                context, where = np.unique(before[learned], return_inverse=True)
                 c, h = seen[n][learned], contexts[n][learned]
-                yield record("context", len(context), order=n, context=context,
-                             x=np.bincount(where, discounted(c, factors[n]) / c / h, len(context)),
-                             y=np.bincount(where, shares[n - 1][learned] / c, len(context)))
+                sums_of[n].append(added_up(before[learned], (1 - discounted(c, factors[n]) / c) / h, shares[n - 1][learned] / c))
+        for n, parts in enumerate(sums_of):
+            if parts:
+                context, taken, share = added_up(*map(np.concatenate, zip(*parts)))
+                yield record("context", len(context), order=n, context=context, x=taken, share=np.round(share * SHARE).astype(np.int64))
 
     fields = {"id": kind, "block": "long", "text": "long", "held": "boolean", "n": "long", "known": "long", "order": "int", "context": "long",
-              "x": "double", "y": "double"}
+              "share": "long", "x": "double", "y": "double"}
     schema = ", ".join(["part string", *[f"{k} {v}" for k, v in fields.items()]])
     kinds = docs.select(F.col(id_col).alias("id")).limit(0).toArrow().schema.field("id").type
     types = {"id": kinds, "held": pa.bool_(), "order": pa.int32(), "x": pa.float64(), "y": pa.float64()}
@@ -263,12 +274,17 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     answers = counts.where("block is not null").select("block", "order", "bucket", "size", "answer")
     rows = blocks.withColumn("order", F.lit(0)).unionByName(answers, allowMissingColumns=True)
     parts = stored(rows.repartition(buckets, "block").sortWithinPartitions("block", "order", "bucket").mapInArrow(score, schema),
-                   "text-scores", partition_by=["part"])
+                   "text-scores", partition_by=["part", "order"], version="v2")
+
+    def weighted(n: int) -> DataFrame:
+        """What the weights of contexts of ``n`` words add to the texts' scores. Stored for each order, to free the space it took."""
+        wanted = parts.where(f"part = 'open' and order = {n}").select("block", "text", "context", "n")
+        weights = parts.where(f"part = 'context' and order = {n}").groupBy("context").agg(F.sum("x").alias("x"), F.sum("share").alias("share"))
+        weight = F.log10(F.col("x") / (1 - F.col("share") / SHARE))
+        return stored(wanted.join(weights, "context").groupBy("block", "text").agg(F.sum(F.col("n") * weight).alias("more")), "backoff-weights")
 
-    wanted = parts.where("part = 'open'").select("block", "text", "order", "context", "n")
-    weights = parts.where("part = 'context'").groupBy("order", "context").agg(F.sum("x").alias("x"), F.sum("y").alias("y"))
-    weights = weights.select("order", "context", F.log10((1 - F.col("x")) / (1 - F.col("y"))).alias("weight"))
-    more = wanted.join(weights, ["order", "context"]).groupBy("block", "text").agg(F.sum(F.col("n") * F.col("weight")).alias("more"))
+    more = reduce(DataFrame.unionByName, [weighted(n) for n in range(1, order)], parts.select("block", "text", F.lit(0.0).alias("more")).limit(0))
+    more = more.groupBy("block", "text").agg(F.sum("more").alias("more"))
     scored = parts.where("part = 'text'").select("id", "block", "text", "held", "n", "known", "x", "y").join(
         more, ["block", "text"], "left")
     return scored.select("id", F.col("held").alias("held_out"), F.col("n").alias("n_tokens"), F.col("known").alias("n_known"),
