@@ -16,9 +16,12 @@ from emberlog.llm.words import hash_words, split_words, text_slices
 BLOCK_BYTES = 4 << 20
 """Text whose n-grams are counted together before they are sent to be added up."""
 
-BLOCKS_PER_BUCKET = 4
+BLOCKS_PER_BUCKET = 2
 """Blocks for each bucket that adds up counts; a bucket gets about as many n-grams as these blocks have."""
 
+BLOCKS_PER_TASK = 4
+"""Blocks that a task scores one after the other, to send the sums of their contexts together."""
+
 TURING = 5
 """Counts up to this one are discounted by Good and Turing's estimate."""
 
@@ -178,7 +181,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     known words and one unknown word. ``base_score`` is that of single words with ``smoothing`` added to each count.
     """
     blocks = _blocks(docs, id_col, text_col, held_out)
-    buckets = 1 + blocks.count() // BLOCKS_PER_BUCKET
+    n_blocks = blocks.count()
+    buckets = 1 + n_blocks // BLOCKS_PER_BUCKET
     # One order after the other, so that only the n-grams of one are on their way at a time.
     counts = [_count(blocks, n, buckets) for n in range(1, order + 1)]
     counts = reduce(DataFrame.unionByName, counts)
@@ -273,7 +277,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     # A block comes first, then its answers in the order of its n-grams. A fixed number of partitions keeps Spark from merging them.
     answers = counts.where("block is not null").select("block", "order", "bucket", "size", "answer")
     rows = blocks.withColumn("order", F.lit(0)).unionByName(answers, allowMissingColumns=True)
-    parts = stored(rows.repartition(buckets, "block").sortWithinPartitions("block", "order", "bucket").mapInArrow(score, schema),
+    parts = stored(rows.repartition(1 + n_blocks // BLOCKS_PER_TASK, "block").sortWithinPartitions("block", "order", "bucket").mapInArrow(score, schema),
                    "text-scores", partition_by=["part", "order"], version="v2")
 
     def weighted(n: int) -> DataFrame:
