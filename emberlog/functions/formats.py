@@ -33,7 +33,6 @@ OFFSET_SIGNATURES = (
     (0, b"<?xml", "XML"),
 )
 EXTENSION_LABELS = {"ENTRYFILELIST": "ENFL"}  # extensions whose label differs from the upper-cased text
-EXPANDABLE = ("GZ", "ZIP")
 
 
 def sniff_bytes(data: bytes | None) -> str | None:

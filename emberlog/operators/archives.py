@@ -9,14 +9,15 @@ decoders (sniffing, paths, hashes, counts, joins) stays in Spark.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from emberlog.functions.formats import EXPANDABLE, extension_label, sniff_column
-from emberlog.session import cut_lineage
+from emberlog.functions.formats import extension_label, sniff_column
+from emberlog.session import cut_lineage, existing_table
+from emberlog.sources.containers import DECODERS, Decoder, expanded
 
 # ---------------------------------------------------------------- index and manifest
 
@@ -133,9 +134,11 @@ LISTING_SCHEMA = (
 )
 
 
-def expandable_blobs(blobs: DataFrame) -> DataFrame:
-    """Blobs whose sniffed format is a container (gzip or zip); others are leaves."""
-    return blobs.filter(sniff_column(F.col("content")).isin(*EXPANDABLE)).select("path", "content")
+def expandable_blobs(blobs: DataFrame, decoders: Sequence[Decoder] = DECODERS) -> DataFrame:
+    """Blobs whose format is a container (gzip, zip or that of another decoder); others are leaves."""
+    fmt = sniff_column(F.col("content"))
+    added = [F.substring("content", d.offset + 1, len(d.magic)) == F.lit(d.magic) for d in decoders]
+    return blobs.filter(fmt.isin(*[d.name for d in decoders]) | (fmt.isNull() & reduce(Column.__or__, added))).select("path", "content")
 
 
 def container_records(blobs: DataFrame) -> DataFrame:
@@ -204,32 +207,30 @@ def member_path(listing: DataFrame, known_root: str = "N:\\PRJ\\game\\root\\", d
     return listing.select("container", "id", F.lower(F.array_join(segs, "/")).alias("dst_path"))
 
 
-def expansion_records(blobs: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def expansion_records(blobs: DataFrame, decoders: Sequence[Decoder] = ()) -> DataFrame:
     """Lineage edges of every container blob, expanded to the leaves, plus error records.
 
-    ``record`` is 'edge' or 'error'. A container that fails to decode yields an
-    error record with its path; the edges of everything around it stay. With
-    ``max_bytes``, a blob that inflates past it yields only an error record.
+    ``record`` is 'edge' or 'error'. A container or member that fails to decode yields an
+    error record with its path; the edges of everything around it stay. ``decoders`` adds formats to gzip
+    and zip. A task holds one member at a time, and of large ones only a part.
     """
-    from emberlog.sources.arrow_rows import arrow_schema, to_batch
-    from emberlog.sources.containers import expand
+    from emberlog.sources.arrow_rows import BatchWriter, arrow_schema
 
-    schema = arrow_schema(EDGE_SCHEMA)
+    schema, decoders = arrow_schema(EDGE_SCHEMA), (*DECODERS, *decoders)
 
     def decode(batches):
+        out = BatchWriter(schema)
         for batch in batches:
-            out = []
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                try:
-                    edges, _, errors = expand(path, content, max_bytes)
-                    out.extend(dict(record="edge", top_path=path, **e) for e in edges)
-                    out.extend(dict(record="error", top_path=path, **e) for e in errors)
-                except Exception as e:
-                    out.append(dict(record="error", src_path=path, top_path=path, error=f"{type(e).__name__}: {e}"))
-            if out:
-                yield to_batch(out, schema)
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                for kind, row in expanded(path.as_py(), content.as_py(), decoders):
+                    full = out.add(dict(record=kind, top_path=path.as_py(), **row), 1000)
+                    if full is not None:
+                        yield full
+        last = out.flush()
+        if last is not None:
+            yield last
 
-    return expandable_blobs(blobs).mapInArrow(decode, EDGE_SCHEMA)
+    return expandable_blobs(blobs, decoders).mapInArrow(decode, EDGE_SCHEMA)
 
 
 def lineage_edges(records: DataFrame) -> DataFrame:
@@ -338,11 +339,8 @@ def finished_packs(spark, store: str) -> DataFrame:
     """Packs whose manifest write completed (their marker rows exist)."""
     import os
 
-    markers = os.path.join(store, "_finished")
-    try:
-        return spark.read.schema(MARKER_SCHEMA).parquet(markers).distinct()
-    except Exception:
-        return spark.createDataFrame([], MARKER_SCHEMA)
+    found = existing_table(spark, os.path.join(store, "_finished"), MARKER_SCHEMA)
+    return spark.createDataFrame([], MARKER_SCHEMA) if found is None else found.distinct()
 
 
 def incremental_manifest(index: DataFrame, dictionary: DataFrame, store: str) -> DataFrame:
@@ -438,36 +436,29 @@ def extract_byte_ranges(
 LEAF_SCHEMA = "path string, hash string, content binary"
 
 
-def expanded_leaves(blobs: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """Payloads of the leaves of every container (path, hash, bytes), for staging to a folder.
+def expanded_leaves(blobs: DataFrame, decoders: Sequence[Decoder] = ()) -> DataFrame:
+    """Payloads of the leaves of every container (path, hash, bytes), for further work in Spark.
 
-    Blobs that fail to expand give no leaves here; their errors are in
-    :func:`expansion_records`. Write the result with the blob sink.
+    What can't be read gives no leaves here; its errors are in :func:`expansion_records`. A row holds a whole
+    file; ``emberlog.operators.unpack.unpack_files`` writes files of any size.
     """
-    from emberlog.sources.arrow_rows import arrow_schema, to_batch
-    from emberlog.sources.containers import expand
+    from emberlog.sources.arrow_rows import BatchWriter, arrow_schema
 
-    schema = arrow_schema(LEAF_SCHEMA)
-
-    from emberlog.sources.arrow_rows import BatchWriter
+    schema, decoders = arrow_schema(LEAF_SCHEMA), (*DECODERS, *decoders)
 
     def decode(batches):
         out = BatchWriter(schema)
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                try:
-                    _, leaves, _ = expand(path, content, max_bytes)
-                except Exception:
-                    continue
-                for leaf in leaves:
-                    full = out.add(leaf, len(leaf["content"]))
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                for kind, row in expanded(path.as_py(), content.as_py(), decoders, lambda _, leaf: {"content": leaf.open().read()}):
+                    full = out.add(row, len(row["content"])) if kind == "leaf" else None
                     if full is not None:
                         yield full
         last = out.flush()
         if last is not None:
             yield last
 
-    return expandable_blobs(blobs).mapInArrow(decode, LEAF_SCHEMA)
+    return expandable_blobs(blobs, decoders).mapInArrow(decode, LEAF_SCHEMA)
 
 
 def list_folder(spark, folder: str, grouped_folders: Sequence[str] = ("map", "asset")) -> DataFrame:
@@ -515,9 +506,8 @@ def incremental_expansion(blobs: DataFrame, store: str) -> DataFrame:
 
     keyed = with_unit(blobs, "path")
     markers = os.path.join(store, "_finished")
-    try:
-        done = spark.read.schema("install string, unit string").parquet(markers)
-    except Exception:
+    done = existing_table(spark, markers, "install string, unit string")
+    if done is None:
         done = spark.createDataFrame([], "install string, unit string")
     todo_units = cut_lineage(keyed.select("install", "unit").distinct().join(done, ["install", "unit"], "left_anti"))
     if not todo_units.isEmpty():
@@ -530,9 +520,8 @@ def incremental_expansion(blobs: DataFrame, store: str) -> DataFrame:
         )
         quarantine(records, "src_path").write.mode("append").parquet(os.path.join(store, "errors"))
         todo_units.write.mode("append").parquet(markers)
-    try:
-        edges = spark.read.schema(f"{EDGE_SCHEMA}, install string, unit string").parquet(os.path.join(store, "edges"))
-    except AnalysisException:  # no unit has edges yet
+    edges = existing_table(spark, os.path.join(store, "edges"), f"{EDGE_SCHEMA}, install string, unit string")
+    if edges is None:  # no unit has edges yet
         return spark.createDataFrame([], EDGE_SCHEMA).select(*EDGE_COLUMNS, F.lit(False).alias("rebuilt"))
     fresh = todo_units.withColumn("fresh", F.lit(True))
     same = edges["install"].eqNullSafe(fresh["install"]) & edges["unit"].eqNullSafe(fresh["unit"])

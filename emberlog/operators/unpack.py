@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlog.operators.archives import expanded_leaves
+from emberlog.operators.archives import expandable_blobs
 from emberlog.operators.assets import ICON_SOURCE, ICON_TARGET, icon_number, _templated
 from emberlog.session import cut_lineage
+from emberlog.sources.containers import DECODERS, Decoder, Payload, expanded
 from emberlog.sources.files import FileSink, sink_blobs
 
 ENTRY = ["pack", "file_offset", "padded_size"]
@@ -76,21 +79,80 @@ def unpack_archives(entries: DataFrame, pieces: DataFrame, dictionary: DataFrame
         "pack", "name_hash", "file_offset", "path", "target", F.col("result").alias("status"), there("on_disk_size"), there("sha256"))
 
 
-def unpack_files(blobs: DataFrame, out_root: str) -> DataFrame:
+STAGED_SCHEMA = "path string, dst_hash string, size bigint, sha256 string, partial string, error string"
+
+
+def stage_leaves(blobs: DataFrame, sink: FileSink, decoders: Sequence[Decoder] = ()) -> DataFrame:
+    """Write every plain file inside the containers to a name of its own in the sink's folder for this run.
+
+    Files go from their container to the disk as streams, so they can be larger than a task's memory or a row. A file whose path
+    would leave the root isn't written. Errors of writing are in ``error``; what can't be read gives no row.
+    """
+    import hashlib
+
+    from emberlog.sources.arrow_rows import BatchWriter, arrow_schema
+
+    schema, decoders = arrow_schema(STAGED_SCHEMA), (*DECODERS, *decoders)
+
+    class Hashed:
+        """A stream that hashes what is read from it."""
+
+        def __init__(self, stream):
+            self.stream, self.digest = stream, hashlib.sha256()
+
+        def read(self, size: int = -1) -> bytes:
+            part = self.stream.read(size)
+            self.digest.update(part)
+            return part
+
+    def keep(path: str, leaf: Payload) -> dict:
+        stream, partial, error = Hashed(leaf.open()), None, None
+        if path.startswith("/") or ".." in path.split("/"):
+            while stream.read(1 << 20):
+                pass
+        else:
+            partial, _, error = sink.stage(stream)
+        return {"size": leaf.size, "sha256": stream.digest.hexdigest(), "partial": partial, "error": error}
+
+    def write(batches):
+        out = BatchWriter(schema)
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                for kind, row in expanded(path.as_py(), content.as_py(), decoders, keep):
+                    full = out.add({"dst_hash": row.pop("hash"), **row}, 1000) if kind == "leaf" else None
+                    if full is not None:
+                        yield full
+        last = out.flush()
+        if last is not None:
+            yield last
+
+    return expandable_blobs(blobs, decoders).mapInArrow(write, STAGED_SCHEMA)
+
+
+def unpack_files(blobs: DataFrame, out_root: str, decoders: Sequence[Decoder] = ()) -> DataFrame:
     """Expand all containers and write every plain file in them to its path under ``out_root``.
 
     Of several files with one path, that with the smallest hash of its lineage is 'written' and the others are a 'conflict'.
-    Paths that would leave the root are 'rejected'.
+    Paths that would leave the root are 'rejected'. ``decoders`` adds formats to gzip and zip. All files are first written to a
+    folder of this run below the root, and then those chosen are renamed, so their contents never pass through a shuffle.
     """
-    leaves = expanded_leaves(blobs).select(F.monotonically_increasing_id().alias("leaf"), "path", F.col("hash").alias("dst_hash"), "content")
-    leaves = cut_lineage(leaves)
-    firsts = leaves.where(~leaves_root(F.col("path"))).groupBy("path").agg(F.min(F.struct("dst_hash", "leaf")).alias("f"))
-    chosen = leaves.join(firsts.select(F.col("f.leaf").alias("leaf")), "leaf", "left_semi")
-    log = cut_lineage(sink_blobs(chosen, out_root)).select("path", F.col("status").alias("result"))
-    status = (F.when(leaves_root(F.col("path")), "rejected").when(F.col("f.leaf") == F.col("leaf"), F.col("result"))
-              .otherwise("conflict"))
-    light = leaves.select("leaf", "path", "dst_hash", F.octet_length("content").cast("long").alias("size"), F.sha2("content", 256).alias("sha256"))
-    return light.join(firsts, "path", "left").join(log, "path", "left").select("path", "dst_hash", "size", "sha256", status.alias("status"))
+    from emberlog.sources.arrow_rows import arrow_schema, to_batch
+
+    sink = FileSink(out_root)
+    leaves = cut_lineage(stage_leaves(blobs, sink, decoders))
+    staged = leaves.where("partial is not null and error is null")
+    firsts = staged.groupBy("path").agg(F.min(F.struct("dst_hash", "partial")).alias("f")).select("path", "f.partial")
+    kind = "partial string, result string"
+
+    def publish(batches):
+        for batch in batches:
+            rows = [{"partial": p, "result": sink.publish(path, p)[0]} for path, p in zip(*(batch.column(c).to_pylist() for c in ("path", "partial")))]
+            yield to_batch(rows, arrow_schema(kind))
+
+    log = cut_lineage(firsts.mapInArrow(publish, kind))
+    sink.finish()
+    status = F.when(leaves_root(F.col("path")), "rejected").when(F.col("error").isNotNull(), "failed").otherwise(F.coalesce("result", F.lit("conflict")))
+    return leaves.join(log, "partial", "left").select("path", "dst_hash", "size", "sha256", status.alias("status"))
 
 
 CONVERSION_SCHEMA = "path string, status string, width int, height int, pixels_sha256 string, error string"

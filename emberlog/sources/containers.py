@@ -1,4 +1,4 @@
-"""Per-payload container decoding used inside Spark tasks (zip binders, gzip wrappers).
+"""Container decoding inside Spark tasks: gzip, zip, and any format for which the caller brings a decoder.
 
 These helpers only decode bytes; Spark distributes the blobs, and the
 operators in ``emberlog.operators.archives`` turn the results into tables.
@@ -12,15 +12,77 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import BinaryIO
 
-from emberlog.functions.formats import EXPANDABLE, sniff_bytes
+from emberlog.functions.formats import MAGIC_GZIP, MAGIC_ZIP, sniff_bytes
 
 KNOWN_ROOT = "N:\\PRJ\\game\\root\\"  # member names under this root map to the install root
 DRIVE_PREFIX = "N:"  # other names on this drive keep only their base name
+HEAD_BYTES = 512  # bytes that tell a payload's format
+KEPT_BYTES = 16 << 20  # payloads up to this size stay in memory; larger ones are decoded again when they are needed
 
 
-class ExpansionLimit(Exception):
-    """Raised when one blob expands past the configured byte budget."""
+@dataclass(frozen=True)
+class Decoder:
+    """How to open containers of one format, known by ``magic`` at ``offset``.
+
+    ``members`` takes the container as a seekable stream and gives each member's name and a function that opens it as a stream.
+    The name is None if the format wraps a single file. Members are read one after the other, so it should find them one by one.
+    """
+
+    name: str
+    offset: int
+    magic: bytes
+    members: Callable[[BinaryIO], Iterator[tuple[str | None, Callable[[], BinaryIO]]]]
+
+    def matches(self, head: bytes) -> bool:
+        return head[self.offset:self.offset + len(self.magic)] == self.magic
+
+
+def _gzip_member(stream: BinaryIO):
+    yield None, lambda: gzip.GzipFile(fileobj=stream)
+
+
+def _zip_members(stream: BinaryIO):
+    with zipfile.ZipFile(stream) as archive:
+        for info in archive.infolist():
+            yield info.filename, lambda info=info: archive.open(info)
+
+
+DECODERS = (Decoder("GZ", 0, MAGIC_GZIP, _gzip_member), Decoder("ZIP", 0, MAGIC_ZIP, _zip_members))
+
+
+def payload_format(head: bytes, decoders: tuple[Decoder, ...] = DECODERS) -> str | None:
+    """Label of a payload by the known signatures, else by those of the decoders."""
+    return sniff_bytes(head) or next((d.name for d in decoders if d.matches(head)), None)
+
+
+class Payload:
+    """A stream that has been read once from end to end: its size, its first bytes, and a way to read it again.
+
+    Reading it fails if it is damaged. Its memory doesn't grow with its size.
+    """
+
+    def __init__(self, opened: Callable[[], BinaryIO]):
+        self.size, self.head, kept = 0, b"", io.BytesIO()
+        stream = opened()
+        while part := stream.read(1 << 20):
+            self.size += len(part)
+            self.head = (self.head + part)[:HEAD_BYTES] if len(self.head) < HEAD_BYTES else self.head
+            kept = kept if self.size <= KEPT_BYTES else None
+            if kept is not None:
+                kept.write(part)
+        self._kept, self._opened = kept, opened
+
+    def open(self) -> BinaryIO:
+        if self._kept is None:
+            stream = self._opened()
+            stream.seek(0)
+            return stream
+        self._kept.seek(0)
+        return self._kept
 
 
 def list_zip(data: bytes) -> list[dict]:
@@ -39,12 +101,6 @@ def list_zip(data: bytes) -> list[dict]:
         return out
 
 
-def read_zip(data: bytes) -> list[tuple[str, bytes]]:
-    """``(stored name, bytes)`` of every member in directory order."""
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        return [(info.filename, zf.read(info)) for info in zf.infolist()]
-
-
 def zip_payload(data: bytes) -> bytes | None:
     """The zip archive in a payload: itself, or the inflated body of a gzip wrapper."""
     fmt = sniff_bytes(data)
@@ -90,59 +146,53 @@ def strip_last_suffix(path: str) -> str:
     return posixpath.join(head, tail) if head else tail
 
 
-def expand(path: str, data: bytes, max_bytes: int | None = None) -> tuple[list[dict], list[dict], list[dict]]:
-    """Lineage edges of one top-level blob, recursing through GZ and ZIP payloads.
+def expanded(path: str, data: bytes, decoders: tuple[Decoder, ...] = DECODERS,
+             keep: Callable[[str, Payload], dict] | None = None) -> Iterator[tuple[str, dict]]:
+    """Everything found in one top-level blob, at any depth, one record at a time.
 
-    Returns ``(edges, leaves, errors)``; ``leaves`` are ``(path, hash, bytes)`` of the
-    non-expandable destinations, for callers that stage leaf payloads. ``errors`` names each container that couldn't
-    be read, whose readable members and surroundings are still returned. Past ``max_bytes`` it raises.
+    Records are ('edge', lineage from a container to a member), ('error', a container or member that can't be read), and, with
+    ``keep``, ('leaf', path and hash of a plain file with what ``keep`` returned for it). What surrounds an unreadable member is
+    still found. A wrapper of another container adds no edge of its own.
     """
-    edges: list[dict] = []
-    leaves: list[dict] = []
-    errors: list[dict] = []
-    spent = 0
+    by_name = {d.name: d for d in decoders}
+    top = path.lower()
 
-    def spend(n: int) -> None:
-        nonlocal spent
-        spent += n
-        if max_bytes is not None and spent > max_bytes:
-            raise ExpansionLimit(f"expanded size exceeds {max_bytes} bytes")
+    def failed(where: str, e: Exception) -> tuple[str, dict]:
+        return "error", dict(src_path=where, error=f"{type(e).__name__}: {e}")
 
-    top = path.lower()
-    stack = [(top, sha(top), None, data)]
-    while stack:
-        src, src_hash, parent, payload = stack.pop()
+    def walk(src: str, src_hash: str, parent: str | None, payload: Payload):
+        own = src if parent else path
+        method = payload_format(payload.head, decoders)
         try:
-            fmt = sniff_bytes(payload)
-            if fmt == "GZ":
-                inner = gzip.decompress(payload)
-                spend(len(inner))
-                inner_fmt = sniff_bytes(inner)
-                if inner_fmt in EXPANDABLE:
-                    stack.append((src, src_hash, parent, inner))
+            for name, opened in by_name[method].members(payload.open()):
+                dst = strip_last_suffix(src) if name is None else member_path(src, name)
+                try:
+                    member = Payload(opened)
+                except Exception as e:
+                    yield failed(own if name is None else dst, e)
+                    continue
+                fmt = payload_format(member.head, decoders)
+                if name is None and fmt in by_name:
+                    yield from walk(src, src_hash, parent, member)
                     continue
-                dst = strip_last_suffix(src)
                 dst_hash = sha(src_hash + "::" + dst)
-                edges.append(dict(parent_hash=parent, src_path=src, src_hash=src_hash, dst_path=dst, dst_hash=dst_hash,
-                                  original_path=None, size=None, method="GZ", fmt=inner_fmt))
-                leaves.append(dict(path=dst, hash=dst_hash, content=inner))
-            elif fmt == "ZIP":
-                children = []
-                for name, member in read_zip(payload):
-                    spend(len(member))
-                    dst = member_path(src, name)
-                    dst_hash = sha(src_hash + "::" + dst)
-                    member_fmt = sniff_bytes(member)
-                    edges.append(dict(parent_hash=parent, src_path=src, src_hash=src_hash, dst_path=dst,
-                                      dst_hash=dst_hash, original_path=name, size=len(member), method="ZIP",
-                                      fmt=member_fmt))
-                    if member_fmt in EXPANDABLE:
-                        children.append((dst, dst_hash, src_hash, member))
-                    else:
-                        leaves.append(dict(path=dst, hash=dst_hash, content=member))
-                stack.extend(reversed(children))
-        except ExpansionLimit:
-            raise
+                yield "edge", dict(parent_hash=parent, src_path=src, src_hash=src_hash, dst_path=dst, dst_hash=dst_hash, original_path=name,
+                                   size=None if name is None else member.size, method=method, fmt=fmt)
+                if fmt in by_name:
+                    yield from walk(dst, dst_hash, src_hash, member)
+                elif keep:
+                    yield "leaf", dict(path=dst, hash=dst_hash) | keep(dst, member)
         except Exception as e:
-            errors.append(dict(src_path=src if parent else path, error=f"{type(e).__name__}: {e}"))
-    return edges, leaves, errors
+            yield failed(own, e)
+
+    payload = Payload(lambda: io.BytesIO(data))
+    if payload_format(payload.head, decoders) in by_name:
+        yield from walk(top, sha(top), None, payload)
+
+
+def expand(path: str, data: bytes, decoders: tuple[Decoder, ...] = DECODERS, keep: Callable[[str, Payload], dict] | None = None) -> tuple[list[dict], ...]:
+    """The edges, leaves and errors of one blob as lists; see :func:`expanded`."""
+    found = {"edge": [], "leaf": [], "error": []}
+    for kind, row in expanded(path, data, decoders, keep):
+        found[kind].append(row)
+    return tuple(found.values())

@@ -2,20 +2,22 @@
 
 Files go to any file system that pyarrow has a driver for (mounted disks,
 HDFS, S3 and others), named by a path or URI. Each is written under a temporary
-name in its folder and then renamed, so a reader never sees a partial file.
+name and then renamed, so a reader never sees a partial file.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import re
 import uuid
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
 WRITE_SCHEMA = "path string, status string, on_disk_size bigint, error string"
-LONGEST_NAME = 200  # bytes of a file name; common file systems allow 255, and the temporary name adds to it
+LONGEST_NAME = 255  # bytes of a file name that common file systems allow
 
 
 def open_store(location: str):
@@ -59,6 +61,7 @@ class FileSink:
 
     def __init__(self, root: str):
         self.root = root
+        self.staging = f".staged-{uuid.uuid4().hex}"
         store, base = open_store(root)
         store.create_dir(base, recursive=True)
         marker = f"{base}/.{uuid.uuid4().hex}.start"
@@ -69,28 +72,79 @@ class FileSink:
 
     def write(self, rel: str | None, data: bytes | None) -> tuple[str, int | None, str | None]:
         """Write one payload; returns ``(status, size on disk, error)``."""
-        from pyarrow import fs
-
         below = _relative_target(rel)
         if below is None:
             return "rejected", None, "path leaves the root"
+        found = self._existing(below)
+        if found:
+            return found
+        partial = f"{below.rpartition('/')[0]}/.{uuid.uuid4().hex}.partial".lstrip("/")
+        _, error = self._put(partial, io.BytesIO(data or b""))
+        status = ("failed", None, error) if error else self.publish(rel, partial)
+        if status[0] == "failed":
+            self._remove(partial)
+        return status
+
+    def stage(self, stream: BinaryIO) -> tuple[str, int | None, str | None]:
+        """Write a stream of any size to a name of its own in this run's folder; returns ``(name, size, error)``."""
+        partial = f"{self.staging}/{uuid.uuid4().hex}"
+        return partial, *self._put(partial, stream)
+
+    def publish(self, rel: str | None, partial: str) -> tuple[str, int | None, str | None]:
+        """Give a staged file its path; returns the same as :meth:`write`."""
+        below = _relative_target(rel)
         store, base = open_store(self.root)
-        target = f"{base}/{below}"
-        partial = f"{target}.{uuid.uuid4().hex}.partial"
+        if below is None:
+            return "rejected", None, "path leaves the root"
         try:
-            found = store.get_file_info(target)
-            if found.type == fs.FileType.File:
-                return "skipped" if found.mtime_ns < self.started else "written", found.size, None
+            found = self._existing(below)
+            if found:
+                return found
+            target = f"{base}/{below}"
             store.create_dir(target.rpartition("/")[0], recursive=True)
-            with store.open_output_stream(partial) as f:
-                f.write(data or b"")
-            store.move(partial, target)
-            return "written", len(data or b""), None
+            store.move(f"{base}/{partial}", target)
+            return "written", store.get_file_info(target).size, None
         except Exception as e:
-            if store.get_file_info(partial).type == fs.FileType.File:
-                store.delete_file(partial)
             return "failed", None, f"{type(e).__name__}: {e}"
 
+    def finish(self) -> None:
+        """Remove this run's folder of staged files, with those that weren't published."""
+        from pyarrow import fs
+
+        store, base = open_store(self.root)
+        if store.get_file_info(f"{base}/{self.staging}").type == fs.FileType.Directory:
+            store.delete_dir(f"{base}/{self.staging}")
+
+    def _put(self, partial: str, stream: BinaryIO) -> tuple[int | None, str | None]:
+        store, base = open_store(self.root)
+        size = 0
+        try:
+            store.create_dir(f"{base}/{partial}".rpartition("/")[0], recursive=True)
+            with store.open_output_stream(f"{base}/{partial}") as f:
+                while part := stream.read(1 << 20):
+                    f.write(part)
+                    size += len(part)
+            return size, None
+        except Exception as e:
+            return None, f"{type(e).__name__}: {e}"
+
+    def _existing(self, below: str) -> tuple[str, int, None] | None:
+        from pyarrow import fs
+
+        store, base = open_store(self.root)
+        found = store.get_file_info(f"{base}/{below}")
+        if found.type != fs.FileType.File:
+            return None
+        return "skipped" if found.mtime_ns < self.started else "written", found.size, None
+
+    def _remove(self, partial: str) -> None:
+        """Remove what is left of a file that this call of :meth:`write` couldn't finish."""
+        from pyarrow import fs
+
+        store, base = open_store(self.root)
+        if store.get_file_info(f"{base}/{partial}").type == fs.FileType.File:
+            store.delete_file(f"{base}/{partial}")
+
 
 def sink_blobs(blobs: DataFrame, root: str, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """Write every payload under ``root`` (a folder every executor can reach).

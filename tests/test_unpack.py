@@ -1,14 +1,22 @@
 """Unpacked files, save histories and download lists against plain statements over whole tables."""
 
+import gzip
 import hashlib
+import io as streams
 import os
+import tarfile
+import zipfile
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from emberlog.operators import archives
+from emberlog.operators.unpack import unpack_files
 from emberlog.plans import assets, catalogs, io, params, snapshots
 from emberlog.plans.common import Game
+from emberlog.sources import containers
+from emberlog.sources.containers import Decoder
 from emberlog.sources.files import FileSink, open_store, sink_blobs
 
 
@@ -122,3 +130,70 @@ def test_bundles_hold_all_languages_in_one_document(spark, root):
         assert r["count"] == document["count"] == len(document["data"]) > 0
         assert set(document["text"]) == {"zhocn", "jpnjp", "engus"}
         assert all(set(f) == ({"name", "map_name"} if r["catalog"] in ("site", "boss") else {"name"}) for f in document["text"].values())
+
+
+def damaged_zip():
+    """A zip of three files made for these tests; the second one's checksum is wrong on purpose."""
+    data = streams.BytesIO()
+    with zipfile.ZipFile(data, "w") as z:
+        for name in ("one.txt", "two.txt", "three.txt"):
+            z.writestr(name, f"text of {name}")
+    return data.getvalue().replace(b"text of two.txt", b"text of tWo.txt")
+
+
+def test_readable_members_of_a_damaged_archive_are_kept(spark, tmp_dir):
+    blobs = spark.createDataFrame([("inst/a.zip", damaged_zip())], "path string, content binary")
+    records = archives.expansion_records(blobs)
+    assert {r["dst_path"] for r in archives.lineage_edges(records).collect()} == {"inst/one.txt", "inst/three.txt"}
+    assert [r["path"] for r in archives.quarantine(records, "src_path").collect()] == ["inst/two.txt"]
+    found = unpack_files(blobs, tmp_dir).collect()
+    assert {(r["path"], r["status"]) for r in found} == {("inst/one.txt", "written"), ("inst/three.txt", "written")}
+    assert sorted(os.listdir(tmp_dir)) == ["inst"] and sorted(os.listdir(f"{tmp_dir}/inst")) == ["one.txt", "three.txt"]
+
+
+def test_a_decoder_from_outside_adds_a_format(spark, tmp_dir):
+    def members(stream):
+        with tarfile.open(fileobj=stream, mode="r:") as archive:
+            for m in archive:
+                if m.isfile():
+                    yield m.name, lambda m=m: archive.extractfile(m)
+
+    def tar(files):
+        data = streams.BytesIO()
+        with tarfile.open(fileobj=data, mode="w") as archive:
+            for name, content in files.items():
+                entry = tarfile.TarInfo(name)
+                entry.size = len(content)
+                archive.addfile(entry, streams.BytesIO(content))
+        return data.getvalue()
+
+    decoder = Decoder("TAR", 257, b"ustar", members)
+    inner = tar({"deep.lua": b"\x1bLua"})
+    content = tar({"a.tar.gz": gzip.compress(inner), "b.zip": damaged_zip(), "n" * 240: b"x", "sub/inner.tar": inner})
+    blobs = spark.createDataFrame([("inst/all.tar", content), ("inst/plain", b"ustar")], "path string, content binary")
+    assert archives.expansion_records(blobs).count() == 0
+    edges = {(r["src_path"], r["dst_path"]): r for r in archives.lineage_edges(archives.expansion_records(blobs, [decoder])).collect()}
+    assert {k[1] for k in edges} == {"inst/a.tar.gz", "inst/b.zip", "inst/" + "n" * 240, "inst/sub/inner.tar", "inst/deep.lua", "inst/sub/deep.lua",
+                                     "inst/one.txt", "inst/three.txt"}
+    top, nested = edges["inst/all.tar", "inst/a.tar.gz"], edges["inst/a.tar.gz", "inst/deep.lua"]
+    assert (top["method"], top["parent_hash"], top["fmt"], nested["method"], nested["fmt"]) == ("TAR", None, "GZ", "TAR", "LUA")
+    assert nested["src_hash"] == top["dst_hash"] and nested["parent_hash"] == top["src_hash"]
+    assert {r["status"] for r in unpack_files(blobs, tmp_dir, [decoder]).collect()} == {"written"}
+    with open(f"{tmp_dir}/inst/{'n' * 240}", "rb") as f:
+        assert f.read() == b"x"
+
+
+def test_large_members_are_never_held_whole(monkeypatch):
+    # Two containers inside each other, larger than what may be kept in memory.
+    monkeypatch.setattr(containers, "KEPT_BYTES", 1000)
+    inner, outer = streams.BytesIO(), streams.BytesIO()
+    with zipfile.ZipFile(inner, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("zeros", bytes(3_000_000))
+        z.writestr("last", b"end")
+    with zipfile.ZipFile(outer, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("inner.zip", inner.getvalue() + b"")
+        z.writestr("z.gz", gzip.compress(gzip.compress(bytes(5000))))
+    held = []
+    edges, leaves, errors = containers.expand("a", outer.getvalue(), keep=lambda path, leaf: {"size": leaf.size, "held": held.append(leaf._kept)})
+    assert not errors and {(r["path"], r["size"]) for r in leaves} == {("/zeros", 3_000_000), ("/last", 3), ("/z", 5000)}
+    assert len(edges) == 5 and sum(h is not None for h in held) == 1
