@@ -158,23 +158,17 @@ def unpack_files(blobs: DataFrame, out_root: str, decoders: Sequence[Decoder] =
 CONVERSION_SCHEMA = "path string, status string, width int, height int, pixels_sha256 string, error string"
 
 
-def convert_all_icons(icon_ids: DataFrame, blobs: DataFrame, textures: DataFrame, out_root: str) -> DataFrame:
-    """Convert the icons of every install that has textures to PNG files under ``out_root``, with one log row per icon.
+def convert_textures(textures: DataFrame, out_root: str, blocks: bool = False) -> DataFrame:
+    """Write each texture (``path``, ``content``) as a PNG file to its path under ``out_root``, and log it.
 
-    Icons that the install already holds are 'skipped'. Missing or unreadable textures are 'failed', with the error.
+    Missing or unreadable textures are 'failed', with the error. Block-compressed ones are converted only with ``blocks``.
+    The log is saved, so nothing is written again when it is read.
     """
     import hashlib
 
     from emberlog.sources.arrow_rows import arrow_schema, to_batch
     from emberlog.sources.images import dds_to_rgba, png_bytes
 
-    installs = textures.select(F.substring_index("path", "/", 1).alias("install")).distinct()
-    ids = icon_ids.select("icon_id").dropna().distinct().agg(F.collect_list("icon_id").alias("ids"))  # one game's icons
-    icons = installs.withColumn("ids", ids.scalar()).select("install", F.explode("ids").alias("icon_id"))
-    place = lambda template: F.concat("install", _templated(template, icon_number(F.col("icon_id")), "/"))
-    icons = icons.select("install", "icon_id", place(ICON_TARGET).alias("path"), place(ICON_SOURCE).alias("source"))
-    todo = icons.join(blobs.select("path"), "path", "left_anti")
-    work = todo.join(textures.select(F.col("path").alias("source"), "content"), "source", "left").select("path", "content")
     schema, sink = arrow_schema(CONVERSION_SCHEMA), FileSink(out_root)
 
     def convert(batches):
@@ -185,7 +179,7 @@ def convert_all_icons(icon_ids: DataFrame, blobs: DataFrame, textures: DataFrame
                 try:
                     if not content.is_valid:
                         raise FileNotFoundError("no source texture")
-                    width, height, rgba = dds_to_rgba(content.as_py())
+                    width, height, rgba = dds_to_rgba(content.as_py(), blocks)
                     row["status"], _, row["error"] = sink.write(path, png_bytes(width, height, rgba))
                     if row["error"] is None:
                         row |= {"width": width, "height": height, "pixels_sha256": hashlib.sha256(rgba.tobytes()).hexdigest()}
@@ -195,6 +189,20 @@ def convert_all_icons(icon_ids: DataFrame, blobs: DataFrame, textures: DataFrame
             if out:
                 yield to_batch(out, schema)
 
-    log = cut_lineage(work.mapInArrow(convert, CONVERSION_SCHEMA))
+    return cut_lineage(textures.select("path", "content").mapInArrow(convert, CONVERSION_SCHEMA))
+
+
+def convert_all_icons(icon_ids: DataFrame, blobs: DataFrame, textures: DataFrame, out_root: str) -> DataFrame:
+    """Convert the icons of every install that has textures to PNG files under ``out_root``, with one log row per icon.
+
+    Icons that the install already holds are 'skipped'. Missing, unreadable and block-compressed textures are 'failed', with the error.
+    """
+    installs = textures.select(F.substring_index("path", "/", 1).alias("install")).distinct()
+    ids = icon_ids.select("icon_id").dropna().distinct().agg(F.collect_list("icon_id").alias("ids"))  # one game's icons
+    icons = installs.withColumn("ids", ids.scalar()).select("install", F.explode("ids").alias("icon_id"))
+    place = lambda template: F.concat("install", _templated(template, icon_number(F.col("icon_id")), "/"))
+    icons = icons.select("install", "icon_id", place(ICON_TARGET).alias("path"), place(ICON_SOURCE).alias("source"))
+    todo = icons.join(blobs.select("path"), "path", "left_anti")
+    log = convert_textures(todo.join(textures.select(F.col("path").alias("source"), "content"), "source", "left"), out_root)
     return icons.join(log, "path", "left").select(
         "install", "icon_id", "path", F.coalesce("status", F.lit("skipped")).alias("status"), "width", "height", "pixels_sha256", "error")

@@ -4,20 +4,23 @@ import gzip
 import hashlib
 import io as streams
 import os
+import struct
 import tarfile
 import zipfile
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from emberlog.operators import archives
-from emberlog.operators.unpack import unpack_files
+from emberlog.operators.unpack import convert_textures, unpack_files
 from emberlog.plans import assets, catalogs, io, params, snapshots
 from emberlog.plans.common import Game
 from emberlog.sources import containers
 from emberlog.sources.containers import Decoder
 from emberlog.sources.files import FileSink, open_store, sink_blobs
+from emberlog.sources.images import UnsupportedTexture, dds_to_rgba
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -197,3 +200,46 @@ def test_large_members_are_never_held_whole(monkeypatch):
     edges, leaves, errors = containers.expand("a", outer.getvalue(), keep=lambda path, leaf: {"size": leaf.size, "held": held.append(leaf._kept)})
     assert not errors and {(r["path"], r["size"]) for r in leaves} == {("/zeros", 3_000_000), ("/last", 3), ("/z", 5000)}
     assert len(edges) == 5 and sum(h is not None for h in held) == 1
+
+
+def plain_block(block, x, y):
+    """One pixel of a compressed block, by the formats' definitions."""
+    code = int.from_bytes(block[-4:], "little") >> 2 * (4 * y + x) & 3
+    first, second = (int.from_bytes(block[i:i + 2], "little") for i in (len(block) - 8, len(block) - 6))
+    widen = lambda c: [(c >> 11) * 8 + (c >> 13), (c >> 5 & 63) * 4 + (c >> 9 & 3), (c & 31) * 8 + (c >> 2 & 7)]
+    a, b, full = widen(first), widen(second), first > second or len(block) == 16
+    if code < 2:
+        pixel = [*(a, b)[code], 255]
+    elif full:
+        pixel = [*[(2 * p + q) // 3 if code == 2 else (p + 2 * q) // 3 for p, q in zip(a, b)], 255]
+    else:
+        pixel = [*[(p + q) // 2 for p, q in zip(a, b)], 255] if code == 2 else [0] * 4
+    if len(block) == 16:
+        p, q, code = block[0], block[1], int.from_bytes(block[2:8], "little") >> 3 * (4 * y + x) & 7
+        steps = 7 if p > q else 5
+        pixel[3] = p if code == 0 else q if code == 1 else {6: 0, 7: 255}[code] if steps == 5 and code > 5 else ((steps + 1 - code) * p + (code - 1) * q) // steps
+    return pixel
+
+
+@pytest.mark.parametrize("code, size", [(b"DXT1", 8), (b"DXT5", 16)])
+def test_block_textures(code, size):
+    # Random blocks, an image that isn't a multiple of a block, and a texture that ends too early.
+    width, height, blocks = 10, 7, np.random.default_rng(8).integers(0, 256, (6, size), np.uint8)
+    header = struct.pack("<4s4I", b"DDS ", 124, 0, height, width).ljust(80, b"\0") + struct.pack("<I4s", 4, code)
+    data = header.ljust(128, b"\0") + blocks.tobytes()
+    assert dds_to_rgba(data, blocks=True)[2].tolist() == [
+        [plain_block(blocks[y // 4 * 3 + x // 4].tobytes(), x % 4, y % 4) for x in range(width)] for y in range(height)]
+    for wrong in (data[:-1], data.replace(code, b"DXT3")):
+        with pytest.raises(UnsupportedTexture):
+            dds_to_rgba(wrong, blocks=True)
+    with pytest.raises(UnsupportedTexture):
+        dds_to_rgba(data)
+
+
+def test_textures_are_written_and_logged(spark, tmp_dir):
+    header = struct.pack("<4s4I", b"DDS ", 124, 0, 4, 4).ljust(80, b"\0") + struct.pack("<I4s", 4, b"DXT1")
+    red = header.ljust(128, b"\0") + struct.pack("<HHI", 0xF800, 0, 0)
+    log = convert_textures(spark.createDataFrame([("a.png", red), ("b.png", b"text"), ("c.png", None)], "path string, content binary"), tmp_dir, blocks=True)
+    found = {r["path"]: r for r in log.collect()}
+    assert (found["a.png"]["status"], found["a.png"]["pixels_sha256"]) == ("written", hashlib.sha256(b"\xff\0\0\xff" * 16).hexdigest())
+    assert {found[p]["status"] for p in ("b.png", "c.png")} == {"failed"} and os.listdir(tmp_dir) == ["a.png"]
