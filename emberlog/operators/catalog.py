@@ -168,13 +168,15 @@ def boss_catalog(place_params: DataFrame, names: DataFrame, table: DataFrame, la
 
 
 def item_catalog_full(
-    item_params: DataFrame, table: DataFrame, manifest: DataFrame, param: str, tag: str, langs: Sequence[str] = LANGS
+    item_params: DataFrame, table: DataFrame, manifest: DataFrame | None, param: str, tag: str, langs: Sequence[str] = LANGS
 ) -> DataFrame:
-    """Weapons or goods: id, icon, raw type code, names and the icon's relative path."""
+    """Weapons or goods: id, icon, raw type code, names and the icon's relative path (no path without ``manifest``)."""
     items = item_params.filter(F.col("param") == param).select(
         "id", "icon_id", F.col("type_code").alias("type")
     )
     rows = _localize(items, table, tag, "id", "name", langs)
+    if manifest is None:
+        return rows
     icons = manifest.select(F.col("icon_id").alias("__icon"), "path")
     return rows.join(icons, rows["icon_id"] == icons["__icon"], "left").drop("__icon")
 

@@ -25,6 +25,7 @@ EMPTY_SPELL = 4294967295  # spell id of an empty spell slot
 
 
 MAX_BROADCAST_SAVES = 5_000_000  # winner keys shipped to every task at most (about 16 bytes each)
+MAX_LISTED_FILES = 10_000  # files to open that are named in a filter; with more, all are opened
 _TIME_SLOTS = 10**17  # order key = version * 10^17 + (10^17 - 1 - poll micros): one decimal, hash-aggregatable
 
 
@@ -47,11 +48,12 @@ def _order_key(snapshots: DataFrame) -> Column:
 
 
 def _with_row_id(snapshots: DataFrame) -> DataFrame | None:
-    """Adds ``__row``, a hash of the physical row (file and row index); None if not a file scan."""
+    """Adds ``__file`` and ``__row``, hashes of the file and of the row's place in it; None if not a file scan."""
     try:
         if not snapshots.inputFiles():
             return None
-        return snapshots.withColumn("__row", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+        return snapshots.withColumn("__file", F.xxhash64("_metadata.file_path")).withColumn(
+            "__row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     except Exception:
         return None
 
@@ -78,10 +80,10 @@ def latest_snapshots(snapshots: DataFrame, max_broadcast: int = MAX_BROADCAST_SA
     """Full rows of each save's newest loaded snapshot, exactly one per save.
 
     For a file scan, every poll gets a physical row id; per save a hash
-    aggregate keeps the id of the best poll (``max_by`` under one decimal
+    aggregate keeps the file and id of the best poll (``max_by`` under one decimal
     order key, partially aggregated, so a save holding many polls never
     gathers in one task); the keys are written once to the checkpoint folder,
-    so sizing them and joining them costs one aggregation. A left-semi join on ``(save_id, row id)`` then
+    so sizing them and joining them costs one aggregation. Then only the files that hold a best poll are opened. A left-semi join on ``(save_id, row id)`` then
     brings back exactly the winning rows: with a size-checked broadcast of the
     keys when they fit, so the snapshot table is read once and never
     shuffled. Exact repeats of a poll have different row ids, so one wins.
@@ -92,10 +94,16 @@ def latest_snapshots(snapshots: DataFrame, max_broadcast: int = MAX_BROADCAST_SA
     if tagged is None:
         return _latest_by_key(snapshots, max_broadcast)
     loaded = tagged.filter(F.col("exists") & F.col("profiles").isNotNull())
-    keys = cut_lineage(loaded.groupBy("save_id").agg(F.max_by("__row", _order_key(loaded)).alias("__row")))
+    newest = [F.max_by(c, _order_key(loaded)).alias(c) for c in ("__row", "__file")]
+    keys = cut_lineage(loaded.groupBy("save_id").agg(*newest))
+    # A filter on nothing but the file's name is applied when files are listed, so the others aren't opened.
+    files = [r["__file"] for r in keys.select("__file").distinct().limit(MAX_LISTED_FILES + 1).collect()]
+    if len(files) <= MAX_LISTED_FILES:
+        loaded = loaded.where(F.xxhash64("_metadata.file_path").isin(files)) if files else loaded
+    keys = keys.drop("__file")
     if keys.count() <= max_broadcast:
         keys = F.broadcast(keys)
-    return loaded.join(keys, ["save_id", "__row"], "left_semi").drop("__row")
+    return loaded.join(keys, ["save_id", "__row"], "left_semi").drop("__row", "__file")
 
 
 def _latest_by_key(snapshots: DataFrame, max_broadcast: int) -> DataFrame:
@@ -462,16 +470,11 @@ def selected_slot_info(progress: DataFrame) -> DataFrame:
 def snapshot_status(snapshots: DataFrame, keys: DataFrame, as_of: int) -> DataFrame:
     """Per watched path: its last poll, the file's age, and missing, stale or current.
 
-    Polls of one path at the same instant are ordered by save id (the larger
-    wins). The last poll is found with ``max_by`` of primitive columns under one
-    decimal order key, a hash aggregate with partial aggregation.
+    Of polls of one path at the same instant the last is that with the largest save id, then version, then size. All columns
+    come from that one poll.
     """
-    ts = F.col("polled_at")
-    micros = F.unix_micros(ts) if dict(snapshots.dtypes).get("polled_at") == "timestamp" else _poll_micros(ts)
-    order = micros.cast("decimal(38,0)") * F.lit(str(10**19)).cast("decimal(38,0)") + F.col("save_id").cast("decimal(38,0)")
-    last = snapshots.groupBy("path").agg(
-        *[F.max_by(c, order).alias(c) for c in ("save_id", "exists", "last_modified", "file_size")]
-    )
+    fields = ("save_id", "last_modified", "file_size", "exists")
+    last = snapshots.groupBy("path").agg(F.max(F.struct("polled_at", *fields)).alias("p")).select("path", *[f"p.{c}" for c in fields])
     loaded = keys.select("save_id", F.col("last_modified").alias("loaded_version"))
     j = last.join(loaded, "save_id", "left")
     missing = ~F.col("exists")

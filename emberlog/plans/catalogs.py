@@ -195,8 +195,8 @@ def _keyed_catalogs(g: Game) -> dict:
     return {
         "site": (g.published("site"), "eventflag_id"),
         "boss": (g.published("boss"), "eventflag_id"),
-        "weapon": (g.published("weapon"), "id"),
-        "goods": (g.published("goods"), "id"),
+        "weapon": (g.published("weapon", icons=False), "id"),
+        "goods": (g.published("goods", icons=False), "id"),
     }
 
 
@@ -306,7 +306,7 @@ def lookup_text(spark: SparkSession, root: str) -> DataFrame:
     from emberlog.operators.catalog import lookup_text as lt
 
     return lt(
-        {c: (g.published(c), g.texts(c)) for c in ("weapon", "goods")}, g.langs
+        {c: (g.published(c, icons=False), g.texts(c)) for c in ("weapon", "goods")}, g.langs
     )
 
 

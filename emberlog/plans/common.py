@@ -135,15 +135,19 @@ class Game:
     def manifest(self) -> DataFrame:
         return self._memo("manifest", lambda: ast.asset_manifest(self.icon_ids, self.table("blobs"), self.install))
 
+    def items(self, catalog: str, icons: bool = True) -> DataFrame:
+        """The full 'weapon' or 'goods' catalog. Without ``icons`` it has no icon path, and no file contents are read for it."""
+        param, tag = {"weapon": ("WeaponParam", "WeaponName"), "goods": ("GoodsParam", "GoodsName")}[catalog]
+        return self._memo(f"{catalog}_items:{icons}", lambda: cat.item_catalog_full(
+            self.table("item_params"), self.messages, self.manifest if icons else None, param, tag, self.langs))
+
     @property
     def weapon_full(self) -> DataFrame:
-        return self._memo("weapon_full", lambda: cat.item_catalog_full(
-            self.table("item_params"), self.messages, self.manifest, "WeaponParam", "WeaponName", self.langs))
+        return self.items("weapon")
 
     @property
     def goods_full(self) -> DataFrame:
-        return self._memo("goods_full", lambda: cat.item_catalog_full(
-            self.table("item_params"), self.messages, self.manifest, "GoodsParam", "GoodsName", self.langs))
+        return self.items("goods")
 
     # -- published rows (texts still attached)
     @property
@@ -154,18 +158,17 @@ class Game:
     def boss_kept(self) -> DataFrame:
         return self._memo("boss_kept", lambda: cat.publish_boss(self.boss_full, self.table("block_map"), self.langs))
 
-    @property
-    def weapon_kept(self) -> DataFrame:
-        return self._memo("weapon_kept", lambda: cat.publish_items(self.weapon_full))
-
-    @property
-    def goods_kept(self) -> DataFrame:
-        return self._memo("goods_kept", lambda: cat.publish_goods(self.goods_full))
+    def kept(self, catalog: str, icons: bool = True) -> DataFrame:
+        """Published rows of one catalog with their texts; see :meth:`items` for ``icons``."""
+        if catalog in ("site", "boss"):
+            return getattr(self, f"{catalog}_kept")
+        publish = {"weapon": cat.publish_items, "goods": cat.publish_goods}[catalog]
+        return self._memo(f"{catalog}_kept:{icons}", lambda: publish(self.items(catalog, icons)))
 
-    def published(self, catalog: str) -> DataFrame:
-        """Data rows of one published catalog ('site', 'boss', 'weapon', 'goods')."""
+    def published(self, catalog: str, icons: bool = True) -> DataFrame:
+        """Data rows of one published catalog ('site', 'boss', 'weapon', 'goods'); items have no path without ``icons``."""
         cols = {"site": cat.SITE_DATA, "boss": cat.BOSS_DATA, "weapon": cat.WEAPON_DATA, "goods": cat.GOODS_DATA}[catalog]
-        return getattr(self, f"{catalog}_kept").select(*cols)
+        return self.kept(catalog, icons).select(*[c for c in cols if icons or c != "path"])
 
     def texts(self, catalog: str) -> DataFrame:
         fields = {
@@ -174,7 +177,7 @@ class Game:
             "weapon": {"name": "id"},
             "goods": {"name": "id"},
         }[catalog]
-        return cat.text_maps(getattr(self, f"{catalog}_kept"), catalog, fields, self.langs)
+        return cat.text_maps(self.kept(catalog, icons=False), catalog, fields, self.langs)
 
     @property
     def flag_catalog(self) -> DataFrame:

@@ -156,9 +156,9 @@ def equipment_report(spark: SparkSession, root: str) -> DataFrame:
 
     s = Saves(Game(spark, root))
     g = s.g
-    names = lookup_text({c: (g.published(c), g.texts(c)) for c in ("weapon", "goods")}, g.langs)
+    names = lookup_text({c: (g.published(c, icons=False), g.texts(c)) for c in ("weapon", "goods")}, g.langs)
     display = names.filter(F.col("lang") == "engus").select("catalog", "id", "text")
-    return snap.equipment_report(snap.loadout(s.details), g.published("weapon"), g.published("goods"), display)
+    return snap.equipment_report(snap.loadout(s.details), g.published("weapon", icons=False), g.published("goods", icons=False), display)
 
 
 # DuckDB statements of what some of these queries return; the tests compare each query with its statement.

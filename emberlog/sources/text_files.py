@@ -113,6 +113,8 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
                 batch = pd.concat([pd.DataFrame({"line": [header]}), batch], ignore_index=True)
                 first = False
             yield batch
+        if first:
+            yield pd.DataFrame({"line": [header]})
 
     body.mapInPandas(with_header, "line string").write.mode("overwrite").option("lineSep", "\n").text(path)
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from emberlog.session import cut_lineage
+
 ACCEPTED_SCHEMA = "save_id bigint, last_modified bigint, polled_at timestamp_ntz"
 VERSION_STATE_SCHEMA = "last_modified bigint"
 
@@ -32,20 +34,20 @@ def loaded_polls(polls: DataFrame) -> DataFrame:
 
 
 def _accept_newer(key, pdfs, state):
-    """Per save: accept rows whose version beats the last accepted one, in poll order."""
+    """Per save: accept rows whose version beats the last accepted one, in poll order. Rows without a version never do."""
     import pandas as pd
 
     last = state.get[0] if state.exists else None
-    out = []
     polls = pd.concat(list(pdfs))  # a save's polls can span Arrow batches, and order holds over all of them
-    for lm, at in polls.sort_values(["polled_at", "last_modified"])[["last_modified", "polled_at"]].itertuples(index=False):
-        if last is None or lm > last:
-            last = int(lm)
-            out.append((key[0], last, at))
-    if last is not None:
-        state.update((last,))
-    if out:
-        yield pd.DataFrame(out, columns=["save_id", "last_modified", "polled_at"])
+    polls = polls.dropna(subset="last_modified").astype({"last_modified": "int64"}).sort_values(["polled_at", "last_modified"])
+    if polls.empty:
+        return
+    versions = polls["last_modified"]
+    lowest = versions.min() - 1 if last is None else last
+    accepted = polls[versions > versions.cummax().shift(fill_value=lowest).clip(lower=lowest)]
+    state.update((int(max(versions.max(), lowest)),))
+    if len(accepted):
+        yield accepted.assign(save_id=key[0])
 
 
 def accepted_versions(polls: DataFrame) -> DataFrame:
@@ -74,57 +76,38 @@ def run_to_table(stream: DataFrame, sink: str, checkpoint: str, mode: str = "app
 # ---------------------------------------------------------------- progress report
 
 
-def progress_batch_writer(report: str, build: Callable[[DataFrame], DataFrame]):
-    """``foreachBatch`` function keeping a versioned per-save report current.
+def current_report(spark: SparkSession, report: str) -> DataFrame:
+    """The served report: per save, the rows of its highest version."""
+    df = spark.read.parquet(report)
+    top = df.groupBy("save_id").agg(F.max("last_modified").alias("__top"))
+    return df.join(top, "save_id").filter(F.col("last_modified") == F.col("__top")).drop("__top", "batch_id")
+
 
-    For each micro-batch: the newest loaded poll per save in the batch is
-    compared with the version already served (the report written by earlier
-    batches); saves with a newer version get fresh rows from ``build``, written
-    under ``batch_id=<id>`` with overwrite, so a replayed batch rewrites the
+def run_progress_stream(polls: DataFrame, report: str, checkpoint: str, build: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep a versioned per-save report current over everything available now, then stop.
+
+    The last accepted version of each save is the stream's state, so no batch reads what earlier ones wrote. Only light columns
+    pass through it. A batch then opens just the files that hold newly accepted polls, and ``build`` makes report rows
+    of the newest one per save. They are written under ``batch_id=<id>`` with overwrite, so a replayed batch rewrites the
     same partition. Readers take, per save, the rows of its highest version.
     """
     import os
+    from urllib.parse import unquote
+
+    from emberlog.operators.snapshots import latest_snapshots
+
+    schema = polls.schema
+    light = loaded_polls(polls).select("save_id", "last_modified", "polled_at", F.col("_metadata.file_path").alias("file"))
+    accepted = light.groupBy("save_id").applyInPandasWithState(
+        _accept_newer, ACCEPTED_SCHEMA + ", file string", VERSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        from emberlog.operators.snapshots import latest_snapshots
-
-        snaps = latest_snapshots(batch)
-        served = served_versions(spark, report, before_batch=batch_id)
-        if served is not None:
-            snaps = snaps.join(served, "save_id", "left").filter(
-                F.col("served").isNull() | (F.col("last_modified") > F.col("served"))
-            ).drop("served")
-        rows = build(snaps)
+        newest = cut_lineage(batch.groupBy("save_id").agg(F.max("last_modified").alias("last_modified"), F.max_by("file", "last_modified").alias("file")))
+        files = [unquote(r["file"]) for r in newest.select("file").distinct().collect()]
+        landed = spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+        rows = build(latest_snapshots(landed).join(newest.select("save_id", "last_modified"), ["save_id", "last_modified"], "left_semi"))
         rows.write.mode("overwrite").parquet(os.path.join(report, f"batch_id={batch_id}"))
 
-    return write
-
-
-def served_versions(spark: SparkSession, report: str, before_batch: int | None = None) -> DataFrame | None:
-    """Highest version per save already written to the report (optionally before a batch)."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        df = spark.read.parquet(report)
-    except AnalysisException:
-        return None
-    if before_batch is not None:
-        df = df.filter(F.col("batch_id") < before_batch)
-    return df.groupBy("save_id").agg(F.max("last_modified").alias("served"))
-
-
-def current_report(spark: SparkSession, report: str) -> DataFrame:
-    """The served report: per save, the rows of its highest version."""
-    df = spark.read.parquet(report)
-    top = df.groupBy("save_id").agg(F.max("last_modified").alias("__top"))
-    return df.join(top, "save_id").filter(F.col("last_modified") == F.col("__top")).drop("__top", "batch_id")
-
-
-def run_progress_stream(polls: DataFrame, report: str, checkpoint: str, build: Callable[[DataFrame], DataFrame]) -> None:
-    """Run the versioned progress report over everything available now, then stop."""
-    q = (
-        polls.writeStream.foreachBatch(progress_batch_writer(report, build))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    q = accepted.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()

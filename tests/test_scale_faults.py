@@ -1,6 +1,7 @@
 """Results that must not depend on how rows are cut into partitions, batches or documents."""
 
 import datetime as dt
+import glob
 import gzip
 import io
 import zipfile
@@ -13,6 +14,7 @@ from emberlog.operators import archives as arc
 from emberlog.operators import catalog as cat
 from emberlog.operators import snapshots as snap
 from emberlog.plans.common import Game
+from emberlog.sources import text_files
 from emberlog.sources.containers import expand
 from emberlog.streaming.requests import _accept_requests
 from emberlog.streaming.snapshots import _accept_newer
@@ -94,3 +96,52 @@ def test_profile_reports_do_not_read_bitmaps(spark, sf001):
                    plans.latest_snapshots):
         plan = report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "event_flags" not in plan, report.__name__
+
+
+POLLS = "save_id long, path string, polled_at timestamp_ntz, exists boolean, last_modified long, file_size long, profiles array<string>"
+
+
+def test_only_files_with_newest_polls_are_opened(spark, tmp_dir):
+    at = lambda minute: dt.datetime(2026, 1, 1) + dt.timedelta(minutes=minute)
+    for k in range(3):
+        rows = [(i, f"p{i}", at(k), True, 10 + k, 5, ["p"]) for i in range(4)]
+        spark.createDataFrame(rows, POLLS).coalesce(1).write.parquet(f"{tmp_dir}/polls/day={k}")
+    latest = snap.latest_snapshots(spark.read.parquet(f"{tmp_dir}/polls"))
+    for old in glob.glob(f"{tmp_dir}/polls/day=[01]/*.parquet"):
+        with open(old, "wb") as f:  # anything that opens these files now fails
+            f.write(b"broken on purpose")
+    assert [r["last_modified"] for r in latest.collect()] == [12] * 4
+
+
+def test_tied_polls_give_one_whole_row(spark):
+    at = dt.datetime(2026, 1, 1)
+    rows = [(1, "p", at, True, 100, 9, None), (1, "p", at, True, 200, 3, None), (1, "p", at, True, 200, 2, None), (1, "p", at, True, 150, 7, None)]
+    for order in (rows, rows[::-1]):
+        status = snap.snapshot_status(spark.createDataFrame(order, POLLS), spark.createDataFrame([], "save_id long, last_modified long"), 1000)
+        assert [(r["last_modified"], r["file_size"]) for r in status.collect()] == [(200, 3)]
+
+
+def test_polls_without_a_version_are_not_accepted():
+    at = dt.datetime(2026, 1, 1)
+    polls = lambda *versions: iter([pd.DataFrame({"last_modified": versions, "polled_at": [at] * len(versions)})])
+    state = State()
+    assert not list(_accept_newer((7,), polls(None), state)) and not state.exists
+    assert [r for df in _accept_newer((7,), polls(None, 3.0), state) for r in df["last_modified"]] == [3]
+    assert not list(_accept_newer((7,), polls(None, 2.0, 3.0), state)) and state.get == (3,)
+
+
+def test_an_empty_catalog_has_a_header(spark, tmp_dir):
+    text_files.write_csv(spark.createDataFrame([], "id long, name string"), f"{tmp_dir}/empty", files=1)
+    assert [r["value"] for r in spark.read.text(f"{tmp_dir}/empty").collect()] == ['"id","name"']
+    text_files.write_csv(spark.range(2), f"{tmp_dir}/few", files=4)
+    for file in glob.glob(f"{tmp_dir}/few/*.txt"):
+        with open(file) as f:
+            assert f.readline() == '"id"\n'
+
+
+def test_text_queries_do_not_read_file_contents(spark, sf001):
+    from emberlog.plans import catalogs, snapshots as plans
+
+    for query in (catalogs.text_maps, catalogs.lookup_text, catalogs.key_uniqueness_audit, plans.equipment_report):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "content" not in plan, query.__name__
