@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,32 @@ def layout_paths(layout: dict) -> list[str]:
 
 
 def schema_fingerprint(records: DataFrame, paths: list[str]) -> Column:
-    """A hash of those of the nested field ``paths`` that a record fills, sorted; null fields don't count."""
-    there = {p: f.name for f in records.schema.fields for p in field_paths(f.dataType, f.name)}
-    return F.xxhash64(F.concat_ws("\n", *[F.when(F.col(f"`{there[p]}`").isNotNull(), F.lit(p)) for p in sorted(paths) if p in there]))
+    """A hash of those of the nested field ``paths`` that a record fills, sorted; null fields and empty lists don't count."""
+    fields = {p: f for f in records.schema.fields for p in field_paths(f.dataType, f.name)}
+
+    def filled(path: str) -> Column:
+        value = F.col(f"`{fields[path].name}`")
+        return F.size(value) > 0 if isinstance(fields[path].dataType, ArrayType) else value.isNotNull()
+
+    return F.xxhash64(F.concat_ws("\n", *[F.when(filled(p), F.lit(p)) for p in sorted(paths)]))
+
+
+def layouts_by_fingerprint(records: DataFrame, layouts: dict[str, dict]) -> tuple[list[str], Column]:
+    """The field paths of all ``layouts`` that ``records`` can have, and a map from every fingerprint of them to its layout.
+
+    The map covers each combination of a record's filled columns, so it suits layouts with up to about a dozen columns.
+    """
+    columns = {p: f.name for f in records.schema.fields for p in field_paths(f.dataType, f.name)}
+    possible = {label: layout_paths(layout) for label, layout in layouts.items() if set(layout_paths(layout)) <= columns.keys()}
+    paths = sorted({p for own in possible.values() for p in own})
+    names, found = sorted({columns[p] for p in paths}), []
+    for n in range(1, len(names) + 1):
+        for filled in combinations(names, n):
+            there = [p for p in paths if columns[p] in filled]
+            fitting = [label for label, own in possible.items() if set(own) <= set(there)]
+            if fitting:
+                found += [F.xxhash64(F.lit("\n".join(there))), F.lit(max(fitting, key=lambda label: len(possible[label])))]
+    return paths, F.create_map(*found) if found else F.lit(None).cast("map<long, string>")
 
 
 def _turn_mapping(layout: dict) -> Callable[[Column], Column]:
@@ -60,23 +84,21 @@ def _turn_mapping(layout: dict) -> Callable[[Column], Column]:
 def canonical_turns(records: DataFrame, into: str = "turns", layouts: dict[str, dict] = LAYOUTS) -> DataFrame:
     """``records`` with ``layout``, the name of the layout their fields match, and the turns it maps to.
 
-    A table may hold records of several layouts. A record has the layout with the most fields among those whose fields it
-    fills, the first of ``layouts`` between equals; its other fields are ignored. Turns have a role and a text; null texts are empty and null roles are empty. Records that match no layout get
-    null for both. Columns named ``layout`` and ``into`` are replaced.
+    A table may hold records of several layouts. A record's fingerprint selects the layout with the most fields among those whose
+    fields it fills, the first of ``layouts`` between equals; its other fields are ignored. Empty lists don't count as filled. Turns
+    have a role and a text; null texts are empty and null roles are empty. Records that match no layout get null for both. Columns named ``layout`` and ``into`` are replaced.
     """
-    there = {p for f in records.schema.fields for p in field_paths(f.dataType, f.name)}
-    name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
-    for label, layout in sorted(reversed(layouts.items()), key=lambda item: len(layout_paths(item[1]))):
-        paths = layout_paths(layout)
-        if not set(paths) <= there:
+    paths, known = layouts_by_fingerprint(records, layouts)
+    name, turns = F.try_element_at(known, schema_fingerprint(records, paths)), F.lit(None).cast(TURNS)
+    for label, layout in layouts.items():
+        if not set(layout_paths(layout)) <= set(paths):
             continue
-        matches = schema_fingerprint(records, paths) == F.xxhash64(F.lit("\n".join(sorted(paths))))
         if "list" in layout:
             made = F.transform(F.col(layout["list"]), _turn_mapping(layout))
         else:
             made = F.array(*[F.struct(F.lit(role).alias("role"), F.concat_ws("\n", *[F.when(F.col(f"`{f}`") != "", F.col(
                 f"`{f}`").cast("string")) for f in parts]).alias("text")) for role, parts in layout["turns"]])
-        name, turns = F.when(matches, label).otherwise(name), F.when(matches, made).otherwise(turns)
+        turns = F.when(name == label, made).otherwise(turns)
     return records.withColumns({"layout": name, into: turns})
 
 

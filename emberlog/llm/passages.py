@@ -17,6 +17,9 @@ GRAM = 32
 BASE = 0x9E3779B97F4A7C15
 COMMON_BITS = 20
 SAMPLE_DOCS = 1000
+PART_BYTES = 4 << 20
+"""Bytes of a long text that are hashed at once."""
+
 WINDOWS_AT_ONCE = 100_000
 """Windows sorted at once, unless more have the same leading bytes. Few fit the processor's cache, which sorts them faster."""
 
@@ -80,8 +83,8 @@ def _runs(texts: pa.Array, size: int, common: np.ndarray) -> dict[str, np.ndarra
     its gram and of all bytes of the run."""
     found = {k: [] for k in ("row", "first", "last", "at", "gram", "context")}
     data, starts = _laid_out(texts)
-    # A text longer than a slice is cut into parts that overlap by one window.
-    step = (1 << 26) - size
+    # Long texts are cut into parts that overlap by one window.
+    step = PART_BYTES
     for lo in range(0, max(1, len(data)), step):
         part = data[lo:lo + step + size - 1]
         if len(part) < size:
@@ -149,10 +152,11 @@ def _common_grams(texts: DataFrame, size: int) -> np.ndarray:
     def run(batches):
         for batch in text_slices(batches, "text"):
             for text in batch.column("text"):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                if len(data) >= size:
-                    bits = np.unique(Suffixes(data).grams() & np.uint64((1 << COMMON_BITS) - 1)).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays([pa.array(bits)], ["bits"])
+                data = np.frombuffer(text.as_py(), np.uint8)
+                parts = [data[lo:lo + PART_BYTES + GRAM - 1] for lo in range(0, len(data) - size + 1, PART_BYTES)]
+                bits = [np.unique(Suffixes(part).grams() & np.uint64((1 << COMMON_BITS) - 1)).astype(np.int32) for part in parts if len(part) >= GRAM]
+                if bits:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(bits)))], ["bits"])
 
     sample = texts.select("text").limit(SAMPLE_DOCS).mapInArrow(run, "bits int").groupBy("bits").count()
     marks = np.zeros(1 << COMMON_BITS, bool)
@@ -198,8 +202,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     and sorted there. Runs with equal leading bytes meet in one partition, so nothing is missed at its boundaries. Where more
     than ``contexts_at_once`` different runs have the same leading bytes, their windows are counted by hash instead.
     """
-    # Decoding the text in Python must not change its bytes, so the hashes are taken from the column as it is.
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    # Texts are only bytes here, so they needn't be valid UTF-8.
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"))
     texts = texts.select("id", F.xxhash64("text").alias("version"), "text")
     kind = texts.schema["id"].dataType.simpleString()
     marks = texts.sparkSession.sparkContext.broadcast(np.packbits(_common_grams(texts, size)))
@@ -232,7 +236,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in batches:
             rows = []
             for i, version, text, found in zip(*[c.to_pylist() for c in batch.columns]):
-                data = text.encode()
+                data = text
                 rows += [(i, version, r["first"], r["n"], r["frequent"], data[r["at"]:r["at"] + GRAM], data[r["first"]:r["last"] + size]) for r in found]
             columns = list(zip(*rows)) or [[]] * 7
             kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
@@ -278,7 +282,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in batches:
             kept, merged = [], []
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
-                data, joined = text.as_py().encode(), []
+                data, joined = text.as_py(), []
                 for s in sorted(spans or [], key=lambda s: s["start"]):
                     if joined and s["start"] <= joined[-1]["stop"]:
                         joined[-1]["stop"] = max(joined[-1]["stop"], s["stop"])

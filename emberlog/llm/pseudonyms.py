@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from hashlib import blake2b
 from math import isqrt, prod
 from string import ascii_letters, digits, hexdigits
@@ -24,7 +24,8 @@ PATTERNS = re.compile(r"""
   | (?P<iban>(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))
   | (?P<date>(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d-]|\.\d))
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d))
-  | (?P<phone>(?<!\d)(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\)\ |\d{3}-)\d{3}-\d{4})(?!\d))
+  | (?P<phone>(?<!\d)(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\)\ |\d{3}-)\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?!\d|\.\d))
+  | (?P<abroad>(?<![\d+])\+[2-9]\d{0,2}(?:[ .-]?\(?\d{1,8}\)?){1,5}(?!\d))
   | (?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
   | (?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))
 """, re.VERBOSE)
@@ -91,11 +92,13 @@ def _iban_rest(text: str) -> int:
 
 
 def _card(text: str, key: bytes, back: bool) -> str | None:
-    number = re.sub(r"\D", "", text)
-    if _luhn(number) or not number.strip("0"):
-        return None
-    body = f"{permute(int(number[:-1]), 10 ** (len(number) - 1), key, 'card', back, bool):0{len(number) - 1}d}"
-    return _refill(text, body + str(-_luhn(body + "0") % 10))
+    """Short numbers can stand beside a card number. If all of them together fail the check digit, the last ones are left out."""
+    for end in reversed([m.end() for m in re.finditer(r"\d+", text)]):
+        number = re.sub(r"\D", "", text[:end])
+        if len(number) >= 13 and not _luhn(number) and number.strip("0"):
+            body = f"{permute(int(number[:-1]), 10 ** (len(number) - 1), key, 'card', back, bool):0{len(number) - 1}d}"
+            return _refill(text[:end], body + str(-_luhn(body + "0") % 10))
+    return None
 
 
 def _iban(text: str, key: bytes, back: bool) -> str | None:
@@ -115,6 +118,18 @@ def _phone(text: str, key: bytes, back: bool) -> str | None:
     return ("+1" if text[0] == "+" else "") + _refill(text[2:] if text[0] == "+" else text, f"{new:010d}")
 
 
+def _abroad(text: str, key: bytes, back: bool) -> str | None:
+    """Numbers of 8 to 15 digits keep their country code: the digits up to the first separator, or two if there is none."""
+    number, first = re.sub(r"\D", "", text), re.match(r"\d+", text[1:])[0]
+    if not 8 <= len(number) <= 15:
+        return None
+    code = number[:len(first) if len(first) <= 3 else 2]
+    rest = number[len(code):]
+    low = 10 ** (len(rest) - 1)
+    new = permute(int(rest), 10 * low, key, "abroad" + code, back, lambda v: (v < low) == (rest[0] == "0"))
+    return _refill(text, f"{code}{new:0{len(rest)}d}")
+
+
 def _ssn(text: str, key: bytes, back: bool) -> str | None:
     real = lambda v: 0 < v // 10**6 < 900 and v // 10**6 != 666 and v // 10**4 % 100 > 0 and v % 10**4 > 0
     number = int(text.replace("-", ""))
@@ -130,16 +145,21 @@ def _ip(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _date(text: str, key: bytes, back: bool) -> str | None:
-    """Dates written day first, or month first where only that is a real date, keep their order of parts."""
-    a, b, c = map(int, re.split(r"[./-]", text))
-    orders = [lambda d: f"{d:%Y-%m-%d}"] if text[4] == "-" else [lambda d: f"{d:%d}{text[2]}{d:%m}{text[5]}{d:%Y}"]
+    """Dates keep their order of parts: year first, day first, or month first where the second part can only be a day.
+
+    Days after the twelfth stay after it, so that a pseudonym is read in the same order as the original.
+    """
+    order = "%Y-%m-%d" if text[4] == "-" else f"%m{text[2]}%d{text[5]}%Y" if int(text[3:5]) > 12 else f"%d{text[2]}%m{text[5]}%Y"
     try:
-        day = (date(a, b, c) if text[4] == "-" else date(c, b, a)).toordinal()
+        day = datetime.strptime(text, order).toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    return orders[0](date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back)))
+    late = lambda v: date.fromordinal(FIRST_DAY + v).day > 12
+    same = late(day - FIRST_DAY)
+    new = permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back, lambda v: late(v) == same)
+    return date.fromordinal(FIRST_DAY + new).strftime(order)
 
 
 def _email(text: str, key: bytes, back: bool) -> str | None:
@@ -147,40 +167,58 @@ def _email(text: str, key: bytes, back: bool) -> str | None:
     return _permute_characters(name, key, "email", back) + dot + ending
 
 
-RULES = {"card": _card, "iban": _iban, "phone": _phone, "ssn": _ssn, "ip": _ip, "date": _date, "email": _email}
+RULES = {"card": _card, "iban": _iban, "phone": _phone, "abroad": _abroad, "ssn": _ssn, "ip": _ip, "date": _date, "email": _email}
+
+
+def _rule(kind: str, value: str, key: bytes, back: bool) -> str | None:
+    if kind == "secret":
+        return _permute_characters(value, key, kind, back, all(c in hexdigits for c in value))
+    return RULES[kind](value, key, back)
 
 
 def replace_values(text: str, key: bytes, back: bool = False) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms in place of valid values, and the kind, start and length of each in the new text."""
     if not re.search(r"\d", text) and "@" not in text and "=" not in text and ":" not in text:
         return text, []
-    out, spans, at, length = [], [], 0, 0
-    for m in PATTERNS.finditer(text):
-        kind, start = m.lastgroup, m.start()
-        if m["secret"]:
-            kind, start, value = "secret", m.start("value"), m["value"]
-            new = _permute_characters(value, key, kind, back, all(c in hexdigits for c in value))
-        else:
-            new = RULES[kind](m[kind], key, back)
+    out, spans, at, length, search = [], [], 0, 0, 0
+    while m := PATTERNS.search(text, search):
+        kind, start, value = ("secret", m.start("value"), m["value"]) if m["secret"] else (m.lastgroup, m.start(), m[m.lastgroup])
+        new = _rule(kind, value, key, back)
         if new is None:
+            # A number in what was found may begin a value of its own, so the search goes on behind the first one.
+            search = start + re.match(r"\W*\w+", value).end()
             continue
         out += [text[at:start], new]
         length += start - at
         spans.append((kind, length, len(new)))
-        length, at = length + len(new), m.end()
+        # A card number can be just the beginning of what was found.
+        length, at = length + len(new), start + (len(new) if kind == "card" else len(value))
+        search = at
     return "".join([*out, text[at:]]), spans
 
 
+def restore_values(text: str, spans: list[tuple[str, int, int]], key: bytes) -> str:
+    """Undo ``replace_values`` with the places that it returned."""
+    out, at = [], 0
+    for kind, start, n in spans:
+        out += [text[at:start], _rule(kind, text[start:start + n], key, True)]
+        at = start + n
+    return "".join([*out, text[at:]])
+
+
 def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", into: str = "pseudonyms", back: bool = False) -> DataFrame:
     """Each row of ``docs`` with its text pseudonymised and an array ``into`` of the places (kind, start, length).
 
     Card numbers, IBANs, phone and social security numbers, IP addresses, dates from 1900 to 2099, e-mail addresses
     and secrets are found by pattern and checked (check digits, ranges, calendar). Each is replaced by another valid
     value of the same format, by a permutation that depends on ``key``: equal values stay equal across documents,
-    whatever their separators. ``back`` restores the originals with the same key. Numbers that fail their check
-    stay. Null texts stay null. A column named ``into`` is replaced.
+    whatever their separators. Numbers that fail their check stay. Null texts stay null, and invalid bytes in texts become
+    U+FFFD. A column named ``into`` is replaced. ``back`` restores the originals with the same key, from the places in ``into``,
+    which is left out of the result.
     """
-    rest = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != into])
+    if not key:
+        raise ValueError("pseudonyms need a key")
+    rest = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != into]).withColumn(text_col, F.make_valid_utf8(F.col(f"`{text_col}`").cast("string")))
     at = rest.columns.index(text_col)
     fields = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
 
@@ -188,12 +226,22 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", into: str
         for batch in text_slices(batches, text_col):
             texts, places = [], []
             for text in batch.column(at).to_pylist():
-                new, spans = (None, []) if text is None else replace_values(text, key, back)
+                new, spans = (None, []) if text is None else replace_values(text, key)
                 texts.append(new)
                 places.append([{"kind": k, "start": s, "length": n} for k, s, n in spans])
             columns = [*batch.columns, pa.array(places, fields)]
             columns[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, into])
 
+    def restore(batches):
+        for batch in text_slices(batches, text_col):
+            columns = batch.columns[:-1]
+            spans = [[tuple(s.values()) for s in found or []] for found in batch.column(len(columns)).to_pylist()]
+            texts = [text and restore_values(text, found, key) for text, found in zip(columns[at].to_pylist(), spans)]
+            columns[at] = pa.array(texts, batch.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+
+    if back:
+        return docs.select(*[F.col(f"`{c}`") for c in rest.columns], F.col(f"`{into}`")).mapInArrow(restore, rest.schema)
     return rest.mapInArrow(run, rest.withColumn(
         into, F.lit(None).cast("array<struct<kind: string, start: int, length: int>>")).schema)

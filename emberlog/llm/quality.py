@@ -92,7 +92,7 @@ def train_grader(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", te
             parts = [part.astype("<i4").tobytes() for part in np.split(features, cuts)]
             yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(parts, pa.binary())], ["grade", "features"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(F.col(text_col).cast("string")).alias("text"))
     found = texts.join(F.broadcast(rated), "id").select(F.col("grade").cast("int"), "text").mapInArrow(
         run, "grade int, features binary").collect()
     if not found:
@@ -125,6 +125,6 @@ def grade_texts(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None, te
             result = pa.StructArray.from_arrays([pa.array(tails.sum(1)), lists], ["expected", "tails"])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], result], [*batch.schema.names[:-1], into])
 
-    source = rest.withColumn("__text", F.coalesce(docs[text_col].cast("string"), F.lit("")))
+    source = rest.withColumn("__text", F.make_valid_utf8(F.coalesce(docs[text_col].cast("string"), F.lit(""))))
     schema = rest.withColumn(into, F.lit(None).cast("struct<expected: double, tails: array<double>>")).schema
     return source.mapInArrow(run, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from emberlog.llm.quality import grade_texts, train_grader
 from emberlog.llm.simhash import near_duplicate_groups
 from emberlog.session import read_table
 
+KEY_SETTING = "emberlog.pseudonym.key"
+
 GOOD = 2
 """The grade of texts worth keeping."""
 
@@ -49,8 +53,14 @@ def quality_grades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The key of the pseudonyms, from the setting ``emberlog.pseudonym.key``. Set it to a secret of your own."""
-    return spark.conf.get("emberlog.pseudonym.key", "emberlog").encode()
+    """The key of the pseudonyms, from the setting ``emberlog.pseudonym.key``.
+
+    Where none is set, the session gets a random one, so that nobody can undo the pseudonyms by a known key. It is kept in the
+    same setting for as long as the session lasts.
+    """
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, token_hex(32))
+    return spark.conf.get(KEY_SETTING).encode()[:64]
 
 
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:

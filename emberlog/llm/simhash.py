@@ -50,7 +50,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> D
 
     kind = docs.schema[id_col].dataType.simpleString()
     text = F.col(text_col).cast("string")
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text")).mapInArrow(
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), F.make_valid_utf8(text).alias("text")).mapInArrow(
         run, f"id {kind}, version long, fingerprint long")
 
 

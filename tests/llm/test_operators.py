@@ -6,6 +6,7 @@ from math import log10
 
 import numpy as np
 import plain
+import pytest
 from pyspark.sql import functions as F
 
 from emberlog.llm.chat import canonical_turns
@@ -13,7 +14,7 @@ from emberlog.llm.licenses import scan_licenses
 from emberlog.llm.ngrams import score_texts
 from emberlog.llm.outliers import judge_texts
 from emberlog.llm.passages import repeated_windows
-from emberlog.llm.pseudonyms import replace_values
+from emberlog.llm.pseudonyms import pseudonymise, replace_values, restore_values
 from emberlog.llm.quality import grade_texts, train_grader
 from emberlog.llm.simhash import one_per_group
 
@@ -35,6 +36,35 @@ def test_pseudonyms_are_valid_linked_and_reversible():
     assert replace_values(text, b"other")[0] != new
 
 
+@pytest.mark.parametrize("text, found", [
+    ("4111 1111 1111 1111 12/27", ["card"]), ("4111111111111111 123", ["card"]), ("qty 12 4111111111111111", ["card"]),
+    ("4111111111111111 192.0.2.7", ["card", "ip"]), ("7 4111 1111 1111 1111 427-555-5262", ["card", "phone"]), ("12/31/1980", ["date"]),
+    ("on 31.12.1980 or 12.31.1980", ["date"] * 2), ("427.555.5262", ["phone"]), ("+44 20 7946 0958 or +442079460958.", ["abroad"] * 2),
+    ("+49 30 1234567", ["abroad"]), ("+1 427 555 5262", ["phone"])])
+def test_values_beside_other_numbers_are_replaced_and_restored(text, found):
+    # Made-up values; the card number is the usual documentation example.
+    for key in (b"one", b"two", b"three"):
+        new, spans = replace_values(text, key)
+        assert [kind for kind, *_ in spans] == found and restore_values(new, spans, key) == text
+        assert not {text[a:a + n] for _, a, n in spans} & {new[a:a + n] for _, a, n in spans}
+        assert re.sub(r"\d+", "0", new) == re.sub(r"\d+", "0", text)
+
+
+def test_pseudonyms_in_tables(spark):
+    # Made-up values, and a text that isn't valid UTF-8.
+    rows = [(1, b"born 12/31/1980, call 427.555.5262"), (2, b"1980-12-31"), (3, None), (4, b""), (5, b"\xff 4111111111111111 12")]
+    docs = spark.createDataFrame(rows, "doc_id int, text binary").withColumn("text", F.col("text").cast("string"))
+    done = pseudonymise(docs, KEY).cache()
+    found = {r["doc_id"]: r for r in done.collect()}
+    assert [[p["kind"] for p in found[i]["pseudonyms"]] for i in range(1, 6)] == [["date", "phone"], ["date"], [], [], ["card"]]
+    month, day, year = found[1]["text"][5:15].split("/")
+    assert found[2]["text"] == f"{year}-{month}-{day}"
+    back = {r["doc_id"]: r["text"] for r in pseudonymise(done, KEY, back=True).collect()}
+    assert back == {i: None if t is None else t.decode(errors="replace") for i, t in rows}
+    with pytest.raises(ValueError):
+        pseudonymise(docs, b"")
+
+
 def test_invalid_numbers_stay():
     text = "4111111111111112 and 999.1.2.3 and 2021-02-30 and 000-12-3456 and 12.50"
     assert replace_values(text, KEY) == (text, [])
@@ -55,11 +85,11 @@ def test_layouts_become_turns(spark):
 def test_other_fields_do_not_hide_a_layout(spark):
     # Chat turns made up for this test.
     records = spark.createDataFrame(
-        [(1, "hi", None, [("user", "hi", "ann"), ("assistant", "yo", None)]), (2, "hi", "yo", None)],
+        [(1, "hi", None, [("user", "hi", "ann"), ("assistant", "yo", None)]), (2, "hi", "yo", None), (3, "hi", "yo", []), (4, None, None, [])],
         "id int, prompt string, response string, messages array<struct<role: string, content: string, name: string>>")
     turns = [("user", "hi"), ("assistant", "yo")]
     found = {r["id"]: (r["layout"], r["turns"]) for r in canonical_turns(records).collect()}
-    assert found == {1: ("messages", turns), 2: ("prompt_response", turns)}
+    assert found == {1: ("messages", turns), 2: ("prompt_response", turns), 3: ("prompt_response", turns), 4: (None, None)}
 
 
 def test_scores_match_a_plain_model_that_adds_up_to_one(spark):

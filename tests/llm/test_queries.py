@@ -4,7 +4,7 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from emberlog.llm import queries
+from emberlog.llm import passages, queries
 from emberlog.llm.licenses import scan_licenses
 from emberlog.llm.passages import cut_repeats
 
@@ -77,6 +77,27 @@ def test_frequent_leading_bytes_are_compared_by_hash(spark, corpus):
     assert cut(contexts_at_once=0) == cut()
 
 
+def test_long_texts_are_cut_into_parts(spark, corpus, monkeypatch):
+    root, rows, _ = corpus
+    monkeypatch.setattr(passages, "PART_BYTES", 1000)
+    assert result(queries.repeated_passages(spark, root), "*") == plain.repeated_bytes(texts(rows))
+
+
+def test_texts_with_invalid_bytes(spark, tmp_path):
+    # Bytes that are no UTF-8, made up for this test. All queries on documents must take them.
+    bad = b"some words \xff\xfe " + b"x" * 300
+    rows = [(1, bad, "en", "a"), (2, bad, "en", "a"), (3, b"\xff", None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text binary, lang string, source string").withColumn("text", F.col("text").cast("string"))
+    table.withColumn("n_chars", F.lit(1)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "some words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for query in (queries.simhash_groups, queries.benchmark_contamination, queries.license_scan, queries.quality_rules, queries.source_mix,
+                  queries.repeated_passages, queries.language_model_scores, queries.quality_grades, queries.pseudonymised_documents,
+                  queries.predicted_languages):
+        assert len(query(spark, str(tmp_path)).collect()) == 3, query.__name__
+    assert result(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed") == {1: (len(bad),), 2: (len(bad),), 3: (0,)}
+
+
 def test_language_model_scores(spark, corpus):
     root, rows, _ = corpus
     found = result(queries.language_model_scores(spark, root), "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
