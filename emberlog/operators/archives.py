@@ -241,17 +241,19 @@ def lineage_edges(records: DataFrame) -> DataFrame:
 
 
 def lineage_integrity(edges: DataFrame) -> DataFrame:
-    """One row: edges, nested edges, nested edges whose source no edge produced, top-level sources."""
-    dsts = edges.select(F.col("dst_hash").alias("src_hash")).distinct()
-    nested = edges.filter(F.col("parent_hash").isNotNull())
-    orphans = nested.join(dsts, "src_hash", "left_anti")
-    orphan_count = orphans.select(F.count(F.lit(1))).scalar()
-    return edges.agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count_if(F.col("parent_hash").isNotNull()).cast("long").alias("nested"),
-        orphan_count.alias("orphans"),
-        F.count_distinct(F.when(F.col("parent_hash").isNull(), F.col("src_hash"))).alias("top_level_sources"),
-    )
+    """One row: edges, nested edges, nested edges whose source no edge produced, top-level sources.
+
+    Each edge is turned into its two ends, which meet by hash, so the edges are read (and their containers decoded) once.
+    """
+    nested = F.col("parent_hash").isNotNull()
+    end = lambda name, made, used, top: F.struct(F.col(name).alias("hash"), made.alias("made"), used.alias("used"), top.alias("top"))
+    ends = edges.select(F.inline(F.array(
+        end("dst_hash", F.lit(1), F.lit(0), F.lit(False)), end("src_hash", F.lit(0), nested.cast("int"), ~nested))))
+    hashes = ends.groupBy("hash").agg(F.sum("made").alias("made"), F.sum("used").alias("used"), F.max("top").alias("top"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+    return hashes.agg(
+        total("made").alias("edges"), total("used").alias("nested"),
+        total(F.when(F.col("made") == 0, F.col("used"))).alias("orphans"), F.count_if("top").cast("long").alias("top_level_sources"))
 
 
 def effective_format(fmt: Column, dst_path: Column) -> Column:

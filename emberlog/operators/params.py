@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from emberlog.session import cut_lineage
+from emberlog.sources.record_tables import write_record_tables
+
 INT_TYPES = {"s8": (1, True), "u8": (1, False), "s16": (2, True), "u16": (2, False),
              "s32": (4, True), "u32": (4, False)}  # integer field types: (bytes, signed)
 FLOAT_TYPE = "f32"
@@ -98,41 +101,15 @@ def _f32(bits: Column) -> Column:
     return sign * F.when(exp == 0, sub).when(exp == 255, special).otherwise(normal)
 
 
-def decode_params(records: DataFrame, defs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def decode_params(records: DataFrame, defs: DataFrame) -> DataFrame:
     """One row per record and valid field with its typed value.
 
     Records of tables without a definition are skipped; records shorter than
     their layout give no rows (see :func:`short_records`). ``row_name`` is null
     for every row of a table file whose row names are all null or empty.
     """
-    schema = schema_at_version(records, defs)
-    sizes = schema.groupBy("table_name", "version").agg(F.sum(F.col("width")).cast("long").alias("__layout"))
-    blank = records.groupBy("table_name", "version").agg(
-        F.max(F.coalesce(F.col("row_name"), F.lit("")) != "").alias("__named")
-    )
-    recs = (
-        records.join(sizes, ["table_name", "version"])
-        .filter(F.octet_length("data") >= F.col("__layout"))
-        .join(blank, ["table_name", "version"])
-        .select(
-            "table_name", "version", "id",
-            F.when(F.col("__named"), F.col("row_name")).alias("row_name"),
-            "data", *carry,
-        )
-    )
-    cells = recs.join(schema.select("table_name", "version", "name", "type", "width", "byte_offset"),
-                      ["table_name", "version"])
-    raw = F.substring(F.col("data"), F.col("byte_offset").cast("int") + 1, F.col("width"))
-    u = _le_unsigned(raw, F.col("width"))
-    is_int = F.col("type").isin(*INT_TYPES)
-    signed_types = [k for k, (_, s) in INT_TYPES.items() if s]
-    int_value = F.when(is_int, F.when(F.col("type").isin(*signed_types), _signed(u, F.col("width"))).otherwise(u))
-    float_value = F.when(F.col("type") == FLOAT_TYPE, _f32(u))
-    hex_value = F.when(~is_int & (F.col("type") != FLOAT_TYPE), F.hex(raw))  # RAW_TYPE and unknown types
-    return cells.select(
-        *carry, "table_name", "version", "id", "row_name", F.col("name").alias("field"),
-        int_value.alias("int_value"), float_value.alias("float_value"), hex_value.alias("hex_value"),
-    )
+    return decoded_records(records, defs).select("table_name", "version", "id", "row_name", F.inline("fields")).withColumnRenamed(
+        "name", "field")
 
 
 def short_records(records: DataFrame, defs: DataFrame) -> DataFrame:
@@ -149,15 +126,16 @@ def skipped_tables(records: DataFrame, defs: DataFrame) -> DataFrame:
     return resolve_schema_name(records, defs).filter(F.col("definition").isNull()).select("table_name")
 
 
-def decoded_records(records: DataFrame, defs: DataFrame) -> DataFrame:
+def decoded_records(records: DataFrame, defs: DataFrame, named: str | None = None) -> DataFrame:
     """One row per record with its ``fields`` in position order: name, integer, float and hex value, two of them null.
 
     Each file's layout is attached to its records, which are decoded in place. Records of tables without a definition
-    and records shorter than their layout are left out. ``row_name`` is null where it is blank throughout the file.
+    and records shorter than their layout are left out. ``row_name`` is null where it is blank throughout the file; ``named``
+    adds a column of that name that says whether it isn't. The list of files is computed at once and kept.
     """
-    files = records.groupBy("table_name", "version").agg(F.max(F.coalesce("row_name", F.lit("")) != "").alias("named"))
-    known = files.join(resolve_schema_name(records, defs).where("definition is not null").select("table_name"), "table_name")
-    layout = schema_at_version(records, defs).groupBy("table_name", "version").agg(
+    files = cut_lineage(records.groupBy("table_name", "version").agg(F.max(F.coalesce("row_name", F.lit("")) != "").alias("named")))
+    known = files.join(resolve_schema_name(files, defs).where("definition is not null").select("table_name"), "table_name")
+    layout = schema_at_version(files, defs).groupBy("table_name", "version").agg(
         F.sort_array(F.collect_list(F.struct("position", "name", "type", "width", "byte_offset"))).alias("layout"),
         F.sum("width").alias("size"))
     rows = records.join(known.join(layout, ["table_name", "version"], "left"), ["table_name", "version"])
@@ -173,36 +151,28 @@ def decoded_records(records: DataFrame, defs: DataFrame) -> DataFrame:
             F.when(is_float, _f32(number)).alias("float_value"), F.when(~is_int & ~is_float, F.hex(raw)).alias("hex_value"))
 
     fields = F.transform(F.coalesce("layout", F.array().cast(layout.schema["layout"].dataType)), value)
-    return rows.select("table_name", "version", "id", F.when(F.col("named"), F.col("row_name")).alias("row_name"), fields.alias("fields"))
+    return rows.select("table_name", "version", "id", F.when(F.col("named"), F.col("row_name")).alias("row_name"), fields.alias("fields"),
+                       *([F.col("named").alias(named)] if named else []))
 
 
 def write_param_tables(records: DataFrame, defs: DataFrame, out_dir: str) -> DataFrame:
     """Publish one table per parameter file, with id, row_name and a typed column per field; returns all records.
 
-    All records are decoded once into ``<out_dir>/records``, partitioned by file. Each file's table is then made from its own
-    partition, as Parquet in ``<table>-<version>`` and as CSV, quoted only where needed, in ``<table>-<version>.csv``.
-    ``row_name`` is dropped where it is blank throughout. A field whose name is taken, case aside, gets its position added.
+    All records are decoded once into ``<out_dir>/records``, partitioned by file, which must not exist yet. One more job then
+    writes every file's table, as Parquet in ``<table>-<version>`` and as CSV, quoted only where needed, in
+    ``<table>-<version>.csv``. ``row_name`` is dropped where it is blank throughout. A field whose name is taken, case aside,
+    gets its position added.
     """
-    spark = records.sparkSession
     path = f"{out_dir}/records"
-    decoded = decoded_records(records, defs)
-    columns = decoded.columns
-    decoded.select("*", F.col("table_name").alias("file"), F.col("version").alias("file_version")).write.mode("overwrite").partitionBy(
+    decoded = decoded_records(records, defs, named="named")
+    decoded.select("*", F.col("table_name").alias("file"), F.col("version").alias("file_version")).write.partitionBy(
         "file", "file_version").parquet(path)
-    stored = spark.read.schema(decoded.schema.add("file", "string").add("file_version", "long")).parquet(path)
-    shape = lambda f: F.struct(f["name"].alias("name"), F.when(f["int_value"].isNotNull(), "int_value").when(
-        f["hex_value"].isNotNull(), "hex_value").otherwise("float_value").alias("kind"))
-    # One row per parameter file.
-    files = stored.groupBy("file", "file_version").agg(F.first(F.transform("fields", shape)).alias("fields"),
-                                                       F.max(F.col("row_name").isNotNull()).alias("named")).collect()
-    for file in files:
-        values, taken = [F.col("id")] + [F.col("row_name")] * file["named"], {"id", "row_name"}
-        for i, field in enumerate(file["fields"]):
-            name = field["name"] if field["name"].lower() not in taken else f"{field['name']}_{i}"
-            taken.add(name.lower())
-            values.append(F.col("fields")[i][field["kind"]].alias(name))
-        table = stored.where((F.col("file") == file["file"]) & (F.col("file_version") == file["file_version"])).select(*values)
-        target = f"{out_dir}/{file['file']}-{file['file_version']}"
-        table.write.mode("overwrite").parquet(target)
-        table.write.mode("overwrite").option("header", True).option("escape", '"').csv(target + ".csv")
-    return stored.select(*columns)
+    stored = records.sparkSession.read.schema(decoded.schema).parquet(path)
+
+    def write(batches):
+        from pyspark import TaskContext
+
+        yield from write_record_tables(batches, out_dir, TaskContext.get().partitionId())
+
+    stored.mapInArrow(write, "path string, n_rows bigint").write.format("noop").mode("overwrite").save()
+    return stored.drop("named")

@@ -33,21 +33,31 @@ def loaded_polls(polls: DataFrame) -> DataFrame:
     return polls.filter(F.col("exists") & F.col("profiles").isNotNull())
 
 
+def _rising(polls):
+    """The polls whose version beats all earlier ones, in poll order."""
+    polls = polls.sort_values(["polled_at", "last_modified"])
+    versions = polls["last_modified"]
+    return polls[versions > versions.cummax().shift(fill_value=versions.min() - 1)]
+
+
 def _accept_newer(key, pdfs, state):
-    """Per save: accept rows whose version beats the last accepted one, in poll order. Rows without a version never do."""
+    """Per save: accept rows whose version beats the last accepted one, in poll order. Rows without a version never do.
+
+    A save's polls come in Arrow batches of any order. A poll that one batch rules out stays out whatever else comes, so only
+    those still in question are held.
+    """
     import pandas as pd
 
-    last = state.get[0] if state.exists else None
-    polls = pd.concat(list(pdfs))  # a save's polls can span Arrow batches, and order holds over all of them
-    polls = polls.dropna(subset="last_modified").astype({"last_modified": "int64"}).sort_values(["polled_at", "last_modified"])
-    if polls.empty:
-        return
-    versions = polls["last_modified"]
-    lowest = versions.min() - 1 if last is None else last
-    accepted = polls[versions > versions.cummax().shift(fill_value=lowest).clip(lower=lowest)]
-    state.update((int(max(versions.max(), lowest)),))
-    if len(accepted):
-        yield accepted.assign(save_id=key[0])
+    last, rising = state.get[0] if state.exists else None, None
+    for polls in pdfs:
+        polls = polls.dropna(subset="last_modified").astype({"last_modified": "int64"})
+        if last is not None:
+            polls = polls[polls["last_modified"] > last]
+        if len(polls):
+            rising = _rising(polls if rising is None else pd.concat([rising, polls]))
+    if rising is not None:
+        state.update((int(rising["last_modified"].iloc[-1]),))
+        yield rising.assign(save_id=key[0])
 
 
 def accepted_versions(polls: DataFrame) -> DataFrame:

@@ -160,6 +160,47 @@ def test_write_param_tables_one_table_per_file(spark, tmp_dir):
     assert spark.read.csv(os.path.join(tmp_dir, "Lot-5.csv"), header=True).collect() == [("2", "two", "9", "2")]
 
 
+def jobs_of(spark, group, action):
+    """Number of Spark jobs that an action runs."""
+    spark.sparkContext.setJobGroup(group, group)
+    action()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_jobs_do_not_grow_with_parameter_files(spark, tmp_dir):
+    defs = spark.createDataFrame([("Lot", 0, "id", "u8", 1, 0, 0), ("Lot", 1, "x", "f32", 4, 0, 0), ("Lot", 2, "r", "dummy8", 2, 0, 0)],
+                                 "definition string, position int, name string, type string, width int, "
+                                 "first_version long, removed_version long")
+    names = ["a,b", ' "quoted" ', "", None, "line\nbreak"]
+    jobs = []
+    for files in (2, 40):
+        records = spark.createDataFrame(
+            [(f"Lot_{f}", 5, i, name, struct.pack("<Bf", i, i / 2) + b"\xab\xcd") for f in range(files) for i, name in enumerate(names)],
+            "table_name string, version long, id long, row_name string, data binary")
+        out = os.path.join(tmp_dir, str(files))
+        jobs.append(jobs_of(spark, f"files-{files}", lambda: prm.write_param_tables(records, defs, out)))
+    assert jobs[1] < jobs[0] + 5  # Spark lists many folders in jobs of its own
+    wanted = [(i, name, i, i / 2, "ABCD") for i, name in enumerate(names)]
+    shape = "id long, row_name string, id_0 long, x double, r string"
+    for f in range(40):
+        table = spark.read.parquet(f"{out}/Lot_{f}-5")
+        assert table.columns == ["id", "row_name", "id_0", "x", "r"] and sorted(map(tuple, table.collect())) == wanted
+    text = spark.read.schema(shape).csv(f"{out}/Lot_7-5.csv", header=True, multiLine=True, escape='"')
+    assert sorted(map(tuple, text.collect())) == [(i, name or None, *rest) for i, name, *rest in wanted]
+    lines = {r["value"] for r in spark.read.text(f"{out}/Lot_7-5.csv").collect()}
+    assert {"id,row_name,id_0,x,r", '0,"a,b",0,0.0,ABCD', '2,"",2,1.0,ABCD', "3,,3,1.5,ABCD"} <= lines
+
+
+def test_lineage_is_checked_in_one_pass(spark):
+    edges = spark.createDataFrame([(None, "a", "b"), (None, "a", "c"), ("a", "b", "d"), ("x", "lost", "e"), ("x", "lost", "f")],
+                                  "parent_hash string, src_hash string, dst_hash string")
+    assert [tuple(r) for r in arc.lineage_integrity(edges).collect()] == [(5, 3, 2, 1)]
+    assert [tuple(r) for r in arc.lineage_integrity(edges.limit(0)).collect()] == [(0, 0, 0, 0)]
+    plan = arc.lineage_integrity(arc.lineage_edges(arc.expansion_records(blobs(spark, [("i/a.gz", b"x")]))))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_expanded_leaves_and_folder_listing(spark, tmp_dir):
     from emberlog.sources.files import sink_blobs
 

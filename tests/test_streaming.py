@@ -42,6 +42,30 @@ def test_versions_10_12_11_12_emit_10_and_first_12_across_restarts(spark, tmp_di
     assert sorted(accepted) == [(1, 10), (1, 12), (2, 6)]
 
 
+def test_only_polls_in_question_are_held():
+    """One save with many polls in shuffled batches: the result is that of all polls in order."""
+    import numpy as np
+    import pandas as pd
+
+    class State:
+        exists, get = True, (40,)
+
+        def update(self, value):
+            self.get = value
+
+    pick, state = np.random.default_rng(3), State()
+    polls = pd.DataFrame({"save_id": 7, "last_modified": pick.integers(0, 5000, 20_000).astype(float),
+                          "polled_at": pd.Timestamp("2026-01-01") + pd.to_timedelta(pick.integers(0, 9000, 20_000), unit="s")})
+    polls.loc[::11, "last_modified"] = None
+    found = pd.concat(stream._accept_newer((7,), (polls[i::50] for i in range(50)), state))
+    last, wanted = 40, []
+    for at, version in sorted(zip(polls["polled_at"], polls["last_modified"].fillna(-1))):
+        if version > last:
+            last = version
+            wanted.append((at, version))
+    assert list(zip(found["polled_at"], found["last_modified"])) == wanted and state.get == (last,)
+
+
 REQ_SCHEMA = "request_id long, requested_at timestamp_ntz, path string, url string"
 
 
