@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlog.llm.chat import canonical_turns
+from emberlog.llm.decontamination import mark_contamination
 from emberlog.llm.licenses import scan_licenses
 from emberlog.llm.ngrams import score_texts
 from emberlog.llm.outliers import judge_texts
@@ -144,6 +145,20 @@ def test_windows_repeat_only_with_a_partner():
     assert found == [[[]], [[]], [list(range(50, 61)), list(range(11))], [[]], [[0, 1]], [[0], [0]], [[], []]]
 
 
+def test_long_texts_of_common_words_share_windows(spark):
+    """A few common words make up all texts, so most of them meet in many ways, and only whole windows count."""
+    pick = np.random.default_rng(9)
+    text = lambda n: list(pick.choice(list("aaabbcdefgh"), n))
+    items = [text(n) for n in (1500, 300, 10, 9, 3, 2)] + [["solo"], ["x"] * 12]
+    docs = [text(4000), text(500) + items[0][100:900] + text(300) + items[0][880:1400], items[1][:9] + ["-"] + items[1][9:11], ["x"] * 30,
+            items[1][5:14], ["solo"], items[3] + ["A"]]
+    docs, items = ([(i, " ".join(t)) for i, t in enumerate(rows)] for rows in (docs, items))
+    found = mark_contamination(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    digests = {r["doc_id"]: (r["c"]["n_words"], len(r["c"]["hits"]), len(r["c"]["items"]), plain.sha(",".join(r["c"]["items"])), len(r["c"]["hits"]) > 0)
+               for r in found.withColumnRenamed("contamination", "c").collect()}
+    assert digests == plain.contamination(docs, items)
+
+
 def made_up_texts(n, seed, letters=5):
     """Texts of 250 different words in ten lines, made up for these tests."""
     rng = np.random.default_rng(seed)
