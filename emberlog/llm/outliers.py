@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ or one repeated line of usual length is no outlier yet, many are.
 PRIOR_TEXTS = 20
 """A group's covariance is taken as if so many texts more had the usual one of its language, and a language's likewise."""
 
+START_PARTS = (0.75, 0.5, 0.25)
+"""Parts of a group's values whose shortest intervals are the starts of the search for its bulk."""
+
 MEDIAN_SQUARE = 3.357
 """Median of the chi-squared distribution with four degrees of freedom, one for each statistic."""
 
@@ -80,21 +85,53 @@ def _distance(rows: DataFrame, n: int) -> Column:
 
 
 def _covariances(moments: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """Covariances c_ij of each group, from its ``size``, means m_i and mean products p_ij.
+    """Covariances c_ij of each group and ``start``, from its ``size``, means m_i and mean products p_ij.
 
     They are drawn towards those within all groups that share the first key, and these towards those within all groups. The
     fewer rows a group has, the more it is drawn. Means stay the group's own.
     """
     pairs = [f"{i}{j}" for i in range(n) for j in range(i + 1)]
-    own = moments.select(*keys, *[f"m{i}" for i in range(n)], (F.col("size") - 1).alias("free"), *[
+    own = moments.select(*keys, "start", *[f"m{i}" for i in range(n)], (F.col("size") - 1).alias("free"), *[
         (F.col("size") * (F.col(f"p{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}"))).alias(f"s{i}{j}") for i in range(n) for j in range(i + 1)])
     sums = [F.sum(c).alias(c) for c in ["free", *[f"s{p}" for p in pairs]]]
-    total = own.agg(*sums).first()
     drawn = lambda p, usual: (F.col(f"s{p}") + PRIOR_TEXTS * usual) / (F.col("free") + PRIOR_TEXTS)
-    wider = own.groupBy(F.col(keys[0]).alias("wider")).agg(*sums).select(
-        "wider", *[drawn(p, F.lit((total[f"s{p}"] or 0.0) / max(total["free"] or 0, 1))).alias(f"w{p}") for p in pairs])
-    return own.join(wider, F.col(keys[0]).eqNullSafe(F.col("wider"))).select(
-        *keys, *[f"m{i}" for i in range(n)], *[drawn(p, F.col(f"w{p}")).alias(f"c{p}") for p in pairs])
+    overall = own.groupBy("start").agg(*sums).select("start", *[(F.col(f"s{p}") / F.greatest("free", F.lit(1))).alias(f"o{p}") for p in pairs])
+    wider = own.groupBy(F.col(keys[0]).alias("wider"), "start").agg(*sums).join(overall, "start").select(
+        "wider", F.col("start").alias("from"), *[drawn(p, F.col(f"o{p}")).alias(f"w{p}") for p in pairs])
+    return own.join(wider, F.col(keys[0]).eqNullSafe(F.col("wider")) & (F.col("start") == F.col("from"))).select(
+        *keys, "start", *[f"m{i}" for i in range(n)], *[drawn(p, F.col(f"w{p}")).alias(f"c{p}") for p in pairs])
+
+
+def _starts(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Centre m_i and spread l_ii of each group from which its searches ``start``.
+
+    For each part in ``START_PARTS``, they are the middle and width of the shortest interval that holds this part of the
+    group's values. Unlike the median, it stays with the bulk where many outliers lie on one side.
+    """
+    steps = 20
+    grid = [k / steps for k in range(steps + 1)]
+    values = rows.groupBy(*keys).agg(*[F.percentile_approx(f"x{i}", grid, 1000).alias(f"q{i}") for i in range(n)])
+
+    def shortest(i: int, held: int) -> Column:
+        q = F.col(f"q{i}")
+        ends = F.transform(F.sequence(F.lit(0), F.lit(steps - held)), lambda k: F.struct(
+            (F.get(q, k + held) - F.get(q, k)).cast("double").alias("width"), ((F.get(q, k + held) + F.get(q, k)) / 2).cast("double").alias("middle")))
+        return F.array_min(ends)
+
+    starts = [F.struct(F.lit(number).alias("start"), *[shortest(i, round(part * steps)).alias(f"d{i}") for i in range(n)],
+                       F.lit(2 * NormalDist().inv_cdf((1 + part) / 2)).alias("usual")) for number, part in enumerate(START_PARTS)]
+    return values.select(*keys, F.inline(F.array(*starts))).select(
+        *keys, "start", *[F.col(f"d{i}.middle").alias(f"m{i}") for i in range(n)],
+        *[F.greatest(F.col(f"d{i}.width") / F.col("usual"), F.lit(LEAST_SPREAD[i])).alias(f"l{i}{i}") for i in range(n)],
+        *[F.lit(0.0).alias(f"l{i}{j}") for i in range(n) for j in range(i)])
+
+
+def _least_determinant(fits: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Of each group's fits, the one whose covariance has the smallest determinant; ties go to the first start."""
+    size = sum((F.log(f"l{i}{i}") for i in range(1, n)), F.log("l00"))
+    columns = [c for c in fits.columns if c not in (*keys, "start")]
+    best = fits.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.struct(size, F.col("start"))).alias("best"))
+    return best.select(*keys, F.lit(0).alias("start"), "best.*")
 
 
 def _factor(covariances: DataFrame, n: int) -> DataFrame:
@@ -113,34 +150,33 @@ def robust_distances(rows: DataFrame, keys: list[str], n: int, share: float = 0.
     """``rows`` with ``distance``, the squared Mahalanobis distance of x0 to x(n-1) from the bulk of the row's group.
 
     Mean and covariance are those of the ``share`` of rows for which the covariance has the smallest determinant. The
-    search starts at the medians and repeats concentration steps: estimate from the nearest rows, then measure all
-    rows again. Small groups borrow part of their covariance from groups with the same first key. Distances are scaled so that their median is that of normal data. Only sums and quantiles per group are
-    shuffled.
+    search begins at several starts and repeats concentration steps: estimate from the nearest rows, then measure all
+    rows again. After two steps only the start with the smallest determinant goes on. Small groups borrow part of their
+    covariance from groups with the same first key. Distances are scaled so that their median is that of normal data. Only
+    sums and quantiles per group are shuffled.
     """
-    same = lambda a, b: [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys]
+    same = lambda a, b, on: [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in on]
+    searches = [*keys, "start"]
+
     def attach(table: DataFrame) -> DataFrame:
-        joined = rows.alias("r").join(table.alias("s"), same("r", "s"))
+        joined = rows.alias("r").join(table.alias("s"), same("r", "s", keys))
         return joined.select("r.*", *[F.col(f"s.{c}") for c in table.columns if c not in keys])
 
-    middle = rows.groupBy(*keys).agg(*[F.percentile_approx(f"x{i}", 0.5).cast("double").alias(f"m{i}") for i in range(n)])
-    spread = attach(middle).groupBy(*keys).agg(
-        *[F.first(f"m{i}").alias(f"m{i}") for i in range(n)],
-        *[F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5), F.lit(LEAST_SPREAD[i])).alias(f"l{i}{i}")
-          for i in range(n)])
-    fit = stored(spread.select("*", *[F.lit(0.0).alias(f"l{i}{j}") for i in range(n) for j in range(i)]), "outlier-start")
-    for _ in range(steps):
+    fit = stored(_starts(rows, keys, n), "outlier-start")
+    for step in range(steps):
         measured = attach(fit).withColumn("distance", _distance(rows, n))
-        limit = measured.groupBy(*keys).agg(F.percentile_approx("distance", share).alias("limit"))
-        near = measured.alias("r").join(limit.alias("s"), same("r", "s")).where("distance <= limit").select("r.*")
-        moments = near.groupBy(*keys).agg(
+        limit = measured.groupBy(*searches).agg(F.percentile_approx("distance", share).alias("limit"))
+        near = measured.alias("r").join(limit.alias("s"), same("r", "s", searches)).where("distance <= limit").select("r.*")
+        moments = near.groupBy(*searches).agg(
             F.count("*").alias("size"),
             *[F.avg(f"x{i}").alias(f"m{i}") for i in range(n)],
             *[F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i in range(n) for j in range(i + 1)])
-        fit = stored(_factor(_covariances(stored(moments, "outlier-moments"), keys, n), n), "outlier-fit")
+        fit = _factor(_covariances(stored(moments, "outlier-moments"), keys, n), n)
+        fit = stored(_least_determinant(fit, keys, n) if step == min(1, steps - 1) else fit, "outlier-fit")
     measured = attach(fit).withColumn("distance", _distance(rows, n))
     scale = measured.groupBy(*keys).agg(F.percentile_approx("distance", 0.5).alias("median"))
     scaled = F.col("distance") * MEDIAN_SQUARE / F.greatest(F.lit(MEDIAN_SQUARE), F.col("median"))
-    return measured.alias("r").join(scale.alias("s"), same("r", "s")).select(
+    return measured.alias("r").join(scale.alias("s"), same("r", "s", keys)).select(
         *[F.col(f"r.{c}") for c in rows.columns], scaled.alias("distance"))
 
 

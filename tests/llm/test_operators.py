@@ -13,7 +13,7 @@ from emberlog.llm.chat import canonical_turns
 from emberlog.llm.decontamination import mark_contamination
 from emberlog.llm.licenses import scan_licenses
 from emberlog.llm.ngrams import score_texts
-from emberlog.llm.outliers import judge_texts
+from emberlog.llm.outliers import judge_texts, robust_distances
 from emberlog.llm.passages import repeated_windows
 from emberlog.llm.pseudonyms import pseudonymise, replace_values, restore_values
 from emberlog.llm.quality import grade_texts, train_grader
@@ -178,6 +178,19 @@ def test_outliers_in_each_statistic_are_rejected(spark):
     assert sum(judged[i]["kept"] for i in range(300)) >= 297
 
 
+def test_the_bulk_is_found_where_the_median_misleads(spark):
+    """About half of the rows are a narrow cloud; the rest lie far to one side and pull medians and spreads away."""
+    pick = np.random.default_rng(4)
+    bulk = pick.normal([3, 1], [0.06, 0.03], (520, 2))
+    wide = np.column_stack([pick.uniform(-20, 2, 480), pick.uniform(1.5, 30, 480)])
+    rows = [("g", None, i, float(x), float(y)) for i, (x, y) in enumerate(np.vstack([bulk, wide]))]
+    rows += [(None, "lone", -1, 7.0, 7.0)]
+    table = spark.createDataFrame(rows, "k string, l string, id int, x0 double, x1 double")
+    found = {r["id"]: r["distance"] for r in robust_distances(table, ["k", "l"], 2, share=0.5).collect()}
+    assert len(found) == 1001 and found[-1] < 1e-9
+    assert max(found[i] for i in range(520)) < min(found[i] for i in range(520, 1000))
+
+
 def test_small_groups_are_measured_by_themselves(spark):
     groups = {("en", "a"): made_up_texts(150, 3), ("en", "b"): made_up_texts(30, 4), ("fi", "a"): made_up_texts(12, 5, 9), (None, None): made_up_texts(1, 6, 12)}
     rows = [(lang, source, t) for (lang, source), found in groups.items() for t in found] + [("fi", "a", made_up_texts(1, 7)[0])]
