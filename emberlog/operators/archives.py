@@ -483,6 +483,7 @@ def list_folder(spark, folder: str, grouped_folders: Sequence[str] = ("map", "as
     ).select("install", "rel_path", "unit", "size")
 
 
+LONGEST_FOLDER = 240  # bytes of an encoded install or unit that a folder is named after; longer ones are shortened
 EDGE_COLUMNS = ["parent_hash", "src_path", "src_hash", "dst_path", "dst_hash", "original_path", "size", "method", "fmt"]
 
 
@@ -496,15 +497,21 @@ def incremental_expansion(blobs: DataFrame, store: str) -> DataFrame:
     errors go to a quarantine table, and each unit is marked finished after
     its write. A rerun with no new units processes nothing and returns the
     same edges. ``rebuilt`` marks the edges of units expanded in this run.
+    Long names, such as that of a file that is its own unit, are shortened to
+    their start and a hash, since each is also the name of a folder.
     """
     import os
 
     spark = blobs.sparkSession
 
+    def folder(name: Column) -> Column:
+        short = F.concat(F.substring(name, 1, 20), F.lit("~"), F.sha2(name, 256))
+        return F.when(F.length(F.url_encode(name)) > LONGEST_FOLDER, short).otherwise(name)
+
     def with_unit(df: DataFrame, path_col: str) -> DataFrame:
         install = F.substring_index(F.col(path_col), "/", 1)
         rel = F.substr(F.col(path_col), F.length(install) + F.lit(2))
-        return df.withColumn("install", install).withColumn("unit", _unit(rel, ("map", "asset")))
+        return df.withColumn("install", folder(install)).withColumn("unit", folder(_unit(rel, ("map", "asset"))))
 
     keyed = with_unit(blobs, "path")
     markers = os.path.join(store, "_finished")
@@ -517,6 +524,7 @@ def incremental_expansion(blobs: DataFrame, store: str) -> DataFrame:
         records = with_unit(expansion_records(todo), "top_path")
         (
             records.filter(F.col("record") == "edge").select(*EDGE_COLUMNS, "install", "unit")
+            .hint("rebalance", "install", "unit")  # few files per unit, and large units in several tasks
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("install", "unit").parquet(os.path.join(store, "edges"))
         )

@@ -237,3 +237,12 @@ def test_incremental_expansion_skips_finished_units(spark, tmp_dir):
         assert sum(r["rebuilt"] for r in again) == rebuilt
     errors = spark.read.parquet(os.path.join(tmp_dir, "errors")).collect()
     assert sorted(r["path"] for r in errors) == ["inst00000/map/m1/broken.bnd", "inst00000/map/m1/broken.gz"]
+
+
+def test_incremental_expansion_of_a_unit_with_a_long_name(spark, tmp_dir):
+    df = blobs(spark, [(f"inst00000/map/{'long_' * 60}{n}.gz", gzip.compress(b"text")) for n in (1, 2)])
+    full = sorted(map(tuple, arc.lineage_edges(arc.expansion_records(df)).collect()), key=str)
+    for rebuilt in (2, 0):
+        edges = arc.incremental_expansion(df, tmp_dir).collect()
+        assert sorted((tuple(r)[:-1] for r in edges), key=str) == full and len(full) == 2
+        assert sum(r["rebuilt"] for r in edges) == rebuilt
