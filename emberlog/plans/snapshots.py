@@ -68,13 +68,11 @@ def flag_matrix(spark: SparkSession, root: str) -> DataFrame:
 def progress_details(spark: SparkSession, root: str, lang: str = "engus") -> DataFrame:
     """Per slot, every published boss and site with its state and display names in one language.
 
-    The flag matrix is joined to the catalogs' map keys and to the text maps
-    (all game-sized, broadcast by adaptive execution); a missing name shows
+    Names come with the catalog's entries, so the matrix itself isn't joined. A missing name shows
     the id, a missing area name stays null.
     """
     s = Saves(Game(spark, root))
     g = s.g
-    matrix = snap.flag_matrix(s.pairs, g.flag_catalog)
     keys = (
         g.published("site").select(F.lit("site").alias("kind"), "id", F.col("map_id").alias("map_key"))
         .unionByName(g.published("boss").select(F.lit("boss").alias("kind"), "id", F.col("map_text_id").alias("map_key")))
@@ -88,11 +86,9 @@ def progress_details(spark: SparkSession, root: str, lang: str = "engus") -> Dat
                                                           F.col("text").alias("name"))
     areas = texts.filter(F.col("field") == "map_name").select(F.col("catalog").alias("kind"),
                                                               F.col("key").alias("map_key"), F.col("text").alias("map_name"))
-    out = matrix.join(keys, ["kind", "id"], "left").join(names, ["kind", "id"], "left").join(areas, ["kind", "map_key"], "left")
-    return out.select(
-        "save_id", "slot", "kind", "id", "is_set",
-        F.coalesce(F.nullif(F.col("name"), F.lit("")), F.col("id").cast("string")).alias("name"), "map_name",
-    )
+    name = F.coalesce(F.nullif(F.col("name"), F.lit("")), F.col("id").cast("string")).alias("name")
+    details = keys.join(names, ["kind", "id"], "left").join(areas, ["kind", "map_key"], "left").select("kind", "id", name, "map_name")
+    return snap.flag_matrix(s.pairs, g.flag_catalog, details=details)
 
 
 def progress_counts(spark: SparkSession, root: str) -> DataFrame:
