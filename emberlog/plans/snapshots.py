@@ -49,7 +49,7 @@ def enrich_flag_ids(spark: SparkSession, root: str, lang: str = "engus") -> Data
         published.append(s.g.published(kind).select(F.lit(kind).alias("kind"), "id", F.col("eventflag_id").alias("flag_id"), F.col(map_id).alias("map_id")))
         areas.append(s.g.texts(kind).where((F.col("lang") == lang) & (F.col("field") == "map_name")).select(
             F.lit(kind).alias("kind"), F.col("key").alias("map_id"), F.col("text").alias("area")))
-    return snap.enrich_flag_ids(snap.slot_flags_set(s.pairs, s.g.flag_catalog), published[0].unionByName(published[1]),
+    return snap.enrich_flag_ids(s.pairs, s.g.flag_catalog, published[0].unionByName(published[1]),
                                 areas[0].unionByName(areas[1]))
 
 

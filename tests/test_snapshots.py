@@ -174,3 +174,39 @@ def test_write_report_round_trip(spark, tmp_dir):
     snap.write_report(report, tmp_dir, partitions=2)
     back = spark.read.parquet(tmp_dir)
     assert sorted(map(tuple, back.collect())) == [(1, 0, 3), (2, 0, 4), (2, 1, 5)]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_set_flags_of_a_slot_take_little_time(spark):
+    import time
+
+    pairs = snap.zip_slots(snap.latest_snapshots(saves(spark, [poll(1, 0, 1, [profile("a", 5)], [slot(b"\xff" * 10000)])])))
+    cat = spark.range(80000).selectExpr("'boss' kind", "id", "id div 8 offset", "cast(shiftleft(1, cast(id % 8 as int)) as smallint) bit_mask")
+    start = time.monotonic()
+    assert snap.slot_flags_set(pairs, cat).count() == 80000
+    assert time.monotonic() - start < 20
+
+
+def test_first_defeats_of_cleared_flags_and_repeated_polls(spark):
+    versions = [(0, 10, b"\x00"), (1, 20, b"\x80"), (2, 20, b"\xff"), (3, 30, b"\x40"), (4, 40, b"\xc0"), (5, 5, b"")]
+    df = saves(spark, [poll(1, minute, lm, [profile("a", lm, lm * 2)], [slot(bits)]) for minute, lm, bits in versions])
+    first = snap.boss_first_defeats(df, _catalog(spark, [("boss", 1, 0, 128), ("boss", 2, 0, 64), ("boss", 3, 0, 1), ("site", 4, 0, 128)]))
+    assert sorted(map(tuple, first.collect())) == [(1, 0, 1, 20, 10, 20, 40), (1, 0, 2, 30, 20, 30, 60)]
+    assert "SortAggregate" not in _plan(first).split("Window")[0]
+
+
+def test_names_are_joined_to_the_catalog_not_to_the_flags(spark):
+    pairs = snap.zip_slots(snap.latest_snapshots(saves(spark, [poll(1, 0, 1, [profile("a", 5)], [slot(b"\xa0")])])))
+    cat = _catalog(spark, [("boss", 7, 0, 128), ("boss", 3, 0, 32), ("site", 3, 0, 64)])
+    details = spark.createDataFrame([("boss", 7, "Seven"), ("site", 3, "Three")], "kind string, id long, name string")
+    matrix = snap.flag_matrix(pairs, cat, details=details)
+    assert sorted(map(tuple, matrix.collect())) == [(1, 0, "boss", 3, True, None), (1, 0, "boss", 7, True, "Seven"), (1, 0, "site", 3, False, "Three")]
+    assert "Join" not in _plan(matrix).split("Generate")[0] and "lambdafunction" not in _plan(snap.flag_matrix(pairs, cat))
+    published = spark.createDataFrame([("boss", 7, 70, 1), ("boss", 3, 30, None), ("site", 3, 31, 1)], "kind string, id long, flag_id long, map_id long")
+    areas = spark.createDataFrame([("boss", 1, "North")], "kind string, map_id long, area string")
+    listed = snap.enrich_flag_ids(pairs, cat, published, areas)
+    assert sorted(map(tuple, listed.collect())) == [(1, 0, "boss", 3, 0, 30, None, None), (1, 0, "boss", 7, 1, 70, 1, "North")]
+    assert "Window" not in _plan(listed)
