@@ -8,8 +8,9 @@ decoders (sniffing, paths, hashes, counts, joins) stays in Spark.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -375,9 +376,17 @@ RANGE_SCHEMA = "pack string, path string, offset bigint, size bigint, content bi
 MAX_BROADCAST_PACKS = 1_000_000  # pack-to-file rows shipped to every task at most
 
 
+def open_pack(location: str) -> BinaryIO:
+    """A pack's data file, by its path or URI."""
+    from emberlog.sources.files import open_store
+
+    store, place = open_store(location)
+    return store.open_input_file(place)
+
+
 def extract_byte_ranges(
     manifest: DataFrame, pack_files: DataFrame, partitions: int | None = None,
-    max_broadcast_packs: int = MAX_BROADCAST_PACKS,
+    max_broadcast_packs: int = MAX_BROADCAST_PACKS, open_file: Callable[[str], BinaryIO] = open_pack,
 ) -> DataFrame:
     """Cut each named entry's bytes (offset, padded size) out of its pack data file.
 
@@ -388,9 +397,11 @@ def extract_byte_ranges(
     back with seeks and no task holds a whole pack. Entries without a path are
     skipped; padding is not trimmed. A range past the end of its file yields
     an error row instead of failing the job.
+
+    ``open_file`` opens a ``data_path`` in a task. Packs that lie elsewhere can be fetched there: a task has one file
+    open at a time, and closes it before the next.
     """
     from emberlog.sources.arrow_rows import arrow_schema
-    from emberlog.sources.files import open_store
 
     schema = arrow_schema(RANGE_SCHEMA)
     n = partitions or int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -404,17 +415,18 @@ def extract_byte_ranges(
     from emberlog.sources.arrow_rows import BatchWriter
 
     def read(batches):
-        handles = {}
+        f = opened = None
         out = BatchWriter(schema)
         try:
             for batch in batches:
                 cols = [batch.column(c).to_pylist() for c in ("pack", "path", "offset", "size", "data_path")]
                 for pack, path, offset, size, data_path in zip(*cols):
                     try:
-                        f = handles.get(data_path)
-                        if f is None:
-                            store, place = open_store(data_path)
-                            f = handles[data_path] = store.open_input_file(place)
+                        if f is None or data_path != opened:
+                            if f is not None:
+                                f.close()
+                            f = None
+                            f, opened = open_file(data_path), data_path
                         f.seek(offset)
                         data = f.read(size)
                         if len(data) != size:
@@ -429,7 +441,7 @@ def extract_byte_ranges(
             if last is not None:
                 yield last
         finally:
-            for f in handles.values():
+            if f is not None:
                 f.close()
 
     return ordered.mapInArrow(read, RANGE_SCHEMA)

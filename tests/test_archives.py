@@ -246,3 +246,31 @@ def test_incremental_expansion_of_a_unit_with_a_long_name(spark, tmp_dir):
         edges = arc.incremental_expansion(df, tmp_dir).collect()
         assert sorted((tuple(r)[:-1] for r in edges), key=str) == full and len(full) == 2
         assert sum(r["rebuilt"] for r in edges) == rebuilt
+
+
+def test_byte_ranges_keep_one_pack_file_open(spark, tmp_path):
+    packs = {f"pack{n}": bytes(range(n, n + 90)) for n in range(4)}
+    marks = str(tmp_path)
+
+    class Fetched(io.BytesIO):
+        """A pack file that is fetched when it's opened; its mark lies in the folder for as long as it's held."""
+
+        def __init__(self, name):
+            assert not os.listdir(marks), "another file is still open"
+            self.mark = os.path.join(marks, name)
+            open(self.mark, "x").close()
+            super().__init__(packs[name])
+
+        def close(self):
+            if not self.closed:
+                os.remove(self.mark)
+            super().close()
+
+    rows = [(p, f"/{p}/{at}", at, 30) for at in (0, 60, 70, 30) for p in packs]
+    manifest = spark.createDataFrame(rows, "pack string, path string, offset long, size long")
+    files = spark.createDataFrame([(p, p) for p in packs], "pack string, data_path string")
+    got = arc.extract_byte_ranges(manifest, files, partitions=1, open_file=Fetched).collect()
+    cut = {(r["pack"], r["offset"]): bytes(r["content"]) for r in got if r["error"] is None}
+    assert cut == {(p, at): packs[p][at:at + 30] for p in packs for at in (0, 30, 60)}
+    assert sorted(r["path"] for r in got if r["error"] and "past the end" in r["error"]) == [f"/{p}/70" for p in packs]
+    assert not os.listdir(marks)
