@@ -123,3 +123,20 @@ def test_progress_stream_serves_newest_and_survives_restart(spark, tmp_dir):
     land(spark, source, [p(2, 3, 4, ["old"]), p(2, 4, 6, [], ok=False), p(2, 5, 7, ["n", "e", "w", "!"])], PROGRESS_SCHEMA)
     assert run() == [(1, 12, 3), (2, 7, 4)]
     assert run() == [(1, 12, 3), (2, 7, 4)]
+
+
+def test_progress_is_rebuilt_only_for_saves_with_a_newer_version(spark, tmp_dir, monkeypatch):
+    """Repeated and older versions write no report rows, and no save costs a Python call."""
+    monkeypatch.setattr(stream, "_accept_newer", None)
+    at = iter(range(100))
+
+    def p(save, version, slots):
+        return (save, dt.datetime(2026, 1, 1) + dt.timedelta(minutes=next(at)), True, version, ["p"], slots)
+
+    source, report, ckpt = (os.path.join(tmp_dir, x) for x in ("source", "report", "ckpt"))
+    for polls in ([p(1, 10, ["a"]), p(2, 5, ["a"]), p(3, None, ["a"])], [p(1, 10, ["b"]), p(2, 4, ["b"])], [p(1, 9, ["c"]), p(2, 6, ["c"]), p(2, 7, ["d"])]):
+        land(spark, source, polls, PROGRESS_SCHEMA)
+        live = stream.read_poll_stream(spark, source, PROGRESS_SCHEMA)
+        stream.run_progress_stream(live, report, ckpt, lambda snaps: snaps.select("save_id", "last_modified", "slots"))
+    written = sorted((r["batch_id"], r["save_id"], r["last_modified"], r["slots"]) for r in spark.read.parquet(report).collect())
+    assert written == [(0, 1, 10, ["a"]), (0, 2, 5, ["a"]), (2, 2, 7, ["d"])]
